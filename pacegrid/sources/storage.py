@@ -1,0 +1,107 @@
+"""Folders on the cluster's shared file system."""
+
+import os
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+Location = str | os.PathLike
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def child(folder: Location, *names: str) -> str:
+    """A path or URI below ``folder``."""
+    return "/".join([os.fspath(folder).rstrip("/"), *names])
+
+
+def _resolve(spark: SparkSession, location: Location):
+    path = spark._jvm.org.apache.hadoop.fs.Path(os.fspath(location))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def exists(spark: SparkSession, location: Location) -> bool:
+    """Whether there is a file or folder at ``location``."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
+def same_place(spark: SparkSession, first: Location, second: Location) -> bool:
+    """Whether two paths or URIs name the same file or folder."""
+    (system_a, path_a), (system_b, path_b) = _resolve(spark, first), _resolve(spark, second)
+    return system_a.makeQualified(path_a).equals(system_b.makeQualified(path_b))
+
+
+def list_names(spark: SparkSession, folder: Location) -> list[str]:
+    """The names directly inside ``folder``; none if it does not exist."""
+    file_system, path = _resolve(spark, folder)
+    if not file_system.exists(path):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(path)]
+
+
+def claim(spark: SparkSession, marker: Location) -> bool:
+    """Create an empty marker file. False means that an earlier attempt already did."""
+    file_system, path = _resolve(spark, marker)
+    return file_system.createNewFile(path)
+
+
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether the executors are threads of the application's own JVM."""
+    master = spark.conf.get("spark.master")
+    return master == "local" or master.startswith("local[")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for checkpoints, which every executor can reach."""
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if not runs_in_one_process(spark):
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="pacegrid-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def output_folder(spark: SparkSession, output: Location | None) -> str:
+    """``output`` if given, else a new folder for this run under the shared folder."""
+    if output is not None:
+        return os.fspath(output)
+    return child(shared_folder(spark), f"pacegrid-run-{uuid.uuid4().hex}")
+
+
+def replacing(frame: DataFrame) -> DataFrameWriter:
+    """A writer that replaces a whole table and marks it complete after its last file."""
+    marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    return frame.write.mode("overwrite").option(marker, "true")
+
+
+def is_complete(spark: SparkSession, table: Location) -> bool:
+    """Whether a write through ``replacing`` ran to its end."""
+    return exists(spark, child(table, "_SUCCESS"))
+
+
+def store_table(frame: DataFrame, table: str) -> DataFrame:
+    """Write a Parquet table in place of any earlier run's, and return it as stored."""
+    replacing(frame).parquet(table)
+    return frame.sparkSession.read.schema(frame.schema).parquet(table)
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute a frame once, into a table in the shared folder.
+
+    The table outlives any executor. Spark also knows its true size, so it is broadcast in a later
+    join only if it is measured to be small, and otherwise joined with hot keys split.
+    """
+    table = child(shared_folder(frame.sparkSession), f"pacegrid-step-{uuid.uuid4().hex}")
+    frame.write.parquet(table)
+    return frame.sparkSession.read.schema(frame.schema).parquet(table)
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute a frame once, into a reliable checkpoint: the cheaper choice for repeated scans."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
