@@ -1,8 +1,10 @@
 """What the jobs return, stated in plain SQL for DuckDB.
 
 The statements lie in the ``sql`` folders beside the jobs, and the tests hold each job to its own.
-They are written to be read: they loop and compare all pairs where the jobs do not. A file can
-build on others by naming them in a line ``-- uses: first, second``.
+They are written to be read, so they loop and compare all pairs where the jobs do not.
+
+A file builds on others by naming them in a line ``-- uses: first, second``. With
+``first as table``, the statements after it read ``first`` in place of that input table.
 """
 
 import re
@@ -18,9 +20,16 @@ def _texts() -> dict[str, str]:
     return {file.stem: file.read_text(encoding="utf-8") for file in files}
 
 
-def _with_dependencies(name: str) -> list[str]:
-    used = [other for line in _USES.findall(_texts()[name]) for other in line.split(", ")]
-    return [*(needed for other in used for needed in _with_dependencies(other)), name]
+def _steps(name: str) -> dict[str, str]:
+    """A statement and all that it uses, each after its own inputs."""
+    text, steps = _texts()[name], {}
+    for line in _USES.findall(text):
+        for entry in line.split(", "):
+            used, _, table = entry.partition(" as ")
+            steps |= _steps(used)
+            if table:
+                steps[table] = f"SELECT * FROM {used}\n"
+    return steps | {name: text}
 
 
 def exists(name: str) -> bool:
@@ -30,5 +39,5 @@ def exists(name: str) -> bool:
 
 def statement(name: str) -> str:
     """One self-contained query over the input tables."""
-    steps = (f"{step} AS (\n{_texts()[step]})" for step in dict.fromkeys(_with_dependencies(name)))
-    return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
+    steps = ",\n".join(f"{step} AS (\n{text})" for step, text in _steps(name).items())
+    return f"WITH {steps}\nSELECT * FROM {name}"

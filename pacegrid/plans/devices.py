@@ -81,7 +81,8 @@ def device_coverage(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     readings = union_device_feeds(spark, tables).withColumnRenamed("city_code", "istat")
     seen = (
-        readings.distinct()
+        readings.drop("quantity")
+        .distinct()
         .groupBy("istat", "activity_type", "device")
         .agg(F.count("log_date").alias("days"))
         .groupBy("istat", "activity_type")

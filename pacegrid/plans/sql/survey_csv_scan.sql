@@ -1,0 +1 @@
+SELECT territory, answer, measure_code, survey_year, amount FROM survey_rows
