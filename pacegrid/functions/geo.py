@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pacegrid.functions.strict_json import as_string, decode_json, member
+from pacegrid.functions.strict_json import decode_json
 
 EARTH_RADIUS_M = 6_371_000.0
 
@@ -45,12 +45,15 @@ def arc_length(chord: Column) -> Column:
     return diameter * F.asin(F.least(chord / diameter, F.lit(1.0)))
 
 
-def polygon_list(geometry: Column) -> Column:
-    """A parsed Polygon or MultiPolygon as polygons of rings of positions; otherwise null."""
-    kind, coordinates = as_string(member(geometry, "type")), member(geometry, "coordinates")
-    return F.when(kind == "Polygon", F.array(decode_json(coordinates, _POLYGON))).when(
-        kind == "MultiPolygon", decode_json(coordinates, f"array<{_POLYGON}>")
-    )
+def polygon_list(geojson: Column) -> Column:
+    """The text of a Polygon or MultiPolygon as polygons of rings of positions; otherwise null."""
+
+    def coordinates(nesting: str) -> Column:
+        return decode_json(geojson, f"coordinates {nesting} NOT NULL")["coordinates"]
+
+    kind = F.get_json_object(geojson, "$.type")
+    single, several = F.array(coordinates(_POLYGON)), coordinates(f"array<{_POLYGON}>")
+    return F.when(kind == "Polygon", single).when(kind == "MultiPolygon", several)
 
 
 def _is_closed_ring(ring: Column) -> Column:

@@ -1,103 +1,124 @@
-"""Strict JSON decoding on Spark's variant type.
+"""JSON decoding that is strict enough to validate with.
 
-``from_json`` forgives too much to validate with: it reads numbers as strings, accepts single
-quotes and ignores whatever follows the first value. Here text is parsed once into a variant, whose
-JSON types are then checked against a declared schema before they are cast.
+By itself, ``from_json`` forgives too much: it reads any value as a string, accepts single quotes,
+keeps the good fields of a bad record and ignores whatever follows the first value.
 """
 
 import operator
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 from pacegrid.functions.numeric import is_finite
 
+_FAILED = "_failed"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _FAILED,
+}
+
 _DIGITS = r"\A[0-9]+\z"
 _DECIMAL_NOTATION = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
+Test = Callable[[Column], Column]
+
 
 def _using(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``body`` refers to it."""
     return F.transform(F.array(value), body)[0]
 
 
-def parse_document(text: Column) -> Column:
-    """The variant of a text that is exactly one well-formed JSON value; otherwise null.
+def _is_one_value(text: Column) -> Column:
+    """Whether nothing trails the first value.
 
-    The parser stops after one value, so the text is wrapped in an array that ends with the text's
-    own hash. Finding that hash in second place proves that nothing trailed the value. An object
-    that repeats a key is ambiguous and counts as malformed.
+    The text is put in an array with its own hash, which must then be found in second place.
     """
-    end = F.xxhash64(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), end, F.lit("]")))
-    return _using(
-        wrapped,
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "bigint") == end,
-            F.try_variant_get(pair, "$[0]", "variant"),
-        ),
-    )
+    end = F.xxhash64(text).cast("string")
+    return F.get_json_object(F.concat(F.lit("["), text, F.lit(","), end, F.lit("]")), "$[1]") == end
 
 
-def member(document: Column, name: str, data_type: str = "variant") -> Column:
-    """The field ``name`` of an object, matched with its case; null if it is absent."""
-    return F.try_variant_get(document, f"$.{name}", data_type)
+def _has_type(value: Column, *names: str) -> Column:
+    return F.substring_index(F.schema_of_variant(value), "(", 1).isin(*names)
 
 
-def _is_string(value: Column) -> Column:
-    return F.schema_of_variant(value) == "STRING"
+def _is_surely_string(value: Column) -> Column:
+    """False for a decoded string that could also be the text of another JSON value."""
+    return ~F.lit("-0123456789[{").contains(F.left(value, F.lit(1))) & ~value.isin("true", "false")
 
 
-def _is_integer(value: Column) -> Column:
-    return F.schema_of_variant(value) == "BIGINT"
+def _is_string_or_null(value: Column) -> Column:
+    return _has_type(value, "STRING", "VOID")
 
 
-def _is_number(value: Column) -> Column:
-    return F.substring_index(F.schema_of_variant(value), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
+def _strings_as_variants(declared: DataType) -> DataType:
+    """A variant remembers whether the JSON value was a string, but is slow to work with."""
+    if isinstance(declared, ArrayType):
+        return ArrayType(_strings_as_variants(declared.elementType))
+    if isinstance(declared, StructType):
+        return StructType([StructField(f.name, _strings_as_variants(f.dataType)) for f in declared])
+    return VariantType() if isinstance(declared, StringType) else declared
 
 
-_SCALAR_CHECKS = {StringType: _is_string, LongType: _is_integer, DoubleType: _is_number}
+def _fits(value: Column, declared: DataType, string_test: Test, optional: bool = False) -> Column:
+    """Whether all that is required is present, and every string passes ``string_test``."""
+    if isinstance(declared, ArrayType):
+        tests = [F.forall(value, lambda item: _fits(item, declared.elementType, string_test))]
+    elif isinstance(declared, StructType):
+        tests = [_fits(value[f.name], f.dataType, string_test, f.nullable) for f in declared]
+    else:
+        tests = [string_test(value)] if isinstance(declared, StringType) else []
+    present = reduce(operator.and_, tests, value.isNotNull())
+    return value.isNull() | present if optional else present
 
 
-def _with_variant_leaves(schema: DataType) -> str:
-    if isinstance(schema, ArrayType):
-        return f"array<{_with_variant_leaves(schema.elementType)}>"
-    if isinstance(schema, StructType):
-        fields = (f"`{field.name}`: {_with_variant_leaves(field.dataType)}" for field in schema)
-        return f"struct<{', '.join(fields)}>"
-    return "variant"
+def is_json_object(text: Column) -> Column:
+    """Whether a text is exactly one well-formed JSON object; never null."""
+    parsed = F.from_json(text, f"{_FAILED} string", _STRICT)
+    clean = _using(parsed, lambda record: record.isNotNull() & record[_FAILED].isNull())
+    return F.coalesce(clean & _is_one_value(text), F.lit(False))
 
 
-def _leaves_conform(value: Column, schema: DataType, optional: bool = False) -> Column:
-    if isinstance(schema, ArrayType):
-        return F.forall(value, lambda item: _leaves_conform(item, schema.elementType))
-    if isinstance(schema, StructType):
-        fields = (_leaves_conform(value[f.name], f.dataType, f.nullable) for f in schema)
-        return reduce(operator.and_, fields, value.isNotNull())
-    typed = _SCALAR_CHECKS[type(schema)](value)
-    return typed | value.isNull() | F.is_variant_null(value) if optional else typed
+def decode_json(text: Column, schema: str, unchecked: Iterable[str] = ()) -> Column:
+    """A text as a struct, if it is exactly one JSON object that fits a DDL schema; else null.
 
+    ``NOT NULL`` fields and the elements of arrays must be present. Other fields may be null or
+    absent, and fields that the schema does not name are ignored. ``bigint`` asks for an integer
+    of 64 bits and ``double`` for any number. A text is parsed a second time only if one of its
+    strings looks like another type. The fields ``unchecked`` are added as text, whatever they hold.
+    """
+    declared = StructType.fromDDL(schema)
+    exact = _using(
+        F.from_json(text, _strings_as_variants(declared), _STRICT),
+        lambda record: _fits(record, declared, _is_string_or_null),
+    )
 
-def conforms(document: Column, schema: str) -> Column:
-    """Whether a variant has the JSON types that a DDL schema declares; never null.
+    def is_sound(record: Column) -> Column:
+        complete = _fits(record, declared, F.isnotnull)
+        typed = _fits(record, declared, _is_surely_string) | (complete & exact)
+        return record[_FAILED].isNull() & typed & _is_one_value(text)
 
-    Arrays, their elements, objects and ``NOT NULL`` fields must be present. Other fields may be
-    null or absent, and fields that the schema does not name are ignored. ``bigint`` asks for an
-    integer of 64 bits, ``double`` for any number.
-    """
-    declared = DataType.fromDDL(schema)
-    skeleton = F.try_variant_get(document, "$", _with_variant_leaves(declared))
-    verdict = _using(skeleton, lambda value: _leaves_conform(value, declared))
-    return F.coalesce(verdict, F.lit(False))
+    extra = ", ".join(f"{name} string" for name in (*unchecked, _FAILED))
+    parsed = F.from_json(text, f"{schema}, {extra}", _STRICT)
+    return _using(parsed, lambda record: F.when(is_sound(record), record.dropFields(_FAILED)))
 
 
-def decode_json(document: Column, schema: str) -> Column:
-    """A variant as a value of the DDL schema if it ``conforms``; otherwise null."""
-    target = DataType.fromDDL(schema).simpleString()
-    return F.when(conforms(document, schema), F.try_variant_get(document, "$", target))
+def if_string(value: Column, text: Column, name: str) -> Column:
+    """``value``, which was decoded from the field ``name`` of ``text``, if that is a JSON string."""
+    exact = _has_type(F.from_json(text, f"{name} variant")[name], "STRING")
+    return F.when(value.isNull() | _is_surely_string(value) | exact, value)
 
 
 def encode_json(**fields: Column) -> Column:
@@ -106,20 +127,27 @@ def encode_json(**fields: Column) -> Column:
     return F.to_json(record, {"ignoreNullFields": "true"})
 
 
-def as_string(value: Column) -> Column:
-    """A JSON string; null for every other JSON type."""
-    return F.when(_is_string(value), value.cast("string"))
+def object_array(text: Column) -> Column:
+    """A text as variants, if it is exactly one well-formed JSON array of objects; else null."""
+
+    def checked(array: Column) -> Column:
+        only_objects = F.forall(array.try_cast("array<struct<>>"), lambda item: item.isNotNull())
+        return F.when(only_objects & _is_one_value(text), array.try_cast("array<variant>"))
+
+    return _using(F.try_parse_json(text), checked)
 
 
-def _read_field(value: Column, declared: DataType) -> Column:
-    text, cast = value.cast("string"), value.try_cast(declared)
-    if isinstance(declared, StringType):
+def _read_field(record: Column, field: StructField) -> Column:
+    value = F.try_variant_get(record, f"$.{field.name}", "variant")
+    text, cast = value.cast("string"), value.try_cast(field.dataType)
+    if isinstance(field.dataType, StringType):
         return F.nullif(text, F.lit(""))
-    if isinstance(declared, LongType):
-        return F.when(_is_integer(value) | as_string(value).rlike(_DIGITS), cast)
-    if isinstance(declared, DoubleType):
+    if isinstance(field.dataType, LongType):
+        digits = _has_type(value, "STRING") & text.rlike(_DIGITS)
+        return F.when(_has_type(value, "BIGINT") | digits, cast)
+    if isinstance(field.dataType, DoubleType):
         return F.when(text.rlike(_DECIMAL_NOTATION) & is_finite(cast), cast)
-    return F.when(_is_number(value), cast)
+    return F.when(_has_type(value, "BIGINT", "DECIMAL", "DOUBLE"), cast)
 
 
 def read_fields(record: Column, schema: str) -> Column:
@@ -128,5 +156,4 @@ def read_fields(record: Column, schema: str) -> Column:
     Empty text is null too. A ``bigint`` may be written as a string of digits and a ``double`` as
     a numeric string; a ``decimal`` must be a JSON number, and is rounded half up.
     """
-    fields = StructType.fromDDL(schema)
-    return F.struct(*(_read_field(member(record, f.name), f.dataType).alias(f.name) for f in fields))
+    return F.struct(*(_read_field(record, f).alias(f.name) for f in StructType.fromDDL(schema)))

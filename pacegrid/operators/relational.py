@@ -6,7 +6,6 @@ threshold, and otherwise shuffles both sides and splits hot keys.
 
 import operator
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import date
 from functools import reduce
 
 import pyarrow as pa
@@ -90,18 +89,6 @@ def patch_values(frame: DataFrame, condition: Column, column: str, value: Column
     return frame.withColumn(column, F.when(condition, value).otherwise(F.col(column)))
 
 
-def canonical_names(frame: DataFrame, column: str, aliases: DataFrame) -> DataFrame:
-    """Replace listed spellings in ``column``; others pass through.
-
-    ``aliases`` has two columns: a unique spelling, then the name that it stands for.
-    """
-    return (
-        frame.join(aliases.toDF("_spelling", "_name"), F.col(column) == F.col("_spelling"), "left")
-        .withColumn(column, F.coalesce("_name", column))
-        .drop("_spelling", "_name")
-    )
-
-
 def keyed_update(
     target: DataFrame, updates: DataFrame, key: str, flag: str | None = None
 ) -> DataFrame:

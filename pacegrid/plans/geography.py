@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from pacegrid.functions.geo import cartesian, encloses_area, extent, is_valid_point, polygon_list
 from pacegrid.functions.numeric import sum_or_zero
-from pacegrid.functions.strict_json import parse_document
 from pacegrid.operators.components import with_component_totals
 from pacegrid.operators.containment import points_in_areas
 from pacegrid.operators.proximity import distance_clusters, nearest_targets
@@ -29,8 +28,7 @@ BOUNDARY_PROPERTIES = "boundary_id bigint, admin_level string, istat bigint, reg
 
 def with_polygons(boundaries: DataFrame) -> DataFrame:
     """Add the ``polygons`` of each ``geojson`` text, and whether they are ``usable``."""
-    parsed = computed_once(boundaries, geometry=parse_document(F.col("geojson")))
-    shaped = computed_once(parsed, polygons=polygon_list(F.col("geometry"))).drop("geometry")
+    shaped = computed_once(boundaries, polygons=polygon_list(F.col("geojson")))
     return shaped.withColumn("usable", encloses_area(F.col("polygons")))
 
 

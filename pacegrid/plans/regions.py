@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacegrid.functions.numeric import denoise
-from pacegrid.operators.relational import canonical_names
 from pacegrid.sources.tables import Tables
 
 
 def with_canonical_region(frame: DataFrame, tables: Tables) -> DataFrame:
     """Give ``region`` the spelling of ``region_aliases``; a null region stays null."""
-    return canonical_names(frame, "region", tables["region_aliases"])
+    return tables.region_aliases().canonical(frame, "region")
 
 
 def in_regions(frame: DataFrame, tables: Tables) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacegrid.functions.strict_json import conforms, parse_document, read_fields
+from pacegrid.functions.strict_json import object_array, read_fields
 from pacegrid.operators.ordering import number_rows
 from pacegrid.operators.relational import computed_once
 
@@ -34,16 +34,15 @@ def register_records(files: DataFrame, *kinds: str) -> DataFrame:
     """
     if kinds:
         files = files.where(F.col("kind").isin(*kinds))
-    document, record, kind = F.col("document"), F.col("record"), F.col("kind")
-    records = F.when(F.col("readable"), F.try_variant_get(document, "$", "array<variant>"))
+    record, kind = F.col("record"), F.col("kind")
     province = read_fields(record, RECORD_SCHEMAS["provinces"])
     key = F.when(kind != "provinces", read_fields(record, "istat bigint")["istat"].cast("string"))
     key = key.when(province["provincia"].isNotNull(), province["sigla"])
     fields = (F.when(kind == x, read_fields(record, RECORD_SCHEMAS[x])).alias(x) for x in kinds)
     return (
-        computed_once(files, document=parse_document(F.col("body")))
-        .withColumn("readable", conforms(document, "array<struct<>>"))
-        .select("file_id", "kind", "readable", F.posexplode_outer(records).alias("position", "record"))
+        computed_once(files, records=object_array(F.col("body")))
+        .withColumn("readable", F.col("records").isNotNull())
+        .select("*", F.posexplode_outer("records").alias("position", "record"))
         .select("file_id", "kind", "readable", "position", key.alias("key"), *fields)
     )
 

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pacegrid.operators.aliases import Aliases
 from pacegrid.operators.relational import conform_schema, require_columns
 from pacegrid.schemas import TABLES
 from pacegrid.sources.storage import Location, child, same_place
@@ -37,6 +38,7 @@ class Tables:
             name: conform_schema(frame, TABLES[name], name) for name, frame in frames.items()
         }
         self._opened: dict[str, DataFrame] = {}
+        self._aliases: Aliases | None = None
 
     def path(self, name: str) -> str | None:
         """Where a table is stored; None for one that was given as a DataFrame."""
@@ -60,11 +62,18 @@ class Tables:
             raise ValueError(f"{output} holds the input tables; choose another output folder")
         return output
 
+    def region_aliases(self) -> Aliases:
+        """The known spellings of regions, read once."""
+        if self._aliases is None:
+            self._aliases = Aliases(self["region_aliases"])
+        return self._aliases
+
     def replace(self, **frames: DataFrame) -> Tables:
         """The same tables with some of them exchanged."""
         tables = Tables(self.spark, self._folder, **frames)
         tables._given = self._given | tables._given
         tables._opened = self._opened
+        tables._aliases = None if "region_aliases" in frames else self._aliases
         return tables
 
 

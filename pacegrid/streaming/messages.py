@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pacegrid.functions.days import utc_day
 from pacegrid.functions.readings import list_length, quantity_count, quantity_sum
-from pacegrid.functions.strict_json import as_string, conforms, member, parse_document
+from pacegrid.functions.strict_json import decode_json, if_string, is_json_object
 from pacegrid.functions.text import record_key
 from pacegrid.operators.relational import computed_once
 from pacegrid.operators.upsert import as_versions
@@ -83,26 +83,30 @@ def decode_records(records: DataFrame) -> DataFrame:
     (against the topic's schema). A record never raises an error. Fields get the names that they
     have in the documents; region and typology are optional, and null unless they are strings.
     """
-    message = F.col("message")
-    reason = F.when(~F.col("topic").isin([topic.name for topic in TOPICS]), "unknown_topic")
-    for topic in TOPICS:
-        reason = reason.when(on_topic(topic) & conforms(message, topic.message_schema), None)
-    reason = reason.when(conforms(message, "struct<>"), "bad_field").otherwise("bad_json")
-    parsed = computed_once(records, message=parse_document(F.col("payload")))
-
-    valid = F.col("reason").isNull()
-    activity, facility = (F.when(valid & on_topic(topic), message) for topic in TOPICS)
+    payload = F.col("payload")
+    messages = {
+        topic.name: F.when(on_topic(topic), decode_json(payload, topic.message_schema, topic.header))
+        for topic in TOPICS
+    }
+    activity, facility = F.col(ACTIVITIES.name), F.col(FACILITIES.name)
+    reason = (
+        F.when(activity.isNotNull() | facility.isNotNull(), None)
+        .when(~F.col("topic").isin(list(messages)), "unknown_topic")
+        .when(is_json_object(payload), "bad_field")
+        .otherwise("bad_json")
+    )
     fields = {
-        "epoch_s": member(F.when(valid, message), "timestamp", "double"),
-        "city_code": member(F.when(valid, message), "city_code", "bigint"),
-        "region": as_string(member(F.when(valid, message), "region")),
-        "activity_type": member(activity, "type", "string"),
-        "activity": member(activity, "activity", READINGS),
-        "place_id": member(facility, "id", "bigint"),
-        "typology": as_string(member(facility, "typology")),
-        "accesses": member(facility, "accesses", "double"),
+        "reason": reason,
+        "epoch_s": F.coalesce(activity["timestamp"], facility["timestamp"]),
+        "city_code": F.coalesce(activity["city_code"], facility["city_code"]),
+        "region": if_string(F.coalesce(activity["region"], facility["region"]), payload, "region"),
+        "activity_type": activity["type"],
+        "activity": activity["activity"],
+        "place_id": facility["id"],
+        "typology": if_string(facility["typology"], payload, "typology"),
+        "accesses": facility["accesses"],
     }
-    decoded = computed_once(parsed, reason=reason).withColumns(fields).drop("message")
+    decoded = computed_once(records, **messages).withColumns(fields).drop(*messages)
     return decoded.withColumn("day", utc_day())
 
 

@@ -3,15 +3,17 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from pacegrid.schemas import TABLES
-from pacegrid.sources.storage import child, exists, is_complete, store_table
+from pacegrid.sources.storage import child, exists, is_complete, is_file, store_table
 from pacegrid.sources.tables import Tables
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+_CENTURY_DAYS = 36_500
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -27,15 +29,20 @@ class Pace:
     every: str | None = None
 
 
-class PlannedStop(Exception):
-    """Ends a stream between two batches, so that the second stays unread."""
+def _file_count(spark: SparkSession, path: str, schema: str) -> int:
+    return len(spark.read.schema(schema).parquet(path).inputFiles())
 
 
-def _file_stream(tables: Tables, name: str, path: str, **options: int) -> DataFrame:
-    # Written as a pattern, the path may be a single file as well as a folder.
-    folder, _, leaf = path.rpartition("/")
-    reader = tables.spark.readStream.schema(TABLES[name]).options(**options)
-    return reader.parquet(f"{folder}/{{{leaf}}}")
+def _file_stream(spark: SparkSession, path: str, schema: str, batches: int = 1) -> DataFrame:
+    # By default, Spark would skip a file that is a week older than the newest it has read.
+    reader = spark.readStream.schema(schema).option("maxFileAge", f"{_CENTURY_DAYS}d")
+    if batches > 1:
+        reader.option("maxFilesPerTrigger", max(_file_count(spark, path, schema) // batches, 1))
+    if is_file(spark, path):
+        # A stream takes a folder or a pattern, but not a file.
+        folder, slash, name = path.rpartition("/")
+        path = f"{folder}{slash}{{{name}}}"
+    return reader.parquet(path)
 
 
 def open_stream(tables: Tables, name: str, folder: str, batches: int = 1) -> DataFrame:
@@ -44,25 +51,31 @@ def open_stream(tables: Tables, name: str, folder: str, batches: int = 1) -> Dat
     A batch is made of whole files. A log with fewer files than ``batches`` is first relayed to
     smaller ones in ``folder``; the relay saves its progress, so each row is copied only once.
     """
-    spark, table = tables.spark, tables[name]
-    if table.isStreaming:
-        return table
-    path = tables.path(name)
+    spark, schema, path = tables.spark, TABLES[name], tables.path(name)
+    if tables[name].isStreaming:
+        return tables[name]
     if path is None:
         path = child(folder, "given_rows")
-        table = spark.read.parquet(path) if is_complete(spark, path) else store_table(table, path)
+        if not is_complete(spark, path):
+            store_table(tables[name], path)
 
     segments = child(folder, "segments")
-    relayed = exists(spark, segments) or 0 < len(table.inputFiles()) < batches
-    if relayed:
-        relay = _file_stream(tables, name, path).repartition(batches).writeStream
-        relay = relay.option("checkpointLocation", child(folder, "relay")).trigger(availableNow=True)
+    if exists(spark, segments) or (batches > 1 and 0 < _file_count(spark, path, schema) < batches):
+        relay = _file_stream(spark, path, schema).repartition(batches).writeStream
+        relay.option("checkpointLocation", child(folder, "relay")).trigger(availableNow=True)
         relay.start(segments, format="parquet").awaitTermination()
-        table = spark.read.schema(TABLES[name]).parquet(segments)
-    options = {"maxFilesPerTrigger": max(len(table.inputFiles()) // batches, 1)} if batches > 1 else {}
-    if relayed:
-        return spark.readStream.schema(TABLES[name]).options(**options).parquet(segments)
-    return _file_stream(tables, name, path, **options)
+        path = segments
+    return _file_stream(spark, path, schema, batches)
+
+
+def _run_one_batch(writer: DataStreamWriter) -> None:
+    """The first batch starts at once. The stream is stopped while it waits for the second."""
+    query = writer.trigger(processingTime=f"{_CENTURY_DAYS} days").start()
+    try:
+        while not query.awaitTermination(0.05) and query.lastProgress is None:
+            pass
+    finally:
+        query.stop()
 
 
 def run_batches(tables: Tables, name: str, folder: str, pace: Pace, handle: BatchHandler) -> None:
@@ -71,28 +84,15 @@ def run_batches(tables: Tables, name: str, folder: str, pace: Pace, handle: Batc
     A batch counts as done when ``handle`` returns. After a crash the unfinished batch is handed
     over again under the same number, so ``handle`` must be safe to repeat.
     """
-    handled, stopping = 0, False
-
-    def handle_or_stop(batch: DataFrame, batch_id: int) -> None:
-        nonlocal handled, stopping
-        if handled == pace.stop_after:
-            stopping = True
-            raise PlannedStop(f"Stopped as asked, before batch {batch_id}")
-        handle(batch, batch_id)
-        handled += 1
-
+    writer = open_stream(tables, name, folder, pace.batches).writeStream.foreachBatch(handle)
+    writer.option("checkpointLocation", child(folder, "checkpoint"))
+    if pace.stop_after is not None:
+        for _ in range(pace.stop_after):
+            _run_one_batch(writer)
+        return
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    query = (
-        open_stream(tables, name, folder, pace.batches)
-        .writeStream.foreachBatch(handle_or_stop)
-        .option("checkpointLocation", child(folder, "checkpoint"))
-        .trigger(**trigger)
-        .start()
-    )
+    query = writer.trigger(**trigger).start()
     try:
         query.awaitTermination()
-    except StreamingQueryException:
-        if not stopping:
-            raise
     finally:
         query.stop()

@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # Tiny queries spend their time compiling, so the quick compiler alone is faster.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             # Far from UTC, to catch any result that depends on the session's zone.
             "spark.sql.session.timeZone": "Pacific/Chatham",
         },
