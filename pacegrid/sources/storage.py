@@ -27,6 +27,12 @@ def exists(spark: SparkSession, location: Location) -> bool:
     return file_system.exists(path)
 
 
+def is_file(spark: SparkSession, location: Location) -> bool:
+    """Whether ``location`` is a single file."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getFileStatus(path).isFile()
+
+
 def same_place(spark: SparkSession, first: Location, second: Location) -> bool:
     """Whether two paths or URIs name the same file or folder."""
     (system_a, path_a), (system_b, path_b) = _resolve(spark, first), _resolve(spark, second)
