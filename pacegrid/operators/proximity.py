@@ -3,12 +3,15 @@
 Points carry ``x``, ``y`` and ``z`` from ``functions.geo.cartesian``. They are summarized per cubic
 cell by a bounding box and one member. The box gives a lower bound on the distance to the cell's
 points and the member an upper bound on the least of them, so most cells are never opened.
+
+Vectors are kept as three columns with a common prefix, which Spark handles faster than structs.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pacegrid.functions.geo import EARTH_RADIUS_M, arc_length
@@ -24,44 +27,52 @@ LEAF_SIZE = 48
 # Cell widths in metres, from a continent down to a millimetre. Each is a quarter of the last.
 _CELL_WIDTHS = [4.0**power for power in range(11, -6, -1)]
 
+# After this many widths, the probes that have reached small cells leave the descent.
+_WIDTHS_PER_EXIT = 4
+
 # Covers rounding in the bounds, which are accurate to nanometres.
 _ROUNDING_M = 1e-6
 
+_SUMMARIES = {"low_": F.min, "high_": F.max, "member_": F.first}
 
-def _vector(component: Callable[[str], Column]) -> Column:
-    return F.struct(*(component(axis).alias(axis) for axis in AXES))
 
+def _names(prefix: str) -> list[str]:
+    return [prefix + axis for axis in AXES]
 
-def _length(component: Callable[[str], Column]) -> Column:
-    return F.sqrt(row_sum(part * part for part in map(component, AXES)))
 
+def _vector(prefix: str) -> list[Column]:
+    return [F.col(name) for name in _names(prefix)]
 
-def _chord(a: Column, b: Column) -> Column:
-    return _length(lambda axis: a[axis] - b[axis])
 
+def _length(parts: Iterable[Column]) -> Column:
+    return F.sqrt(row_sum(part * part for part in parts))
 
-def _gap(low_a: Column, high_a: Column, low_b: Column, high_b: Column) -> Column:
-    """The distance between two boxes."""
-    return _length(
-        lambda axis: F.greatest(low_a[axis] - high_b[axis], low_b[axis] - high_a[axis], F.lit(0.0))
-    )
 
+def _chord(a: str, b: str) -> Column:
+    return _length(one - other for one, other in zip(_vector(a), _vector(b)))
 
-def _cell_of(width: Column | float, coordinate: Callable[[str], Column] = F.col) -> Column:
-    return _vector(lambda axis: F.floor(coordinate(axis) / width))
+
+def _gap(low_a: str, high_a: str, low_b: str, high_b: str) -> Column:
+    """The distance between two boxes, given by their corners."""
+    sides = zip(*map(_vector, (low_a, high_a, low_b, high_b)))
+    return _length(F.greatest(a0 - b1, b0 - a1, F.lit(0.0)) for a0, a1, b0, b1 in sides)
 
 
 def _cell_summary() -> list[Column]:
-    return [
-        _vector(F.min).alias("low"),
-        _vector(F.max).alias("high"),
-        _vector(F.first).alias("member"),
-    ]
+    corners = (total(x).alias(prefix + x) for prefix, total in _SUMMARIES.items() for x in AXES)
+    return [F.count("*").alias("points"), *corners]
+
+
+def _cell_key(width: Column | float) -> Column:
+    """A number for a point's cell. Two cells that share one are just searched together."""
+    return F.xxhash64(*(F.floor(F.col(axis) / width) for axis in AXES))
 
 
 def _in_cells(targets: DataFrame, widths: Sequence[float]) -> DataFrame:
+    """Each target once per ``width``, with its cell, the ``child`` of a ``cell`` one size up."""
+    width = F.col("width")
     per_width = targets.withColumn("width", F.explode(F.lit(list(widths))))
-    return per_width.withColumn("cell", _cell_of(F.col("width")))
+    return per_width.withColumns({"cell": _cell_key(width * 4), "child": _cell_key(width)})
 
 
 def _search_widths(targets: DataFrame, group: str, leaf_size: int) -> list[float]:
@@ -73,7 +84,7 @@ def _search_widths(targets: DataFrame, group: str, leaf_size: int) -> list[float
         return []
     profile = (
         _in_cells(targets, _CELL_WIDTHS)
-        .groupBy("width", group, "cell")
+        .groupBy("width", group, "child")
         .count()
         .groupBy("width", group)
         .agg(F.count("*").alias("cells"), F.max("count").alias("fullest"))
@@ -86,6 +97,45 @@ def _search_widths(targets: DataFrame, group: str, leaf_size: int) -> list[float
     return [width for width in _CELL_WIDTHS if min(finest, widest) <= width <= widest]
 
 
+def _pairs_to_measure(
+    probes: DataFrame, targets: DataFrame, group: str, probe: WindowSpec, leaf_size: int
+) -> DataFrame:
+    """Each probe beside the targets of the few small cells that can hold its nearest one.
+
+    A probe's ``reach`` shrinks to the nearest member that it has seen, plus its ``slack``. At each
+    width, its cells are replaced by those of their children that are still within reach.
+    """
+    as_members = dict(zip(AXES, _names("member_")))
+    widths = _search_widths(targets, group, leaf_size)
+    if not widths:
+        return probes.join(targets.withColumnsRenamed(as_members), group)
+    by_cell = _in_cells(targets, widths).groupBy("width", group, "cell", "child")
+    cells = materialize(by_cell.agg(*_cell_summary()), "width")
+
+    def opened(leaves: DataFrame, width: float) -> DataFrame:
+        filed = targets.withColumn("cell", _cell_key(width)).withColumnsRenamed(as_members)
+        return leaves.join(filed, [group, "cell"])
+
+    within_reach = _gap("", "", "low_", "high_") <= F.col("reach")
+    new_reach = F.least("reach", F.min(_chord("", "member_")).over(probe) + F.col("slack"))
+    candidates, keys, pairs = probes, [group], []
+    for depth, width in enumerate(widths, 1):
+        candidates = (
+            candidates.drop("points")
+            .join(cells.where(F.col("width") == width), keys)
+            .where(within_reach)
+            .withColumn("reach", new_reach)
+            .where(within_reach)
+            .select(*probes.columns, "points", F.col("child").alias("cell"))
+        )
+        keys = [group, "cell"]
+        if depth % _WIDTHS_PER_EXIT == 0 and depth + 1 < len(widths):
+            candidates = materialize(candidates)
+            pairs.append(opened(candidates.where(F.col("points") <= leaf_size), width))
+            candidates = candidates.where(F.col("points") > leaf_size)
+    return reduce(DataFrame.unionByName, pairs, opened(candidates, widths[-1]))
+
+
 def nearest_targets(
     probes: DataFrame,
     probe_id: str,
@@ -98,39 +148,19 @@ def nearest_targets(
     """For each probe, the great-circle ``distance_m`` to the nearest target of its ``group``.
 
     ``target_id`` is the smallest among the targets that are at most ``tie_m`` farther than that.
-    Probes have one row per ``probe_id`` and ``group``; there is no limit on distance. At every
-    cell width, a probe keeps only the cells that could still beat the best point it has seen.
+    Probes have one row per ``probe_id`` and ``group``. There is no limit on distance.
     """
     targets = materialize(targets.groupBy(group, *AXES).agg(F.min(target_id).alias(target_id)))
-    widths = _search_widths(targets, group, leaf_size)
-    position, per_probe = F.col("position"), Window.partitionBy(probe_id, group)
-    candidates = probes.select(
-        probe_id, group, _vector(F.col).alias("position"), F.lit(math.inf).alias("reach")
+    probe = Window.partitionBy(probe_id, group)
+    searches = probes.select(probe_id, group, *AXES).withColumns(
+        {"reach": F.lit(math.inf), "slack": F.lit(tie_m + _ROUNDING_M)}
     )
-    points = targets.select(group, target_id, _vector(F.col).alias("member"))
-    keys = [group]
-    if widths:
-        cells = _in_cells(targets, widths).groupBy("width", group, "cell").agg(*_cell_summary())
-        parent = _cell_of(F.col("width") * 4, lambda axis: F.col("member")[axis])
-        cells = materialize(cells.withColumnRenamed("cell", "child").withColumn("cell", parent))
-        gap = _gap(position, position, F.col("low"), F.col("high"))
-        best_seen = F.min(_chord(position, F.col("member"))).over(per_probe) + tie_m + _ROUNDING_M
-        for width in widths:
-            candidates = (
-                candidates.join(cells.where(F.col("width") == width), keys)
-                .where(gap <= F.col("reach"))
-                .withColumns({"gap": gap, "reach": F.least("reach", best_seen)})
-                .where(F.col("gap") <= F.col("reach"))
-                .select(probe_id, group, "position", "reach", F.col("child").alias("cell"))
-            )
-            keys = [group, "cell"]
-        points = points.withColumn("cell", _cell_of(widths[-1], lambda axis: F.col("member")[axis]))
-    chord = _chord(position, F.col("member"))
+    chord = _chord("", "member_")
     return (
-        candidates.join(points, keys)
+        _pairs_to_measure(searches, targets, group, probe, leaf_size)
         .where(chord <= F.col("reach"))
         .select(probe_id, group, target_id, arc_length(chord).alias("distance_m"))
-        .withColumn("least", F.min("distance_m").over(per_probe))
+        .withColumn("least", F.min("distance_m").over(probe))
         .where(F.col("distance_m") <= F.col("least") + tie_m)
         .groupBy(probe_id, group)
         .agg(F.min(target_id).alias(target_id), F.min("distance_m").alias("distance_m"))
@@ -143,19 +173,15 @@ def _close_cells(cells: DataFrame, group: str, reach: float) -> DataFrame:
     Cells are narrower than ``reach``, and meet in blocks that are four times as wide. Geometry
     alone therefore bounds the number of a cell's partners, however many points it holds.
     """
-    block = 4 * reach
-    summary = F.struct("node", "points", "low", "high", "member")
-    homes = cells.select(
-        group, summary.alias("b"), *(F.floor(F.col("low")[x] / block).alias(x) for x in AXES)
-    )
-    visits = cells.select(group, summary.alias("a"))
-    for axis in AXES:
-        first = F.floor((F.col("a.low")[axis] - 2 * reach) / block)
-        last = F.floor((F.col("a.high")[axis] + reach) / block)
-        visits = visits.withColumn(axis, F.explode(F.sequence(first, last)))
-    gap = _gap(F.col("a.low"), F.col("a.high"), F.col("b.low"), F.col("b.high"))
-    pairs = visits.join(homes, [group, *AXES])
-    return pairs.where((F.col("a.node") < F.col("b.node")) & (gap <= reach)).select("a", "b")
+    block, summary = 4 * reach, F.struct(*cells.columns)
+    home = (F.floor(low / block).alias(axis) for axis, low in zip(AXES, _vector("low_")))
+    hosts = cells.select(group, summary.alias("b"), *home)
+    visitors = cells.select(group, summary.alias("a"))
+    for axis, low, high in zip(AXES, _vector("a.low_"), _vector("a.high_")):
+        blocks = F.sequence(F.floor((low - 2 * reach) / block), F.floor((high + reach) / block))
+        visitors = visitors.withColumn(axis, F.explode(blocks))
+    close = _gap("a.low_", "a.high_", "b.low_", "b.high_") <= reach
+    return visitors.join(hosts, [group, *AXES]).where((F.col("a.node") < F.col("b.node")) & close)
 
 
 def distance_clusters(
@@ -165,40 +191,34 @@ def distance_clusters(
 
     Adds ``cluster_id``, the cluster's smallest ``point_id``, and ``cluster_size``. Cells are made
     so small that all points inside one are linked, and only links between cells are sought. Two
-    members settle most pairs of cells; the rest take a nearest-neighbour search.
+    members settle most pairs of cells; for the rest, the smaller cell's points look for their
+    nearest neighbour in the other.
     """
     if radius_m <= 0:
         raise ValueError("The radius must be positive")
     reach = 2 * EARTH_RADIUS_M * math.sin(min(radius_m / EARTH_RADIUS_M, math.pi) / 2)
-    located = materialize(points.withColumn("cell", _cell_of(reach / math.sqrt(3))))
-    cells = materialize(
-        located.groupBy(group, "cell").agg(
-            F.min(point_id).alias("node"), F.count("*").alias("points"), *_cell_summary()
-        )
-    )
-    a_is_smaller = F.col("a.points") <= F.col("b.points")
+    grid = {f"cell_{axis}": F.floor(F.col(axis) / (reach / math.sqrt(3))) for axis in AXES}
+    cell = [group, *grid]
+    located = materialize(points.withColumns(grid))
+    cells = materialize(located.groupBy(*cell).agg(F.min(point_id).alias("node"), *_cell_summary()))
+
+    by_size = [F.struct(f"{side}.points", f"{side}.node") for side in "ab"]
     pairs = materialize(
         _close_cells(cells, group, reach + _ROUNDING_M).select(
-            F.when(a_is_smaller, F.col("a.node")).otherwise(F.col("b.node")).alias("node"),
-            F.when(a_is_smaller, F.col("b.node")).otherwise(F.col("a.node")).alias("other"),
-            (_chord(F.col("a.member"), F.col("b.member")) <= reach).alias("linked"),
+            F.least(*by_size)["node"].alias("node"),
+            F.greatest(*by_size)["node"].alias("other"),
+            (_chord("a.member_", "b.member_") <= reach).alias("linked"),
         )
     )
     links, unsettled = pairs.where("linked").drop("linked"), pairs.where(~F.col("linked"))
     if not unsettled.isEmpty():
-        members = located.join(cells.select(group, "cell", "node"), [group, "cell"])
+        members = located.join(cells.select(*cell, "node"), cell)
         probes = members.join(unsettled, "node").withColumn("probe", F.struct(point_id, "node"))
         targets = members.withColumnRenamed("node", "other").join(unsettled, "other", "left_semi")
         nearest = nearest_targets(probes, "probe", targets, point_id, "other", leaf_size=leaf_size)
         found = nearest.where(F.col("distance_m") <= radius_m).select("probe.node", "other")
         links = links.unionByName(found)
-    clusters = with_component_totals(
-        cells.select(group, "cell", "node", "points"),
-        "node",
-        links,
-        F.min("node").alias("cluster_id"),
-        F.sum("points").alias("cluster_size"),
-    )
-    return located.join(clusters, [group, "cell"]).select(
-        *points.columns, "cluster_id", "cluster_size"
-    )
+
+    totals = F.min("node").alias("cluster_id"), F.sum("points").alias("cluster_size")
+    clusters = with_component_totals(cells.select(*cell, "node", "points"), "node", links, *totals)
+    return located.join(clusters, cell).select(*points.columns, "cluster_id", "cluster_size")

@@ -49,7 +49,7 @@ def forecast_accesses(history: DataFrame, future: DataFrame) -> DataFrame:
         .groupBy(*rhythm)
         .agg(((seen + _NEUTRAL_EVIDENCE) / (expected + _NEUTRAL_EVIDENCE)).alias("factor"))
     )
-    places = (
+    places = materialize(
         join_groups(cells, factors, rhythm)
         .groupBy("place_id")
         .agg((seen / F.sum(reports * F.col("factor"))).alias("level"), plain_mean)

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +15,11 @@ from pacegrid.sources.storage import child, list_names, replacing
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
+def days_of(frame: DataFrame, day: Column | str = "day") -> set[date | None]:
+    """The days that a frame has rows for. Their number is bounded by the calendar."""
+    return {value for (value,) in frame.select(day).distinct().collect()}
+
+
 def replace_partitions(frame: DataFrame, path: str, columns: list[str]) -> set[tuple]:
     """Replace the partitions that ``frame`` has rows for, and return their values."""
     written = Observation()

@@ -96,14 +96,16 @@ def store_table(frame: DataFrame, table: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(table)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
     """Compute a frame once, into a table in the shared folder.
 
-    The table outlives any executor. Spark also knows its true size, so it is broadcast in a later
-    join only if it is measured to be small, and otherwise joined with hot keys split.
+    The table outlives any executor, and is removed when the application ends. Spark knows its true
+    size, so a later join broadcasts it only if it is small, and otherwise splits hot keys.
     """
     table = child(shared_folder(frame.sparkSession), f"pacegrid-step-{uuid.uuid4().hex}")
-    frame.write.parquet(table)
+    frame.write.parquet(table, mode="errorifexists", partitionBy=list(partition_by) or None)
+    file_system, own_folder = _resolve(frame.sparkSession, table)
+    file_system.deleteOnExit(own_folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(table)
 
 

@@ -12,7 +12,7 @@ from pacegrid.operators.ordering import version_history
 from pacegrid.operators.relational import join_groups, union_tagged
 from pacegrid.operators.upsert import keyed_upsert
 from pacegrid.schemas import ACTIVITY_TYPES
-from pacegrid.sources.day_table import DayTable
+from pacegrid.sources.day_table import DayTable, days_of
 from pacegrid.sources.storage import Location, child, is_complete, materialize, output_folder
 from pacegrid.sources.tables import Source, Tables, open_tables
 from pacegrid.streaming.messages import (
@@ -79,8 +79,10 @@ def correction_history(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     content = F.struct("doc_id", F.struct("region", "typology").alias("header"), "amount")
-    versions = _stored_versions(tables).unionByName(_message_versions(tables).distinct())
-    versions = versions.select(*DOCUMENT, "version", content.alias("content"))
+    messages = materialize(_message_versions(tables).distinct())
+    stored = _stored_versions(tables).where(epoch_on_days(days_of(messages, utc_day())))
+    corrected = join_groups(stored, messages.select(*DOCUMENT).distinct(), DOCUMENT, "left_semi")
+    versions = corrected.unionByName(messages).select(*DOCUMENT, "version", content.alias("content"))
     new_id = F.when(on_topic(FACILITIES), FACILITIES.doc_id()).otherwise(ACTIVITIES.doc_id())
     return (
         version_history(versions, DOCUMENT, "version", "content")
@@ -108,10 +110,6 @@ def _daily_totals(documents: DataFrame) -> DataFrame:
     )
 
 
-def _days_of(frame: DataFrame, day: Column) -> set:
-    return {value for (value,) in frame.select(day).distinct().collect()}
-
-
 def daily_totals_refresh(
     spark: SparkSession, source: Source, output: Location | None = None
 ) -> DataFrame:
@@ -128,7 +126,7 @@ def daily_totals_refresh(
         table.write(_daily_totals(stored))
 
     messages = materialize(_message_versions(tables))
-    touched = _days_of(messages, utc_day())
+    touched = days_of(messages, utc_day())
     documents = (
         stored.where(epoch_on_days(touched))
         .unionByName(messages)
@@ -140,7 +138,7 @@ def daily_totals_refresh(
     compared = materialize(join_groups(_daily_totals(documents), before, keys, "left"))
 
     changes = compared.where(~F.col("total").eqNullSafe(F.col("old_total")))
-    if changed := _days_of(changes, F.col("day")):
+    if changed := days_of(changes):
         table.write(compared.where(on_days(F.col("day"), changed)).drop("old_total"), changed)
     kind = F.when(F.col("old_total").isNull(), "insert").otherwise("update").alias("change_kind")
     return changes.select(*keys, kind, "old_total", F.col("total").alias("new_total"))

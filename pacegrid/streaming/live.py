@@ -56,7 +56,7 @@ def message_quarantine(
         return rejected.select(*RECORD_ID, "reason", "payload", day)
 
     folder = child(output_folder(spark, output), "quarantine")
-    return append_once(open_tables(spark, source), folder, pace, rejects, list(RECORD_ID)).drop("day")
+    return append_once(open_tables(spark, source), folder, pace, rejects).drop("day")
 
 
 def stream_access_totals(
@@ -140,15 +140,17 @@ def stream_enriched_accesses(
     tables = open_tables(spark, source)
     expected = with_canonical_region(expected_accesses(tables), tables)
     places = materialize(tables["places"].join(expected, ["istat", "typology"], "left"))
-    record_id = ["partition_no", "offset_no"]
-    sent = [*record_id, "day", "place_id", "accesses"]
+    sent = [*RECORD_ID, "day", "place_id", "accesses"]
 
-    def enrich(records: DataFrame) -> DataFrame:
-        enriched = valid_messages(records, FACILITIES).select(*sent).join(places, "place_id", "left")
-        return enriched.select(*sent, "place_name", "typology", "region", "expected_accesses")
+    def reports(records: DataFrame) -> DataFrame:
+        return valid_messages(records, FACILITIES).select(*sent)
+
+    def enrich(messages: DataFrame) -> DataFrame:
+        matched = messages.join(places, "place_id", "left")
+        return matched.select(*sent, "place_name", "typology", "region", "expected_accesses")
 
     folder = child(output_folder(spark, output), "enriched_accesses")
-    return append_once(tables, folder, pace, enrich, record_id)
+    return append_once(tables, folder, pace, reports, enrich).drop("topic")
 
 
 def stream_topic_traffic(

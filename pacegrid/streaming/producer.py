@@ -15,10 +15,14 @@ from pacegrid.functions.strict_json import encode_json
 from pacegrid.operators.ordering import SLICE, sorted_slices
 from pacegrid.plans.devices import union_device_feeds
 from pacegrid.sources import kafka
-from pacegrid.sources.storage import Location, child, output_folder, store_table
+from pacegrid.sources.storage import Location, child, materialize, output_folder, store_table
 from pacegrid.sources.tables import Source, open_tables
 from pacegrid.streaming.messages import ACTIVITIES, FACILITIES, Topic, decode_records
 
+READINGS_PER_TASK = 100_000
+
+_READING = ("device", "quantity")
+
 
 def publish(messages: DataFrame, topic: Topic, output: str, kafka_servers: str | None) -> DataFrame:
     """Publish rows that have a ``message_key`` and a ``payload``, and return them as stored."""
@@ -30,31 +34,40 @@ def publish(messages: DataFrame, topic: Topic, output: str, kafka_servers: str |
     return outbox
 
 
-def nest_readings(readings: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group: its number of ``readings``, their total, and ``activity``, their JSON array.
-
-    The array is ordered by device and quantity. A big city's readings are sorted and encoded by
-    many tasks, a slice each, so the one that finishes its message only joins pieces of text.
-    """
-    reading = ["device", "quantity"]
-    encoded = F.to_json(F.sort_array(F.collect_list(F.struct(*reading))))
-    pieces = (
-        sorted_slices(readings.select(*by, *reading), [*by, *reading])
-        .groupBy(SLICE, *by)
-        .agg(
-            F.count("*").alias("readings"),
-            F.sum("quantity").alias("total_quantity"),
-            F.btrim(encoded, F.lit("[]")).alias("elements"),
-        )
+def _encode_groups(readings: DataFrame, by: Sequence[str]) -> DataFrame:
+    ordered = F.sort_array(F.collect_list(F.struct(*_READING)))
+    return readings.groupBy(*by).agg(
+        F.count("*").alias("readings"),
+        F.sum("quantity").alias("total_quantity"),
+        F.to_json(ordered).alias("activity"),
     )
-    in_order = F.sort_array(F.collect_list(F.struct(SLICE, "elements")))["elements"]
+
+
+def _encode_in_slices(readings: DataFrame, by: Sequence[str]) -> DataFrame:
+    pieces = _encode_groups(sorted_slices(readings, [*by, *_READING]), [SLICE, *by])
+    piece = F.struct(SLICE, F.btrim("activity", F.lit("[]")).alias("elements"))
+    elements = F.array_join(F.sort_array(F.collect_list(piece))["elements"], ",")
     return pieces.groupBy(*by).agg(
         F.sum("readings").alias("readings"),
         F.sum("total_quantity").alias("total_quantity"),
-        F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]")).alias("activity"),
+        F.concat(F.lit("["), elements, F.lit("]")).alias("activity"),
     )
 
 
+def nest_readings(readings: DataFrame, by: Sequence[str], limit: int = READINGS_PER_TASK) -> DataFrame:
+    """Per group: its number of ``readings``, their total, and ``activity``, their JSON array.
+
+    The array is ordered by device and quantity. A group of more than ``limit`` readings is sorted
+    and encoded by many tasks, so the one that finishes its message only joins pieces of text.
+    """
+    readings = readings.select(*by, *_READING)
+    crowded = materialize(readings.groupBy(*by).count().where(F.col("count") > limit))
+    if crowded.isEmpty():
+        return _encode_groups(readings.repartition(*by), by)
+    small, large = (readings.join(crowded, list(by), how) for how in ("left_anti", "left_semi"))
+    return _encode_groups(small.repartition(*by), by).unionByName(_encode_in_slices(large, by))
+
+
 def publish_activity_messages(
     spark: SparkSession,
     source: Source,
@@ -66,10 +79,11 @@ def publish_activity_messages(
     Readings without a date or a known city are set aside in ``unpublished_readings``.
     """
     tables, output = open_tables(spark, source), output_folder(spark, output)
-    cities = tables["municipalities"].select(F.col("istat").alias("city_code"), "istat", "region")
-    readings = union_device_feeds(spark, tables).join(cities.drop("region"), "city_code", "left")
-    addressable = F.col("istat").isNotNull() & F.col("log_date").isNotNull()
-    store_table(readings.where(~addressable).drop("istat"), child(output, "unpublished_readings"))
+    cities = tables["municipalities"].select(F.col("istat").alias("city_code"), "region")
+    readings = union_device_feeds(spark, tables)
+    addressable = F.col("log_date").isNotNull() & (F.col("city_code") == F.col("istat"))
+    set_aside = readings.join(tables["municipalities"], addressable, "left_anti")
+    store_table(set_aside, child(output, "unpublished_readings"))
 
     key = ["city_code", "log_date", "activity_type"]
     header = encode_json(
@@ -80,7 +94,7 @@ def publish_activity_messages(
     )
     payload = F.concat(F.rtrim(header, F.lit("}")), F.lit(',"activity":'), "activity", F.lit("}"))
     messages = (
-        nest_readings(readings.where(addressable), key)
+        nest_readings(readings.dropna(subset=key), key)
         .join(cities, "city_code")
         .withColumn("epoch_s", midnight_epoch("log_date").cast("double"))
         .withColumns({"message_key": ACTIVITIES.doc_id(), "payload": payload})

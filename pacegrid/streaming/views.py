@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pacegrid.functions.days import Days
 from pacegrid.operators.relational import empty_frame
 from pacegrid.schemas import TABLES
-from pacegrid.sources.day_table import DayTable, replace_partitions
-from pacegrid.sources.storage import child, materialize
+from pacegrid.sources.day_table import DayTable, days_of, replace_partitions
+from pacegrid.sources.storage import checkpoint, child
 from pacegrid.sources.tables import Tables
+from pacegrid.streaming.messages import RECORD_ID
 from pacegrid.streaming.runner import Pace, run_batches
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -55,22 +56,27 @@ def keep_current(
 
 
 def append_once(
-    tables: Tables, folder: str, pace: Pace, extract: Transform, record_id: list[str]
+    tables: Tables,
+    folder: str,
+    pace: Pace,
+    extract: Transform,
+    enrich: Transform = lambda entries: entries,
 ) -> DataFrame:
-    """Append what ``extract`` makes of each record to ``<folder>/current``, once per record.
+    """Append what ``extract`` takes from ``topic_records`` to ``<folder>/current``, once per record.
 
-    Copies of a record fall on the same ``day``, so only a batch's own days are searched for them.
+    ``extract`` keeps the record's id and adds a ``day``. Copies of a record fall on the same day,
+    so only a batch's own days are searched for them. ``enrich`` is applied to the new rows.
     """
-    table = _journal(tables, "topic_records", child(folder, "current"), extract)
+    log = "topic_records"
+    table = _journal(tables, log, child(folder, "current"), lambda records: enrich(extract(records)))
 
     def append(batch: DataFrame, batch_id: int) -> None:
         entries = extract(batch).distinct()
         if table.days():
-            entries = materialize(entries)
-            days = [day for (day,) in entries.select("day").distinct().collect()]
-            earlier = table.read(days).where(F.col("batch_id") < batch_id)
-            entries = entries.join(earlier, record_id, "left_anti")
-        _append(table, entries, batch_id)
+            entries = checkpoint(entries)
+            earlier = table.read(days_of(entries)).where(F.col("batch_id") < batch_id)
+            entries = entries.join(earlier, list(RECORD_ID), "left_anti")
+        _append(table, enrich(entries), batch_id)
 
-    run_batches(tables, "topic_records", child(folder, "progress"), pace, append)
+    run_batches(tables, log, child(folder, "progress"), pace, append)
     return table.read().drop("batch_id")

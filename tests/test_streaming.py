@@ -15,7 +15,11 @@ from pacegrid.streaming.consumer import Consumer
 from pacegrid.streaming.ingest import consumption_report, ingest_accesses, stream_daily_index
 from pacegrid.streaming.live import message_quarantine, stream_activity_means
 from pacegrid.streaming.messages import FACILITIES, decode_records
-from pacegrid.streaming.producer import publish_access_messages, publish_activity_messages
+from pacegrid.streaming.producer import (
+    nest_readings,
+    publish_access_messages,
+    publish_activity_messages,
+)
 from pacegrid.streaming.runner import Pace
 from tests import awkward
 from tests.awkward import DAY, MIDNIGHT, access_message, activity_message
@@ -153,7 +157,7 @@ def test_a_failed_write_stops_the_stream(spark, awkward_tables, tmp_path):
         message_quarantine(spark, awkward_tables, tmp_path)
 
 
-def test_activity_messages_unpack_to_the_readings(spark, many_partitions, awkward_tables, tmp_path):
+def test_activity_messages_unpack_to_the_readings(spark, awkward_tables, tmp_path):
     regions = {row[0]: row[3] for row in awkward.MUNICIPALITIES}
     lists, set_aside = defaultdict(list), []
     for reading in rows_of(defined(awkward_tables, "union_device_feeds")):
@@ -184,6 +188,13 @@ def test_activity_messages_unpack_to_the_readings(spark, many_partitions, awkwar
     assert_rows(rows_of(unpublished, *columns), set_aside)
 
 
+def test_crowded_groups_are_encoded_like_small_ones(spark, many_partitions, awkward_tables):
+    readings = JOBS["union_device_feeds"](spark, awkward_tables).dropna()
+    whole, sliced = (rows_of(nest_readings(readings, ["city_code"], limit)) for limit in (10**6, 45))
+    assert sliced == whole
+    assert min(row[1] for row in whole) <= 45 < max(row[1] for row in whole)
+
+
 def test_consuming_the_access_messages_gives_back_the_documents(spark, awkward_tables):
     reports = Tables(spark, awkward_tables)["access_docs"].where(F.col("accesses").isNotNull())
     published = publish_access_messages(spark, awkward_tables)
