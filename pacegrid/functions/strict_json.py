@@ -116,7 +116,7 @@ def decode_json(text: Column, schema: str, unchecked: Iterable[str] = ()) -> Col
 
 
 def if_string(value: Column, text: Column, name: str) -> Column:
-    """``value``, which was decoded from the field ``name`` of ``text``, if that is a JSON string."""
+    """``value``, as decoded from the field ``name`` of ``text``, if that is a JSON string."""
     exact = _has_type(F.from_json(text, f"{name} variant")[name], "STRING")
     return F.when(value.isNull() | _is_surely_string(value) | exact, value)
 

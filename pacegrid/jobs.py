@@ -62,7 +62,6 @@ _JOBS = (
     survey.survey_score_ranking,
     survey.survey_baseline,
     survey.northern_survey_rows,
-    survey.survey_csv_scan,
     profiles.activity_profiles_load,
     profiles.municipality_profiles,
     profiles.cohort_sizes,
@@ -92,6 +91,10 @@ _JOBS = (
     municipal.geographic_rollup,
     audits.region_name_audit,
     audits.reference_audit,
+    audits.register_changes,
+    audits.province_totals_audit,
+    audits.centre_audit,
+    audits.offset_audit,
     patterns.indicator_correlations,
     patterns.index_weights,
     patterns.activity_regression,

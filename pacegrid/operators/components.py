@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacegrid.sources.storage import materialize
+from pacegrid.storage import materialize
 
 EDGES_IN_MEMORY = 2_000_000
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacegrid.functions.geo import extent
-from pacegrid.sources.storage import materialize
+from pacegrid.storage import materialize
 
 # Cells of grid level n are 4**n degrees wide; the finest are about half a metre.
 _FINEST_LEVEL = -9

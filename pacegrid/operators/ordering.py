@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacegrid.operators.relational import join_groups
-from pacegrid.sources.storage import materialize
+from pacegrid.storage import materialize
 
 SLICE = "_slice"
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pacegrid.functions.geo import EARTH_RADIUS_M, arc_length
 from pacegrid.functions.numeric import row_sum
 from pacegrid.operators.components import with_component_totals
-from pacegrid.sources.storage import materialize
+from pacegrid.storage import materialize
 
 AXES = ("x", "y", "z")
 

@@ -17,18 +17,21 @@ from pyspark.sql.types import StructType
 from pacegrid.functions.days import DayRange, days_in, midnight_epoch
 from pacegrid.functions.text import contains_any
 
+# A schema, or its DDL.
+Schema = StructType | str
 
-def _as_struct(schema: StructType | str) -> StructType:
+
+def _as_struct(schema: Schema) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
-def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
+def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
     """A frame without rows, which the optimizer knows to be empty."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in _as_struct(schema)]
     return spark.range(0).select(*columns).limit(0)
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:
     """A few local rows, such as model coefficients, as a frame whose size Spark knows."""
     declared = _as_struct(schema)
     records = [dict(zip(declared.names, row, strict=True)) for row in rows]

@@ -1,4 +1,4 @@
-"""Drawing a sample from each group, and weighting a panel to known totals."""
+"""Drawing a sample of the same size from each group."""
 
 import math
 from collections.abc import Sequence
@@ -6,10 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pacegrid.operators.relational import join_groups, small_frame
-from pacegrid.sources.storage import materialize
-
-MAX_RAKING_CELLS = 100_000
+from pacegrid.operators.relational import join_groups
+from pacegrid.storage import materialize
 
 
 def sample_per_group(
@@ -35,27 +33,3 @@ def sample_per_group(
         .where(F.col("_drawn") <= size)
         .drop("_drawn")
     )
-
-
-def rake(
-    frame: DataFrame, margins: Sequence[str], observed: str, target: str, iterations: int
-) -> DataFrame:
-    """Add a ``weight`` by iterative proportional fitting.
-
-    Weights start at 1. Each iteration takes the ``margins`` in turn, and rescales every category
-    so that its ``observed * weight`` adds up to its ``target``. Rows in the same categories always
-    share a weight, so the fit runs on their cross table, whose size is checked.
-    """
-    cross_table = frame.groupBy(*margins).agg(*(F.sum(x).alias(x) for x in (observed, target)))
-    cells = cross_table.limit(MAX_RAKING_CELLS + 1).toPandas()
-    if len(cells) > MAX_RAKING_CELLS:
-        raise ValueError(f"The margins {margins} form more than {MAX_RAKING_CELLS} cells")
-    fitted = cells[observed].astype(float)
-    for _ in range(iterations):
-        for margin in margins:
-            wanted = cells[target].groupby(cells[margin]).transform("sum")
-            fitted *= wanted / fitted.groupby(cells[margin]).transform("sum")
-    weights = cells[list(margins)].assign(weight=fitted / cells[observed])
-    schema = f"{frame.select(*margins).schema.toDDL()}, weight double"
-    rows = weights.itertuples(index=False)
-    return frame.join(small_frame(frame.sparkSession, rows, schema), list(margins))

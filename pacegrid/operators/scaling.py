@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pacegrid.functions.numeric import range_scale, round_even
 from pacegrid.operators.relational import join_groups
-from pacegrid.sources.storage import materialize
+from pacegrid.storage import materialize
 
 _STATISTICS = {"min_value": F.min, "max_value": F.max, "mean_value": F.avg, "sd_value": F.stddev}
 

@@ -124,9 +124,10 @@ def reading_zscores(spark: SparkSession, source: Source) -> DataFrame:
     """Every reading as a z-score and on a 0..1 scale, among all readings of its day and type."""
     documents = open_tables(spark, source)["activity_docs"].withColumn("day", utc_day())
     peers = ["day", "activity_type"]
+    elements = F.posexplode("activity.quantity").alias("pos", "quantity")
     readings = (
-        documents.select("doc_id", *peers, F.posexplode("activity.quantity").alias("at", "quantity"))
-        .select("doc_id", (F.col("at") + 1).alias("reading_no"), *peers, "quantity")
+        documents.select("doc_id", *peers, elements)
+        .select("doc_id", (F.col("pos") + 1).alias("reading_no"), *peers, "quantity")
         .where(F.col("quantity").isNotNull())
     )
     scores = {"z": ("quantity", zscore(digits=2)), "scaled": ("quantity", minmax())}

@@ -1,11 +1,17 @@
-"""Checks of the sources against the register, to show what joins would silently lose."""
+"""Checks of the sources against each other, to show what would otherwise be lost in silence."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pacegrid.operators.containment import points_in_areas
 from pacegrid.operators.relational import reshape_columns, union_tagged
+from pacegrid.plans.density import with_facility_count
+from pacegrid.plans.geography import municipal_outlines
 from pacegrid.plans.regions import in_regions, with_canonical_region
+from pacegrid.plans.register import MUNICIPALITY_FILES, municipality_table
+from pacegrid.sources.register import read_current, register_records
 from pacegrid.sources.tables import Source, open_tables
+from pacegrid.storage import materialize
 
 # Where region names occur.
 REGION_COLUMNS = {
@@ -16,6 +22,9 @@ REGION_COLUMNS = {
     "boundaries": "reg_name",
 }
 
+# The fields in which two editions of the register are compared.
+REGISTER_FIELDS = ("municipality", "province", "region", "population")
+
 
 def region_name_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Every spelling of a region in every source, and whether it leads to a registered region.
@@ -82,3 +91,105 @@ def reference_audit(spark: SparkSession, source: Source) -> DataFrame:
     return union_tagged(problems, "source_table").select(
         "source_table", "doc_id", "problem", "city_code"
     )
+
+
+def register_changes(spark: SparkSession, source: Source) -> DataFrame:
+    """What loading the delivered register would do to the stored municipalities.
+
+    One row per municipality that would be ``added``, ``removed`` or ``changed``, with the fields
+    that change and the number of its stored places, which a removal would orphan. A region that is
+    only spelled differently is no change.
+    """
+    tables = open_tables(spark, source)
+    records = materialize(register_records(tables["register_files"], *MUNICIPALITY_FILES))
+
+    def edition(municipalities: DataFrame, name: str) -> DataFrame:
+        return municipalities.select("istat", F.struct(*REGISTER_FIELDS).alias(name))
+
+    stored = edition(with_canonical_region(tables["municipalities"], tables), "old")
+    delivered = edition(municipality_table(records, tables), "new")
+    old, new = F.col("old"), F.col("new")
+    kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
+    fields = (F.when(~old[name].eqNullSafe(new[name]), name) for name in REGISTER_FIELDS)
+    return (
+        stored.join(delivered, "istat", "full")
+        .where(~old.eqNullSafe(new))
+        .select(
+            "istat",
+            kind.alias("change_kind"),
+            F.when(kind == "changed", F.concat_ws(", ", *fields)).alias("changed_fields"),
+        )
+        .transform(with_facility_count, tables["places"])
+    )
+
+
+def province_totals_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """The residents and municipalities that each province declares, beside the stored ones.
+
+    A large ``population_gap`` points to municipalities that are missing or in the wrong province,
+    either of which bends every rate per resident.
+    """
+    tables = open_tables(spark, source)
+    provinces = read_current(tables["register_files"], "provinces")
+    names = {
+        "sigla": "province",
+        "num_comuni": "declared_municipalities",
+        "residenti": "declared_population",
+    }
+    totals = F.count("*").alias("municipalities"), F.sum("population").alias("population")
+    return (
+        reshape_columns(provinces, rename=names)
+        .join(tables["municipalities"].groupBy("province").agg(*totals), "province", "left")
+        .fillna(0, ["municipalities", "population"])
+        .withColumn("population_gap", F.try_divide("population", "declared_population") - 1)
+    )
+
+
+def centre_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Whether each municipality's centre lies inside its own boundary.
+
+    Coordinates and boundaries come from different files, and a mix-up in either sends facilities
+    to the wrong municipality. ``finding`` is ``inside``, ``outside``, ``no_centre`` or
+    ``no_boundary``; ``lies_in`` is the smallest other code whose boundary holds the centre.
+    """
+    tables = open_tables(spark, source)
+    centres = tables["municipalities"].select("istat", "coords.*")
+    outlines = municipal_outlines(tables).where(F.col("usable") & F.col("istat").isNotNull())
+    areas = materialize(outlines.withColumnRenamed("istat", "area"))
+    own = F.col("area") == F.col("istat")
+    found = (
+        points_in_areas(centres, "istat", areas, "area")
+        .groupBy("istat")
+        .agg(F.bool_or(own).alias("inside"), F.min(F.when(~own, F.col("area"))).alias("lies_in"))
+    )
+    finding = (
+        F.when(F.col("lat").isNull() | F.col("lng").isNull(), "no_centre")
+        .when(F.col("area").isNull(), "no_boundary")
+        .when(F.col("inside"), "inside")
+        .otherwise("outside")
+    )
+    return (
+        centres.join(found, "istat", "left")
+        .join(areas.select("area").distinct(), own, "left")
+        .select("istat", finding.alias("finding"), "lies_in")
+    )
+
+
+def offset_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """For each partition of the message log: its range of offsets, and what is doubled or missing.
+
+    A broker numbers records without gaps, so ``missing`` counts messages that were lost.
+    """
+    records = F.count_distinct("offset_no")
+    first, last = F.min("offset_no"), F.max("offset_no")
+    return (
+        open_tables(spark, source)["topic_records"]
+        .groupBy("topic", "partition_no")
+        .agg(
+            first.alias("first_offset"),
+            last.alias("last_offset"),
+            records.alias("records"),
+            (F.count("*") - records).alias("redeliveries"),
+            (last - first + 1 - records).alias("missing"),
+        )
+    )

@@ -14,8 +14,8 @@ from pacegrid.plans.index import combine_scores
 from pacegrid.plans.interest import INDEX_KEYWORD, keyword_interest, score_interest
 from pacegrid.plans.regions import region_rank
 from pacegrid.sources.day_table import DayTable
-from pacegrid.sources.storage import Location, child, output_folder
 from pacegrid.sources.tables import Source, Tables, open_tables
+from pacegrid.storage import Location, child, output_folder
 
 DAILY_INDEX = """
     day date, region string, ratio double, interest bigint, total_accesses double,

@@ -6,21 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacegrid.functions.numeric import row_sum
-from pacegrid.operators.sampling import rake, sample_per_group
+from pacegrid.operators.raking import rake
+from pacegrid.operators.sampling import sample_per_group
 from pacegrid.operators.scaling import column_stats
 from pacegrid.plans.cohorts import steps_cohort, strength_cohort
 from pacegrid.plans.regions import by_city_region, in_regions
 from pacegrid.schemas import ACTIVITY_TYPES
 from pacegrid.sources.files import write_csv
-from pacegrid.sources.storage import (
-    Location,
-    checkpoint,
-    child,
-    materialize,
-    output_folder,
-    store_table,
-)
 from pacegrid.sources.tables import Source, Tables, open_tables
+from pacegrid.storage import Location, checkpoint, child, materialize, output_folder, store_table
 
 # Sketches have 2**14 entries, for a standard error of 0.8 percent.
 SKETCH_BITS = 14
@@ -54,9 +48,10 @@ def latest_uploads(logs: DataFrame) -> DataFrame:
 
 def regional_feed_means(tables: Tables) -> DataFrame:
     """Mean steps, squats and push-ups per region. Logs are reduced per city before the join."""
-    totals = (F.struct(F.sum(x).alias("sum"), F.count(x).alias("n")).alias(x) for x in ACTIVITY_TYPES)
-    means = (F.try_divide(F.sum(f"{x}.sum"), F.sum(f"{x}.n")).alias(x) for x in ACTIVITY_TYPES)
-    per_city = tables["device_logs"].groupBy("city_code").agg(*totals)
+    sums = (F.sum(name).alias(name) for name in ACTIVITY_TYPES)
+    counts = (F.count(name).alias(f"n_{name}") for name in ACTIVITY_TYPES)
+    means = (F.try_divide(F.sum(name), F.sum(f"n_{name}")).alias(name) for name in ACTIVITY_TYPES)
+    per_city = tables["device_logs"].groupBy("city_code").agg(*sums, *counts)
     return by_city_region(per_city, tables).groupBy("region").agg(*means)
 
 
@@ -88,10 +83,11 @@ def device_coverage(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("istat", "activity_type")
         .agg(F.count("*").alias("devices"), F.sum("days").alias("device_days"))
     )
-    sizes = [(steps_cohort() if x == "steps" else strength_cohort()).alias(x) for x in ACTIVITY_TYPES]
+    cohorts = {"steps": steps_cohort(), "squats": strength_cohort(), "pushups": strength_cohort()}
     return (
         tables["municipalities"]
-        .unpivot("istat", sizes, "activity_type", "cohort")
+        .withColumns(cohorts)
+        .unpivot("istat", list(cohorts), "activity_type", "cohort")
         .join(seen, ["istat", "activity_type"], "left")
         .fillna(0, ["devices", "device_days"])
         .withColumn("coverage", F.try_divide("devices", "cohort"))
@@ -174,13 +170,11 @@ def sampled_regional_means(
     logs = tables["device_logs"]
     if tables.path("device_logs") is None:
         logs = materialize(logs)
-    # The root folder is left out, so that a copy of the table elsewhere gives the same sample.
-    file = F.substring_index("_metadata.file_path", "device_logs.parquet", -1)
-    rows = logs.select("*", file.alias("file"), "_metadata.row_index")
-    identity, group = ["file", "row_index"], ["region", "activity_type"]
-    columns = ["region", "device", "city_code", "log_date", *identity]
-    readings = by_activity_type(by_city_region(rows, tables), columns)
-    sample = checkpoint(sample_per_group(readings, group, identity, size, seed).drop(*identity))
+    position = ["file_name", "row_index"]
+    identity, group = [*position, "device", "city_code", "log_date"], ["region", "activity_type"]
+    rows = by_city_region(logs.select("*", *(f"_metadata.{name}" for name in position)), tables)
+    readings = by_activity_type(rows, ["region", *identity])
+    sample = checkpoint(sample_per_group(readings, group, identity, size, seed).drop(*position))
     write_csv(sample.drop("group_size"), child(output_folder(spark, output), "sampled_readings"))
     return sample.groupBy(*group).agg(
         F.max("group_size").alias("readings"),

@@ -10,8 +10,8 @@ from pacegrid.functions.numeric import is_finite, row_sum
 from pacegrid.operators.linear import Moments, least_squares, moments_by
 from pacegrid.operators.relational import join_groups
 from pacegrid.plans.geography import TYPOLOGIES
-from pacegrid.sources.storage import Location, child, materialize, output_folder, store_table
 from pacegrid.sources.tables import Source, Tables, open_tables
+from pacegrid.storage import Location, child, materialize, output_folder, store_table
 
 log = logging.getLogger("pacegrid")
 
@@ -80,7 +80,8 @@ def access_forecast(
         "doc_id", "place_id", "typology", utc_day().alias("day"), "accesses"
     )
     last_known = F.lit(reports.agg(F.date_sub(F.max("day"), horizon)).first()[0]).cast("date")
-    history, future = reports.where(F.col("day") <= last_known), reports.where(F.col("day") > last_known)
+    history = reports.where(F.col("day") <= last_known)
+    future = reports.where(F.col("day") > last_known)
     forecast = store_table(forecast_accesses(history, future), child(output, "access_forecast"))
     errors = forecast.agg(
         F.avg(F.abs(F.col("predicted") - F.col("accesses"))).alias("model_error"),
@@ -137,4 +138,5 @@ def access_demand_model(spark: SparkSession, source: Source, folds: int = 5) ->
     )
     models = moments_by(training, "model", [*names, "log_accesses"])
     estimates = F.array(*(_demand_estimate(models.get(model), names) for model in range(folds)))
-    return places.select("place_id", "fold", "observed", estimates[F.col("fold")].alias("predicted"))
+    predicted = estimates[F.col("fold")].alias("predicted")
+    return places.select("place_id", "fold", "observed", predicted)

@@ -10,8 +10,8 @@ from pacegrid.operators.containment import points_in_areas
 from pacegrid.operators.proximity import distance_clusters, nearest_targets
 from pacegrid.operators.relational import computed_once
 from pacegrid.sources.geojson import read_features, write_features
-from pacegrid.sources.storage import Location, child, materialize, output_folder
 from pacegrid.sources.tables import Source, Tables, open_tables
+from pacegrid.storage import Location, child, materialize, output_folder
 
 # The values of the map's ``leisure`` tag that mark a sport facility.
 TYPOLOGIES = (

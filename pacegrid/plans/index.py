@@ -14,15 +14,8 @@ from pacegrid.plans.density import regional_density
 from pacegrid.plans.interest import interest_score
 from pacegrid.plans.regions import region_rank
 from pacegrid.sources.files import read_json
-from pacegrid.sources.storage import (
-    Location,
-    checkpoint,
-    child,
-    output_folder,
-    replacing,
-    store_table,
-)
 from pacegrid.sources.tables import Source, Tables, open_tables
+from pacegrid.storage import Location, checkpoint, child, output_folder, replacing, store_table
 
 INDICATORS = ("ratio", "interest", *FEEDS)
 SCORES = tuple(f"norm_{name}" for name in INDICATORS)

@@ -1,6 +1,6 @@
-"""Indicators below the regional level. Municipalities are many, so none of this runs in one task."""
+"""Indicators, rankings and totals below the regional level."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacegrid.functions.days import utc_day
@@ -12,8 +12,8 @@ from pacegrid.plans.activity import access_totals, quantities, quantity_of
 from pacegrid.plans.density import with_facility_count
 from pacegrid.plans.regions import in_regions, with_canonical_region
 from pacegrid.schemas import ACTIVITY_TYPES
-from pacegrid.sources.storage import checkpoint
 from pacegrid.sources.tables import Source, Tables, open_tables
+from pacegrid.storage import checkpoint
 
 MEAN_READINGS = tuple(f"mean_{name}" for name in ACTIVITY_TYPES)
 INDICATORS = ("ratio", "total_accesses", *MEAN_READINGS)
@@ -35,12 +35,12 @@ def with_facility_ratio(municipalities: DataFrame, places: DataFrame) -> DataFra
 
 def local_indicators(tables: Tables) -> DataFrame:
     """The municipalities with all five ``INDICATORS``, null where there is nothing to measure."""
-    accesses = access_totals(tables["access_docs"].withColumnRenamed("city_code", "istat"), ["istat"])
+    reports = tables["access_docs"].withColumnRenamed("city_code", "istat")
     return (
         tables["municipalities"]
         .transform(with_facility_ratio, tables["places"])
         .transform(with_mean_readings, tables["activity_docs"])
-        .join(accesses, "istat", "left")
+        .join(access_totals(reports, ["istat"]), "istat", "left")
     )
 
 
@@ -48,7 +48,7 @@ def step_means(tables: Tables) -> DataFrame:
     """The municipalities that have step readings, with their ``mean_steps``."""
     steps = tables["activity_docs"].where(F.col("activity_type") == "steps")
     means = with_mean_readings(tables["municipalities"], steps)
-    return means.where(F.col("mean_steps").isNotNull()).select("istat", "municipality", "mean_steps")
+    return means.dropna(subset=["mean_steps"]).select("istat", "municipality", "mean_steps")
 
 
 def municipality_indicators(spark: SparkSession, source: Source) -> DataFrame:
@@ -93,9 +93,10 @@ def municipality_ranking_page(
     means = checkpoint(step_means(open_tables(spark, source)))
     best_first, worst_first = [F.desc("mean_steps"), "istat"], ["mean_steps", F.desc("istat")]
     rank_from_top = means.agg(F.count("*")).scalar() + 1 - F.col("from_end")
+    last_rows = page(means, worst_first, tail, 0, "from_end")
     pages = {
         "head": page(means, best_first, head, 0, "steps_rank"),
-        "tail": page(means, worst_first, tail, 0, "from_end").withColumn("steps_rank", rank_from_top),
+        "tail": last_rows.withColumn("steps_rank", rank_from_top),
         "slice": page(means, best_first, size, offset, "steps_rank"),
     }
     return union_tagged(pages, "page_name").select("page_name", "steps_rank", *means.columns)
@@ -119,7 +120,7 @@ def geographic_rollup(spark: SparkSession, source: Source) -> DataFrame:
             F.count("*").alias("observations"), F.sum(F.col(value).cast("double")).alias("total")
         )
 
-    areas: list[Column] = [
+    areas = [
         F.lit("all").alias("country"),
         F.col("istat").cast("string").alias("municipality"),
         F.col("province"),

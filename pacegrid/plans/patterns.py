@@ -20,11 +20,13 @@ from pacegrid.plans.municipal import (
     with_mean_readings,
 )
 from pacegrid.schemas import ACTIVITY_TYPES
-from pacegrid.sources.storage import checkpoint, materialize
 from pacegrid.sources.tables import Source, open_tables
+from pacegrid.storage import checkpoint, materialize
 
 ACTIVITY_LEVELS = ("low", "medium", "high")
 REGRESSION_TERMS = ("ratio", "sporty_pop", "log_population")
+REGRESSION_RESULT = """
+    target string, term string, coefficient double, municipalities bigint, r_squared double"""
 
 
 def indicator_correlations(spark: SparkSession, source: Source) -> DataFrame:
@@ -44,7 +46,8 @@ def indicator_correlations(spark: SparkSession, source: Source) -> DataFrame:
     indicators = materialize(local_indicators(open_tables(spark, source)).select(*INDICATORS))
     values = indicators.select(F.inline(F.array(*paired))).dropna()
 
-    positions = value_positions(values.unpivot(pair, None, "side", "value"), [*pair, "side"], "value")
+    sides = values.unpivot(pair, ["a", "b"], "side", "value")
+    positions = value_positions(sides, [*pair, "side"], "value")
     mean_rank = F.col("last_position") - (F.col("copies") - 1) / 2
     ranks = materialize(positions.select("side", *pair, "value", mean_rank.alias("rank")))
     for side in "ab":
@@ -97,8 +100,7 @@ def activity_regression(spark: SparkSession, source: Source) -> DataFrame:
         coefficients = [fit.intercept, *fit.slopes] if fit else [None] * len(terms)
         quality = data.count if data else 0, fit.r_squared if fit else None
         rows += [(target, term, value, *quality) for term, value in zip(terms, coefficients)]
-    schema = "target string, term string, coefficient double, municipalities bigint, r_squared double"
-    return small_frame(spark, rows, schema)
+    return small_frame(spark, rows, REGRESSION_RESULT)
 
 
 def activity_level_classes(spark: SparkSession, source: Source) -> DataFrame:
@@ -107,10 +109,8 @@ def activity_level_classes(spark: SparkSession, source: Source) -> DataFrame:
     The breaks come from k-means, started at the middle of each third of the sorted values.
     """
     means = checkpoint(step_means(open_tables(spark, source)).drop("municipality"))
-    middles = (
-        F.min(F.when(6 * F.col("last_position") >= sixths * F.col("group_size"), F.col("mean_steps")))
-        for sixths in (1, 3, 5)
-    )
+    sixths_passed = 6 * F.col("last_position") / F.col("group_size")
+    middles = (F.min(F.when(sixths_passed >= sixths, F.col("mean_steps"))) for sixths in (1, 3, 5))
     starts = value_positions(means, [], "mean_steps").agg(*middles).first()
     classes = kmeans(means, ["mean_steps"], [[start] for start in starts])
     centres = F.lit([centre for (centre,) in classes.centres]).cast("array<double>")

@@ -17,15 +17,8 @@ from pacegrid.plans.register import (
 )
 from pacegrid.sources.files import report
 from pacegrid.sources.register import current_records
-from pacegrid.sources.storage import (
-    Location,
-    child,
-    is_complete,
-    materialize,
-    output_folder,
-    store_table,
-)
 from pacegrid.sources.tables import Source, Tables, open_tables, table_path
+from pacegrid.storage import Location, child, is_complete, materialize, output_folder, store_table
 
 
 def mapped_facilities(tables: Tables, output: str) -> DataFrame:
@@ -90,12 +83,15 @@ def density_from_raw_files(
         path = table_path(child(output, "staging"), name)
         return spark.read.parquet(path) if is_complete(spark, path) else store_table(build(), path)
 
+    def delivered_provinces() -> DataFrame:
+        return province_table(audited_records(tables, output, "provinces"))
+
     def municipalities_with_shares() -> DataFrame:
         records = audited_records(tables, output, *MUNICIPALITY_FILES, "shares")
         shares = current_records(records, "shares")
         return keyed_update(municipality_table(records, tables), shares, "istat")
 
-    provinces = stage("provinces", lambda: province_table(audited_records(tables, output, "provinces")))
+    provinces = stage("provinces", delivered_provinces)
     municipalities = stage("municipalities", municipalities_with_shares)
     rebuilt = tables.replace(municipalities=municipalities)
     places = stage("places", lambda: _place_table(rebuilt, output, provinces))

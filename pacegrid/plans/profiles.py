@@ -12,8 +12,8 @@ from pacegrid.plans.cohorts import STRENGTH_SHARE, active_people, steps_cohort,
 from pacegrid.plans.regions import in_regions, with_canonical_region
 from pacegrid.plans.survey import YEARS, report_unknown_answers, two_year_baseline
 from pacegrid.schemas import ACTIVITY_TYPES
-from pacegrid.sources.storage import Location, child, materialize, output_folder, store_table
 from pacegrid.sources.tables import Source, Tables, open_tables
+from pacegrid.storage import Location, child, materialize, output_folder, store_table
 
 # A territory whose name contains one of these is a province, a class of towns or a larger area.
 NOT_A_REGION = (
@@ -137,16 +137,15 @@ def survey_versus_devices(spark: SparkSession, source: Source) -> DataFrame:
     ``share_in_band`` is the share of readings within two expected deviations of the expected mean.
     """
     tables = open_tables(spark, source)
-    bands = [
-        F.struct(F.col(f"daily_{x}").alias("expected_mean"), F.col(f"{x}_stdev").alias("expected_sd"))
-        for x in ACTIVITY_TYPES
-    ]
-    expected = materialize(
-        regional_profiles(tables)
-        .withColumns(dict(zip(ACTIVITY_TYPES, bands)))
-        .unpivot("region", list(ACTIVITY_TYPES), "activity_type", "band")
-        .select("region", "activity_type", "band.*")
+    bands = (
+        F.struct(
+            F.lit(name).alias("activity_type"),
+            F.col(f"daily_{name}").alias("expected_mean"),
+            F.col(f"{name}_stdev").alias("expected_sd"),
+        )
+        for name in ACTIVITY_TYPES
     )
+    expected = materialize(regional_profiles(tables).select("region", F.inline(F.array(*bands))))
     keys = ["region", "activity_type"]
     documents = in_regions(tables["activity_docs"], tables).join(expected, keys)
     mean, width = F.col("expected_mean"), 2 * F.col("expected_sd")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pacegrid.functions.text import match_form
 from pacegrid.operators.ordering import number_rows
 from pacegrid.plans.places import mapped_facilities
-from pacegrid.sources.storage import Location, materialize, output_folder, store_table
 from pacegrid.sources.tables import Source, open_tables, table_path
+from pacegrid.storage import Location, materialize, output_folder, store_table
 
 _DETAILS = ("place_name", "typology", "istat")
 
@@ -47,9 +47,8 @@ def reconcile(places: DataFrame, facilities: DataFrame) -> DataFrame:
         status = F.when(~stored, "new").when(~mapped, "unmapped").otherwise(matched)
         return pairs.withColumn("status", status).drop("name")
 
-    outcome = materialize(
-        with_status(alike.where(~still_open), "kept").unionByName(with_status(namesakes, "retagged"))
-    )
+    settled = with_status(alike.where(~still_open), "kept")
+    outcome = materialize(settled.unionByName(with_status(namesakes, "retagged")))
     last_id = places.agg(F.coalesce(F.max("place_id"), F.lit(0))).scalar()
     added = number_rows(outcome.where(~stored), ["feature_id"], turn=[])
     added = added.withColumn("place_id", last_id + F.col("turn")).drop("turn")

@@ -9,9 +9,14 @@ from pacegrid.operators.relational import conform_schema, keyed_update, reshape_
 from pacegrid.plans.regions import with_canonical_region
 from pacegrid.schemas import TABLES
 from pacegrid.sources.files import report
-from pacegrid.sources.register import current_records, file_summaries, register_records
-from pacegrid.sources.storage import Location, child, materialize, output_folder, store_table
+from pacegrid.sources.register import (
+    current_records,
+    file_summaries,
+    read_current,
+    register_records,
+)
 from pacegrid.sources.tables import Source, Tables, open_tables, table_path
+from pacegrid.storage import Location, child, materialize, output_folder, store_table
 
 # The kinds of files that the municipalities are built from.
 MUNICIPALITY_FILES = ("cities", "geo", "patches")
@@ -34,10 +39,11 @@ def province_table(records: DataFrame) -> DataFrame:
 def municipality_table(records: DataFrame, tables: Tables) -> DataFrame:
     """The table ``municipalities`` from register records, with ``sporty_pop`` still unknown."""
     cities, geo, patches = (current_records(records, kind) for kind in MUNICIPALITY_FILES)
+    names = {"comune": "municipality", "provincia": "province", "regione": "region"}
     municipalities = (
         keyed_update(cities, patches, "istat")
         .join(geo, "istat", "left")
-        .withColumnsRenamed({"comune": "municipality", "provincia": "province", "regione": "region"})
+        .withColumnsRenamed(names)
         .withColumns({"coords": geo_point(F.col("lat"), F.col("lng")), "sporty_pop": F.lit(None)})
     )
     return conform_schema(with_canonical_region(municipalities, tables), TABLES["municipalities"])
@@ -101,7 +107,7 @@ def sporty_share_update(
     """
     tables = open_tables(spark, source)
     output = tables.apart_from_inputs(output_folder(spark, output))
-    shares = materialize(current_records(register_records(tables["register_files"], "shares"), "shares"))
+    shares = materialize(read_current(tables["register_files"], "shares"))
     before = tables["municipalities"].withColumn("old_sporty_pop", F.col("sporty_pop"))
     after = keyed_update(before, shares, "istat", flag="updated")
     store_table(after.drop("old_sporty_pop", "updated"), table_path(output, "municipalities"))
@@ -110,7 +116,9 @@ def sporty_share_update(
     )
 
 
-def municipality_addresses(spark: SparkSession, source: Source, country: str = "Italy") -> DataFrame:
+def municipality_addresses(
+    spark: SparkSession, source: Source, country: str = "Italy"
+) -> DataFrame:
     """The municipalities of known provinces, with the address by which a map finds them."""
     address = place_address("municipality", "province", "region", country).alias("address")
     return in_known_provinces(open_tables(spark, source)).select("istat", "province", address)

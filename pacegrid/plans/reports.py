@@ -13,8 +13,8 @@ from pacegrid.plans.interest import latest_interest
 from pacegrid.plans.regions import in_regions, with_canonical_region
 from pacegrid.schemas import ACTIVITY_TYPES
 from pacegrid.sources.files import read_csv, write_csv
-from pacegrid.sources.storage import Location, checkpoint, child, output_folder
 from pacegrid.sources.tables import Source, Tables, open_tables
+from pacegrid.storage import Location, checkpoint, child, output_folder
 
 # Rounded scores are added in these orders; another order can tip the rounded mean.
 REPORT_INDICATORS = ("squats", "steps", "pushups", "interest", "facilities_per100k", "gym_accesses")

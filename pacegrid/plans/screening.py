@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from pacegrid.functions.numeric import lookup
 from pacegrid.plans.devices import by_activity_type, latest_uploads, regional_feed_means
-from pacegrid.sources.storage import materialize
 from pacegrid.sources.tables import Source, Tables, open_tables
+from pacegrid.storage import materialize
 
 # Signals about a pattern need a history of at least this many days.
 MIN_DAYS = 5
@@ -34,7 +34,7 @@ _NINETIETH = 1.2816
 
 
 def _signals() -> dict[str, Column]:
-    """Aggregates over a history. Counts are compared as logarithms, since people differ by factors."""
+    """Aggregates over a history, on logarithms of the counts, since people differ by factors."""
     days, log_count = F.count("*"), F.log("quantity")
     level = F.avg(log_count)
 
@@ -77,6 +77,7 @@ def _learn_norms(signals: DataFrame) -> DataFrame:
     national = F.grouping("region") == 1
     median, high = (F.col("quantiles")[index] for index in (0, 1))
     spread = F.greatest((high - median) / _NINETIETH, lookup("signal", LEAST_SPREADS))
+    norm = F.struct(median.alias("centre"), spread.alias("spread")).alias("norm")
     return (
         signals.where(F.col("value").isNotNull())
         .groupingSets([[*feed, "region"], feed], *feed, "region")
@@ -86,7 +87,7 @@ def _learn_norms(signals: DataFrame) -> DataFrame:
             F.count("*").alias("peers"),
         )
         .where(F.col("national") | (F.col("region").isNotNull() & (F.col("peers") >= MIN_PEERS)))
-        .select(*feed, "region", F.struct(median.alias("centre"), spread.alias("spread")).alias("norm"))
+        .select(*feed, "region", norm)
     )
 
 
@@ -121,7 +122,7 @@ def implausible_devices(spark: SparkSession, source: Source, threshold: float =
 def screened_regional_means(
     spark: SparkSession, source: Source, threshold: float = 6.0
 ) -> DataFrame:
-    """The regional mean readings with and without the devices that ``implausible_devices`` flags."""
+    """The regional mean readings with and without the devices that are flagged as implausible."""
     tables = open_tables(spark, source)
     flagged = materialize(implausible_devices(spark, tables, threshold).where("flagged"))
     trusted = tables.replace(device_logs=tables["device_logs"].join(flagged, "device", "left_anti"))

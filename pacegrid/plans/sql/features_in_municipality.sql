@@ -1,17 +1,8 @@
--- uses: boundary_polygons
+-- uses: municipal_edges
 -- Every point is tried against every edge at its latitude.
-WITH points AS (SELECT DISTINCT feature_id, lat, lng FROM map_features), parts AS (
-    SELECT boundary_id, istat, generate_subscripts(shapes, 1) AS part_no, unnest(shapes) AS part
-    FROM boundary_polygons WHERE admin_level = 'municipality' AND istat IS NOT NULL
-), rings AS (
-    SELECT * EXCLUDE (part), generate_subscripts(part, 1) AS ring_no, unnest(part) AS ring
-    FROM parts
-), edges AS (
-    SELECT *, if(a[2] < b[2], a, b) AS s, if(a[2] < b[2], b, a) AS n
-    FROM (SELECT * EXCLUDE (ring), unnest(ring[:-2]) AS a, unnest(ring[2:]) AS b FROM rings)
-), enclosing AS (
+WITH points AS (SELECT DISTINCT feature_id, lat, lng FROM map_features), enclosing AS (
     SELECT feature_id, istat, boundary_id, part_no, ring_no
-    FROM points JOIN edges ON s[2] <= lat AND lat < n[2]
+    FROM points JOIN municipal_edges ON s[2] <= lat AND lat < n[2]
     WHERE lng < s[1] + (lat - s[2]) / (n[2] - s[2]) * (n[1] - s[1])
     GROUP BY ALL HAVING count(*) % 2 = 1
 ), containing AS (

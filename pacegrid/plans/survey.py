@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from pacegrid.functions.numeric import ceil_to, lookup, range_scale, sum_or_zero
 from pacegrid.functions.text import contains_any
 from pacegrid.operators.ordering import number_rows
-from pacegrid.operators.relational import decimals_as_doubles, keyword_include, reshape_columns
+from pacegrid.operators.relational import decimals_as_doubles, keyword_include
 from pacegrid.schemas import TABLES
-from pacegrid.sources.files import read_csv, report, write_csv
-from pacegrid.sources.storage import Location, checkpoint, child, output_folder
+from pacegrid.sources.files import read_csv, report
 from pacegrid.sources.tables import Source, open_tables
+from pacegrid.storage import Location, checkpoint, output_folder
 
 # The four answers, from no activity at all to regular sport, and their weights.
 ANSWER_WEIGHTS = {
@@ -28,9 +28,8 @@ ANSWER_WEIGHTS = {
     "in modo continuativo": 3,
 }
 
-# The measures that figures are given in. Only percentages are scored.
+# The code of the figures that are in percent of people. Only those are scored.
 PERCENT = "HSC"
-MEASURES = {PERCENT: "percent of people", "THV": "thousands of people"}
 
 YEARS = (2020, 2021)
 
@@ -138,7 +137,8 @@ def survey_score_ranking(
     """Rank all territories by one year's score, to 2 places, and mark the northern ones."""
     rows = open_tables(spark, source)["survey_rows"]
     report_unknown_answers(rows, [year], output_folder(spark, output))
-    scores = weighted_sums(rows, [year]).select("territory", _score(2).cast("double").alias("score"))
+    score = _score(2).cast("double").alias("score")
+    scores = weighted_sums(rows, [year]).select("territory", score)
     ranked = number_rows(scores, [F.desc("score"), "territory"], score_rank=[])
     return ranked.withColumn("northern", contains_any("territory", NORTHERN_WORDS))
 
@@ -155,28 +155,13 @@ def survey_baseline(
 
 
 def northern_survey_rows(spark: SparkSession, source: Source, year: int = YEARS[-1]) -> DataFrame:
-    """All rows, of any year and measure, of the northern territories that are scored in ``year``."""
-    northern = keyword_include(open_tables(spark, source)["survey_rows"], "territory", NORTHERN_WORDS)
+    """All rows, of any year and measure, of the northern territories scored in ``year``."""
+    rows = open_tables(spark, source)["survey_rows"]
+    northern = keyword_include(rows, "territory", NORTHERN_WORDS)
     return northern.join(weighted_sums(northern, [year]), "territory", "left_semi")
 
 
-def write_survey_csv(rows: DataFrame, path: str) -> None:
-    """Export ``survey_rows`` under the publisher's column names, with each measure spelled out."""
-    labelled = rows.withColumn("Misura", lookup("measure_code", MEASURES))
-    headers = {column: header for header, column in EXPORT_HEADERS.items()}
-    write_csv(reshape_columns(labelled, ["Misura"], headers), path)
-
-
 def read_survey_csv(spark: SparkSession, *paths: str) -> DataFrame:
     """Read CSV exports as ``survey_rows``. Each path may have its own order and extra columns."""
     parts = (read_csv(spark, path, TABLES["survey_rows"], EXPORT_HEADERS) for path in paths)
     return reduce(DataFrame.unionByName, parts)
-
-
-def survey_csv_scan(
-    spark: SparkSession, source: Source, output: Location | None = None
-) -> DataFrame:
-    """Export ``survey_rows`` to ``survey_export`` as CSV, and return what those files read as."""
-    path = child(output_folder(spark, output), "survey_export")
-    write_survey_csv(open_tables(spark, source)["survey_rows"], path)
-    return read_survey_csv(spark, path)

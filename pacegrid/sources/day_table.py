@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from pacegrid.functions.days import Days
 from pacegrid.operators.relational import empty_frame
-from pacegrid.sources.storage import child, list_names, replacing
+from pacegrid.storage import child, list_names, replacing
 
 # Spark's folder name for a null partition value.
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"

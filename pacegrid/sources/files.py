@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from pacegrid.operators.relational import conform_schema, require_columns, reshape_columns
-from pacegrid.sources.storage import child, replacing, store_table
+from pacegrid.storage import child, replacing, store_table
 
 log = logging.getLogger("pacegrid")
 

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from pacegrid.functions.numeric import sum_or_zero
 from pacegrid.sources.files import read_json
-from pacegrid.sources.storage import replacing
+from pacegrid.storage import replacing
 
 FILE_BYTES = 8 * 2**20
 
 
-def write_features(frame: DataFrame, geometry: str, path: str, file_bytes: int = FILE_BYTES) -> None:
+def write_features(
+    frame: DataFrame, geometry: str, path: str, file_bytes: int = FILE_BYTES
+) -> None:
     """Write a feature per row; all columns but the GeoJSON text ``geometry`` are its properties.
 
     A collection is one JSON value, which cannot be split when it is read. The features are

@@ -18,7 +18,9 @@ def as_topic_records(records: DataFrame) -> DataFrame:
     )
 
 
-def subscribe(spark: SparkSession, servers: str, topics: Sequence[str], **options: str) -> DataFrame:
+def subscribe(
+    spark: SparkSession, servers: str, topics: Sequence[str], **options: str
+) -> DataFrame:
     """A stream of ``topic_records``, from the earliest record unless progress has been saved."""
     settings = {
         "kafka.bootstrap.servers": servers,

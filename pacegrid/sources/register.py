@@ -9,7 +9,7 @@ from pacegrid.operators.relational import computed_once
 
 # The fields that are read from each kind of file.
 RECORD_SCHEMAS = {
-    "provinces": "sigla string, provincia string",
+    "provinces": "sigla string, provincia string, residenti bigint, num_comuni bigint",
     "cities": "istat bigint, comune string, regione string, provincia string, population bigint",
     "geo": "istat bigint, lat double, lng double",
     "patches": "istat bigint, regione string",
@@ -19,10 +19,12 @@ RECORD_SCHEMAS = {
 
 def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """The files ``<folder>/<kind>/*.json`` as the table ``register_files``, oldest first."""
-    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.json", recursiveFileLookup=True)
-    files = number_rows(reader.load(folder), ["modificationTime", "path"], file_id=[])
-    kind = F.element_at(F.split("path", "/"), -2)
-    return files.select("file_id", kind.alias("kind"), F.col("content").cast("string").alias("body"))
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.json", recursiveFileLookup=True)
+    return number_rows(files, ["modificationTime", "path"], file_id=[]).select(
+        "file_id",
+        F.element_at(F.split("path", "/"), -2).alias("kind"),
+        F.col("content").cast("string").alias("body"),
+    )
 
 
 def register_records(files: DataFrame, *kinds: str) -> DataFrame:
@@ -57,6 +59,11 @@ def current_records(records: DataFrame, kind: str) -> DataFrame:
     )
 
 
+def read_current(files: DataFrame, kind: str) -> DataFrame:
+    """The ``current_records`` of one kind, straight from the files."""
+    return current_records(register_records(files, kind), kind)
+
+
 def file_summaries(records: DataFrame) -> DataFrame:
     """Per file, its numbers of ``data_records`` and of footers, or ``trailers``."""
     return records.groupBy("file_id", "kind", "readable").agg(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pacegrid.operators.aliases import Aliases
 from pacegrid.operators.relational import conform_schema, require_columns
 from pacegrid.schemas import TABLES
-from pacegrid.sources.storage import Location, child, same_place
+from pacegrid.storage import Location, child, same_place
 
 
 def table_path(folder: Location, name: str) -> str:

@@ -22,8 +22,8 @@ from pacegrid.operators.relational import empty_frame
 from pacegrid.operators.upsert import FIRST_VERSION, LAST_VERSION, as_versions, keyed_upsert
 from pacegrid.schemas import READINGS, TABLES
 from pacegrid.sources.day_table import DayTable, replace_partitions
-from pacegrid.sources.storage import child, claim, is_complete
 from pacegrid.sources.tables import Tables
+from pacegrid.storage import child, claim, is_complete
 from pacegrid.streaming.messages import (
     MESSAGE_VERSION,
     RECORD_ID,

@@ -13,8 +13,8 @@ from pacegrid.operators.relational import join_groups, union_tagged
 from pacegrid.operators.upsert import keyed_upsert
 from pacegrid.schemas import ACTIVITY_TYPES
 from pacegrid.sources.day_table import DayTable, days_of
-from pacegrid.sources.storage import Location, child, is_complete, materialize, output_folder
 from pacegrid.sources.tables import Source, Tables, open_tables
+from pacegrid.storage import Location, child, is_complete, materialize, output_folder
 from pacegrid.streaming.messages import (
     ACTIVITIES,
     FACILITIES,
@@ -78,11 +78,12 @@ def correction_history(spark: SparkSession, source: Source) -> DataFrame:
     was therefore not applied.
     """
     tables = open_tables(spark, source)
-    content = F.struct("doc_id", F.struct("region", "typology").alias("header"), "amount")
+    header = F.struct("region", "typology").alias("header")
+    content = F.struct("doc_id", header, "amount").alias("content")
     messages = materialize(_message_versions(tables).distinct())
     stored = _stored_versions(tables).where(epoch_on_days(days_of(messages, utc_day())))
     corrected = join_groups(stored, messages.select(*DOCUMENT).distinct(), DOCUMENT, "left_semi")
-    versions = corrected.unionByName(messages).select(*DOCUMENT, "version", content.alias("content"))
+    versions = corrected.unionByName(messages).select(*DOCUMENT, "version", content)
     new_id = F.when(on_topic(FACILITIES), FACILITIES.doc_id()).otherwise(ACTIVITIES.doc_id())
     return (
         version_history(versions, DOCUMENT, "version", "content")

@@ -12,8 +12,8 @@ from pacegrid.plans.activity import FEEDS
 from pacegrid.plans.daily import daily_results, index_by_day
 from pacegrid.plans.density import regional_density
 from pacegrid.plans.index import index_with_indicators, latest_stamp, publish_result
-from pacegrid.sources.storage import Location, checkpoint, is_complete, materialize, output_folder
 from pacegrid.sources.tables import Source, open_tables
+from pacegrid.storage import Location, checkpoint, is_complete, materialize, output_folder
 from pacegrid.streaming.consumer import Consumer
 from pacegrid.streaming.messages import ACTIVITIES, FACILITIES, Topic
 from pacegrid.streaming.runner import Pace
@@ -61,9 +61,10 @@ def consumption_report(consumer: Consumer) -> DataFrame:
 
     def per_day(topic: Topic, amount: Column) -> DataFrame:
         messages = F.count_distinct("partition_no", "offset_no").alias("messages")
-        stored = F.count("*").alias("documents"), F.sum(amount.cast("double")).alias("total")
+        totals = F.count("*").alias("documents"), F.sum(amount.cast("double")).alias("total")
         received = consumer.inbox(topic.name).read().groupBy("day").agg(messages)
-        return join_groups(received, consumer.collection(topic).read().groupBy("day").agg(*stored), ["day"])
+        stored = consumer.collection(topic).read().groupBy("day").agg(*totals)
+        return join_groups(received, stored, ["day"])
 
     reports = {
         ACTIVITIES.name: per_day(ACTIVITIES, quantity_sum()),

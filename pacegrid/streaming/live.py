@@ -13,8 +13,8 @@ from pacegrid.operators.upsert import keyed_upsert
 from pacegrid.plans.demand import expected_accesses
 from pacegrid.plans.devices import latest_uploads
 from pacegrid.plans.regions import in_regions, with_canonical_region
-from pacegrid.sources.storage import Location, child, materialize, output_folder
 from pacegrid.sources.tables import Source, open_tables
+from pacegrid.storage import Location, child, materialize, output_folder
 from pacegrid.streaming.messages import (
     ACTIVITIES,
     FACILITIES,
@@ -126,7 +126,8 @@ def stream_city_day_join(
         complete = F.col("step_readings").isNotNull() & F.col("reporting_places").isNotNull()
         return align_columns([steps, accesses], keys).withColumn("complete", complete)
 
-    tables, folder = open_tables(spark, source), child(output_folder(spark, output), "city_days")
+    tables = open_tables(spark, source)
+    folder = child(output_folder(spark, output), "city_days")
     return keep_current(tables, LOG, folder, pace, _summarized_messages(*TOPICS), both_sides)
 
 
@@ -182,7 +183,8 @@ def stream_topic_traffic(
             sum_or_zero("bytes").alias("payload_bytes"),
         )
 
-    tables, folder = open_tables(spark, source), child(output_folder(spark, output), "traffic")
+    tables = open_tables(spark, source)
+    folder = child(output_folder(spark, output), "traffic")
     return keep_current(tables, LOG, folder, pace, measures, hourly).drop("day")
 
 
@@ -204,6 +206,7 @@ def stream_device_totals(
             .agg(F.count("*").alias("devices"), F.sum("quantity").alias("total_quantity"))
         )
 
-    tables, folder = open_tables(spark, source), child(output_folder(spark, output), "device_totals")
+    tables = open_tables(spark, source)
+    folder = child(output_folder(spark, output), "device_totals")
     view = keep_current(tables, "device_logs", folder, pace, placed, totals)
     return view.withColumnRenamed("day", "log_date")

@@ -41,6 +41,10 @@ class Topic:
         """The columns that identify a document."""
         return (*self.subject, "epoch_s")
 
+    def decode(self, payload: Column) -> Column:
+        """A valid message as a struct, with its optional header fields unchecked; else null."""
+        return decode_json(payload, self.message_schema, unchecked=self.header)
+
     def doc_id(self) -> Column:
         """The id of a new document, which is also the key that its message is published under."""
         return record_key(self.subject, "epoch_s", self.name)
@@ -84,10 +88,7 @@ def decode_records(records: DataFrame) -> DataFrame:
     have in the documents; region and typology are optional, and null unless they are strings.
     """
     payload = F.col("payload")
-    messages = {
-        topic.name: F.when(on_topic(topic), decode_json(payload, topic.message_schema, topic.header))
-        for topic in TOPICS
-    }
+    messages = {topic.name: F.when(on_topic(topic), topic.decode(payload)) for topic in TOPICS}
     activity, facility = F.col(ACTIVITIES.name), F.col(FACILITIES.name)
     reason = (
         F.when(activity.isNotNull() | facility.isNotNull(), None)

@@ -15,8 +15,8 @@ from pacegrid.functions.strict_json import encode_json
 from pacegrid.operators.ordering import SLICE, sorted_slices
 from pacegrid.plans.devices import union_device_feeds
 from pacegrid.sources import kafka
-from pacegrid.sources.storage import Location, child, materialize, output_folder, store_table
 from pacegrid.sources.tables import Source, open_tables
+from pacegrid.storage import Location, child, materialize, output_folder, store_table
 from pacegrid.streaming.messages import ACTIVITIES, FACILITIES, Topic, decode_records
 
 READINGS_PER_TASK = 100_000
@@ -54,7 +54,9 @@ def _encode_in_slices(readings: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def nest_readings(readings: DataFrame, by: Sequence[str], limit: int = READINGS_PER_TASK) -> DataFrame:
+def nest_readings(
+    readings: DataFrame, by: Sequence[str], limit: int = READINGS_PER_TASK
+) -> DataFrame:
     """Per group: its number of ``readings``, their total, and ``activity``, their JSON array.
 
     The array is ordered by device and quantity. A group of more than ``limit`` readings is sorted

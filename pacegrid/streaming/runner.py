@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from pacegrid.schemas import TABLES
-from pacegrid.sources.storage import child, exists, is_complete, is_file, store_table
 from pacegrid.sources.tables import Tables
+from pacegrid.storage import child, exists, is_complete, is_file, store_table
 
 BatchHandler = Callable[[DataFrame, int], None]
 

@@ -6,7 +6,8 @@ WITH decoded AS (
            (message ->> 'timestamp')::DOUBLE AS epoch_s,
            (message ->> 'city_code')::BIGINT AS city_code,
            if(json_type(message, 'region') = 'VARCHAR', message ->> 'region', NULL) AS region,
-           if(topic = 'activities', message, NULL) AS a, if(topic = 'facilities', message, NULL) AS f
+           if(topic = 'activities', message, NULL) AS a,
+           if(topic = 'facilities', message, NULL) AS f
     FROM judged_records WHERE reason IS NULL
 )
 SELECT * EXCLUDE (a, f), a ->> 'type' AS activity_type,

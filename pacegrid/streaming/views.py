@@ -14,8 +14,8 @@ from pacegrid.functions.days import Days
 from pacegrid.operators.relational import empty_frame
 from pacegrid.schemas import TABLES
 from pacegrid.sources.day_table import DayTable, days_of, replace_partitions
-from pacegrid.sources.storage import checkpoint, child
 from pacegrid.sources.tables import Tables
+from pacegrid.storage import checkpoint, child
 from pacegrid.streaming.messages import RECORD_ID
 from pacegrid.streaming.runner import Pace, run_batches
 
@@ -62,13 +62,13 @@ def append_once(
     extract: Transform,
     enrich: Transform = lambda entries: entries,
 ) -> DataFrame:
-    """Append what ``extract`` takes from ``topic_records`` to ``<folder>/current``, once per record.
+    """Append what ``extract`` takes from the message log to ``<folder>/current``, once per record.
 
     ``extract`` keeps the record's id and adds a ``day``. Copies of a record fall on the same day,
     so only a batch's own days are searched for them. ``enrich`` is applied to the new rows.
     """
     log = "topic_records"
-    table = _journal(tables, log, child(folder, "current"), lambda records: enrich(extract(records)))
+    table = _journal(tables, log, child(folder, "current"), lambda rows: enrich(extract(rows)))
 
     def append(batch: DataFrame, batch_id: int) -> None:
         entries = extract(batch).distinct()

@@ -34,7 +34,7 @@ MUNICIPALITIES = [
     (8, "Theta", "TO", "Piana", 2_000, {"lat": -40.0, "lng": -179.99}, None),
     (9, "", "", "", -5, {"lat": 0.0, "lng": 0.0}, Decimal("0.70")),
     (10, "Kappa", "NA", "Chained", 3_000, {"lat": 5.0, "lng": 5.0}, Decimal("0.50")),
-    *((code, "Dry", "TO", "Piana", None if code == 21 else code, None, None) for code in range(20, 26)),
+    *((n, "Dry", "TO", "Piana", None if n == 21 else n, None, None) for n in range(20, 26)),
     (BIG_CODE, "Far", "NA", "Monti", 7_777, {"lat": 10.0, "lng": 10.0}, Decimal("0.55")),
 ]
 
@@ -62,7 +62,7 @@ def _places() -> list[tuple]:
 def _activity_docs(draw: random.Random) -> list[tuple]:
     def readings() -> list | None:
         usual = [{"device": f"d{n}", "quantity": draw.randint(-2, 60)} for n in range(3)]
-        odd = [None, [], [None, {"device": None, "quantity": 5}], [{"device": "d", "quantity": None}]]
+        odd = [None, [], [None, {"quantity": 5}], [{"device": "d"}]]
         return draw.choice(odd) if draw.random() < 0.15 else usual
 
     return [
@@ -175,10 +175,10 @@ ODD_ACCESS_MESSAGES = [
 
 ODD_ACTIVITY_MESSAGES = [
     activity_message(quantities=[], id="extra", accesses=None),
-    activity_message(city=3, region="Lagò", activity=[{}, {"device": None}, {"quantity": 4, "x": []}]),
+    activity_message(3, region="Lagò", activity=[{}, {"device": None}, {"quantity": 4, "x": []}]),
     activity_message(kind="accesses"),
     activity_message(kind="", region=None),
-    activity_message(city=10, region="Chained", kind="squats", epoch=MIDNIGHT + DAY, quantities=[None]),
+    activity_message(10, MIDNIGHT + DAY, "squats", quantities=[None], region="Chained"),
 ]
 
 
@@ -197,9 +197,9 @@ def _topic_records(draw: random.Random) -> list[tuple]:
     sent += [("facilities", text) for text in BAD_JSON + BAD_ACCESS_FIELDS + ODD_ACCESS_MESSAGES]
     sent += [("activities", text) for text in BAD_ACTIVITY_FIELDS + ODD_ACTIVITY_MESSAGES]
     sent += [("Facilities", access_message()), ("heartbeats", None)]
-    start = datetime(2022, 8, 5, 23, 20)
+    start, tick = datetime(2022, 8, 5, 23, 20), timedelta(minutes=20)
     records = [
-        (topic, draw.randint(0, 2), offset, start + timedelta(minutes=20 * draw.randint(0, 4)), text)
+        (topic, draw.randint(0, 2), offset, start + tick * draw.randint(0, 4), text)
         for offset, (topic, text) in enumerate(sent)
     ]
     records += records[::5]
@@ -281,14 +281,16 @@ def _boundaries() -> list[tuple]:
     ]
     rows = [("municipality", code, "Monti", text) for code, text in outlines]
     rows += [("region", None, name, polygon(square(0, 0, 9))) for name in ("Norda / Süd", "Monti")]
-    rows += [("region", None, None, None), ("region", 1, QUOTED, "{"), ("Municipality", 8, "", rows[0][3])]
+    rows += [("region", None, None, None), ("region", 1, QUOTED, "{")]
+    rows += [("Municipality", 8, "", polygon(square(0, 0)))]
     return [(number, *row) for number, row in enumerate(rows)]
 
 
 def _map_features(draw: random.Random) -> list[tuple]:
     lattice = [(lat / 4, lng / 4) for lat in range(5) for lng in range(17)]
     far = [(-8.5, -8.5), (-7.5, -7.5), (-30.0, -30.0), (-40.0, 179.99), (90.0, 0.0), (95.0, 0.0)]
-    spots = [(draw.choice(TYPOLOGIES[:5]), *at) for at in lattice + far + [(None, 1.0), (1.0, None)]]
+    nowhere = [(None, 1.0), (1.0, None)]
+    spots = [(draw.choice(TYPOLOGIES[:5]), *at) for at in lattice + far + nowhere]
     spots += [("stadium", 0.1, 0.1 + step * 0.0004) for step in (0, 0, 1, 2, 3, 5)]
     spots += [("ice_rink", 12.0, lng) for lng in (179.9999, -179.9999)]
     spots += [(near_miss, 0.1, 0.1) for near_miss in ("Stadium", "stadium;pitch", " stadium", None)]

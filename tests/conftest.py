@@ -6,10 +6,13 @@ from pathlib import Path
 import pytest
 
 from pacegrid import build_session
-from pacegrid.sources.storage import CHECKPOINT_SETTING
+from pacegrid.storage import CHECKPOINT_SETTING
 from tests import awkward
 from tests.support import write_tables
 
+# Tiny queries spend their time compiling, so the JVM's quick compiler alone is faster.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,8 +21,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            # Tiny queries spend their time compiling, so the quick compiler alone is faster.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER,
             # Far from UTC, to catch any result that depends on the session's zone.
             "spark.sql.session.timeZone": "Pacific/Chatham",
         },

@@ -1,7 +1,5 @@
 """The command line."""
 
-from datetime import date
-
 from pacegrid.cli import build_parser, main
 from pacegrid.jobs import JOBS
 from tests.support import assert_as_defined, rows_of
@@ -15,7 +13,7 @@ def test_every_job_is_a_command():
 def test_options_reach_the_job(spark, awkward_tables, tmp_path):
     saved, days = str(tmp_path / "plan"), ["2022-08-30", "2022-08-31"]
     main(["demand_calendar", str(awkward_tables), "--between", *days, "--save", saved])
-    assert set(rows_of(spark.read.parquet(saved), "day")) == {(date.fromisoformat(x),) for x in days}
+    assert {str(day) for (day,) in rows_of(spark.read.parquet(saved), "day")} == set(days)
 
 
 def test_a_stream_can_be_paced(spark, awkward_tables, tmp_path):

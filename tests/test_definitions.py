@@ -21,7 +21,8 @@ def runs(request, spark):
         result = JOBS[name](spark, str(folder))
         return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    tests = request.session.items
+    selected = [test.callspec.params for test in tests if test.module is request.module]
     with ThreadPoolExecutor(6) as pool:
         yield {
             (each["name"], each["source"]): pool.submit(

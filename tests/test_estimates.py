@@ -18,6 +18,8 @@ from pacegrid.plans.municipal import INDICATORS, MEAN_READINGS
 from tests.awkward import DAY, FIRST_DAY, MIDNIGHT
 from tests.support import assert_rows, defined, query, rows_of, tables_of
 
+ONE_MUNICIPALITY = [(1, None, None, "R", None, None, None)]
+
 
 @pytest.fixture(params=["sample_tables", "awkward_tables"])
 def source(request):
@@ -46,7 +48,7 @@ def test_sketches_hold_their_bound_far_beyond_their_size(spark):
         "1 AS steps",
         *(f"NULL AS {name}" for name in ("squats", "pushups", "received_at")),
     )
-    tables = tables_of(spark, municipalities=[(1, None, None, "R", None, None, None)])
+    tables = tables_of(spark, municipalities=ONE_MUNICIPALITY)
     once = rows_of(devices.approx_active_devices(spark, tables | {"device_logs": logs}))
     repeated = tables | {"device_logs": logs.union(logs).repartition(3)}
     assert rows_of(devices.approx_active_devices(spark, repeated)) == once
@@ -58,7 +60,7 @@ def test_weekly_devices_count_a_device_once(spark, source):
     seen = set(rows_of(defined(source, "regional_device_readings"), "region", "log_date", "device"))
     seen = {row for row in seen if row[1]}
     daily = Counter(row[:2] for row in seen)
-    carried = {(region, day + timedelta(n), device) for region, day, device in seen for n in range(7)}
+    carried = {(region, day + timedelta(n), name) for region, day, name in seen for n in range(7)}
     weekly = Counter(row[:2] for row in carried if row[:2] in daily)
     found = rows_of(devices.approx_weekly_devices(spark, source))
     assert_close_counts({row[:2]: row[2] for row in found}, daily)
@@ -247,7 +249,7 @@ def panel_with_faults(spark):
             city, steps = FAULTS[device](day, usual) if device in FAULTS else (1, usual)
             logs.append((device, city, FIRST_DAY + timedelta(day), steps, None, None, datetime.min))
     logs += [logs[-1]] * 50 + [("homeless", None, None, None, 0, None, datetime.min)]
-    return logs, tables_of(spark, device_logs=logs, municipalities=[(1, None, None, "R", *[None] * 3)])
+    return logs, tables_of(spark, device_logs=logs, municipalities=ONE_MUNICIPALITY)
 
 
 def test_every_kind_of_fault_is_flagged_and_nothing_else(spark, panel_with_faults):

@@ -56,7 +56,8 @@ def test_days_are_utc_whatever_the_session_zone(evaluate):
 
 def test_hour_start_survives_a_clock_change_in_the_session_zone(evaluate):
     skipped_locally = datetime(2022, 9, 25, 3, 10, 5)
-    assert evaluate(hour_start(F.col(X)), "timestamp_ntz", skipped_locally) == [datetime(2022, 9, 25, 3)]
+    found = evaluate(hour_start(F.col(X)), "timestamp_ntz", skipped_locally)
+    assert found == [datetime(2022, 9, 25, 3)]
 
 
 def test_day_filter_can_include_rows_without_a_day(evaluate):

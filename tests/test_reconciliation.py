@@ -49,7 +49,8 @@ def test_nothing_is_lost_and_a_second_merge_changes_no_id(spark, awkward_tables,
     ids = [place for place, _ in merged]
     assert len(set(ids)) == len(ids)
     assert {place for (place,) in rows_of(tables["places"], "place_id")} < set(ids)
-    inside = dict(rows_of(defined(awkward_tables, "features_in_municipality"), "feature_id", "matches"))
+    located = defined(awkward_tables, "features_in_municipality")
+    inside = dict(rows_of(located, "feature_id", "matches"))
     features = rows_of(defined(awkward_tables, "sport_features"), "feature_id")
     assert sorted(x for _, x in merged if x) == sorted(x for (x,) in features if inside[x])
 

@@ -8,19 +8,18 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from pacegrid import Tables
+from pacegrid import Tables, storage
 from pacegrid.operators.relational import small_frame
-from pacegrid.plans.survey import read_survey_csv, survey_csv_scan
+from pacegrid.plans.survey import read_survey_csv
 from pacegrid.schemas import TABLES
-from pacegrid.sources import storage
 from pacegrid.sources.database import embedded_database, range_predicates
 from pacegrid.sources.day_table import DayTable
-from pacegrid.sources.files import read_documents, read_json
+from pacegrid.sources.files import read_csv, read_documents, read_json, write_csv
 from pacegrid.sources.geojson import read_features, write_features
 from pacegrid.sources.kafka import as_topic_records
 from pacegrid.sources.register import read_delivery
 from tests.awkward import polygon, square
-from tests.support import assert_rows, data_files, rows_of, tables_of
+from tests.support import assert_rows, data_files, rows_of
 
 
 def test_a_missing_column_is_named(spark, tmp_path):
@@ -33,7 +32,7 @@ def test_a_missing_column_is_named(spark, tmp_path):
 
 
 def test_a_given_frame_replaces_the_stored_table(spark, awkward_tables):
-    given = spark.sql("SELECT 7 AS istat, 'x' AS typology, NULL AS place_name, 1 AS place_id, 0 AS z")
+    given = spark.sql("SELECT 7 istat, 'x' typology, NULL place_name, 1 place_id, 0 extra")
     tables = Tables(spark, awkward_tables).replace(places=given)
     assert tables["places"].dtypes == Tables(spark, awkward_tables)["places"].dtypes
     assert rows_of(tables["places"]) == [(1, None, "x", 7)]
@@ -44,17 +43,20 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert storage.shared_folder(spark).removeprefix("file:") in file
 
 
-def test_csv_keeps_awkward_text(spark):
-    names = ["a,b", 'say "hi"', " outer ", "two\nlines", "cr\r\nlf", "back\\slash\\", "#no", "", "NA"]
+def test_csv_keeps_awkward_text(spark, tmp_path):
+    names = ["a,b", 'say "hi"', " outer ", "two\nlines", "cr\r\nlf", "a\\b\\", "#no", "", "NA"]
     rows = [(name, "né, l'è", "HSC", 2021, None) for name in names]
     rows += [("x", "y", "other", 2020, Decimal("-0.5"))] * 2
-    assert_rows(rows_of(survey_csv_scan(spark, tables_of(spark, survey_rows=rows))), rows)
+    path, schema = str(tmp_path / "export"), TABLES["survey_rows"]
+    write_csv(small_frame(spark, rows, schema), path)
+    assert_rows(rows_of(read_csv(spark, path, schema)), rows)
 
 
 def test_csv_columns_are_chosen_by_name(spark, tmp_path):
     first, second, short = (tmp_path / name for name in ("a.csv", "b.csv", "c.csv"))
-    first.write_bytes(b'Value,Flag,TIME,MISURA_AVQ,Tipo dato,Territorio\r\n1.5,,2020,HSC,"a, b",T\r\n')
-    second.write_text("﻿Territorio,Tipo dato,MISURA_AVQ,TIME,Value\nU,c,THV,2021,\n", "utf-8")
+    lines = ["Value,Flag,TIME,MISURA_AVQ,Tipo dato,Territorio", '1.5,,2020,HSC,"a, b",T', ""]
+    first.write_text("\n".join(lines), newline="\r\n")
+    second.write_text("Territorio,Tipo dato,MISURA_AVQ,TIME,Value\nU,c,THV,2021,\n", "utf-8-sig")
     short.write_text("Territorio,MISURA_AVQ,TIME,Value\nU,THV,2021,1\n")
     assert rows_of(read_survey_csv(spark, str(first), str(second))) == [
         ("T", "a, b", "HSC", 2020, Decimal("1.5")),

@@ -49,7 +49,8 @@ def in_ring(ring, lng, lat) -> bool:
     x, y = Fraction(lng) + Fraction(1, 10**20), Fraction(lat) + Fraction(1, 10**40)
     corners = [tuple(map(Fraction, corner)) for corner in ring]
     straddling = [(a, b) for a, b in pairwise(corners) if (a[1] < y) != (b[1] < y)]
-    return sum(x < a[0] + (y - a[1]) / (b[1] - a[1]) * (b[0] - a[0]) for a, b in straddling) % 2 == 1
+    crossings = [a[0] + (y - a[1]) / (b[1] - a[1]) * (b[0] - a[0]) for a, b in straddling]
+    return sum(x < crossing for crossing in crossings) % 2 == 1
 
 
 def test_containment_on_edges_vertices_holes_and_mixed_sizes(spark, many_partitions):
@@ -105,9 +106,8 @@ def test_nearest_through_dense_clouds_across_the_date_line_and_at_the_pole(spark
     clouds = (40, 0, 0, 85), (30, 45, 9, 0.01), (10, 10, 180, 1), (10, 89.5, 0, 0.5)
     probes = scatter(draw, *clouds, (3, -45, -171, 0.1)) + [(999, "no targets", 0.0, 0.0)]
     targets = scatter(draw, *clouds, (200, 45, 9, 0.001), (30, 45, 9, 0), (8, 10, 179, 1e-8))
-    found = nearest_targets(
-        in_space(spark, probes, "probe"), "probe", in_space(spark, targets, "target"), "target", "g", 0.001, 8
-    )
+    starts, ends = in_space(spark, probes, "probe"), in_space(spark, targets, "target")
+    found = nearest_targets(starts, "probe", ends, "target", "g", tie_m=0.001, leaf_size=8)
     expected = []
     for probe in probes[:-1]:
         distances = {each[0]: metres(probe, each) for each in targets if each[1] == probe[1]}
@@ -123,7 +123,8 @@ def test_clusters_follow_chains_of_short_steps(spark, leaf_size):
     # Two crowds whose nearest members are just within reach, and a third just out of it.
     crowds = [(40, 20 + gap, 0, 0.00002) for gap in (0, 0.00047, 0.00097)]
     points = scatter(draw, (300, 45, 9, 0.004), (20, 0, 180, 0.0005), (30, 5, 5, 0), *crowds)
-    links = [(a[0], b[0]) for a, b in combinations(points, 2) if a[1] == b[1] and metres(a, b) <= 50]
+    alike = [(a, b) for a, b in combinations(points, 2) if a[1] == b[1]]
+    links = [(a[0], b[0]) for a, b in alike if metres(a, b) <= 50]
     expected = components_of(range(len(points)), links)
     found = distance_clusters(in_space(spark, points, "id"), "id", "g", 50, leaf_size)
     assert_rows(

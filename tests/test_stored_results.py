@@ -27,7 +27,8 @@ def names_in(folder, pattern):
 
 def without_last_day(spark, folder) -> Tables:
     tables = Tables(spark, folder)
-    return tables.replace(access_docs=tables["access_docs"].where(f"epoch_s < {MIDNIGHT + 9 * DAY}"))
+    earlier = tables["access_docs"].where(F.col("epoch_s") < MIDNIGHT + 9 * DAY)
+    return tables.replace(access_docs=earlier)
 
 
 def test_index_replaces_its_own_stamp_and_keeps_the_others(spark, awkward_tables, tmp_path):
@@ -73,7 +74,7 @@ def test_scans_skip_device_names_and_other_days(spark, sample_tables, capsys):
     assert capsys.readouterr().out.count("GreaterThanOrEqual(epoch_s,1.659312E9)") == 2
 
 
-def test_exported_means_are_plain_csv_and_are_replaced(spark, awkward_tables, sample_tables, tmp_path):
+def test_exported_means_are_plain_csv_and_replaced(spark, awkward_tables, sample_tables, tmp_path):
     regional_means_export(spark, sample_tables, tmp_path)
     means = rows_of(regional_means_export(spark, awkward_tables, tmp_path))
     exported = [
@@ -93,7 +94,9 @@ def test_exported_means_are_plain_csv_and_are_replaced(spark, awkward_tables, sa
         ("activity_profiles_load", "activity_profiles", "unknown_answers", 1),
     ],
 )
-def test_load_reports_and_does_not_double(spark, awkward_tables, tmp_path, job, table, report, findings):
+def test_load_reports_and_does_not_double(
+    spark, awkward_tables, tmp_path, job, table, report, findings
+):
     rows = JOBS[job](spark, awkward_tables, tmp_path).count()
     JOBS[job](spark, awkward_tables, tmp_path)
     assert spark.read.parquet(str(tmp_path / table)).count() == rows

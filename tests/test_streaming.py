@@ -117,10 +117,11 @@ def test_consumer_rebuilds_a_day_that_a_crash_left_half_replaced(spark, awkward_
 
 def test_an_older_message_that_arrives_later_sets_only_the_header(spark, tmp_path):
     # A time in milliseconds is valid too; its document has no day.
-    newer = records("facilities", *(access_message(epoch=x, accesses=22.0) for x in (MIDNIGHT, 2e12)))
+    times = MIDNIGHT, 2e12
+    newer = records("facilities", *(access_message(epoch=time, accesses=22.0) for time in times))
     source = write_tables(tmp_path / "in", {"topic_records": newer})
     ingest_accesses(spark, source, tmp_path / "out")
-    older = (access_message(epoch=x, accesses=10.0, typology=None) for x in (MIDNIGHT, 2e12))
+    older = (access_message(epoch=time, accesses=10.0, typology=None) for time in times)
     deliver(source, "late", records("facilities", *older, offset=0, year=2022))
     documents = ingest_accesses(spark, source, tmp_path / "out")
     assert rows_of(documents, "doc_id", "day", "typology", "accesses") == [
@@ -144,7 +145,8 @@ def test_a_late_correction_rewrites_only_its_own_day(spark, tmp_path):
 
 
 def test_a_correction_that_empties_a_day_removes_its_rows(spark, tmp_path):
-    source = write_tables(tmp_path / "in", {"topic_records": records("activities", activity_message())})
+    log = records("activities", activity_message())
+    source = write_tables(tmp_path / "in", {"topic_records": log})
     assert stream_activity_means(spark, source, tmp_path / "out").count() == 1
     deliver(source, "late", records("activities", activity_message(quantities=[]), offset=2000))
     assert stream_activity_means(spark, source, tmp_path / "out").count() == 0
@@ -190,7 +192,7 @@ def test_activity_messages_unpack_to_the_readings(spark, awkward_tables, tmp_pat
 
 def test_crowded_groups_are_encoded_like_small_ones(spark, many_partitions, awkward_tables):
     readings = JOBS["union_device_feeds"](spark, awkward_tables).dropna()
-    whole, sliced = (rows_of(nest_readings(readings, ["city_code"], limit)) for limit in (10**6, 45))
+    whole, sliced = (rows_of(nest_readings(readings, ["city_code"], most)) for most in (10**6, 45))
     assert sliced == whole
     assert min(row[1] for row in whole) <= 45 < max(row[1] for row in whole)
 

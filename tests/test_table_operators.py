@@ -18,6 +18,7 @@ from pacegrid.operators.ordering import (
     value_positions,
     version_history,
 )
+from pacegrid.operators.raking import rake
 from pacegrid.operators.relational import (
     align_columns,
     keyed_update,
@@ -60,9 +61,8 @@ def test_slices_split_a_hot_group(frame):
 
 def test_rows_are_numbered_across_slices(frame, rows):
     overall = {row: n for n, row in enumerate(sorted(rows, key=best_first), 1)}
-    expected = [
-        (*row, overall[row], n) for group in by_group(rows, best_first) for n, row in enumerate(group, 1)
-    ]
+    groups = by_group(rows, best_first)
+    expected = [(*row, overall[row], n) for group in groups for n, row in enumerate(group, 1)]
     assert_rows(rows_of(number_rows(frame, [F.desc("v"), "id"], overall=[], own=["g"])), expected)
 
 
@@ -86,7 +86,8 @@ def test_version_history_carries_values_across_slices(frame, rows):
 
 @pytest.mark.parametrize("k", [3, 1001])
 def test_top_k_below_and_above_the_group_limit(frame, rows, k):
-    expected = [(*row, n) for group in by_group(rows, best_first) for n, row in enumerate(group[:k], 1)]
+    groups = by_group(rows, best_first)
+    expected = [(*row, n) for group in groups for n, row in enumerate(group[:k], 1)]
     assert_rows(rows_of(top_k(frame, ["g"], [F.desc("v"), "id"], k, "rank")), expected)
 
 
@@ -109,9 +110,11 @@ def test_upsert_ignores_order_repetition_and_batching(frame, rows):
 
 @pytest.mark.parametrize("small_groups", [False, True])
 def test_scaling_handles_nulls_and_constants(spark, small_groups):
-    values = [(None, 1), (None, 2), (None, 5), (None, None), ("same", 3), ("same", 3), ("none", None)]
-    scaled = {"unit": ("v", minmax()), "strict": ("v", minmax(constant=None)), "z": ("v", zscore(2))}
-    result = scale_columns(small_frame(spark, values, "g string, v int"), scaled, ["g"], small_groups)
+    values = [(None, x) for x in (1, 2, 5, None)] + [("same", 3), ("same", 3), ("none", None)]
+    scalers = {"unit": minmax(), "strict": minmax(constant=None), "z": zscore(2)}
+    scaled = {name: ("v", scaler) for name, scaler in scalers.items()}
+    table = small_frame(spark, values, "g string, v int")
+    result = scale_columns(table, scaled, ["g"], small_groups)
     assert_rows(
         rows_of(result, "unit", "strict", "z"),
         [(0.0, 0.0, -0.8), (0.25, 0.25, -0.32), (1.0, 1.0, 1.12)]
@@ -121,7 +124,8 @@ def test_scaling_handles_nulls_and_constants(spark, small_groups):
 
 @pytest.mark.parametrize("inline_limit", [0, 10])
 def test_aliases_are_looked_up_once_whether_inlined_or_joined(spark, inline_limit):
-    aliases = Aliases(small_frame(spark, [("a", "b"), ("b", "c")], "x string, y string"), inline_limit)
+    chained = small_frame(spark, [("a", "b"), ("b", "c")], "x string, y string")
+    aliases = Aliases(chained, inline_limit)
     names = small_frame(spark, enumerate(["a", "b", "A", None]), "id int, name string")
     assert rows_of(aliases.canonical(names, "name")) == list(enumerate(["b", "c", "A", None]))
 
@@ -157,3 +161,14 @@ def test_sample_has_the_exact_size_and_ignores_partitioning(spark):
     assert sample == draw(table.repartition(3), 1) != draw(table, 2)
     drawn = [number for small, _, number in sample if not small]
     assert abs(statistics.mean(drawn) - 10_000) < 4 * statistics.pstdev(range(20_000)) / 20
+
+
+def test_raking_meets_its_last_margin_in_memory_and_by_joins(spark):
+    rows = [("a", 1, 3, 90), ("a", 1, 1, 10), ("a", 2, 2, 500), ("b", 1, 4, 70), ("b", 2, 1, 300)]
+    panel = small_frame(spark, rows, "region string, band int, devices int, people int")
+    in_memory, by_joins = (
+        rake(panel, ["region", "band"], "devices", "people", 2, limit) for limit in (4, 3)
+    )
+    assert_rows(rows_of(by_joins), rows_of(in_memory))
+    weighted = in_memory.groupBy("band").agg(F.sum(F.col("devices") * F.col("weight")))
+    assert_rows(rows_of(weighted), [(1, 170.0), (2, 800.0)])
