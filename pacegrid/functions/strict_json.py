@@ -127,18 +127,15 @@ def encode_json(**fields: Column) -> Column:
     return F.to_json(record, {"ignoreNullFields": "true"})
 
 
-def object_array(text: Column) -> Column:
-    """A text as variants, if it is exactly one well-formed JSON array of objects; else null."""
+def object_array(text: Column, names: Iterable[str]) -> Column:
+    """The fields ``names`` of each object, as variants, if a text is one JSON array of objects."""
+    record = ", ".join(f"{name}: variant" for name in names)
+    document = F.concat(F.lit('{"records":'), text, F.lit("}"))
+    records = decode_json(document, f"records array<struct<{record}>> NOT NULL")["records"]
+    return F.when(_is_one_value(text), records)
 
-    def checked(array: Column) -> Column:
-        only_objects = F.forall(array.try_cast("array<struct<>>"), lambda item: item.isNotNull())
-        return F.when(only_objects & _is_one_value(text), array.try_cast("array<variant>"))
 
-    return _using(F.try_parse_json(text), checked)
-
-
-def _read_field(record: Column, field: StructField) -> Column:
-    value = F.try_variant_get(record, f"$.{field.name}", "variant")
+def _read_field(value: Column, field: StructField) -> Column:
     text, cast = value.cast("string"), value.try_cast(field.dataType)
     if isinstance(field.dataType, StringType):
         return F.nullif(text, F.lit(""))
@@ -156,4 +153,5 @@ def read_fields(record: Column, schema: str) -> Column:
     Empty text is null too. A ``bigint`` may be written as a string of digits and a ``double`` as
     a numeric string; a ``decimal`` must be a JSON number, and is rounded half up.
     """
-    return F.struct(*(_read_field(record, f).alias(f.name) for f in StructType.fromDDL(schema)))
+    fields = StructType.fromDDL(schema)
+    return F.struct(*(_read_field(record[f.name], f).alias(f.name) for f in fields))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pacegrid.functions.numeric import round_even, row_mean
 from pacegrid.operators.relational import align_columns
 from pacegrid.operators.scaling import minmax, scale_columns, zscore
+from pacegrid.parallel import for_each
 from pacegrid.plans.activity import access_totals
 from pacegrid.plans.density import regional_density
 from pacegrid.plans.devices import by_activity_type, regional_feed_means
@@ -34,8 +35,12 @@ def regional_means_export(
     """
     output = output_folder(spark, output)
     means = checkpoint(regional_feed_means(open_tables(spark, source)))
-    for name in ACTIVITY_TYPES:
-        write_csv(means.select("region", name).dropna(), _means_path(output, name))
+
+    def export(activity_type: str) -> None:
+        table = means.select("region", activity_type).dropna()
+        write_csv(table, _means_path(output, activity_type))
+
+    for_each(spark, export, ACTIVITY_TYPES)
     return by_activity_type(means, ["region"], "mean_quantity")
 
 

@@ -20,11 +20,15 @@ def days_of(frame: DataFrame, day: Column | str = "day") -> set[date | None]:
     return {value for (value,) in frame.select(day).distinct().collect()}
 
 
-def replace_partitions(frame: DataFrame, path: str, columns: list[str]) -> set[tuple]:
-    """Replace the partitions that ``frame`` has rows for, and return their values."""
+def _replace_partitions(frame: DataFrame, path: str, columns: list[str]) -> set[tuple]:
+    """Replace the partitions that ``frame`` has rows for, and return their values.
+
+    Rebalancing gives a small partition one file, and spreads a large one over many tasks.
+    """
     written = Observation()
     (
-        frame.observe(written, F.collect_set(F.struct(*columns)).alias("partitions"))
+        frame.hint("rebalance", *columns)
+        .observe(written, F.collect_set(F.struct(*columns)).alias("partitions"))
         .write.partitionBy(*columns)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -33,6 +37,15 @@ def replace_partitions(frame: DataFrame, path: str, columns: list[str]) -> set[t
     return {tuple(values) for values in written.get["partitions"]}
 
 
+def file_batch(batch: DataFrame, batch_id: int, path: str, by: list[str]) -> set[tuple]:
+    """Add a micro-batch to the partitions ``by``, and return the values of those it has rows for.
+
+    Inside each, it has a folder ``batch_id=<id>``, so that a repeat of the batch replaces it.
+    """
+    stamped = batch.withColumn("batch_id", F.lit(batch_id))
+    return {values[:-1] for values in _replace_partitions(stamped, path, [*by, "batch_id"])}
+
+
 @dataclass(frozen=True)
 class DayTable:
     """A table at ``path`` that is partitioned by its date column ``day``."""
@@ -70,15 +83,13 @@ class DayTable:
     def write(self, frame: DataFrame, days: Days | None = None) -> None:
         """Replace ``days``, or the whole table, by the rows of ``frame``.
 
-        A listed day for which ``frame`` has no row ends up empty. Rebalancing gives a small day
-        one file and spreads a large day over many tasks.
+        A listed day for which ``frame`` has no row ends up empty.
         """
-        balanced = frame.hint("rebalance", "day")
         if days is None:
-            writer = replacing(balanced).option("partitionOverwriteMode", "static")
-            writer.partitionBy("day").parquet(self.path)
+            writer = replacing(frame.hint("rebalance", "day")).partitionBy("day")
+            writer.option("partitionOverwriteMode", "static").parquet(self.path)
             return
-        written = {day for (day,) in replace_partitions(balanced, self.path, ["day"])}
+        written = {day for (day,) in _replace_partitions(frame, self.path, ["day"])}
         if unwritten := set(days) - written:
             for day in unwritten & self.days():
                 replacing(frame.drop("day").limit(0)).parquet(self._folder(day))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pacegrid.functions.strict_json import object_array, read_fields
 from pacegrid.operators.ordering import number_rows
@@ -16,6 +17,9 @@ RECORD_SCHEMAS = {
     "shares": "istat bigint, sporty_pop decimal(3,2)",
 }
 
+# A province needs a code and a name. Every other record needs the code of a municipality.
+_KEY_FIELDS = "sigla string, provincia string, istat bigint"
+
 
 def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """The files ``<folder>/<kind>/*.json`` as the table ``register_files``, oldest first."""
@@ -37,12 +41,14 @@ def register_records(files: DataFrame, *kinds: str) -> DataFrame:
     if kinds:
         files = files.where(F.col("kind").isin(*kinds))
     record, kind = F.col("record"), F.col("kind")
-    province = read_fields(record, RECORD_SCHEMAS["provinces"])
-    key = F.when(kind != "provinces", read_fields(record, "istat bigint")["istat"].cast("string"))
-    key = key.when(province["provincia"].isNotNull(), province["sigla"])
+    schemas = ", ".join([_KEY_FIELDS, *(RECORD_SCHEMAS[name] for name in kinds)])
+    names = dict.fromkeys(StructType.fromDDL(schemas).names)
+    identity = read_fields(record, _KEY_FIELDS)
+    key = F.when(kind != "provinces", identity["istat"].cast("string"))
+    key = key.when(identity["provincia"].isNotNull(), identity["sigla"])
     fields = (F.when(kind == x, read_fields(record, RECORD_SCHEMAS[x])).alias(x) for x in kinds)
     return (
-        computed_once(files, records=object_array(F.col("body")))
+        computed_once(files, records=object_array(F.col("body"), names))
         .withColumn("readable", F.col("records").isNotNull())
         .select("*", F.posexplode_outer("records").alias("position", "record"))
         .select("file_id", "kind", "readable", "position", key.alias("key"), *fields)

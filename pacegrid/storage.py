@@ -3,6 +3,7 @@
 import os
 import tempfile
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -33,6 +34,12 @@ def is_file(spark: SparkSession, location: Location) -> bool:
     return file_system.getFileStatus(path).isFile()
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The size in bytes of one of a frame's ``inputFiles``."""
+    file_system, path = _resolve(spark, unquote(uri))
+    return file_system.getFileStatus(path).getLen()
+
+
 def same_place(spark: SparkSession, first: Location, second: Location) -> bool:
     """Whether two paths or URIs name the same file or folder."""
     (system_a, path_a), (system_b, path_b) = _resolve(spark, first), _resolve(spark, second)

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from pacegrid.functions.days import Days, epoch_on_days, utc_day
 from pacegrid.operators.relational import empty_frame
 from pacegrid.operators.upsert import FIRST_VERSION, LAST_VERSION, as_versions, keyed_upsert
+from pacegrid.parallel import for_each
 from pacegrid.schemas import READINGS, TABLES
-from pacegrid.sources.day_table import DayTable, replace_partitions
+from pacegrid.sources.day_table import DayTable, file_batch
 from pacegrid.sources.tables import Tables
 from pacegrid.storage import child, claim, is_complete
 from pacegrid.streaming.messages import (
@@ -33,7 +34,7 @@ from pacegrid.streaming.messages import (
     decode_records,
     in_message_order,
 )
-from pacegrid.streaming.runner import Pace, run_batches
+from pacegrid.streaming.runner import Pace, open_stream, run_batches
 
 QUARANTINE = "quarantine"
 
@@ -76,47 +77,51 @@ class Consumer:
 
     def run(self, pace: Pace, after_batch: Callable[[Days], None] | None = None) -> None:
         """Go on from the saved progress. ``after_batch`` is told which days each batch touched."""
-        for topic in self.topics:
-            collection = self.collection(topic)
-            if self.from_stored and not is_complete(self.tables.spark, collection.path):
-                collection.write(self._from_scratch(topic))
+        if self.from_stored:
+            for_each(self.tables.spark, self._start_collection, self.topics)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             days = self._consume(batch, batch_id)
             if days and after_batch:
                 after_batch(days)
 
-        run_batches(self.tables, "topic_records", child(self.output, "progress"), pace, handle)
+        progress = child(self.output, "progress")
+        records = open_stream(self.tables, "topic_records", progress, pace)
+        run_batches(self._routed(records), progress, pace, handle)
+
+    def _start_collection(self, topic: Topic) -> None:
+        collection = self.collection(topic)
+        if not is_complete(self.tables.spark, collection.path):
+            collection.write(self._from_scratch(topic))
 
     def _consume(self, batch: DataFrame, batch_id: int) -> Days:
         first_try = claim(self.tables.spark, child(self.output, "progress", "begun", str(batch_id)))
-        filed = self._file(batch, batch_id)
-        for topic in self.topics:
-            days = {day for route, day, _ in filed if route == topic.name}
-            if not days:
-                continue
+        filed = file_batch(batch, batch_id, child(self.output, "inbox"), ["route", "day"])
+
+        def merge(topic: Topic) -> None:
+            days = {day for route, day in filed if route == topic.name}
             collection = self.collection(topic)
-            if first_try:
+            if days and first_try:
                 arrived = self.inbox(topic.name).read(days).where(F.col("batch_id") == batch_id)
                 collection.write(_upsert(topic, collection.read(days), arrived), days)
-            else:
+            elif days:
                 # The last try may have died while it exchanged a day's files, so trust none.
                 collection.write(self._from_scratch(topic, days), days)
-        return {day for route, day, _ in filed if route != QUARANTINE}
 
-    def _file(self, batch: DataFrame, batch_id: int) -> set[tuple]:
-        """Decode a batch into the inbox, without a shuffle. Rejects go under their broker day."""
+        for_each(self.tables.spark, merge, self.topics)
+        return {day for route, day in filed if route != QUARANTINE}
+
+    def _routed(self, records: DataFrame) -> DataFrame:
+        """The decoded records with their inbox route. Rejects go under the day of their arrival."""
         others = [topic.name for topic in TOPICS if topic not in self.topics]
         rejected = F.col("reason").isNotNull()
-        routed = decode_records(batch.where(~F.col("topic").isin(others))).withColumns(
+        return decode_records(records.where(~F.col("topic").isin(others))).withColumns(
             {
                 "payload": F.when(rejected, F.col("payload")),
                 "route": F.when(rejected, QUARANTINE).otherwise(F.col("topic")),
                 "day": F.when(rejected, F.col("broker_time").cast("date")).otherwise(F.col("day")),
-                "batch_id": F.lit(batch_id),
             }
         )
-        return replace_partitions(routed, child(self.output, "inbox"), ["route", "day", "batch_id"])
 
     def _from_scratch(self, topic: Topic, days: Days | None = None) -> DataFrame:
         """The documents of ``days``, or of all days, from the stored table and the inbox."""

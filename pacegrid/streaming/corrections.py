@@ -11,6 +11,7 @@ from pacegrid.functions.readings import quantity_sum
 from pacegrid.operators.ordering import version_history
 from pacegrid.operators.relational import join_groups, union_tagged
 from pacegrid.operators.upsert import keyed_upsert
+from pacegrid.parallel import on_all_cores
 from pacegrid.schemas import ACTIVITY_TYPES
 from pacegrid.sources.day_table import DayTable, days_of
 from pacegrid.sources.tables import Source, Tables, open_tables
@@ -46,7 +47,7 @@ def _stored_versions(tables: Tables) -> DataFrame:
 def _message_versions(tables: Tables) -> DataFrame:
     version = F.struct(*MESSAGE_ORDER).alias("version")
     unnamed = F.lit(None).cast("string").alias("doc_id")
-    messages = valid_messages(tables["topic_records"], *TOPICS)
+    messages = valid_messages(on_all_cores(tables["topic_records"]), *TOPICS)
     return messages.select(*DOCUMENT, version, "region", "typology", _amount(), unnamed)
 
 
@@ -58,7 +59,7 @@ def city_time_upsert(
     Under city and time alone, a day's three messages collide: the document keeps the first one's
     type and holds the last one's readings. Such documents are marked ``mislabelled``.
     """
-    records = open_tables(spark, source)["topic_records"]
+    records = on_all_cores(open_tables(spark, source)["topic_records"])
     messages = with_list_summary(valid_messages(records, ACTIVITIES)).distinct()
     versions = in_message_order(messages).withColumn("payload_type", F.col("activity_type"))
     header = [name for name in ("activity_type", "region") if name not in key]

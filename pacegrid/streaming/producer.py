@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pacegrid.functions.days import midnight_epoch
 from pacegrid.functions.strict_json import encode_json
 from pacegrid.operators.ordering import SLICE, sorted_slices
+from pacegrid.parallel import on_all_cores
 from pacegrid.plans.devices import union_device_feeds
 from pacegrid.sources import kafka
 from pacegrid.sources.tables import Source, open_tables
@@ -124,6 +125,6 @@ def publish_access_messages(
         region=F.col("region"),
         accesses=F.col("accesses"),
     )
-    messages = reports.select(F.col("doc_id").alias("message_key"), payload.alias("payload"))
+    messages = on_all_cores(reports).select("doc_id", payload).toDF("message_key", "payload")
     published = publish(messages, FACILITIES, output_folder(spark, output), kafka_servers)
     return decode_records(published).select("message_key", *reports.columns[1:], "payload")

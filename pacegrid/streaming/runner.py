@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from pacegrid.parallel import on_all_cores
 from pacegrid.schemas import TABLES
 from pacegrid.sources.tables import Tables
 from pacegrid.storage import child, exists, is_complete, is_file, store_table
@@ -29,43 +30,44 @@ class Pace:
     every: str | None = None
 
 
-def _file_count(spark: SparkSession, path: str, schema: str) -> int:
-    return len(spark.read.schema(schema).parquet(path).inputFiles())
+def _files(spark: SparkSession, path: str, schema: str) -> list[str]:
+    return spark.read.schema(schema).parquet(path).inputFiles()
 
 
-def _file_stream(spark: SparkSession, path: str, schema: str, batches: int = 1) -> DataFrame:
-    # By default, Spark would skip a file that is a week older than the newest it has read.
-    reader = spark.readStream.schema(schema).option("maxFileAge", f"{_CENTURY_DAYS}d")
-    if batches > 1:
-        reader.option("maxFilesPerTrigger", max(_file_count(spark, path, schema) // batches, 1))
+def _file_stream(spark: SparkSession, path: str, schema: str, **options: int) -> DataFrame:
     if is_file(spark, path):
         # A stream takes a folder or a pattern, but not a file.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return reader.parquet(path)
+    # By default, Spark would skip a file that is a week older than the newest it has read.
+    reader = spark.readStream.schema(schema).option("maxFileAge", f"{_CENTURY_DAYS}d")
+    return reader.options(**options).parquet(path)
 
 
-def open_stream(tables: Tables, name: str, folder: str, batches: int = 1) -> DataFrame:
+def open_stream(tables: Tables, name: str, progress: str, pace: Pace) -> DataFrame:
     """The table ``name`` as a stream from its beginning. One that is a stream already is kept.
 
-    A batch is made of whole files. A log with fewer files than ``batches`` is first relayed to
-    smaller ones in ``folder``; the relay saves its progress, so each row is copied only once.
+    A batch is made of whole files. A log with fewer files than ``pace`` asks batches for is first
+    relayed to smaller ones in the folder ``progress``, each row only once however often it starts.
     """
     spark, schema, path = tables.spark, TABLES[name], tables.path(name)
     if tables[name].isStreaming:
         return tables[name]
     if path is None:
-        path = child(folder, "given_rows")
+        path = child(progress, "given_rows")
         if not is_complete(spark, path):
             store_table(tables[name], path)
 
-    segments = child(folder, "segments")
-    if exists(spark, segments) or (batches > 1 and 0 < _file_count(spark, path, schema) < batches):
-        relay = _file_stream(spark, path, schema).repartition(batches).writeStream
-        relay.option("checkpointLocation", child(folder, "relay")).trigger(availableNow=True)
+    files, segments = _files(spark, path, schema), child(progress, "segments")
+    if 0 < len(files) < pace.batches or exists(spark, segments):
+        relay = _file_stream(spark, path, schema).repartition(pace.batches).writeStream
+        relay.option("checkpointLocation", child(progress, "relay")).trigger(availableNow=True)
         relay.start(segments, format="parquet").awaitTermination()
-        path = segments
-    return _file_stream(spark, path, schema, batches)
+        path, files = segments, _files(spark, segments, schema)
+
+    per_batch = max(len(files) // pace.batches, 1)
+    limit = {"maxFilesPerTrigger": per_batch} if pace.batches > 1 else {}
+    return on_all_cores(_file_stream(spark, path, schema, **limit), files[:per_batch])
 
 
 def _run_one_batch(writer: DataStreamWriter) -> None:
@@ -78,14 +80,14 @@ def _run_one_batch(writer: DataStreamWriter) -> None:
         query.stop()
 
 
-def run_batches(tables: Tables, name: str, folder: str, pace: Pace, handle: BatchHandler) -> None:
-    """Stream the table ``name`` through ``handle``, saving the progress in ``folder``.
+def run_batches(stream: DataFrame, progress: str, pace: Pace, handle: BatchHandler) -> None:
+    """Hand a stream to ``handle`` batch by batch, saving how far it got in the folder ``progress``.
 
     A batch counts as done when ``handle`` returns. After a crash the unfinished batch is handed
     over again under the same number, so ``handle`` must be safe to repeat.
     """
-    writer = open_stream(tables, name, folder, pace.batches).writeStream.foreachBatch(handle)
-    writer.option("checkpointLocation", child(folder, "checkpoint"))
+    writer = stream.writeStream.foreachBatch(handle)
+    writer.option("checkpointLocation", child(progress, "checkpoint"))
     if pace.stop_after is not None:
         for _ in range(pace.stop_after):
             _run_one_batch(writer)

@@ -10,31 +10,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pacegrid.functions.days import Days
-from pacegrid.operators.relational import empty_frame
-from pacegrid.schemas import TABLES
-from pacegrid.sources.day_table import DayTable, days_of, replace_partitions
+from pacegrid.sources.day_table import DayTable, days_of, file_batch
 from pacegrid.sources.tables import Tables
 from pacegrid.storage import checkpoint, child
 from pacegrid.streaming.messages import RECORD_ID
-from pacegrid.streaming.runner import Pace, run_batches
+from pacegrid.streaming.runner import Pace, open_stream, run_batches
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def _stamped(entries: DataFrame, batch_id: int) -> DataFrame:
-    return entries.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-
-
-def _journal(tables: Tables, log: str, path: str, extract: Transform) -> DayTable:
-    nothing = extract(empty_frame(tables.spark, TABLES[log]))
-    return DayTable(tables.spark, path, _stamped(nothing, 0).schema)
-
-
-def _append(journal: DayTable, entries: DataFrame, batch_id: int) -> Days:
-    """File a batch under ``day=<day>/batch_id=<id>``, where a repeat of it replaces it."""
-    filed = replace_partitions(_stamped(entries, batch_id), journal.path, ["day", "batch_id"])
-    return {day for day, _ in filed}
+def _filed_batches(stream: DataFrame, path: str) -> DayTable:
+    """The table that ``file_batch`` builds from a stream."""
+    return DayTable(stream.sparkSession, path, f"{stream.schema.toDDL()}, batch_id bigint")
 
 
 def keep_current(
@@ -44,14 +31,16 @@ def keep_current(
 
     Both keep a column ``day``, and ``summarize`` must not combine rows of different days.
     """
-    journal = _journal(tables, log, child(folder, "journal"), extract)
+    progress = child(folder, "progress")
+    entries = extract(open_stream(tables, log, progress, pace))
+    journal = _filed_batches(entries, child(folder, "journal"))
     view = DayTable(tables.spark, child(folder, "current"), summarize(journal.read([])).schema)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        if days := _append(journal, extract(batch), batch_id):
+        if days := {day for (day,) in file_batch(batch, batch_id, journal.path, ["day"])}:
             view.write(summarize(journal.read(days)), days)
 
-    run_batches(tables, log, child(folder, "progress"), pace, refresh)
+    run_batches(entries, progress, pace, refresh)
     return view.read()
 
 
@@ -67,16 +56,17 @@ def append_once(
     ``extract`` keeps the record's id and adds a ``day``. Copies of a record fall on the same day,
     so only a batch's own days are searched for them. ``enrich`` is applied to the new rows.
     """
-    log = "topic_records"
-    table = _journal(tables, log, child(folder, "current"), lambda rows: enrich(extract(rows)))
+    progress = child(folder, "progress")
+    entries = extract(open_stream(tables, "topic_records", progress, pace))
+    table = _filed_batches(enrich(entries), child(folder, "current"))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        entries = extract(batch).distinct()
+        new = batch.distinct()
         if table.days():
-            entries = checkpoint(entries)
-            earlier = table.read(days_of(entries)).where(F.col("batch_id") < batch_id)
-            entries = entries.join(earlier, list(RECORD_ID), "left_anti")
-        _append(table, enrich(entries), batch_id)
+            new = checkpoint(new)
+            earlier = table.read(days_of(new)).where(F.col("batch_id") < batch_id)
+            new = new.join(earlier, list(RECORD_ID), "left_anti")
+        file_batch(enrich(new), batch_id, table.path, ["day"])
 
-    run_batches(tables, log, child(folder, "progress"), pace, append)
+    run_batches(entries, progress, pace, append)
     return table.read().drop("batch_id")

@@ -103,7 +103,8 @@ def test_only_standard_json_is_well_formed(evaluate):
 
 
 def test_hand_kept_fields_are_read_as_far_as_they_go(evaluate):
-    record = read_fields(object_array(F.col(X))[0], "a bigint, b double, c decimal(3,2), d string")
+    first = object_array(F.col(X), ["a", "b", "c", "d"])[0]
+    record = read_fields(first, "a bigint, b double, c decimal(3,2), d string")
     found = evaluate(
         record,
         "string",

@@ -113,7 +113,7 @@ def test_day_table_replaces_and_empties_only_the_listed_days(spark, tmp_path):
 
 
 def test_database_reads_lose_no_row_however_they_are_cut(spark, tmp_path):
-    database = embedded_database(spark, str(tmp_path))
+    database = embedded_database(spark, tmp_path.as_uri())
     rows = [(None,), (-5,), (0,), (1,), (1,), (2**62 + 1,)]
     table = small_frame(spark, rows, "k bigint")
     database.create_table(table, "codes", "k BIGINT")
