@@ -25,6 +25,7 @@ _OPTIONS = {
     "output": {"help": "folder for the job's tables, reports and progress"},
     "between": {"nargs": 2, "type": date.fromisoformat, "metavar": ("FIRST", "LAST")},
     "regions": {"nargs": "+"},
+    "activity_type": {"help": "read only documents of this type"},
     "database": {"type": Database, "metavar": "JDBC_URL"},
     "kafka_servers": {"help": "also send the messages to these brokers"},
 }

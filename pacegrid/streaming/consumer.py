@@ -1,6 +1,6 @@
 """The consumer: validates messages and upserts them into day-partitioned collections.
 
-An output folder holds
+A consumer's folder holds
 
 - ``inbox/route=<topic>`` and ``inbox/route=quarantine``: every record, decoded once and filed by
   day and batch. Nothing here changes after its batch is done.
@@ -46,19 +46,19 @@ _INBOX = f"""
 
 @dataclass(frozen=True)
 class Consumer:
-    """Consumes ``topics`` of ``topic_records`` into ``output``.
+    """Consumes ``topics`` of ``topic_records`` into ``folder``.
 
     The collections start as the stored documents of ``tables`` or, without ``from_stored``, empty.
     """
 
     tables: Tables
-    output: str
+    folder: str
     topics: Sequence[Topic] = TOPICS
     from_stored: bool = True
 
     def inbox(self, route: str) -> DayTable:
         """The valid messages of a topic, or the ``QUARANTINE``, once per delivery."""
-        return DayTable(self.tables.spark, child(self.output, "inbox", f"route={route}"), _INBOX)
+        return DayTable(self.tables.spark, child(self.folder, "inbox", f"route={route}"), _INBOX)
 
     def rejected(self) -> DataFrame:
         """Each quarantined record once, with its reason and its payload as it came."""
@@ -68,7 +68,7 @@ class Consumer:
         """The documents of a topic, each with the versions that set its header and its payload."""
         versions = f"{FIRST_VERSION} {MESSAGE_VERSION}, {LAST_VERSION} {MESSAGE_VERSION}"
         schema = f"{TABLES[topic.table]}, {versions}, day date"
-        return DayTable(self.tables.spark, child(self.output, topic.name), schema)
+        return DayTable(self.tables.spark, child(self.folder, topic.name), schema)
 
     def merged_tables(self, days: Days | None = None) -> Tables:
         """The input tables, with the collections as they are now in place of the stored ones."""
@@ -85,7 +85,7 @@ class Consumer:
             if days and after_batch:
                 after_batch(days)
 
-        progress = child(self.output, "progress")
+        progress = child(self.folder, "progress")
         records = open_stream(self.tables, "topic_records", progress, pace)
         run_batches(self._routed(records), progress, pace, handle)
 
@@ -95,8 +95,8 @@ class Consumer:
             collection.write(self._from_scratch(topic))
 
     def _consume(self, batch: DataFrame, batch_id: int) -> Days:
-        first_try = claim(self.tables.spark, child(self.output, "progress", "begun", str(batch_id)))
-        filed = file_batch(batch, batch_id, child(self.output, "inbox"), ["route", "day"])
+        first_try = claim(self.tables.spark, child(self.folder, "progress", "begun", str(batch_id)))
+        filed = file_batch(batch, batch_id, child(self.folder, "inbox"), ["route", "day"])
 
         def merge(topic: Topic) -> None:
             days = {day for route, day in filed if route == topic.name}

@@ -1,4 +1,8 @@
-"""Jobs that run the consumer, alone or with the index behind it."""
+"""Jobs that run the consumer, alone or with the index behind it.
+
+Each gives its consumer a folder of its own under ``output``, so that jobs which share an output
+never take each other's progress for their own.
+"""
 
 from dataclasses import replace
 
@@ -13,7 +17,7 @@ from pacegrid.plans.daily import daily_results, index_by_day
 from pacegrid.plans.density import regional_density
 from pacegrid.plans.index import index_with_indicators, latest_stamp, publish_result
 from pacegrid.sources.tables import Source, open_tables
-from pacegrid.storage import Location, checkpoint, is_complete, materialize, output_folder
+from pacegrid.storage import Location, checkpoint, child, is_complete, materialize, output_folder
 from pacegrid.streaming.consumer import Consumer
 from pacegrid.streaming.messages import ACTIVITIES, FACILITIES, Topic
 from pacegrid.streaming.runner import Pace
@@ -22,7 +26,8 @@ from pacegrid.streaming.runner import Pace
 def _ingest(
     spark: SparkSession, source: Source, output: Location | None, pace: Pace, topic: Topic
 ) -> DataFrame:
-    consumer = Consumer(open_tables(spark, source), output_folder(spark, output), [topic])
+    folder = child(output_folder(spark, output), f"{topic.name}_consumer")
+    consumer = Consumer(open_tables(spark, source), folder, [topic])
     consumer.run(pace)
     return consumer.collection(topic).read()
 
@@ -84,7 +89,8 @@ def consumer_restart(
     The first run ends where ``pace`` says and the second reads on from the saved progress. The
     report is the same as after an unbroken run.
     """
-    consumer = Consumer(open_tables(spark, source), output_folder(spark, output), from_stored=False)
+    folder = child(output_folder(spark, output), "drill_consumer")
+    consumer = Consumer(open_tables(spark, source), folder, from_stored=False)
     consumer.run(pace)
     consumer.run(replace(pace, stop_after=None))
     return consumption_report(consumer)
@@ -97,13 +103,14 @@ def topics_to_index(
 
     Every stage can be repeated, so after a stop the same call finishes the run.
     """
-    consumer = Consumer(open_tables(spark, source), output_folder(spark, output))
+    output = output_folder(spark, output)
+    consumer = Consumer(open_tables(spark, source), child(output, "index_consumer"))
     consumer.run(pace)
     merged = consumer.merged_tables()
     totals = (f"total_{feed}" for feed in FEEDS)
     index = checkpoint(index_with_indicators(merged).select("region", *totals, "index_value"))
     as_of = latest_stamp(merged)
-    publish_result(index, as_of, consumer.output)
+    publish_result(index, as_of, output)
     return index.withColumn("as_of", F.lit(as_of).cast("bigint"))
 
 
@@ -118,9 +125,9 @@ def stream_daily_index(
     A correction can move a day's range, and with it the index of every region. So after each batch
     the days that it touched are worked out again from the collections, and no others.
     """
-    tables = open_tables(spark, source)
-    consumer = Consumer(tables, output_folder(spark, output))
-    results = daily_results(spark, consumer.output)
+    tables, output = open_tables(spark, source), output_folder(spark, output)
+    consumer = Consumer(tables, child(output, "daily_index_consumer"))
+    results = daily_results(spark, output)
     density = materialize(regional_density(tables))
     if not is_complete(spark, results.path):
         results.write(index_by_day(tables, density=density))

@@ -49,6 +49,7 @@ def open_stream(tables: Tables, name: str, progress: str, pace: Pace) -> DataFra
 
     A batch is made of whole files. A log with fewer files than ``pace`` asks batches for is first
     relayed to smaller ones in the folder ``progress``, each row only once however often it starts.
+    A log that was given as a DataFrame is copied there when the stream first starts.
     """
     spark, schema, path = tables.spark, TABLES[name], tables.path(name)
     if tables[name].isStreaming:

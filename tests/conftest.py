@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.default.parallelism": "4",
+            "spark.sql.ui.explainMode": "simple",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": QUICK_COMPILER,
             # Far from UTC, to catch any result that depends on the session's zone.

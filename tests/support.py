@@ -1,12 +1,14 @@
 """Helpers shared by the tests."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -91,3 +93,17 @@ def assert_as_defined(result: DataFrame | pa.Table, folder: Path, name: str) ->
 def data_files(folder: Path) -> set[str]:
     """The data files below a folder. Spark never reuses a name, so a rewrite shows here."""
     return {str(path.relative_to(folder)) for path in folder.rglob("part-*")}
+
+
+def started_together(request: pytest.FixtureRequest, run: Callable) -> Iterator[Callable]:
+    """For a fixture: start ``run`` for the parameters of each selected test that uses the fixture.
+
+    On small tables a job mostly plans, on one core, so several fit side by side. Yields a function
+    that waits for the run with the given parameters and returns its result.
+    """
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    cases = [test.callspec.params for test in tests]
+    with ThreadPoolExecutor(6) as pool:
+        runs = {frozenset(case.items()): pool.submit(run, **case) for case in cases}
+        yield lambda **case: runs[frozenset(case.items())].result()
+        pool.shutdown(cancel_futures=True)

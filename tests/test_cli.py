@@ -10,6 +10,11 @@ def test_every_job_is_a_command():
     assert [parser.parse_args([name, "tables"]).job for name in JOBS] == list(JOBS)
 
 
+def test_an_option_without_a_default_takes_text():
+    options = build_parser().parse_args(["explode_readings", "tables", "--activity-type", "steps"])
+    assert options.activity_type == "steps"
+
+
 def test_options_reach_the_job(spark, awkward_tables, tmp_path):
     saved, days = str(tmp_path / "plan"), ["2022-08-30", "2022-08-31"]
     main(["demand_calendar", str(awkward_tables), "--between", *days, "--save", saved])

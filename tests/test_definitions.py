@@ -1,12 +1,10 @@
 """Every job against the SQL that defines it, on sample, awkward and empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from pacegrid import definitions
 from pacegrid.jobs import JOBS
-from tests.support import assert_as_defined
+from tests.support import assert_as_defined, started_together
 
 SOURCES = ("sample_tables", "awkward_tables", "empty_tables")
 DEFINED = [name for name in JOBS if definitions.exists(name)]
@@ -14,29 +12,21 @@ OPEN_ENDED = [name for name in JOBS if not definitions.exists(name)]
 
 
 @pytest.fixture(scope="module")
-def runs(request, spark):
-    """The selected runs of this module, started together: on small tables they mostly plan."""
+def outcome(request, spark):
+    """A job's result on a source, and its physical plan."""
+    folders = {source: request.getfixturevalue(source) for source in SOURCES}
 
-    def run(name, folder):
-        result = JOBS[name](spark, str(folder))
+    def run(name, source):
+        result = JOBS[name](spark, str(folders[source]))
         return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
 
-    tests = request.session.items
-    selected = [test.callspec.params for test in tests if test.module is request.module]
-    with ThreadPoolExecutor(6) as pool:
-        yield {
-            (each["name"], each["source"]): pool.submit(
-                run, each["name"], request.getfixturevalue(each["source"])
-            )
-            for each in selected
-        }
-        pool.shutdown(cancel_futures=True)
+    yield from started_together(request, run)
 
 
 @pytest.mark.parametrize("source", SOURCES)
 @pytest.mark.parametrize("name", DEFINED)
-def test_job_returns_what_its_sql_defines(request, runs, name, source):
-    result, plan = runs[name, source].result()
+def test_job_returns_what_its_sql_defines(request, outcome, name, source):
+    result, plan = outcome(name=name, source=source)
     assert_as_defined(result, request.getfixturevalue(source), name)
     assert result.num_rows or source == "empty_tables"
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
@@ -44,6 +34,6 @@ def test_job_returns_what_its_sql_defines(request, runs, name, source):
 
 @pytest.mark.parametrize("source", ["empty_tables"])
 @pytest.mark.parametrize("name", OPEN_ENDED)
-def test_job_without_sql_copes_with_empty_tables(runs, name, source):
-    result, _ = runs[name, source].result()
+def test_job_without_sql_copes_with_empty_tables(outcome, name, source):
+    result, _ = outcome(name=name, source=source)
     assert result.num_rows == {"index_weights": 5, "activity_regression": 12}.get(name, 0)

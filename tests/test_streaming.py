@@ -29,6 +29,7 @@ from tests.support import (
     data_files,
     defined,
     rows_of,
+    started_together,
     tables_of,
     write_rows,
     write_tables,
@@ -61,31 +62,44 @@ def test_records_get_their_reason(spark, topic, payloads, reason):
     assert_rows(found, [(payload, reason) for payload in payloads])
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "message_quarantine",
-        "ingest_activities",
-        "topics_to_index",
-        "stream_access_totals",
-        "stream_city_day_join",
-        "stream_enriched_accesses",
-        "stream_topic_traffic",
-        "stream_device_totals",
-    ],
-)
-def test_stream_resumes_after_a_stop_and_survives_a_replay(spark, awkward_tables, tmp_path, name):
-    partial = rows_of(JOBS[name](spark, awkward_tables, tmp_path, Pace(batches=2, stop_after=1)))
-    whole = rows_of(JOBS[name](spark, awkward_tables, tmp_path, Pace(batches=2)))
-    assert partial != whole
-
-    # As if the run had died after the work of its last batch, but before saving its progress.
-    (commits,) = tmp_path.glob("**/checkpoint/commits")
-    for record in commits.glob("*1*"):
-        record.unlink()
-    replayed = JOBS[name](spark, awkward_tables, tmp_path)
-    assert_as_defined(replayed, awkward_tables, name)
-    assert_rows(rows_of(replayed), whole)
+@pytest.fixture(scope="class")
+def interrupted(request, spark, awkward_tables, tmp_path_factory):
+    """Each job's results after a stop, after resuming, and after a replay. All share one output."""
+    output = tmp_path_factory.mktemp("streams")
+
+    def run(name, folder):
+        stopped = JOBS[name](spark, awkward_tables, output, Pace(batches=2, stop_after=1)).toArrow()
+        resumed = JOBS[name](spark, awkward_tables, output, Pace(batches=2)).toArrow()
+        # As if the run had died after the work of its last batch, but before saving its progress.
+        for record in ("1", ".1.crc"):
+            (output / folder / "progress" / "checkpoint" / "commits" / record).unlink()
+        return stopped, resumed, JOBS[name](spark, awkward_tables, output).toArrow()
+
+    yield from started_together(request, run)
+
+
+class TestInterruptedStreams:
+    @pytest.mark.parametrize(
+        ("name", "folder"),
+        [
+            ("stream_daily_index", "daily_index_consumer"),
+            ("topics_to_index", "index_consumer"),
+            ("ingest_activities", "activities_consumer"),
+            ("ingest_accesses", "facilities_consumer"),
+            ("message_quarantine", "quarantine"),
+            ("stream_access_totals", "access_totals"),
+            ("stream_activity_means", "activity_means"),
+            ("stream_city_day_join", "city_days"),
+            ("stream_enriched_accesses", "enriched_accesses"),
+            ("stream_topic_traffic", "traffic"),
+            ("stream_device_totals", "device_totals"),
+        ],
+    )
+    def test_result_is_that_of_an_unbroken_run(self, interrupted, awkward_tables, name, folder):
+        stopped, resumed, replayed = interrupted(name=name, folder=folder)
+        assert rows_of(stopped) != rows_of(resumed)
+        assert_as_defined(resumed, awkward_tables, name)
+        assert_rows(rows_of(replayed), rows_of(resumed))
 
 
 def test_consumer_reads_each_record_once_across_starts(spark, awkward_tables, tmp_path):
@@ -103,13 +117,15 @@ def test_consumer_reads_each_record_once_across_starts(spark, awkward_tables, tm
 
 
 def test_consumer_rebuilds_a_day_that_a_crash_left_half_replaced(spark, awkward_tables, tmp_path):
+    folder = tmp_path / "facilities_consumer"
+
     def crash(_days):
-        shutil.rmtree(tmp_path / "facilities" / "day=2022-08-01")
+        shutil.rmtree(folder / "facilities" / "day=2022-08-01")
         raise OSError("made-up crash")
 
     inputs = sorted(awkward_tables.rglob("*"))
     with pytest.raises(StreamingQueryException):
-        Consumer(Tables(spark, awkward_tables), str(tmp_path), [FACILITIES]).run(Pace(), crash)
+        Consumer(Tables(spark, awkward_tables), str(folder), [FACILITIES]).run(Pace(), crash)
     recovered = ingest_accesses(spark, awkward_tables, tmp_path)
     assert_as_defined(recovered, awkward_tables, "ingest_accesses")
     assert sorted(awkward_tables.rglob("*")) == inputs
@@ -141,7 +157,8 @@ def test_a_late_correction_rewrites_only_its_own_day(spark, tmp_path):
     assert_as_defined(after, source, "stream_daily_index")
     assert {row[0] for row in set(rows_of(after)) - set(before)} == {date(2022, 8, 4)}
     replaced = {file.rpartition("/")[0] for file in files - data_files(output)}
-    assert replaced == {"facilities/day=2022-08-04", "daily_index/day=2022-08-04"}
+    tables = "daily_index_consumer/facilities", "daily_index"
+    assert replaced == {f"{table}/day=2022-08-04" for table in tables}
 
 
 def test_a_correction_that_empties_a_day_removes_its_rows(spark, tmp_path):
