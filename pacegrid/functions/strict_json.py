@@ -36,11 +36,6 @@ _DECIMAL_NOTATION = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\
 Test = Callable[[Column], Column]
 
 
-def _using(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` refers to it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _is_one_value(text: Column) -> Column:
     """Whether nothing trails the first value.
 
@@ -59,7 +54,8 @@ def _is_surely_string(value: Column) -> Column:
     return ~F.lit("-0123456789[{").contains(F.left(value, F.lit(1))) & ~value.isin("true", "false")
 
 
-def _is_string_or_null(value: Column) -> Column:
+def _is_string(value: Column) -> Column:
+    """Whether a variant is a JSON string. A JSON null passes too, as a missing one."""
     return _has_type(value, "STRING", "VOID")
 
 
@@ -84,11 +80,17 @@ def _fits(value: Column, declared: DataType, string_test: Test, optional: bool =
     return value.isNull() | present if optional else present
 
 
+def _parse(text: Column, fields: Iterable[StructField], test: Test) -> Column:
+    """A JSON object as a struct, if it parses without any error and passes ``test``; else null."""
+    parsed = F.from_json(text, StructType([*fields]).add(_FAILED, "string"), _STRICT)
+    # Inside an array, the text is parsed once however often the test refers to the result.
+    passed = F.filter(F.array(parsed), lambda record: record[_FAILED].isNull() & test(record))
+    return F.get(passed, 0)
+
+
 def is_json_object(text: Column) -> Column:
     """Whether a text is exactly one well-formed JSON object; never null."""
-    parsed = F.from_json(text, f"{_FAILED} string", _STRICT)
-    clean = _using(parsed, lambda record: record.isNotNull() & record[_FAILED].isNull())
-    return F.coalesce(clean & _is_one_value(text), F.lit(False))
+    return _parse(text, [], lambda _: _is_one_value(text)).isNotNull()
 
 
 def decode_json(text: Column, schema: str, unchecked: Iterable[str] = ()) -> Column:
@@ -100,19 +102,17 @@ def decode_json(text: Column, schema: str, unchecked: Iterable[str] = ()) -> Col
     strings looks like another type. The fields ``unchecked`` are added as text, whatever they hold.
     """
     declared = StructType.fromDDL(schema)
-    exact = _using(
-        F.from_json(text, _strings_as_variants(declared), _STRICT),
-        lambda record: _fits(record, declared, _is_string_or_null),
+    second_look = _parse(
+        text, _strings_as_variants(declared), lambda record: _fits(record, declared, _is_string)
     )
 
     def is_sound(record: Column) -> Column:
         complete = _fits(record, declared, F.isnotnull)
-        typed = _fits(record, declared, _is_surely_string) | (complete & exact)
-        return record[_FAILED].isNull() & typed & _is_one_value(text)
+        typed = _fits(record, declared, _is_surely_string) | (complete & second_look.isNotNull())
+        return typed & _is_one_value(text)
 
-    extra = ", ".join(f"{name} string" for name in (*unchecked, _FAILED))
-    parsed = F.from_json(text, f"{schema}, {extra}", _STRICT)
-    return _using(parsed, lambda record: F.when(is_sound(record), record.dropFields(_FAILED)))
+    extra = (StructField(name, StringType()) for name in unchecked)
+    return _parse(text, [*declared, *extra], is_sound)
 
 
 def if_string(value: Column, text: Column, name: str) -> Column:

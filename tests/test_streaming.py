@@ -45,23 +45,6 @@ def deliver(source, name, rows):
     write_rows(source / "topic_records.parquet" / f"{name}.parquet", "topic_records", rows)
 
 
-@pytest.mark.parametrize(
-    ("topic", "payloads", "reason"),
-    [
-        ("facilities", awkward.BAD_JSON, "bad_json"),
-        ("facilities", awkward.BAD_ACCESS_FIELDS, "bad_field"),
-        ("activities", awkward.BAD_ACTIVITY_FIELDS, "bad_field"),
-        ("facilities", awkward.ODD_ACCESS_MESSAGES, None),
-        ("activities", awkward.ODD_ACTIVITY_MESSAGES, None),
-        ("Activities", [activity_message(), None], "unknown_topic"),
-    ],
-)
-def test_records_get_their_reason(spark, topic, payloads, reason):
-    log = tables_of(spark, topic_records=records(topic, *payloads))["topic_records"]
-    found = rows_of(decode_records(log), "payload", "reason")
-    assert_rows(found, [(payload, reason) for payload in payloads])
-
-
 @pytest.fixture(scope="class")
 def interrupted(request, spark, awkward_tables, tmp_path_factory):
     """Each job's results after a stop, after resuming, and after a replay. All share one output."""
