@@ -78,7 +78,12 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command = commands.add_parser(
+            name,
+            help=about.splitlines()[0],
+            description=about,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.add_argument("source", help="folder of the input tables, as <name>.parquet")
         command.add_argument("--save", help="write the result to this new Parquet table")
         for parameter in _parameters(job):

@@ -7,7 +7,7 @@ slice, and one summary row per slice carries counts and values across the cuts.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pacegrid.operators.relational import join_groups
@@ -26,11 +26,11 @@ def sorted_slices(frame: DataFrame, order: Order) -> DataFrame:
     return frame.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
 
 
-def _earlier_slices(by: Sequence[str]):
+def _earlier_slices(by: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _rows_so_far(by: Sequence[str], order: Order):
+def _rows_so_far(by: Sequence[str], order: Order) -> WindowSpec:
     within = Window.partitionBy(SLICE, *by).orderBy(*order)
     return within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 

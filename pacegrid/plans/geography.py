@@ -25,6 +25,9 @@ TYPOLOGIES = (
 
 BOUNDARY_PROPERTIES = "boundary_id bigint, admin_level string, istat bigint, reg_name string"
 
+# The most boundaries with one outline that a feature is tested against one by one.
+STACK_DEPTH = 8
+
 
 def with_polygons(boundaries: DataFrame) -> DataFrame:
     """Add the ``polygons`` of each ``geojson`` text, and whether they are ``usable``."""
@@ -33,22 +36,35 @@ def with_polygons(boundaries: DataFrame) -> DataFrame:
 
 
 def municipal_outlines(tables: Tables) -> DataFrame:
-    """The boundaries of municipalities, ``with_polygons``."""
-    outlines = tables["boundaries"].where(F.col("admin_level") == "municipality")
-    return with_polygons(outlines).select("boundary_id", "istat", "polygons", "usable")
+    """The boundaries of municipalities, ``with_polygons``. Equal texts share an ``outline``."""
+    boundaries = tables["boundaries"].where(F.col("admin_level") == "municipality")
+    outline = F.md5("geojson").alias("outline")
+    return with_polygons(boundaries).select("boundary_id", "istat", "polygons", "usable", outline)
 
 
-def locate_features(features: DataFrame, outlines: DataFrame) -> DataFrame:
+def locate_features(
+    features: DataFrame, outlines: DataFrame, depth: int = STACK_DEPTH
+) -> DataFrame:
     """For each of the distinct ``features`` inside a municipality, its ``istat`` and ``matches``.
 
-    Where outlines overlap, ``matches`` is above 1 and the smallest code wins.
+    Where boundaries overlap, ``matches`` is above 1 and the smallest code wins. If more than
+    ``depth`` of them share one outline, features are not paired with each: the codes are then
+    counted once per combination of outlines. ``outlines`` is read more than once.
     """
     areas = outlines.where(F.col("usable") & F.col("istat").isNotNull())
-    return (
-        points_in_areas(features, "feature_id", areas, "istat")
+    verdict = F.min("istat").alias("istat"), F.count("*").cast("int").alias("matches")
+    if areas.groupBy("outline").count().where(F.col("count") > depth).isEmpty():
+        pairs = points_in_areas(features, "feature_id", areas, "istat")
+        return pairs.groupBy("feature_id").agg(*verdict)
+
+    stacks = materialize(
+        points_in_areas(features, "feature_id", areas, "outline")
         .groupBy("feature_id")
-        .agg(F.min("istat").alias("istat"), F.count("*").cast("int").alias("matches"))
+        .agg(F.sort_array(F.collect_list("outline")).alias("stack"))
     )
+    layers = stacks.select("stack").distinct().withColumn("outline", F.explode("stack"))
+    codes = layers.join(areas, "outline").select("stack", "istat").distinct()
+    return stacks.join(materialize(codes.groupBy("stack").agg(*verdict)), "stack").drop("stack")
 
 
 def boundary_scan(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:
@@ -94,7 +110,7 @@ def features_in_municipality(spark: SparkSession, source: Source) -> DataFrame:
     """For every map feature, the municipality whose boundary contains it, and how many do."""
     tables = open_tables(spark, source)
     features = tables["map_features"].select("feature_id", "lat", "lng").distinct()
-    located = locate_features(features, municipal_outlines(tables))
+    located = locate_features(features, materialize(municipal_outlines(tables)))
     return features.select("feature_id").join(located, "feature_id", "left").fillna({"matches": 0})
 
 

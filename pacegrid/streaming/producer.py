@@ -35,24 +35,40 @@ def publish(messages: DataFrame, topic: Topic, output: str, kafka_servers: str |
     return outbox
 
 
-def _encode_groups(readings: DataFrame, by: Sequence[str]) -> DataFrame:
+def _encode_whole(readings: DataFrame, by: Sequence[str]) -> DataFrame:
     ordered = F.sort_array(F.collect_list(F.struct(*_READING)))
-    return readings.groupBy(*by).agg(
-        F.count("*").alias("readings"),
-        F.sum("quantity").alias("total_quantity"),
-        F.to_json(ordered).alias("activity"),
+    # Lists do not shrink when they are combined, so there is nothing to gain before the shuffle.
+    return (
+        readings.repartition(*by)
+        .groupBy(*by)
+        .agg(
+            F.count("*").alias("readings"),
+            F.sum("quantity").alias("total_quantity"),
+            F.to_json(ordered).alias("activity"),
+        )
     )
 
 
-def _encode_in_slices(readings: DataFrame, by: Sequence[str]) -> DataFrame:
-    pieces = _encode_groups(sorted_slices(readings, [*by, *_READING]), [SLICE, *by])
-    piece = F.struct(SLICE, F.btrim("activity", F.lit("[]")).alias("elements"))
-    elements = F.array_join(F.sort_array(F.collect_list(piece))["elements"], ",")
+def _join_pieces(pieces: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    texts = F.sort_array(F.collect_list(F.struct(*order, "activity")))["activity"]
     return pieces.groupBy(*by).agg(
         F.sum("readings").alias("readings"),
         F.sum("total_quantity").alias("total_quantity"),
-        F.concat(F.lit("["), elements, F.lit("]")).alias("activity"),
+        F.array_join(texts, ",").alias("activity"),
+    )
+
+
+def _encode_in_slices(readings: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Count copies of a reading, encode each slice of the distinct ones, and join the slices."""
+    distinct = readings.groupBy(*by, *_READING).agg(
+        F.count("*").alias("readings"), F.sum("quantity").alias("total_quantity")
     )
+    element = F.to_json(F.struct(*_READING))
+    copies = F.repeat(F.concat(F.lit(","), element), F.col("readings") - 1)
+    pieces = sorted_slices(distinct, [*by, *_READING])
+    pieces = pieces.withColumn("activity", F.concat(element, copies))
+    whole = _join_pieces(_join_pieces(pieces, [SLICE, *by], _READING), by, [SLICE])
+    return whole.withColumn("activity", F.concat(F.lit("["), "activity", F.lit("]")))
 
 
 def nest_readings(
@@ -66,9 +82,9 @@ def nest_readings(
     readings = readings.select(*by, *_READING)
     crowded = materialize(readings.groupBy(*by).count().where(F.col("count") > limit))
     if crowded.isEmpty():
-        return _encode_groups(readings.repartition(*by), by)
+        return _encode_whole(readings, by)
     small, large = (readings.join(crowded, list(by), how) for how in ("left_anti", "left_semi"))
-    return _encode_groups(small.repartition(*by), by).unionByName(_encode_in_slices(large, by))
+    return _encode_whole(small, by).unionByName(_encode_in_slices(large, by))
 
 
 def publish_activity_messages(

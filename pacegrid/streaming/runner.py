@@ -21,8 +21,8 @@ class Pace:
     """How a stream is run. By default it reads all that is there in one batch, and ends.
 
     ``batches`` is the least number of batches to read a stored log in. ``stop_after`` stops the
-    run after that many batches, even if input is left. ``every`` keeps it running, and is the time
-    between batches, such as ``"5 minutes"``.
+    run after that many batches, even if input is left. ``every`` keeps it running instead, with a
+    batch of whatever has arrived at that interval, such as ``"5 minutes"``.
     """
 
     batches: int = 1
@@ -59,15 +59,18 @@ def open_stream(tables: Tables, name: str, progress: str, pace: Pace) -> DataFra
         if not is_complete(spark, path):
             store_table(tables[name], path)
 
+    batches = 1 if pace.every else pace.batches
     files, segments = _files(spark, path, schema), child(progress, "segments")
-    if 0 < len(files) < pace.batches or exists(spark, segments):
-        relay = _file_stream(spark, path, schema).repartition(pace.batches).writeStream
+    if 0 < len(files) < batches or exists(spark, segments):
+        if pace.every:
+            raise ValueError(f"The stream in {progress} reads a relayed log, so it cannot stay on")
+        relay = _file_stream(spark, path, schema).repartition(batches).writeStream
         relay.option("checkpointLocation", child(progress, "relay")).trigger(availableNow=True)
         relay.start(segments, format="parquet").awaitTermination()
         path, files = segments, _files(spark, segments, schema)
 
-    per_batch = max(len(files) // pace.batches, 1)
-    limit = {"maxFilesPerTrigger": per_batch} if pace.batches > 1 else {}
+    per_batch = max(len(files) // batches, 1)
+    limit = {"maxFilesPerTrigger": per_batch} if batches > 1 else {}
     return on_all_cores(_file_stream(spark, path, schema, **limit), files[:per_batch])
 
 

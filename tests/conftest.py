@@ -24,6 +24,8 @@ def spark(tmp_path_factory):
             "spark.sql.ui.explainMode": "simple",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": QUICK_COMPILER,
+            # Any step of any job that joins without a key fails.
+            "spark.sql.crossJoin.enabled": "false",
             # Far from UTC, to catch any result that depends on the session's zone.
             "spark.sql.session.timeZone": "Pacific/Chatham",
         },

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from pacegrid import Tables
 from pacegrid.plans.activity import explode_readings
 from pacegrid.plans.demand import DEMAND_FRACTIONS, typology_shares
+from pacegrid.plans.geography import locate_features, municipal_outlines
 from pacegrid.plans.index import regional_index
 from pacegrid.plans.interest import search_interest_scan
 from pacegrid.streaming.corrections import city_time_upsert
 from pacegrid.streaming.messages import ACTIVITIES
+from tests import awkward
 from tests.support import assert_as_defined, assert_rows, defined, rows_of, write_tables
 
 
@@ -31,6 +33,17 @@ def test_index_depends_on_neither_row_order_nor_join_method(spark, many_partitio
     assert_as_defined(regional_index(spark, shuffled), awkward_tables, "regional_index")
 
 
+def test_a_deep_stack_of_equal_outlines_is_counted_exactly(spark, tmp_path):
+    rows = awkward.tables()
+    outline = awkward.polygon(awkward.square(0.5, 0.5))
+    rows["boundaries"] += [(100 + n, "municipality", n % 20, None, outline) for n in range(30)]
+    tables = Tables(spark, write_tables(tmp_path, rows))
+    features = tables["map_features"].drop("tags").distinct()
+    expected = rows_of(defined(tmp_path, "features_in_municipality"))
+    located = locate_features(features, municipal_outlines(tables))
+    assert_rows(rows_of(located), [row for row in expected if row[2]])
+
+
 def test_a_key_with_the_type_mislabels_nothing(spark, awkward_tables):
     documents = city_time_upsert(spark, awkward_tables, ACTIVITIES.key)
     expected = rows_of(defined(awkward_tables, "streamed_documents"), *ACTIVITIES.key, "messages")

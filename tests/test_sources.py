@@ -4,6 +4,7 @@ import json
 import os
 from datetime import date, datetime
 from decimal import Decimal
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,6 +44,16 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert storage.shared_folder(spark).removeprefix("file:") in file
 
 
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    cluster = SimpleNamespace(
+        conf={"spark.master": "yarn"}, sparkContext=SimpleNamespace(getCheckpointDir=lambda: None)
+    )
+    with pytest.raises(RuntimeError, match=storage.CHECKPOINT_SETTING):
+        storage.shared_folder(cluster)
+    with pytest.raises(RuntimeError, match="only to the process"):
+        embedded_database(cluster, "/anywhere")
+
+
 def test_csv_keeps_awkward_text(spark, tmp_path):
     names = ["a,b", 'say "hi"', " outer ", "two\nlines", "cr\r\nlf", "a\\b\\", "#no", "", "NA"]
     rows = [(name, "né, l'è", "HSC", 2021, None) for name in names]
