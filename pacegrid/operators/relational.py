@@ -142,5 +142,6 @@ def union_tagged(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
 
 def day_spine(frame: DataFrame, between: DayRange) -> DataFrame:
     """Repeat each row for every ``day`` of a range, with the day's midnight as ``epoch_s``."""
-    stamped = frame.withColumn("day", F.explode(F.lit(days_in(between))))
+    days = days_in(between)
+    stamped = frame.withColumn("day", F.explode(F.sequence(F.lit(days[0]), F.lit(days[-1]))))
     return stamped.withColumn("epoch_s", midnight_epoch("day"))

@@ -19,6 +19,7 @@ from pacegrid.storage import Location, checkpoint, child, output_folder, replaci
 
 INDICATORS = ("ratio", "interest", *FEEDS)
 SCORES = tuple(f"norm_{name}" for name in INDICATORS)
+TOTALS = tuple(f"total_{feed}" for feed in FEEDS)
 
 RESULT_DOCUMENT = "timestamp bigint, result array<map<string, double>>"
 
@@ -53,17 +54,19 @@ def regional_index(
     """Compute and store each region's index and its six scores.
 
     The scores are facility density, search interest, accesses, steps, squats and push-ups.
-    ``index_joined`` uses the density of ``facility_density_joined`` instead. The result goes to
-    ``regional_index/as_of=<stamp>``: a rerun on the same documents replaces it and keeps the rest.
+    ``index_joined`` uses the density of ``facility_density_joined`` instead. The result is stored
+    with the unscaled indicators in ``regional_index/as_of=<stamp>``. A rerun on the same documents
+    replaces it, and keeps the results of other stamps.
     """
     tables = open_tables(spark, source)
     joined = row_mean(["joined_norm_ratio", *SCORES[1:]]).alias("index_joined")
-    index = index_with_indicators(tables).select("region", *SCORES, "index_value", joined)
+    raw = "ratio", "interest", *TOTALS
+    index = index_with_indicators(tables).select("region", *raw, *SCORES, "index_value", joined)
     as_of = latest_stamp(tables)
     if as_of is not None:
         folder = child(output_folder(spark, output), "regional_index", f"as_of={as_of}")
         index = store_table(index, folder)
-    return index.withColumn("as_of", F.lit(as_of).cast("bigint"))
+    return index.drop(*raw).withColumn("as_of", F.lit(as_of).cast("bigint"))
 
 
 def _document_folder(output: str, as_of: int) -> str:

@@ -95,12 +95,12 @@ def activity_profiles_load(
 ) -> DataFrame:
     """Store each region's expected daily steps, push-ups, squats, gym and pool visits.
 
-    The visits are set on the device profiles by region, and the table ``activity_profiles`` is
-    then written once, so nobody sees it half filled. Unknown answers are reported.
+    The device profiles go into a working table, and the visits are set on its rows by region. Only
+    then is it stored as ``activity_profiles``, never half filled. Unknown answers are reported.
     """
     tables, output = open_tables(spark, source), output_folder(spark, output)
     report_unknown_answers(tables["survey_rows"], YEARS, output)
-    profiles = regional_profiles(tables)
+    profiles = materialize(regional_profiles(tables))
     complete = keyed_update(profiles, _visit_expectations(profiles), "region")
     return store_table(decimals_as_doubles(complete), child(output, "activity_profiles"))
 

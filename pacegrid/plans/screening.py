@@ -16,7 +16,7 @@ from pacegrid.storage import materialize
 # Signals about a pattern need a history of at least this many days.
 MIN_DAYS = 5
 
-# A region with fewer devices than this is judged by the national norms.
+# A region with fewer devices than this is held to the national norms.
 MIN_PEERS = 200
 
 # The least spread that each signal is credited with, for when nearly all devices agree on it.

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from pacegrid.functions.days import Days
 from pacegrid.functions.readings import list_length, quantity_sum
 from pacegrid.operators.relational import join_groups, union_tagged
-from pacegrid.plans.activity import FEEDS
 from pacegrid.plans.daily import daily_results, index_by_day
 from pacegrid.plans.density import regional_density
-from pacegrid.plans.index import index_with_indicators, latest_stamp, publish_result
+from pacegrid.plans.index import TOTALS, index_with_indicators, latest_stamp, publish_result
 from pacegrid.sources.tables import Source, open_tables
 from pacegrid.storage import Location, checkpoint, child, is_complete, materialize, output_folder
 from pacegrid.streaming.consumer import Consumer
@@ -107,8 +106,7 @@ def topics_to_index(
     consumer = Consumer(open_tables(spark, source), child(output, "index_consumer"))
     consumer.run(pace)
     merged = consumer.merged_tables()
-    totals = (f"total_{feed}" for feed in FEEDS)
-    index = checkpoint(index_with_indicators(merged).select("region", *totals, "index_value"))
+    index = checkpoint(index_with_indicators(merged).select("region", *TOTALS, "index_value"))
     as_of = latest_stamp(merged)
     publish_result(index, as_of, output)
     return index.withColumn("as_of", F.lit(as_of).cast("bigint"))

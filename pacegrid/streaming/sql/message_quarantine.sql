@@ -1,2 +1,3 @@
--- uses: judged_records
-SELECT topic, partition_no, offset_no, reason, payload FROM judged_records WHERE reason IS NOT NULL
+-- uses: validated_records
+SELECT topic, partition_no, offset_no, reason, payload
+FROM validated_records WHERE reason IS NOT NULL

@@ -1,4 +1,4 @@
--- uses: judged_records
+-- uses: validated_records
 -- arrival numbers the messages in the order in which they apply.
 WITH decoded AS (
     SELECT topic, partition_no, offset_no, broker_time,
@@ -8,7 +8,7 @@ WITH decoded AS (
            if(json_type(message, 'region') = 'VARCHAR', message ->> 'region', NULL) AS region,
            if(topic = 'activities', message, NULL) AS a,
            if(topic = 'facilities', message, NULL) AS f
-    FROM judged_records WHERE reason IS NULL
+    FROM validated_records WHERE reason IS NULL
 )
 SELECT * EXCLUDE (a, f), a ->> 'type' AS activity_type,
        from_json(a -> 'activity', '[{"device": "VARCHAR", "quantity": "BIGINT"}]') AS activity,

@@ -15,6 +15,7 @@ from pacegrid.operators.linear import first_component, least_squares, moments
 from pacegrid.operators.relational import small_frame
 from pacegrid.plans import activity, devices, forecasts, patterns, screening
 from pacegrid.plans.municipal import INDICATORS, MEAN_READINGS
+from pacegrid.storage import materialize
 from tests.awkward import DAY, FIRST_DAY, MIDNIGHT
 from tests.support import assert_rows, defined, query, rows_of, tables_of
 
@@ -41,13 +42,16 @@ def test_active_devices_are_close_to_the_exact_counts(spark, source):
 
 
 def test_sketches_hold_their_bound_far_beyond_their_size(spark):
-    logs = spark.range(300_000).selectExpr(
+    uploads = spark.range(300_000).selectExpr(
         "string(id DIV 2) AS device",
         "1 AS city_code",
         "date_add(date'2022-08-01', int(id % 2)) AS log_date",
         "1 AS steps",
-        *(f"NULL AS {name}" for name in ("squats", "pushups", "received_at")),
+        "int(NULL) AS squats",
+        "int(NULL) AS pushups",
+        "timestamp_ntz'2022-08-03' AS received_at",
     )
+    logs = materialize(uploads)
     tables = tables_of(spark, municipalities=ONE_MUNICIPALITY)
     once = rows_of(devices.approx_active_devices(spark, tables | {"device_logs": logs}))
     repeated = tables | {"device_logs": logs.union(logs).repartition(3)}

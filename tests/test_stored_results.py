@@ -34,9 +34,12 @@ def without_last_day(spark, folder) -> Tables:
 def test_index_replaces_its_own_stamp_and_keeps_the_others(spark, awkward_tables, tmp_path):
     earlier = rows_of(regional_index(spark, without_last_day(spark, awkward_tables), tmp_path))
     regional_index(spark, awkward_tables, tmp_path)
-    latest = rows_of(regional_index(spark, awkward_tables, tmp_path))
+    latest = regional_index(spark, awkward_tables, tmp_path)
     assert names_in(tmp_path, "regional_index/*") == ["as_of=1660003200", "as_of=1660089600"]
-    assert_rows(rows_of(spark.read.parquet(str(tmp_path / "regional_index"))), earlier + latest)
+    stored = spark.read.parquet(str(tmp_path / "regional_index"))
+    assert_rows(rows_of(stored, *latest.columns), earlier + rows_of(latest))
+    totals = rows_of(defined(awkward_tables, "activity_scores"), "region", "total_steps")
+    assert set(rows_of(stored, "region", "total_steps")) <= set(totals)
 
 
 def test_one_result_document_per_stamp(spark, awkward_tables, empty_tables, tmp_path):

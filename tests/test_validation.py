@@ -48,7 +48,7 @@ def has_types(record, types: dict) -> bool:
     return isinstance(record, dict) and all(fits(record.get(x), types[x]) for x in types)
 
 
-def judged(topic: str, payload: str) -> tuple:
+def by_the_rules(topic: str, payload: str) -> tuple:
     """A record's reason and region, by the rules in plain Python."""
     try:
         message = json.loads(payload, parse_constant=int)
@@ -77,10 +77,10 @@ def damaged(draw: random.Random, payload: str) -> str:
     return payload[:at] + noise + payload[at + draw.choice([0, 0, 1, 3, 999]) :]
 
 
-def test_random_damage_is_judged_as_python_judges_it(spark):
+def test_random_damage_gets_the_reason_that_python_finds(spark):
     draw = random.Random(8)
     sound = [("activities", activity_message(quantities=[4, 5])), ("facilities", access_message())]
     records = {(topic, damaged(draw, payload)) for topic, payload in sound * 8000}
-    expected = [(payload, *judged(topic, payload)) for topic, payload in records]
+    expected = [(payload, *by_the_rules(topic, payload)) for topic, payload in records]
     assert min(Counter(reason for _, reason, _ in expected).values()) > 300
     assert_rows(decoded(spark, records, "reason", "region"), expected)
