@@ -5,7 +5,14 @@ lists them. ``source`` is a folder of Parquet tables, a mapping of table names t
 ``Tables`` object that mixes the two.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from pacegrid.session import build_session
 from pacegrid.sources.tables import Tables
 
+# A task carries the code that it runs, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["Tables", "build_session"]

@@ -13,30 +13,33 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacegrid.storage import materialize
+from pacegrid.storage import materialize, release
 
 EDGES_IN_MEMORY = 2_000_000
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def _partition_merger(edges_in_memory: int) -> Callable[[Batches], Batches]:
-    """The task that maps a partition's edges to ``(node, root)``.
+def join_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Inside a task: add edges to ``root``, which maps each position to the lowest in its set."""
+    root = root.copy()
+    while (apart := root[left] != root[right]).any():
+        left, right = root[left[apart]], root[right[apart]]
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
 
-    It is a closure over NumPy and Arrow alone, so executors need not have this package installed.
-    """
+
+def _partition_merger(edges_in_memory: int) -> Callable[[Batches], Batches]:
+    """The task that maps a partition's edges to ``(node, root)``."""
 
     def merge(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         a, b, hash_a, hash_b = (each.to_numpy() for each in pa.Table.from_batches(batches).columns)
         nodes, first, ends = np.unique(np.r_[a, b], return_index=True, return_inverse=True)
         by_hash = np.argsort(np.r_[hash_a, hash_b][first])
         nodes, (left, right) = nodes[by_hash], np.argsort(by_hash)[ends].reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[left] != root[right]).any():
-            lower, higher = np.sort([root[left], root[right]], axis=0)
-            np.minimum.at(root, higher, lower)
-            while (root[root] != root).any():
-                root = root[root]
+        root = join_roots(np.arange(len(nodes)), left, right)
         own = np.unique(left)
         return pa.record_batch({"node": nodes[own], "root": nodes[root[own]]})
 
@@ -84,12 +87,17 @@ def component_roots(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) ->
         # The edges of a hub are split over several tasks, and each proposes a root for it.
         roots = materialize(merged.groupBy("node").agg(F.min("root").alias("root")))
         passes.append(roots)
-        remaining = _simple_edges(_follow(_follow(remaining, "a", roots), "b", roots))
+        contracted = _simple_edges(_follow(_follow(remaining, "a", roots), "b", roots))
+        release(remaining)
+        remaining = contracted
     if not passes:
         return remaining.toDF("node", "root")
+    release(remaining)
     roots = passes.pop()
     for earlier in reversed(passes):
-        roots = _follow(earlier, "root", roots)
+        followed = materialize(_follow(earlier, "root", roots))
+        release(earlier, roots)
+        roots = followed
     return roots
 
 

@@ -4,6 +4,7 @@ import os
 import tempfile
 import uuid
 from urllib.parse import unquote
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -11,6 +12,9 @@ Location = str | os.PathLike
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folder behind each frame that ``materialize`` has returned.
+_step_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def child(folder: Location, *names: str) -> str:
     """A path or URI below ``folder``."""
@@ -106,14 +110,25 @@ def store_table(frame: DataFrame, table: str) -> DataFrame:
 def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
     """Compute a frame once, into a table in the shared folder.
 
-    The table outlives any executor, and is removed when the application ends. Spark knows its true
-    size, so a later join broadcasts it only if it is small, and otherwise splits hot keys.
+    The table outlives any executor, and is removed by ``release`` or when the application ends.
+    Spark knows its true size, so a later join broadcasts it only if it is small, and otherwise
+    splits hot keys.
     """
     table = child(shared_folder(frame.sparkSession), f"pacegrid-step-{uuid.uuid4().hex}")
     frame.write.parquet(table, mode="errorifexists", partitionBy=list(partition_by) or None)
     file_system, own_folder = _resolve(frame.sparkSession, table)
     file_system.deleteOnExit(own_folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(table)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(table)
+    _step_tables[stored] = table
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove the tables behind results of ``materialize`` that nothing will read again."""
+    for frame in frames:
+        file_system, own_folder = _resolve(frame.sparkSession, _step_tables.pop(frame))
+        file_system.cancelDeleteOnExit(own_folder)
+        file_system.delete(own_folder, True)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
