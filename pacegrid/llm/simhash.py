@@ -213,4 +213,6 @@ def drop_near_duplicates(
     tied = materialize(rows.where(stays & repeated).select(F.col("key").alias(key)))
     keyed = docs.withColumn(key, own_key)
     once = keyed.join(tied, key, "left_semi").dropDuplicates([key])
-    return keyed.join(surplus, key, "left_anti").unionByName(once).drop(key)
+    # The surplus grows with the corpus, so it is never broadcast; a hash join sorts no text.
+    others = keyed.join(surplus.hint("shuffle_hash"), key, "left_anti")
+    return others.unionByName(once).drop(key)
