@@ -103,5 +103,6 @@ def remove_repeated_lines(
         text_column: F.when(cuts.isNull(), text).otherwise(shortened),
         "removed_lines": F.coalesce(cuts, F.array().cast(_RANGES)),
     }
-    joined = docs.withColumn(key, own_key).join(found, key, "left")
+    # The ranges grow with the corpus, so they are never broadcast; a hash join sorts no text.
+    joined = docs.withColumn(key, own_key).join(found.hint("shuffle_hash"), key, "left")
     return joined.withColumns(columns).drop(key, ranges)
