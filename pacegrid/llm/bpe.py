@@ -36,7 +36,7 @@ REMEMBERED_WORDS = 400_000
 _LONGEST_REMEMBERED = 48
 _GONE = -1
 
-# A run of white space with what follows up to the next. No word reaches from one chunk into another.
+# A run of white space with what follows up to the next. No word spans two such chunks.
 # Unlike Unicode, Python counts the separators 1C to 1F as white space.
 _CHUNK = re.compile(r"[^\S\x1c-\x1f]*+[\S\x1c-\x1f]+|\s+")
 

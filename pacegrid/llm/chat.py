@@ -89,7 +89,7 @@ def _assemble(conversations: pa.Array, template: Template) -> pa.Array:
 
 
 def _in_parts(turns: DataFrame, order: list[str], max_turns: int) -> DataFrame:
-    """Add each turn's ``part`` and the number of ``parts``. Only long conversations are numbered."""
+    """Add each turn's ``part`` and the number of ``parts``. Only long ones are numbered."""
     parts = F.ceil(F.count("*") / max_turns).alias("parts")
     long = materialize(turns.groupBy("id").agg(parts).where(F.col("parts") > 1))
     whole = join_groups(turns, long, ["id"], "left_anti")
@@ -125,7 +125,8 @@ def format_conversations(
     parts = _in_parts(turns.select(id_column, *values).toDF("id", *order), order, max_turns)
     in_order = F.sort_array(F.collect_list(F.struct(*order))).alias("turns")
     assemble = F.arrow_udf(lambda batch: _assemble(batch, template), _FORMATTED)
-    formatted = parts.groupBy("id", "part", "parts").agg(in_order).withColumn("out", assemble("turns"))
+    gathered = parts.groupBy("id", "part", "parts").agg(in_order)
+    formatted = gathered.withColumn("out", assemble("turns"))
     return formatted.select(F.col("id").alias(id_column), "part", "parts", "out.*")
 
 

@@ -41,7 +41,7 @@ def token_digest(round_trip: Column) -> Column:
 
 
 def span_digest(spans: Column) -> list[Column]:
-    """From spans of personal data: a count per base kind, a digest of those spans, and a listing."""
+    """From spans of personal data: counts and a digest of the base ones, and a list of all."""
 
     def listed(spans: Column) -> Column:
         entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
@@ -61,7 +61,8 @@ def _digest_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Feed the sorted parts of each conversation through its two hashes, a batch at a time."""
     parts = (part for batch in batches for part in batch.to_pylist())
     for conv_id, own in groupby(parts, lambda part: part["conv_id"]):
-        turns, loss, n_turns, loss_chars, formatted_chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
+        turns, loss = hashlib.sha256(), hashlib.sha256()
+        n_turns = loss_chars = formatted_chars = 0
         for part in own:
             turns.update(part["turns"].encode())
             loss.update(part["loss"].encode())

@@ -1,7 +1,7 @@
 """Near-duplicate embeddings by a subspace pigeonhole join, which misses no pair.
 
 Unit vectors with cosine t are at squared distance 2 - 2t. A rotation spreads that distance over the
-coordinates, and these are split into blocks of eight. If every block took more than its proportional
+coordinates, which are split into blocks of eight. If every block took more than its proportional
 share of the distance, the whole would be too large; so some block is within its budget.
 
 Each block is range-joined on a grid. A vector is stored in its own cell, and probes that cell and
@@ -37,8 +37,8 @@ BLOCK_DIMENSIONS = 8
 # The vectors that the grid's cuts are placed by. They affect the speed only.
 SAMPLE_ROWS = 4096
 
-# Rotated coordinates are rounded to whole numbers on this scale. Distances in a block are then exact
-# in single precision, so all tasks agree on which block proposes a pair.
+# Rotated coordinates are rounded to whole numbers on this scale. Distances in a block are then
+# exact in single precision, so all tasks agree on which block proposes a pair.
 _SCALE = 1024
 _STRIPE = 128
 
@@ -63,7 +63,7 @@ class _Block:
         return np.column_stack([own if side > 0 else -2 * own, *extra])
 
     def cells_reached(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The cells that points probe: the point's position, the cell, and whether it is its own."""
+        """Each probe's point, its cell, and whether that is the point's own cell."""
         rows = np.arange(len(points))
         own, cells, spent = np.zeros_like(rows), np.zeros_like(rows), np.zeros(len(points))
         for values, cuts in zip(points[:, self.columns].T, self.cuts):
@@ -79,7 +79,7 @@ class _Block:
 
 
 class _Subspaces:
-    """The rotation and the blocks for vectors of one length, with about ``cells`` cells per block."""
+    """The rotation and blocks for vectors of one length, with about ``cells`` cells per block."""
 
     def __init__(self, sample: np.ndarray, cells: float, threshold: float, seed: int):
         length = sample.shape[1]
@@ -127,14 +127,16 @@ class _Join:
             points = subspaces.points(matrix)
             for number, block in enumerate(subspaces.blocks):
                 rows, cells, own = block.cells_reached(points)
-                found.append(np.broadcast_arrays(positions[rows], matrix.shape[1], number, cells, own))
+                found.append(
+                    np.broadcast_arrays(positions[rows], matrix.shape[1], number, cells, own)
+                )
         table = np.hstack(found)
         rows, length, block, number, own = table[:, np.argsort(table[0], kind="stable")].copy()
         cell = structs_of(length=length, block=block, number=number)
         return lists_of(structs_of(cell=cell, is_stored=own > 0), np.bincount(rows))
 
     def link(self, tile: pa.Table) -> pa.Table:
-        """Each linked ``node`` of a tile, its ``links`` there, and the ``root`` that they lead to."""
+        """Each linked ``node`` of a tile, its ``links`` there, and the ``root`` they lead to."""
         nodes, copies, is_probe, is_stored, at_home = (
             tile[name].to_numpy() for name in ("node", "copies", "is_probe", "is_stored", "at_home")
         )
@@ -202,7 +204,9 @@ def near_duplicate_vectors(
     linked = tiles.applyInArrow(lambda tile: join.link(tile), "node long, root long, links long")
     found = materialize(linked)
 
-    counted = distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+    counted = distinct.join(
+        found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left"
+    )
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
     members = usable.join(materialize(counted), "vector").select("id", "node", n_links.alias("n"))
     grouped = with_component_totals(members, "node", found.select("node", "root"), F.min("id"))

@@ -13,7 +13,9 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def minimize(objective: Objective, start: np.ndarray, iterations: int, tolerance: float) -> np.ndarray:
+def minimize(
+    objective: Objective, start: np.ndarray, iterations: int, tolerance: float
+) -> np.ndarray:
     """L-BFGS on a smooth convex ``objective``, which returns its value and its gradient.
 
     It stops when a step lowers the value by less than the share ``tolerance``.

@@ -192,8 +192,8 @@ class Page:
             path = xxhash.xxh64_intdigest(look.step.encode(), element.path)
             in_article = element.in_article or tag in ("article", "main")
             self._articles += tag == "article"
-            landmark = look.landmark or tag == "article" and self._articles == 1 and not look.furniture
-            element = Element(tag, look, element, path, in_article, landmark)
+            lead_article = tag == "article" and self._articles == 1 and not look.furniture
+            element = Element(tag, look, element, path, in_article, look.landmark or lead_article)
             self._elements.append(element)
         elif tag == "a":
             element.links += 1
@@ -204,7 +204,7 @@ class Page:
         self._open.append((tag, element, muted, linked or tag == "a" and "href" in markup.lower()))
 
     def _drop_furniture(self) -> None:
-        """Drop what is named as furniture, unless it wraps the article, as a page-wide form does."""
+        """Drop what is named as furniture, unless it wraps the article, like a page-wide form."""
         root, *inner = self._elements
         for element in reversed(inner):
             element.parent.all_prose += element.all_prose

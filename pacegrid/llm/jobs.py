@@ -44,14 +44,17 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
 
 
-def toxicity_model(spark: SparkSession, docs: DataFrame, folder: Location) -> toxicity.ToxicityModel:
+def toxicity_model(
+    spark: SparkSession, docs: DataFrame, folder: Location
+) -> toxicity.ToxicityModel:
     """A model of ``docs`` that has seen none of the held-out labels."""
     return toxicity.train(docs, read(spark, folder, "labels").where(~is_held_out()))
 
 
 def simhash_groups(spark: SparkSession, folder: Location) -> DataFrame:
     """Each document's SimHash in hex, and the least id of its group of near copies."""
-    groups = near_duplicate_groups(read(spark, folder, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    docs = read(spark, folder, "documents")
+    groups = near_duplicate_groups(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
@@ -100,7 +103,9 @@ def source_mix(spark: SparkSession, folder: Location) -> DataFrame:
     """How many of each document's words go into a mix of 1.5 times the corpus."""
     docs = read(spark, folder, "documents")
     plan = plan_mix(docs, cyclic_weights(docs.select("source"), SOURCE_WEIGHTS), MIX)
-    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "rate", "copies")
+    return plan.select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "rate", "copies"
+    )
 
 
 def embedding_groups(spark: SparkSession, folder: Location) -> DataFrame:

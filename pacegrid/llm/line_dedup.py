@@ -44,9 +44,9 @@ def _merged(windows: Column) -> Column:
     opening = F.filter(
         windows, lambda own, at: (at == 0) | (own["start"] > F.get(windows, at - 1)["end"])
     )
+    last = F.size(windows) - 1
     closing = F.filter(
-        windows,
-        lambda own, at: (at == F.size(windows) - 1) | (own["end"] < F.get(windows, at + 1)["start"]),
+        windows, lambda own, at: (at == last) | (own["end"] < F.get(windows, at + 1)["start"])
     )
     return F.arrays_zip(opening["start"], closing["end"]).cast(_RANGES)
 
@@ -60,7 +60,7 @@ def _without(lines: Column, cuts: Column) -> Column:
 
 
 def _repeated_ranges(docs: DataFrame, key: Column, text: Column, size: int) -> DataFrame:
-    """For each ``document`` that repeats a window, the ``ranges`` of lines that the repeats cover."""
+    """For each ``document`` that repeats a window, the ``ranges`` of lines that repeats cover."""
     windows = materialize(docs.select(key.alias("document"), F.inline(_windows(text, size))))
     place, content = F.struct("document", "start"), ["hash_a", "hash_b"]
     repeats = materialize(

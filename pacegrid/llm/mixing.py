@@ -74,7 +74,7 @@ def _rate(size: Column, tilt: Column, mix: Mix) -> Column:
 
 
 def _priority(rate: Column, draw: Column) -> Column:
-    """Rates are rounded up in ascending order of this; it is below 0.5 as often as their fraction."""
+    """The order of rounding up. Its chance of being below 0.5 is the rate's fraction."""
     fraction = rate - F.floor(rate)
     odds = draw * (1 - fraction)
     return F.when(fraction > 0, odds / (odds + fraction * (1 - draw)))
@@ -88,7 +88,9 @@ def _copies(size: Column, draw: Column, tilt: Column, cutoff: Column, mix: Mix)
 def _targets(sizes: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
     """Share out the budget by weight. What a full source cannot take goes to the others."""
     totals = sizes.groupBy("source").agg(
-        F.sum(F.col("size") * F.col("count")).alias("source_size"), F.sum("count").alias("documents")
+        F.sum(
+            F.col("size") * F.col("count")
+        ).alias("source_size"), F.sum("count").alias("documents")
     )
     weights = weights.groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
     weighted = join_groups(totals, weights, ["source"], "left")

@@ -147,7 +147,7 @@ class _Shard:
         self._reach_range = reaches.min(), reaches.max()
 
     def _radius_for(self, unit: np.ndarray, score: float) -> float:
-        """The radius that covers a cosine, at the widest angle that it can span around the centre."""
+        """The radius that covers a cosine, at the widest angle it can span around the centre."""
         gap, own = 2 - 2 * score, np.linalg.norm(unit - self._coder.centre)
         other = np.clip(math.sqrt(max(own**2 - gap, 0)), *self._reach_range)
         cosine = (own**2 + other**2 - gap) / (2 * own * other)

@@ -116,7 +116,9 @@ def _posterior(votes: np.ndarray, reliability: np.ndarray) -> np.ndarray:
     return sigmoid(votes @ np.log(reliability / (1 - reliability)))
 
 
-def estimate_reliability(votes: np.ndarray, counts: np.ndarray, iterations: int = 200) -> np.ndarray:
+def estimate_reliability(
+    votes: np.ndarray, counts: np.ndarray, iterations: int = 200
+) -> np.ndarray:
     """How often each labeler is right when it votes, from the ``counts`` of rows of ``votes``."""
     reliability = np.full(votes.shape[1], PRIOR_RELIABILITY)
     for _ in range(iterations):
@@ -141,7 +143,7 @@ class SpanClassifier:
         return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)))
 
     def spans(self, found: Column, threshold: float = 0.7) -> Column:
-        """The accepted ones of a text's ``candidates``, by start and then in the order of ``KINDS``.
+        """The accepted ones of a text's ``candidates``, by start and then by kind.
 
         Base kinds are accepted unless they fail their check. The others need a ``probability`` of
         ``threshold``, and are left out where they lie inside another span.
@@ -184,7 +186,7 @@ class SpanClassifier:
 
 
 def fit_classifier(found: DataFrame, column: str = "candidates") -> SpanClassifier:
-    """Estimate the labelers' reliabilities and train the classifier, on a column of ``candidates``."""
+    """Estimate the reliabilities and train the classifier, on a column of ``candidates``."""
     patterns = sorted(found.select(F.inline(column)).groupBy("kind", "signals").count().collect())
     # Each labeler also votes once alone, so that its weight is defined for any corpus.
     alone = np.eye(len(LABELERS), len(LABELERS) + len(SHAPES))

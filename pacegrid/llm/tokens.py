@@ -16,7 +16,7 @@ _ASCII_IN_WORD = np.array([byte < 128 and chr(byte).isalnum() for byte in range(
 
 
 def _in_word(data: np.ndarray, wide: np.ndarray) -> np.ndarray:
-    """Per byte, whether it belongs to a letter, mark or digit. ``wide`` lists those beyond ASCII."""
+    """Per byte, whether it is in a letter, mark or digit. ``wide`` lists those beyond ASCII."""
     codes = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), "<u4")
     distinct, which = np.unique(codes, return_inverse=True)
     wordy = np.array([unicodedata.category(chr(code))[0] in "LMN" for code in distinct], bool)
@@ -46,14 +46,14 @@ class Tokens:
         self._continuations = wide[data[wide] < 0xC0]
 
     def features(self) -> list[pa.Array]:
-        """Per kind of feature, its value for each distinct spelling: ``<word>``, ``<wor``, ``ord>``."""
+        """Per kind of feature, its value for each spelling: ``<word>``, ``<wor``, ``ord>``."""
         marked = pc.binary_join_element_wise("<", pc.utf8_lower(self.spellings), ">", "")
         prefixes = (pc.utf8_slice_codeunits(marked, 0, size + 1) for size in PREFIX_LETTERS)
         suffixes = (pc.utf8_slice_codeunits(marked, -size - 1) for size in SUFFIX_LETTERS)
         return [marked, *prefixes, *suffixes]
 
     def feature_ids(self, known: pa.Array) -> np.ndarray:
-        """``features`` as positions in ``known``; an unknown one gets the position after the last."""
+        """``features`` as positions in ``known``; an unknown one is at ``len(known)``."""
         kinds = self.features()
         found = pc.index_in(pa.concat_arrays(kinds), known).fill_null(len(known))
         return found.to_numpy().reshape(len(kinds), -1)

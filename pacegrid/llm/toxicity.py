@@ -89,7 +89,7 @@ def _per_text_max(tokens: Tokens, values: np.ndarray) -> np.ndarray:
 
 
 def _summary(tokens: Tokens, marginals: np.ndarray) -> np.ndarray:
-    """Per text: 1, its two highest marginals, and the root of their mean. None grows with length."""
+    """Per text, figures that do not grow with length: 1, two top marginals, the mean's root."""
     highest = _per_text_max(tokens, marginals)
     peaks = np.flatnonzero(marginals == highest[tokens.rows])
     others = marginals.copy()
@@ -148,7 +148,7 @@ def _cues(examples: DataFrame, training: Training) -> pa.Table:
 
 
 def label_spans(examples: DataFrame, training: Training = Training()) -> DataFrame:
-    """Add the ``spans`` that explain each row's boolean ``toxic``, given its ``text`` and ``weight``."""
+    """Add the ``spans`` that explain ``toxic``, to rows with a ``text`` and a ``weight``."""
     found = _cues(examples, training)
     cues, evidence = found["cue"].combine_chunks(), np.r_[found["evidence"].to_numpy(), 0]
 
@@ -183,7 +183,7 @@ def _passages(texts: pa.Array, spans: pa.Array, size: int) -> pa.Array:
 
 
 def fit_tagger(annotated: DataFrame, training: Training = Training()) -> ToxicityModel:
-    """Fit the field on rows of ``text`` and toxic ``spans``, with ``start`` and ``end`` code points.
+    """Fit the field on rows of ``text`` and toxic ``spans`` (``start``, ``end`` in code points).
 
     Null spans mean a clean text. Without any toxic token, the model finds nothing toxic.
     """
@@ -240,7 +240,9 @@ def _sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
     known = labels.join(docs.select("id"), "id", "left_semi").groupBy("id")
     verdicts = materialize(known.agg(F.max("toxic").alias("toxic")))
     shuffled = verdicts.orderBy(F.xxhash64("id"), "id")
-    toxic, clean = (shuffled.where(F.col("toxic") == side).limit(per_class) for side in (True, False))
+    toxic, clean = (
+        shuffled.where(F.col("toxic") == side).limit(per_class) for side in (True, False)
+    )
     chosen = docs.join(F.broadcast(toxic.union(clean)), "id")
     sample = materialize(chosen.select(F.xxhash64("text").alias("example"), "text", "toxic"))
     release(verdicts)
@@ -268,7 +270,7 @@ def train(
     text_column: str = "text",
     label_column: str = "toxic",
 ) -> ToxicityModel:
-    """Learn from the documents that ``labels`` marks as toxic (1) or clean (0), by their text alone.
+    """Learn from the texts of the documents that ``labels`` marks as toxic (1) or clean (0).
 
     Null labels, null ids and labels without a document are ignored; an id with both labels is
     toxic. Copies and repeated rows count about once. If nothing can be learned, as from empty
