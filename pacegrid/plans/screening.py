@@ -1,117 +1,136 @@
 """Finding faulty and cheating devices.
 
-Each device's history in each feed is reduced to a few signals that grow with suspicion. What is
-normal for a signal is learned from the other devices, as a median and a spread that the faulty
-ones are too few to move.
+Every reading that the regional means count is screened, replaced and undated uploads included. Each
+device's history in each feed is reduced to a few signals that grow with suspicion. What is normal
+for a signal is learned from the other devices, as a median and a spread that the faulty ones are
+too few to move. Little evidence never switches a signal off: a short history is allowed a wider
+spread, and a small region leans on the national norms.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pacegrid.functions.numeric import lookup
-from pacegrid.plans.devices import by_activity_type, latest_uploads, regional_feed_means
+from pacegrid.plans.devices import by_activity_type, regional_feed_means
+from pacegrid.plans.regions import with_canonical_region
 from pacegrid.sources.tables import Source, Tables, open_tables
 from pacegrid.storage import materialize
 
-# Signals about a pattern need a history of at least this many days.
-MIN_DAYS = 5
-
-# A region with fewer devices than this is held to the national norms.
-MIN_PEERS = 200
+THRESHOLD = 4.5
 
 # The least spread that each signal is credited with, for when nearly all devices agree on it.
 LEAST_SPREADS = {
     "inflated": 0.1,
-    "deflated": 0.1,
-    "spike": 0.1,
-    "frozen": 0.3,
+    "deflated": 0.4,
+    "spike": 0.5,
+    "negative": 1.0,
+    "frozen": 2.2,
     "invalid": 0.08,
-    "roaming": 0.08,
+    "roaming": 0.23,
+    "flooding": 1.0,
 }
 
 # The distance from the median to the 90th percentile of a normal distribution, in deviations.
 _NINETIETH = 1.2816
 
+_FEED = ("device", "activity_type")
 
-def _signals() -> dict[str, Column]:
-    """Aggregates over a history, on logarithms of the counts, since people differ by factors."""
-    days, log_count = F.count("*"), F.log("quantity")
-    level = F.avg(log_count)
 
-    def given(enough: Column, signal: Column) -> Column:
-        return F.when(enough >= MIN_DAYS, signal)
+def _device_days(logs: DataFrame) -> DataFrame:
+    """One row per device, feed and day, however often it uploads. Undated rows go by their arrival.
+
+    ``repeats`` counts the days just before on which the device sent the same highest count.
+    """
+    day = F.coalesce("log_date", F.col("received_at").cast("date")).alias("day")
+    readings = by_activity_type(logs, ["device", "city_code", "log_date", "received_at"])
+    days = readings.groupBy(*_FEED, day).agg(
+        F.count("*").alias("readings"),
+        F.min("quantity").alias("low"),
+        F.max("quantity").alias("high"),
+        F.max("city_code").alias("city_code"),
+    )
+    history = Window.partitionBy(*_FEED).orderBy("day")
+    place = F.row_number().over(history)
+    changed = ~F.lag("high").over(history).eqNullSafe(F.col("high"))
+    numbered = days.withColumns({"place": place, "change": F.when(changed, place)})
+    return numbered.withColumn("repeats", F.col("place") - F.max("change").over(history))
+
 
+def _signals() -> dict[str, Column]:
+    """Aggregates over a history's days, on logarithms, since people differ by factors."""
+    days, levels = F.count("*"), F.sort_array(F.collect_list(F.log("high")), asc=False)
+    highest, third = F.get(levels, 0), F.get(levels, F.least(F.size(levels), F.lit(3)) - 1)
     return {
-        "inflated": level,
-        "deflated": -level,
-        "spike": given(F.count(log_count), F.max(log_count) - level),
-        "frozen": given(F.count(log_count), -F.log(F.stddev_pop(log_count) + 0.001)),
-        "invalid": given(days, F.count_if(F.col("quantity") <= 0) / days),
-        "roaming": given(days, (F.size(F.collect_set("city_code")) - 1) / days),
+        "inflated": third,
+        "deflated": -highest,
+        "spike": highest - F.get(levels, F.floor(F.size(levels) / 2).cast("int")),
+        "negative": F.log1p(F.greatest(-F.min("low").cast("double"), F.lit(0.0))),
+        # A small count recurs by chance, and a large one hardly ever.
+        "frozen": F.max(F.col("repeats") * F.log1p(F.abs(F.col("high") * 0.3))),
+        "invalid": F.count_if(F.col("low") <= 0) / (days + 3),
+        "roaming": F.greatest(F.size(F.collect_set("city_code")) - 1, F.lit(0)) / F.sqrt(days + 1),
+        "flooding": F.log(F.sum("readings") / days),
     }
 
 
 def _device_signals(tables: Tables) -> DataFrame:
-    """One row per device, feed and signal, with the region where the device mostly is.
-
-    After ``latest_uploads``, a device has at most one row per day, however often it uploads.
-    """
+    """One row per device, feed and signal, with the region where the device mostly is."""
+    regions = with_canonical_region(tables["municipalities"].select("istat", "region"), tables)
     histories = (
-        latest_uploads(tables["device_logs"])
-        .groupBy("device", "activity_type")
+        _device_days(tables["device_logs"])
+        .groupBy(*_FEED)
         .agg(
             F.count("*").alias("days"),
             F.mode("city_code", deterministic=True).alias("istat"),
             *(signal.alias(name) for name, signal in _signals().items()),
         )
-        .join(tables["municipalities"].select("istat", "region"), "istat", "left")
+        .join(regions, "istat", "left")
     )
-    return materialize(histories).unpivot(
-        ["device", "activity_type", "region", "days"], list(LEAST_SPREADS), "signal", "value"
+    signals = materialize(histories).unpivot(
+        [*_FEED, "region", "days"], list(LEAST_SPREADS), "signal", "value"
     )
+    return signals.where(F.col("value").isNotNull())
 
 
-def _learn_norms(signals: DataFrame) -> DataFrame:
-    """Centre and spread per feed and signal: for each large region, and with a null one overall."""
-    feed = ["activity_type", "signal"]
-    national = F.grouping("region") == 1
-    median, high = (F.col("quantiles")[index] for index in (0, 1))
-    spread = F.greatest((high - median) / _NINETIETH, lookup("signal", LEAST_SPREADS))
-    norm = F.struct(median.alias("centre"), spread.alias("spread")).alias("norm")
-    return (
-        signals.where(F.col("value").isNotNull())
-        .groupingSets([[*feed, "region"], feed], *feed, "region")
-        .agg(
-            F.percentile_approx("value", [0.5, 0.9], 2000).alias("quantiles"),
-            national.alias("national"),
-            F.count("*").alias("peers"),
-        )
-        .where(F.col("national") | (F.col("region").isNotNull() & (F.col("peers") >= MIN_PEERS)))
-        .select(*feed, "region", norm)
+def _norms(signals: DataFrame, by: list[str], name: str) -> DataFrame:
+    """Per group, a struct ``name`` of its ``centre``, ``spread`` and number of ``peers``."""
+    quantiles = F.percentile_approx("value", [0.5, 0.9], 2000)
+    spread = F.greatest((quantiles[1] - quantiles[0]) / _NINETIETH, lookup("signal", LEAST_SPREADS))
+    norm = F.struct(
+        quantiles[0].alias("centre"), spread.alias("spread"), F.count("*").alias("peers")
     )
+    return materialize(signals.groupBy(*by).agg(norm.alias(name)))
 
 
-def implausible_devices(spark: SparkSession, source: Source, threshold: float = 6.0) -> DataFrame:
+def implausible_devices(
+    spark: SparkSession, source: Source, threshold: float = THRESHOLD, national_weight: int = 200
+) -> DataFrame:
     """Score every device that sent a count by its most abnormal signal, and flag the worst.
 
     ``score`` is in robust standard deviations from the device's peers, and ``flagged`` says that it
-    exceeds ``threshold``. ``activity_type`` and ``signal`` say what is wrong:
+    exceeds ``threshold``. In a region's norms, the national ones count as ``national_weight``
+    devices. ``activity_type`` and ``signal`` say what is wrong:
 
-    - ``inflated``, ``deflated``: its usual count is far above, or far below, everyone else's.
-    - ``spike``: one day towers over its own usual count.
-    - ``frozen``: it reports nearly the same count every day.
+    - ``inflated``, ``deflated``: its best days are far above, or far below, everyone else's.
+    - ``spike``: one upload towers over its own usual count.
+    - ``negative``: it has sent a large negative count.
+    - ``frozen``: it reports the same count day after day.
     - ``invalid``: many of its counts are zero or negative.
     - ``roaming``: it turns up in another municipality nearly every day.
+    - ``flooding``: it uploads so often that it outweighs many devices.
     """
-    signals = _device_signals(open_tables(spark, source))
-    norms = materialize(_learn_norms(signals))
-    feed = ["activity_type", "signal"]
-    national = norms.where(F.col("region").isNull()).select(*feed, F.col("norm").alias("national"))
-    norm = F.coalesce("norm", "national")
-    score = F.greatest((F.col("value") - norm["centre"]) / norm["spread"], F.lit(0.0))
+    signals, feed = _device_signals(open_tables(spark, source)), ["activity_type", "signal"]
+    national, regional = F.col("national"), F.col("regional")
+
+    def norm(field: str) -> Column:
+        trust = regional["peers"] / (regional["peers"] + national_weight)
+        return national[field] + F.coalesce(trust * (regional[field] - national[field]), F.lit(0.0))
+
+    spread = norm("spread") * F.sqrt(1 + 1 / F.col("days"))
+    score = F.greatest((F.col("value") - norm("centre")) / spread, F.lit(0.0))
     return (
-        signals.join(national, feed, "left")
-        .join(norms, [*feed, "region"], "left")
+        signals.join(_norms(signals, feed, "national"), feed)
+        .join(_norms(signals, [*feed, "region"], "regional"), [*feed, "region"], "left")
         .groupBy("device")
         .agg(F.max(F.struct(score.alias("score"), *feed, "days")).alias("worst"))
         .select("device", "worst.*")
@@ -119,8 +138,18 @@ def implausible_devices(spark: SparkSession, source: Source, threshold: float =
     )
 
 
+def implausible_wearables(
+    spark: SparkSession, source: Source, threshold: float = THRESHOLD
+) -> DataFrame:
+    """Screen the wrist trackers of ``wearable_logs`` as ``implausible_devices`` does the phones."""
+    tables = open_tables(spark, source)
+    return implausible_devices(
+        spark, tables.replace(device_logs=tables["wearable_logs"]), threshold
+    )
+
+
 def screened_regional_means(
-    spark: SparkSession, source: Source, threshold: float = 6.0
+    spark: SparkSession, source: Source, threshold: float = THRESHOLD
 ) -> DataFrame:
     """The regional mean readings with and without the devices that are flagged as implausible."""
     tables = open_tables(spark, source)

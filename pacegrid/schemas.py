@@ -5,6 +5,10 @@ ACTIVITY_TYPES = ("steps", "squats", "pushups")
 
 READINGS = "array<struct<device: string, quantity: bigint>>"
 
+_UPLOADS = """
+    device string, city_code bigint, log_date date, steps bigint, squats bigint, pushups bigint,
+    received_at timestamp_ntz"""
+
 TABLES = {
     "topic_records": """
         topic string, partition_no bigint, offset_no bigint, broker_time timestamp_ntz,
@@ -15,13 +19,14 @@ TABLES = {
     "access_docs": """
         doc_id string, epoch_s double, city_code bigint, place_id bigint, typology string,
         region string, accesses double""",
-    "device_logs": """
-        device string, city_code bigint, log_date date, steps bigint, squats bigint,
-        pushups bigint, received_at timestamp_ntz""",
+    "device_logs": _UPLOADS,
+    "wearable_logs": _UPLOADS,
     "municipalities": """
         istat bigint, municipality string, province string, region string, population bigint,
         coords struct<lat: double, lng: double>, sporty_pop decimal(3,2)""",
     "places": "place_id bigint, place_name string, typology string, istat bigint",
+    "place_origins": """
+        place_id bigint, feature_id bigint, mapped_name string, lat double, lng double""",
     "survey_rows": """
         territory string, answer string, measure_code string, survey_year int,
         amount decimal(9,1)""",
