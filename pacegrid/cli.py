@@ -27,13 +27,14 @@ _OPTIONS = {
     "regions": {"nargs": "+"},
     "activity_type": {"help": "read only documents of this type"},
     "database": {"type": Database, "metavar": "JDBC_URL"},
+    "delivery": {"help": "folder of <kind>/<number>.json files"},
     "kafka_servers": {"help": "also send the messages to these brokers"},
 }
 
 # Options that read one input table from its raw form: the table, its reader, and help.
 _RAW_INPUTS = {
     "survey_csv": ("survey_rows", read_survey_csv, "CSV export of the sport-habits survey"),
-    "register_folder": ("register_files", read_delivery, "folder of <kind>/*.json files"),
+    "register_folder": ("register_files", read_delivery, "folder of <kind>/<number>.json files"),
     "boundary_files": (
         "boundaries",
         lambda spark, path: read_features(spark, path, BOUNDARY_PROPERTIES),
@@ -61,9 +62,10 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     if parameter.name in _OPTIONS:
         parser.add_argument(flag, default=default, **_OPTIONS[parameter.name])
     elif isinstance(default, Pace):
-        parser.add_argument("--batches", type=int, default=default.batches, help="at least so many")
+        parser.add_argument("--batches", type=int, default=default.batches, help="files allowing")
+        parser.add_argument("--max-bytes", type=int, default=default.max_bytes, help="per batch")
         parser.add_argument("--stop-after", type=int, default=default.stop_after, metavar="BATCHES")
-        parser.add_argument("--every", help="keep running, with a batch every '5 minutes', say")
+        parser.add_argument("--every", default=default.every, help="stay on, such as '5 minutes'")
     elif isinstance(default, bool):
         parser.add_argument(flag, action="store_true")
     elif isinstance(default, tuple):
@@ -107,7 +109,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and show the first rows of its result or save all of them."""
     options = build_parser().parse_args(arguments)
     if "batches" in options:
-        options.pace = Pace(options.batches, options.stop_after, options.every)
+        options.pace = Pace(options.batches, options.stop_after, options.every, options.max_bytes)
     logging.basicConfig()
     logging.getLogger("pacegrid").setLevel(logging.INFO)
 

@@ -15,11 +15,6 @@ def geo_point(lat: Column, lng: Column) -> Column:
     return F.when(lat.isNotNull() & lng.isNotNull(), F.struct(lat.alias("lat"), lng.alias("lng")))
 
 
-def point_text(point: Column) -> Column:
-    """A point as ``(lat, lng)``, the form that a database's point type accepts."""
-    return F.concat(F.lit("("), point["lat"], F.lit(", "), point["lng"], F.lit(")"))
-
-
 def is_valid_point(lat: str = "lat", lng: str = "lng") -> Column:
     """Whether two columns hold a latitude and a longitude in degrees."""
     return F.col(lat).between(-90, 90) & F.col(lng).between(-180, 180)

@@ -7,6 +7,8 @@ Parquet reader skip the device names.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pacegrid.functions.sums import WIDE_INTEGER
+
 
 def list_length(activity: str = "activity") -> Column:
     """The number of elements, with or without a quantity; 0 for a null list."""
@@ -20,9 +22,13 @@ def quantity_count(activity: str = "activity") -> Column:
 
 
 def quantity_sum(activity: str = "activity") -> Column:
-    """The sum of the non-null quantities; 0 if there are none."""
-    zero = F.lit(0).cast("bigint")
-    total = F.aggregate(
-        F.col(activity)["quantity"], zero, lambda so_far, each: so_far + F.coalesce(each, zero)
-    )
-    return F.coalesce(total, zero)
+    """The sum of the non-null quantities, as a ``WIDE_INTEGER``; 0 if there are none."""
+
+    def total(data_type: str) -> Column:
+        def add(so_far: Column, each: Column) -> Column:
+            return F.try_add(so_far, F.coalesce(each, F.lit(0)))
+
+        return F.aggregate(F.col(activity)["quantity"], F.lit(0).cast(data_type), add)
+
+    # The slower sum is evaluated only for a list that overflows the faster one.
+    return F.coalesce(total("bigint"), total(WIDE_INTEGER), F.lit(0))

@@ -5,6 +5,7 @@ from pacegrid.plans import (
     activity,
     audits,
     daily,
+    dashboard,
     database,
     demand,
     density,
@@ -47,6 +48,7 @@ _JOBS = (
     daily.daily_index,
     daily.index_lookup,
     daily.index_trend,
+    dashboard.regional_dashboard,
     reports.regional_means_export,
     reports.indicator_report,
     reports.zscore_index,
@@ -70,6 +72,7 @@ _JOBS = (
     register.province_load,
     register.municipality_load,
     register.sporty_share_update,
+    register.register_folder_load,
     register.municipality_addresses,
     geography.boundary_scan,
     geography.sport_features,
@@ -103,12 +106,14 @@ _JOBS = (
     forecasts.access_forecast,
     forecasts.access_demand_model,
     screening.implausible_devices,
+    screening.implausible_wearables,
     screening.screened_regional_means,
     producer.publish_activity_messages,
     producer.publish_access_messages,
     ingest.ingest_activities,
     ingest.ingest_accesses,
     ingest.consumer_restart,
+    ingest.live_consumer,
     ingest.topics_to_index,
     ingest.stream_daily_index,
     live.message_quarantine,
@@ -121,6 +126,7 @@ _JOBS = (
     corrections.city_time_upsert,
     corrections.correction_history,
     corrections.daily_totals_refresh,
+    corrections.index_revisions,
 )
 
 JOBS = {job.__name__: job for job in _JOBS}

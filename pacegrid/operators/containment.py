@@ -30,12 +30,11 @@ def _strip(lat: Column) -> Column:
 
 
 def _shapes(areas: DataFrame, area_id: str) -> DataFrame:
-    """One row per distinct polygon of an area, with its box, cell size and number of strips."""
+    """One row per polygon of an area, with its box, cell size and number of strips."""
     side = F.greatest(F.col("max_lng") - F.col("min_lng"), F.col("max_lat") - F.col("min_lat"))
     level = F.greatest(F.ceil(F.log(4.0, side)) - 1, F.lit(_FINEST_LEVEL))
     return (
         areas.select(area_id, F.explode("polygons").alias("rings"))
-        .distinct()
         .withColumns(extent(F.col("rings")[0]))
         .withColumns(
             {

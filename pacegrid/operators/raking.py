@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacegrid.operators.relational import small_frame
-from pacegrid.storage import materialize
+from pacegrid.storage import materialize, release
 
 # A cross table up to this size is fitted in memory, and a larger one by joins.
 CELLS_IN_MEMORY = 10_000
@@ -21,8 +21,11 @@ def _fit_in_memory(cells: pd.DataFrame, steps: Sequence[str]) -> pd.DataFrame:
 
 
 def _fit_by_joins(cells: DataFrame, steps: Sequence[str]) -> DataFrame:
+    finished = []
     for margin in steps:
         cells = materialize(cells)
+        release(*finished)
+        finished = [cells]
         factors = cells.groupBy(margin).agg((F.sum("wanted") / F.sum("fitted")).alias("factor"))
         scaled = cells.join(factors, margin).withColumn("fitted", F.col("fitted") * F.col("factor"))
         cells = scaled.drop("factor")

@@ -28,7 +28,7 @@ def _as_struct(schema: Schema) -> StructType:
 def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
     """A frame without rows, which the optimizer knows to be empty."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in _as_struct(schema)]
-    return spark.range(0).select(*columns).limit(0)
+    return spark.range(1).select(*columns).limit(0)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:
@@ -40,16 +40,16 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
 
 
-def require_columns(frame: DataFrame, names: Iterable[str], origin: str) -> None:
-    """Fail, naming the columns that ``frame`` lacks."""
-    if missing := [name for name in names if name not in frame.columns]:
+def require_columns(present: Sequence[str], names: Iterable[str], origin: str) -> None:
+    """Fail, naming the columns that are not ``present``."""
+    if missing := [name for name in names if name not in present]:
         raise ValueError(f"{origin} lacks the columns: {', '.join(missing)}")
 
 
 def conform_schema(frame: DataFrame, schema: str, origin: str = "The input") -> DataFrame:
     """The columns of a DDL schema, chosen by name and cast to their declared types."""
     declared = _as_struct(schema)
-    require_columns(frame, declared.names, origin)
+    require_columns(frame.columns, declared.names, origin)
     return frame.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in declared))
 
 
@@ -87,11 +87,6 @@ def keyword_exclude(frame: DataFrame, column: str, words: Iterable[str]) -> Data
     return frame.where(~contains_any(column, words))
 
 
-def patch_values(frame: DataFrame, condition: Column, column: str, value: Column) -> DataFrame:
-    """Set ``column`` to ``value`` on the rows that meet ``condition``."""
-    return frame.withColumn(column, F.when(condition, value).otherwise(F.col(column)))
-
-
 def keyed_update(
     target: DataFrame, updates: DataFrame, key: str, flag: str | None = None
 ) -> DataFrame:

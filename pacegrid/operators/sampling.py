@@ -9,6 +9,17 @@ from pyspark.sql import functions as F
 from pacegrid.operators.relational import join_groups
 from pacegrid.storage import materialize
 
+_COPIES_PER_BLOCK = 65_536
+
+
+def repeat_rows(counted: DataFrame) -> DataFrame:
+    """Turn each row's ``count`` into so many rows, numbered from 0 in the column ``copy``."""
+    last, block = F.col("count") - 1, F.col("_block")
+    blocks = F.sequence(F.lit(0), last, F.lit(_COPIES_PER_BLOCK))
+    copies = F.sequence(block, F.least(block + _COPIES_PER_BLOCK - 1, last))
+    numbered = counted.withColumn("_block", F.explode(blocks)).withColumn("copy", F.explode(copies))
+    return numbered.drop("count", "_block")
+
 
 def sample_per_group(
     frame: DataFrame, by: Sequence[str], identity: Sequence[str], size: int, seed: int

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pacegrid.functions.days import utc_day
 from pacegrid.operators.scaling import minmax, scale_columns, zscore
-from pacegrid.plans.regions import in_regions
+from pacegrid.plans.regions import in_regions, with_canonical_region
 from pacegrid.schemas import ACTIVITY_TYPES
 from pacegrid.sources.tables import Source, Tables, open_tables
 
@@ -26,32 +26,40 @@ def quantity_of(activity_type: str) -> Column:
     return F.when(F.col("activity_type") == activity_type, F.col("quantity"))
 
 
-def activity_totals(documents: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Total steps, squats and push-ups per group; null for a type without readings."""
-    totals = (F.sum(quantity_of(name)).alias(f"total_{name}") for name in ACTIVITY_TYPES)
-    return quantities(documents, *by, "activity_type").groupBy(*by).agg(*totals)
-
-
 def access_totals(documents: DataFrame, by: Sequence[str]) -> DataFrame:
     """Total accesses of each group that reported any."""
     reports = documents.where(F.col("accesses").isNotNull())
     return reports.groupBy(*by).agg(F.sum("accesses").alias("total_accesses"))
 
 
-def score_feeds(tables: Tables, by: Sequence[str] = ()) -> DataFrame:
-    """The four totals of each region that has them all, scaled among those regions.
+def feed_totals(tables: Tables, by: Sequence[str] = ()) -> DataFrame:
+    """Per region, null included: each feed's total, the mean readings, and the ``latest`` time.
 
-    With ``by=["day"]``, each day is totalled and scaled by itself.
+    With ``by=["day"]``, each day is totalled by itself. A total is null without any value, or if it
+    does not fit 64 bits. Spark leaves out the figures that the caller does not use.
     """
+    header = "region", "epoch_s", utc_day().alias("day")
+    quantity = F.explode_outer("activity.quantity").alias("quantity")
+    readings = with_canonical_region(tables["activity_docs"], tables)
+    reports = with_canonical_region(tables["access_docs"], tables).select(*header, "accesses")
+    figures = (
+        readings.select(*header, "activity_type", "activity")
+        .select("region", "epoch_s", "day", "activity_type", quantity)
+        .unionByName(reports, allowMissingColumns=True)
+    )
+    return figures.groupBy(*by, "region").agg(
+        F.sum("accesses").alias("total_accesses"),
+        *(F.try_sum(quantity_of(name)).alias(f"total_{name}") for name in ACTIVITY_TYPES),
+        *(F.avg(quantity_of(name)).alias(f"mean_{name}") for name in ACTIVITY_TYPES),
+        F.max("epoch_s").alias("latest"),
+    )
 
-    def documents(name: str) -> DataFrame:
-        return in_regions(tables[name], tables).withColumn("day", utc_day())
 
-    keys = [*by, "region"]
-    activities = activity_totals(documents("activity_docs"), keys).dropna()
-    totals = access_totals(documents("access_docs"), keys).join(activities, keys)
+def score_totals(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The regions that have all four totals, each scaled among those regions of its group."""
+    complete = totals.dropna(subset=["region", *(f"total_{feed}" for feed in FEEDS)])
     scores = {f"norm_{feed}": (f"total_{feed}", minmax()) for feed in FEEDS}
-    return scale_columns(totals, scores, by, small_groups=True)
+    return scale_columns(complete, scores, by, small_groups=True)
 
 
 def activity_scores(spark: SparkSession, source: Source) -> DataFrame:
@@ -60,7 +68,8 @@ def activity_scores(spark: SparkSession, source: Source) -> DataFrame:
     A document counts for the region that it names. A region that lacks one of the totals is left
     out, and does not stretch the scale of the others.
     """
-    return score_feeds(open_tables(spark, source))
+    figures = (f"{kind}_{feed}" for kind in ("total", "norm") for feed in FEEDS)
+    return score_totals(feed_totals(open_tables(spark, source))).select("region", *figures)
 
 
 def regional_quantities(tables: Tables) -> DataFrame:

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacegrid.operators.containment import points_in_areas
+from pacegrid.functions.geo import geo_point
+from pacegrid.operators.ordering import top_k
 from pacegrid.operators.relational import reshape_columns, union_tagged
 from pacegrid.plans.density import with_facility_count
-from pacegrid.plans.geography import municipal_outlines
+from pacegrid.plans.geography import municipal_outlines, points_in_outlines, with_polygons
 from pacegrid.plans.regions import in_regions, with_canonical_region
 from pacegrid.plans.register import MUNICIPALITY_FILES, municipality_table
 from pacegrid.sources.register import read_current, register_records
@@ -23,7 +24,7 @@ REGION_COLUMNS = {
 }
 
 # The fields in which two editions of the register are compared.
-REGISTER_FIELDS = ("municipality", "province", "region", "population")
+REGISTER_FIELDS = ("municipality", "province", "region", "population", "coords")
 
 
 def region_name_audit(spark: SparkSession, source: Source) -> DataFrame:
@@ -98,13 +99,15 @@ def register_changes(spark: SparkSession, source: Source) -> DataFrame:
 
     One row per municipality that would be ``added``, ``removed`` or ``changed``, with the fields
     that change and the number of its stored places, which a removal would orphan. A region that is
-    only spelled differently is no change.
+    only spelled differently is no change, and half a centre counts as none.
     """
     tables = open_tables(spark, source)
     records = materialize(register_records(tables["register_files"], *MUNICIPALITY_FILES))
 
     def edition(municipalities: DataFrame, name: str) -> DataFrame:
-        return municipalities.select("istat", F.struct(*REGISTER_FIELDS).alias(name))
+        centre = geo_point(F.col("coords.lat"), F.col("coords.lng"))
+        located = municipalities.withColumn("coords", centre)
+        return located.select("istat", F.struct(*REGISTER_FIELDS).alias(name))
 
     stored = edition(with_canonical_region(tables["municipalities"], tables), "old")
     delivered = edition(municipality_table(records, tables), "new")
@@ -154,23 +157,28 @@ def centre_audit(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     centres = tables["municipalities"].select("istat", "coords.*")
-    outlines = municipal_outlines(tables).where(F.col("usable") & F.col("istat").isNotNull())
-    areas = materialize(outlines.withColumnRenamed("istat", "area"))
-    own = F.col("area") == F.col("istat")
+    outlines = municipal_outlines(tables)
+    usable = with_polygons(outlines.dropna(subset="istat")).where("usable")
+    codes = materialize(usable.select("outline", "istat").distinct())
+    # The two smallest codes of an outline are enough to name one that is not the centre's own.
+    smallest = top_k(codes, ["outline"], ["istat"], 2, "rank").withColumnRenamed("istat", "area")
+    other = F.min(F.when(F.col("area") != F.col("istat"), F.col("area")))
     found = (
-        points_in_areas(centres, "istat", areas, "area")
+        points_in_outlines(centres, "istat", outlines)
+        .join(codes.withColumn("own", F.lit(True)), ["outline", "istat"], "left")
+        .join(materialize(smallest), "outline")
         .groupBy("istat")
-        .agg(F.bool_or(own).alias("inside"), F.min(F.when(~own, F.col("area"))).alias("lies_in"))
+        .agg(F.bool_or("own").alias("inside"), other.alias("lies_in"))
     )
     finding = (
         F.when(F.col("lat").isNull() | F.col("lng").isNull(), "no_centre")
-        .when(F.col("area").isNull(), "no_boundary")
+        .when(F.col("count").isNull(), "no_boundary")
         .when(F.col("inside"), "inside")
         .otherwise("outside")
     )
     return (
         centres.join(found, "istat", "left")
-        .join(areas.select("area").distinct(), own, "left")
+        .join(codes.groupBy("istat").count(), "istat", "left")
         .select("istat", finding.alias("finding"), "lies_in")
     )
 

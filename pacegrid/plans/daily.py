@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pacegrid.functions.days import DayRange, Days, days_in, epoch_on_days, on_days
 from pacegrid.operators.relational import conform_schema
-from pacegrid.plans.activity import score_feeds
+from pacegrid.plans.activity import feed_totals, score_totals
 from pacegrid.plans.density import regional_density
 from pacegrid.plans.index import combine_scores
 from pacegrid.plans.interest import INDEX_KEYWORD, keyword_interest, score_interest
@@ -27,28 +27,41 @@ def daily_results(spark: SparkSession, output: str) -> DayTable:
     return DayTable(spark, child(output, "daily_index"), DAILY_INDEX)
 
 
-def index_by_day(
-    tables: Tables, days: Days | None = None, density: DataFrame | None = None
+def restricted_to(tables: Tables, days: Days | None) -> Tables:
+    """The tables with the documents and searches of ``days`` alone; for None, of all days."""
+    if days is None:
+        return tables
+    return tables.replace(
+        activity_docs=tables["activity_docs"].where(epoch_on_days(days)),
+        access_docs=tables["access_docs"].where(epoch_on_days(days)),
+        search_interest=tables["search_interest"].where(on_days(F.col("search_date"), days)),
+    )
+
+
+def daily_interest(tables: Tables) -> DataFrame:
+    """Each region's search interest per ``day``, raw and scaled."""
+    interest = score_interest(keyword_interest(tables, [INDEX_KEYWORD], F.lit(True)))
+    return interest.withColumnRenamed("search_date", "day")
+
+
+def with_daily_index(
+    feeds: DataFrame, tables: Tables, density: DataFrame | None = None
 ) -> DataFrame:
-    """The index of ``days``, or of all days, each from that day's documents and searches alone.
+    """Add density, that day's search interest and the index to scaled totals per day and region.
 
     Facility density is the same on all days; a caller that has it already can pass it in.
     """
-    dates = F.lit(True)
-    if days is not None:
-        dates = on_days(F.col("search_date"), days)
-        tables = tables.replace(
-            activity_docs=tables["activity_docs"].where(epoch_on_days(days)),
-            access_docs=tables["access_docs"].where(epoch_on_days(days)),
-        )
-    interest = score_interest(keyword_interest(tables, [INDEX_KEYWORD], dates))
-    index = combine_scores(
-        regional_density(tables) if density is None else density,
-        interest.withColumnRenamed("search_date", "day"),
-        score_feeds(tables, ["day"]),
-        ["day", "region"],
-    )
-    return conform_schema(index, DAILY_INDEX)
+    density = regional_density(tables) if density is None else density
+    return combine_scores(density, daily_interest(tables), feeds, ["day", "region"])
+
+
+def index_by_day(
+    tables: Tables, days: Days | None = None, density: DataFrame | None = None
+) -> DataFrame:
+    """The index of ``days``, or of all days, each from that day's documents and searches alone."""
+    tables = restricted_to(tables, days)
+    feeds = score_totals(feed_totals(tables, ["day"]), ["day"])
+    return conform_schema(with_daily_index(feeds, tables, density), DAILY_INDEX)
 
 
 def daily_index(

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from pacegrid.functions.numeric import row_sum
 from pacegrid.operators.raking import rake
-from pacegrid.operators.sampling import sample_per_group
+from pacegrid.operators.sampling import repeat_rows, sample_per_group
 from pacegrid.operators.scaling import column_stats
 from pacegrid.plans.cohorts import steps_cohort, strength_cohort
 from pacegrid.plans.regions import by_city_region, in_regions
 from pacegrid.schemas import ACTIVITY_TYPES
 from pacegrid.sources.files import write_csv
 from pacegrid.sources.tables import Source, Tables, open_tables
-from pacegrid.storage import Location, checkpoint, child, materialize, output_folder, store_table
+from pacegrid.storage import Location, checkpoint, child, output_folder, store_table
 
 # Sketches have 2**14 entries, for a standard error of 0.8 percent.
 SKETCH_BITS = 14
@@ -33,22 +33,9 @@ def _has_count() -> Column:
     return F.coalesce(*ACTIVITY_TYPES).isNotNull()
 
 
-def latest_uploads(logs: DataFrame) -> DataFrame:
-    """The upload that counts for each device, ``log_date`` and type: the last one received.
-
-    Ties go to the greater count and then to the greater city code.
-    """
-    uploads = by_activity_type(logs, ["device", "log_date", "city_code", "received_at"])
-    return (
-        uploads.groupBy("device", "log_date", "activity_type")
-        .agg(F.max(F.struct("received_at", "quantity", "city_code")).alias("latest"))
-        .select("device", "log_date", "activity_type", "latest.city_code", "latest.quantity")
-    )
-
-
 def regional_feed_means(tables: Tables) -> DataFrame:
     """Mean steps, squats and push-ups per region. Logs are reduced per city before the join."""
-    sums = (F.sum(name).alias(name) for name in ACTIVITY_TYPES)
+    sums = (F.sum(F.col(name).cast("double")).alias(name) for name in ACTIVITY_TYPES)
     counts = (F.count(name).alias(f"n_{name}") for name in ACTIVITY_TYPES)
     means = (F.try_divide(F.sum(name), F.sum(f"n_{name}")).alias(name) for name in ACTIVITY_TYPES)
     per_city = tables["device_logs"].groupBy("city_code").agg(*sums, *counts)
@@ -163,18 +150,15 @@ def sampled_regional_means(
 ) -> DataFrame:
     """Draw ``size`` readings per region and type for desk analysis, and give the samples' means.
 
-    The readings go to the CSV table ``sampled_readings``. A row is known by its file and position,
-    so repeated rows are drawn independently, and the same files and seed give the same sample.
+    The readings go to the CSV table ``sampled_readings``. A reading is known by its content and its
+    number among equal ones, so repeated rows are drawn independently. The same rows and seed give
+    the same sample, however they are stored or ordered.
     """
-    tables = open_tables(spark, source)
-    logs = tables["device_logs"]
-    if tables.path("device_logs") is None:
-        logs = materialize(logs)
-    position = ["file_name", "row_index"]
-    identity, group = [*position, "device", "city_code", "log_date"], ["region", "activity_type"]
-    rows = by_city_region(logs.select("*", *(f"_metadata.{name}" for name in position)), tables)
-    readings = by_activity_type(rows, ["region", *identity])
-    sample = checkpoint(sample_per_group(readings, group, identity, size, seed).drop(*position))
+    tables, group = open_tables(spark, source), ["region", "activity_type"]
+    feeds = union_device_feeds(spark, tables)
+    readings = by_city_region(repeat_rows(feeds.groupBy(feeds.columns).count()), tables)
+    identity = ["device", "city_code", "log_date", "quantity", "copy"]
+    sample = checkpoint(sample_per_group(readings, group, identity, size, seed).drop("copy"))
     write_csv(sample.drop("group_size"), child(output_folder(spark, output), "sampled_readings"))
     return sample.groupBy(*group).agg(
         F.max("group_size").alias("readings"),

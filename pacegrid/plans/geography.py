@@ -25,9 +25,6 @@ TYPOLOGIES = (
 
 BOUNDARY_PROPERTIES = "boundary_id bigint, admin_level string, istat bigint, reg_name string"
 
-# The most boundaries with one outline that a feature is tested against one by one.
-STACK_DEPTH = 8
-
 
 def with_polygons(boundaries: DataFrame) -> DataFrame:
     """Add the ``polygons`` of each ``geojson`` text, and whether they are ``usable``."""
@@ -36,35 +33,32 @@ def with_polygons(boundaries: DataFrame) -> DataFrame:
 
 
 def municipal_outlines(tables: Tables) -> DataFrame:
-    """The boundaries of municipalities, ``with_polygons``. Equal texts share an ``outline``."""
+    """The boundaries of municipalities. Those with equal ``geojson`` share an ``outline``."""
     boundaries = tables["boundaries"].where(F.col("admin_level") == "municipality")
-    outline = F.md5("geojson").alias("outline")
-    return with_polygons(boundaries).select("boundary_id", "istat", "polygons", "usable", outline)
+    return boundaries.select("boundary_id", "istat", "geojson", F.md5("geojson").alias("outline"))
+
 
+def points_in_outlines(points: DataFrame, point_id: str, outlines: DataFrame) -> DataFrame:
+    """The pairs of a point and a usable ``outline`` with a code. Equal outlines are tested once."""
+    distinct = outlines.dropna(subset="istat").select("outline", "geojson").distinct()
+    return points_in_areas(points, point_id, with_polygons(distinct).where("usable"), "outline")
 
-def locate_features(
-    features: DataFrame, outlines: DataFrame, depth: int = STACK_DEPTH
-) -> DataFrame:
+
+def locate_features(features: DataFrame, outlines: DataFrame) -> DataFrame:
     """For each of the distinct ``features`` inside a municipality, its ``istat`` and ``matches``.
 
-    Where boundaries overlap, ``matches`` is above 1 and the smallest code wins. If more than
-    ``depth`` of them share one outline, features are not paired with each: the codes are then
-    counted once per combination of outlines. ``outlines`` is read more than once.
+    Where boundaries overlap, ``matches`` is above 1 and the smallest code wins. The codes are
+    counted once per combination of outlines, so no feature is paired with a stack of equal ones.
     """
-    areas = outlines.where(F.col("usable") & F.col("istat").isNotNull())
-    verdict = F.min("istat").alias("istat"), F.count("*").cast("int").alias("matches")
-    if areas.groupBy("outline").count().where(F.col("count") > depth).isEmpty():
-        pairs = points_in_areas(features, "feature_id", areas, "istat")
-        return pairs.groupBy("feature_id").agg(*verdict)
-
     stacks = materialize(
-        points_in_areas(features, "feature_id", areas, "outline")
+        points_in_outlines(features, "feature_id", outlines)
         .groupBy("feature_id")
         .agg(F.sort_array(F.collect_list("outline")).alias("stack"))
     )
     layers = stacks.select("stack").distinct().withColumn("outline", F.explode("stack"))
-    codes = layers.join(areas, "outline").select("stack", "istat").distinct()
-    return stacks.join(materialize(codes.groupBy("stack").agg(*verdict)), "stack").drop("stack")
+    codes = layers.join(outlines.dropna(subset="istat"), "outline").groupBy("stack")
+    verdict = F.min("istat").alias("istat"), F.count_distinct("istat").cast("int").alias("matches")
+    return stacks.join(materialize(codes.agg(*verdict)), "stack").drop("stack")
 
 
 def boundary_scan(spark: SparkSession, source: Source, output: Location | None = None) -> DataFrame:
@@ -110,11 +104,12 @@ def features_in_municipality(spark: SparkSession, source: Source) -> DataFrame:
     """For every map feature, the municipality whose boundary contains it, and how many do."""
     tables = open_tables(spark, source)
     features = tables["map_features"].select("feature_id", "lat", "lng").distinct()
-    located = locate_features(features, materialize(municipal_outlines(tables)))
+    located = locate_features(features, municipal_outlines(tables))
     return features.select("feature_id").join(located, "feature_id", "left").fillna({"matches": 0})
 
 
-def _in_space(frame: DataFrame) -> DataFrame:
+def in_space(frame: DataFrame) -> DataFrame:
+    """The rows that have a valid point, with ``x``, ``y`` and ``z`` in its place."""
     return frame.where(is_valid_point()).withColumns(cartesian()).drop("lat", "lng")
 
 
@@ -124,9 +119,9 @@ def nearest_facility(spark: SparkSession, source: Source, tie_m: float = 0.001)
     Facilities within ``tie_m`` metres of the least distance are tied, and the smallest id wins.
     """
     tables = open_tables(spark, source)
-    centres = _in_space(tables["municipalities"].select("istat", "coords.*"))
+    centres = in_space(tables["municipalities"].select("istat", "coords.*"))
     probes = centres.withColumn("typology", F.explode(F.lit(list(TYPOLOGIES))))
-    facilities = _in_space(sport_features(spark, tables))
+    facilities = in_space(sport_features(spark, tables))
     return nearest_targets(probes, "istat", facilities, "feature_id", "typology", tie_m)
 
 
@@ -136,7 +131,7 @@ def duplicate_facilities(spark: SparkSession, source: Source, radius_m: float =
     Features of one typology belong together if steps of at most ``radius_m`` metres lead from one
     to the other. A site is named after its smallest feature id.
     """
-    facilities = _in_space(sport_features(spark, source).drop("place_name"))
+    facilities = in_space(sport_features(spark, source).drop("place_name"))
     return distance_clusters(facilities, "feature_id", "typology", radius_m).select(
         "feature_id",
         "typology",
@@ -157,7 +152,7 @@ def facility_deserts(spark: SparkSession, source: Source) -> DataFrame:
     unserved = materialize(unserved)
     outlines = tables["boundaries"].join(unserved, "istat", "left_semi")
     vertices = materialize(
-        municipal_outlines(tables.replace(boundaries=outlines))
+        with_polygons(municipal_outlines(tables.replace(boundaries=outlines)))
         .where("usable")
         .select("istat", F.explode(F.flatten(F.flatten("polygons"))).alias("position"))
         .select("istat", F.col("position")[0].alias("lng"), F.col("position")[1].alias("lat"))

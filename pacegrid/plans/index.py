@@ -2,20 +2,21 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pacegrid.functions.days import SECONDS_PER_DAY
 from pacegrid.functions.numeric import row_mean
 from pacegrid.operators.relational import empty_frame
 from pacegrid.operators.scaling import minmax, scale_columns
-from pacegrid.plans.activity import FEEDS, score_feeds
+from pacegrid.plans.activity import FEEDS, feed_totals, score_totals
 from pacegrid.plans.density import regional_density
 from pacegrid.plans.interest import interest_score
 from pacegrid.plans.regions import region_rank
+from pacegrid.sources.day_table import replace_partitions
 from pacegrid.sources.files import read_json
 from pacegrid.sources.tables import Source, Tables, open_tables
-from pacegrid.storage import Location, checkpoint, child, output_folder, replacing, store_table
+from pacegrid.storage import Location, checkpoint, child, output_folder, replace_folder
 
 INDICATORS = ("ratio", "interest", *FEEDS)
 SCORES = tuple(f"norm_{name}" for name in INDICATORS)
@@ -37,15 +38,14 @@ def combine_scores(
 
 
 def index_with_indicators(tables: Tables) -> DataFrame:
-    """The index over all stored days, beside every raw and scaled figure behind it."""
-    interest = interest_score(tables.spark, tables)
-    return combine_scores(regional_density(tables), interest, score_feeds(tables), ["region"])
-
+    """The index over all stored days, beside every raw and scaled figure behind it.
 
-def latest_stamp(tables: Tables) -> int | None:
-    """The time of the newest document in whole epoch seconds, which names a run's results."""
-    times = tables["activity_docs"].select("epoch_s").union(tables["access_docs"].select("epoch_s"))
-    return times.agg(F.floor(F.max("epoch_s"))).first()[0]
+    ``as_of``, which names a run's results, is the time of the newest document in whole seconds.
+    """
+    as_of = F.floor(F.max("latest").over(Window.partitionBy()))
+    feeds = score_totals(feed_totals(tables).withColumn("as_of", as_of))
+    interest = interest_score(tables.spark, tables)
+    return combine_scores(regional_density(tables), interest, feeds, ["region"])
 
 
 def regional_index(
@@ -58,15 +58,15 @@ def regional_index(
     with the unscaled indicators in ``regional_index/as_of=<stamp>``. A rerun on the same documents
     replaces it, and keeps the results of other stamps.
     """
-    tables = open_tables(spark, source)
     joined = row_mean(["joined_norm_ratio", *SCORES[1:]]).alias("index_joined")
     raw = "ratio", "interest", *TOTALS
-    index = index_with_indicators(tables).select("region", *raw, *SCORES, "index_value", joined)
-    as_of = latest_stamp(tables)
-    if as_of is not None:
-        folder = child(output_folder(spark, output), "regional_index", f"as_of={as_of}")
-        index = store_table(index, folder)
-    return index.drop(*raw).withColumn("as_of", F.lit(as_of).cast("bigint"))
+    index = index_with_indicators(open_tables(spark, source)).select(
+        "region", *raw, *SCORES, "index_value", joined, "as_of"
+    )
+    folder = child(output_folder(spark, output), "regional_index")
+    stamps = replace_partitions(index, folder, "as_of")
+    stored = spark.read.schema(index.schema).parquet(folder)
+    return stored.where(F.col("as_of").isin(stamps)).drop(*raw)
 
 
 def _document_folder(output: str, as_of: int) -> str:
@@ -77,19 +77,20 @@ def _document_folder(output: str, as_of: int) -> str:
     return child(output, "results", f"day={day}", f"as_of={as_of}")
 
 
-def publish_result(index: DataFrame, as_of: int | None, output: str) -> DataFrame:
-    """Store an index as one JSON document, and return the document as stored.
+def publish_result(index: DataFrame, output: str) -> DataFrame:
+    """Store an index as one JSON document under its ``as_of``, and return the document as stored.
 
     An empty index stores nothing. ``index`` is read twice.
     """
-    spark = index.sparkSession
-    if index.isEmpty():
+    spark, first = index.sparkSession, index.first()
+    if first is None:
         return empty_frame(spark, RESULT_DOCUMENT)
+    as_of = first["as_of"]
     regions = F.sort_array(F.collect_list(F.struct("region", "index_value")))
     entries = F.transform(regions, lambda each: F.create_map(each["region"], each["index_value"]))
     document = index.agg(F.lit(as_of).alias("timestamp"), entries.alias("result"))
     folder = _document_folder(output, as_of)
-    replacing(document).json(folder)
+    replace_folder(spark, folder, document.write.json)
     return read_json(spark, folder, RESULT_DOCUMENT)
 
 
@@ -102,8 +103,8 @@ def result_document(
     ``results/day=<day>/as_of=<stamp>``. It replaces one with the same stamp and no other.
     """
     tables = open_tables(spark, source)
-    index = checkpoint(index_with_indicators(tables).select("region", "index_value"))
-    document = publish_result(index, latest_stamp(tables), output_folder(spark, output))
+    index = checkpoint(index_with_indicators(tables).select("region", "index_value", "as_of"))
+    document = publish_result(index, output_folder(spark, output))
     return document.select(F.col("timestamp").alias("as_of"), F.posexplode("result")).select(
         "as_of",
         (F.col("pos") + 1).alias("entry_no"),

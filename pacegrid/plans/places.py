@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from pacegrid.operators.relational import keyed_update, union_tagged
 from pacegrid.plans.density import facility_density
-from pacegrid.plans.geography import locate_features, municipal_outlines, sport_features
+from pacegrid.plans.geography import (
+    locate_features,
+    municipal_outlines,
+    sport_features,
+    with_polygons,
+)
 from pacegrid.plans.register import (
     MUNICIPALITY_FILES,
     audited_records,
@@ -23,12 +28,12 @@ from pacegrid.storage import Location, child, is_complete, materialize, output_f
 
 def mapped_facilities(tables: Tables, output: str) -> DataFrame:
     """The sport features inside a municipality's boundary. Unusable boundaries are reported."""
-    outlines = materialize(municipal_outlines(tables))
-    unusable = outlines.where(~F.col("usable")).select("boundary_id", "istat")
+    outlines = municipal_outlines(tables)
+    unusable = with_polygons(outlines).where(~F.col("usable")).select("boundary_id", "istat")
     report(unusable, output, "unusable_boundaries")
     features = materialize(sport_features(tables.spark, tables))
     located = features.join(locate_features(features, outlines), "feature_id")
-    return located.select("feature_id", "place_name", "typology", "istat")
+    return located.select("feature_id", "place_name", "typology", "istat", "lat", "lng")
 
 
 def _place_table(tables: Tables, output: str, provinces: DataFrame | None = None) -> DataFrame:

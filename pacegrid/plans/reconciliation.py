@@ -1,7 +1,8 @@
 """Merging a fresh map extract into the stored places without changing their ids.
 
-Access history hangs on ``place_id``, but a stored place has neither a feature id nor coordinates.
-It can be recognized only by its municipality, typology and name.
+Access history hangs on ``place_id``, so a place must never pass to another facility. The table
+``place_origins`` links each place to the feature that it came from, and that link is tried first.
+Weaker evidence is accepted only where it points to exactly one place and one feature.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,68 +10,126 @@ from pyspark.sql import functions as F
 
 from pacegrid.functions.text import match_form
 from pacegrid.operators.ordering import number_rows
+from pacegrid.operators.proximity import nearest_targets
+from pacegrid.operators.relational import conform_schema, empty_frame, join_groups
+from pacegrid.plans.geography import in_space
 from pacegrid.plans.places import mapped_facilities
-from pacegrid.sources.tables import Source, open_tables, table_path
+from pacegrid.schemas import TABLES
+from pacegrid.sources.tables import Source, Tables, open_tables, table_path
 from pacegrid.storage import Location, materialize, output_folder, store_table
 
 _DETAILS = ("place_name", "typology", "istat")
+_ORIGINS = "place_origins"
 
 
-def _pair_off(singles: DataFrame, keys: list[str]) -> DataFrame:
-    """Among rows that agree on ``keys``, put the n-th stored place beside the n-th feature.
+def _same_feature(places: DataFrame, features: DataFrame) -> DataFrame:
+    return places.join(features, "feature_id", "left_semi").select("place_id", "feature_id")
 
-    That is one-to-one and linear, also for a city with thousands of unnamed pools. A pair has the
-    feature's details, and whatever finds no partner comes back as it was.
-    """
-    sides = singles.withColumn("mapped", F.col("feature_id").isNotNull())
-    queue = [*keys, "mapped"]
-    details = F.max_by(F.struct(*_DETAILS, "name"), "mapped").alias("details")
-    return (
-        number_rows(sides, [*queue, "place_id", "feature_id"], turn=queue)
-        .groupBy(*keys, "turn")
-        .agg(F.max("place_id").alias("place_id"), F.max("feature_id").alias("feature_id"), details)
-        .select("place_id", "feature_id", "details.*")
-    )
 
+def _drawn_anew(places: DataFrame, features: DataFrame, radius_m: float) -> DataFrame:
+    """Each place claims the nearest feature of its typology in reach; the closest claim wins."""
+    nearest = nearest_targets(
+        in_space(places), "place_id", in_space(features), "feature_id", "typology"
+    )
+    closest = F.min(F.struct("distance_m", "place_id"))["place_id"].alias("place_id")
+    return nearest.where(F.col("distance_m") <= radius_m).groupBy("feature_id").agg(closest)
+
+
+def _namesakes(places: DataFrame, features: DataFrame, keys: list[str]) -> DataFrame:
+    """Pair the only place and feature that agree on ``keys``. Rivals are listed singly."""
+    sides = places.select(*keys, "place_id"), features.select(*keys, "feature_id")
+    singles = materialize(sides[0].unionByName(sides[1], allowMissingColumns=True))
+    ids = (F.max(name).alias(name) for name in ("place_id", "feature_id"))
+    groups = materialize(singles.groupBy(keys).agg(*ids, F.count("*").alias("members")))
+    both_sides = groups.dropna(subset=["place_id", "feature_id"])
+    contested = both_sides.where(F.col("members") > 2).select(keys)
+    pairs = both_sides.where(F.col("members") == 2).drop("members")
+    return pairs.unionByName(join_groups(singles, contested, keys, "left_semi")).drop(*keys)
+
+
+def _links(places: DataFrame, features: DataFrame, radius_m: float) -> DataFrame:
+    """Pairs of ``place_id`` and ``feature_id``, the surest first. Ambiguous ones stand alone."""
+    named, traced = F.col("name").isNotNull(), F.coalesce("feature_id", "lat").isNotNull()
+    rules = (
+        lambda old, new: _drawn_anew(old, new, radius_m),
+        lambda old, new: _namesakes(old.where(named | ~traced), new, ["istat", "typology", "name"]),
+        lambda old, new: _namesakes(old.where(named), new, ["istat", "name"]),
+    )
+    links = materialize(_same_feature(places, features))
+    for rule in rules:
+        old = materialize(places.join(links.dropna(subset="place_id"), "place_id", "left_anti"))
+        new = features.join(links.dropna(subset="feature_id"), "feature_id", "left_anti")
+        links = links.unionByName(materialize(rule(old, new)))
+    return links
 
-def reconcile(places: DataFrame, facilities: DataFrame) -> DataFrame:
-    """Match stored ``places`` one-to-one with mapped ``facilities``, and give new ones an id."""
-    stored, mapped = F.col("place_id").isNotNull(), F.col("feature_id").isNotNull()
-    singles = places.unionByName(facilities, allowMissingColumns=True)
-    singles = singles.withColumn("name", match_form("place_name"))
 
-    alike = materialize(_pair_off(singles, ["istat", "typology", "name"]))
-    still_open = ~(stored & mapped) & F.col("name").isNotNull()
-    namesakes = _pair_off(alike.where(still_open), ["istat", "name"])
+def reconcile(
+    places: DataFrame, origins: DataFrame, facilities: DataFrame, radius_m: float = 50.0
+) -> DataFrame:
+    """Match stored ``places`` with mapped ``facilities``, and give new ones an id.
 
-    def with_status(pairs: DataFrame, matched: str) -> DataFrame:
-        status = F.when(~stored, "new").when(~mapped, "unmapped").otherwise(matched)
-        return pairs.withColumn("status", status).drop("name")
+    A row with a feature has that feature's details and point.
+    """
+    stored = places.join(origins, "place_id", "left")
+    stored = stored.withColumn(
+        "name", F.coalesce(match_form("mapped_name"), match_form("place_name"))
+    )
+    features = materialize(facilities.withColumn("name", match_form("place_name")))
+    links = _links(stored, features, radius_m).withColumn("linked", F.lit(True))
+
+    ambiguous = F.col("linked") & (F.col("place_id").isNull() | F.col("feature_id").isNull())
+    was = places.select("place_id", F.col("typology").alias("old_typology"))
+    status = (
+        F.when(ambiguous, "ambiguous")
+        .when(F.col("feature_id").isNull(), "unmapped")
+        .when(F.col("place_id").isNull(), "new")
+        .when(F.col("typology") == F.col("old_typology"), "kept")
+        .otherwise("retagged")
+    )
+    mapped = features.join(links.join(was, "place_id", "left"), "feature_id", "left")
+    unmapped = places.join(links, "place_id", "left").where(F.col("feature_id").isNull())
+    outcome = mapped.unionByName(unmapped, allowMissingColumns=True).withColumn("status", status)
+    outcome = materialize(
+        outcome.select("place_id", "feature_id", *_DETAILS, "status", "lat", "lng")
+    )
 
-    settled = with_status(alike.where(~still_open), "kept")
-    outcome = materialize(settled.unionByName(with_status(namesakes, "retagged")))
-    last_id = places.agg(F.coalesce(F.max("place_id"), F.lit(0))).scalar()
-    added = number_rows(outcome.where(~stored), ["feature_id"], turn=[])
+    has_id = F.col("place_id").isNotNull()
+    used = places.select("place_id").union(origins.select("place_id"))
+    last_id = used.agg(F.coalesce(F.max("place_id"), F.lit(0))).scalar()
+    added = number_rows(outcome.where(~has_id), ["feature_id"], turn=[])
     added = added.withColumn("place_id", last_id + F.col("turn")).drop("turn")
-    return outcome.where(stored).unionByName(added)
+    return outcome.where(has_id).unionByName(added)
+
+
+def _origins(tables: Tables) -> DataFrame:
+    return tables[_ORIGINS] if _ORIGINS in tables else empty_frame(tables.spark, TABLES[_ORIGINS])
 
 
 def place_reconciliation(
-    spark: SparkSession, source: Source, output: Location | None = None
+    spark: SparkSession, source: Source, output: Location | None = None, radius_m: float = 50.0
 ) -> DataFrame:
-    """Merge the map extract into the stored places, and store the merged table ``places``.
+    """Merge the map extract into the stored places, and store ``places`` and ``place_origins``.
 
-    Every stored place and every feature inside a municipality appears exactly once, with a status:
+    A place is matched to the feature that it was loaded from, wherever that is now. If that is
+    gone, it is matched to a free feature of its typology within ``radius_m`` metres, or else by
+    municipality and name, ignoring case and punctuation. Every place appears once, with a status:
 
-    - ``kept``: same municipality, typology and name, ignoring case and punctuation. Unnamed ones
-      are paired in order of their ids. The place keeps its id and takes the map's spelling.
-    - ``retagged``: same municipality and name, but the map now gives another typology.
+    - ``kept``, ``retagged``: matched, under the same or another typology. It keeps its id and takes
+      the map's details. A feature that was loaded as two places keeps both.
     - ``new``: a feature without a stored place. It gets an id above all that are in use.
     - ``unmapped``: a stored place that the extract lacks. It stays, because its history does.
+    - ``ambiguous``: several places or features fit each other equally. None is guessed at: the
+      places stay unmapped, and the features get new ids.
 
-    Merging the same extract into the result changes no id.
+    Give the next merge both stored tables, and every feature that survives keeps its place id.
     """
     tables = open_tables(spark, source)
-    output = tables.apart_from_inputs(output_folder(spark, output))
-    merged = reconcile(tables["places"], mapped_facilities(tables, output))
-    return store_table(merged, table_path(output, "places"))
+    output, origins = tables.apart_from_inputs(output_folder(spark, output)), _origins(tables)
+    facilities = mapped_facilities(tables, output)
+    merged = materialize(reconcile(tables["places"], origins, facilities, radius_m))
+    linked = merged.dropna(subset="feature_id").withColumnRenamed("place_name", "mapped_name")
+    earlier = origins.join(linked, "place_id", "left_anti")
+    store_table(
+        earlier.union(conform_schema(linked, TABLES[_ORIGINS])), table_path(output, _ORIGINS)
+    )
+    return store_table(merged.drop("lat", "lng"), table_path(output, "places"))

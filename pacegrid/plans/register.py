@@ -13,10 +13,11 @@ from pacegrid.sources.register import (
     current_records,
     file_summaries,
     read_current,
+    read_delivery,
     register_records,
 )
 from pacegrid.sources.tables import Source, Tables, open_tables, table_path
-from pacegrid.storage import Location, child, materialize, output_folder, store_table
+from pacegrid.storage import Location, child, materialize, output_folder, release, store_table
 
 # The kinds of files that the municipalities are built from.
 MUNICIPALITY_FILES = ("cities", "geo", "patches")
@@ -116,6 +117,38 @@ def sporty_share_update(
     )
 
 
+def register_folder_load(
+    spark: SparkSession,
+    source: Source,
+    output: Location | None = None,
+    delivery: Location | None = None,
+) -> DataFrame:
+    """Build the whole register from a folder of delivered files, in the order of their numbers.
+
+    ``delivery`` holds ``<kind>/<number>.json``; without it, the table ``register_files`` is read.
+    The tables ``provinces`` and ``municipalities`` are rebuilt from all files, so loading some
+    first changes nothing. Both are worked out before either replaces its predecessor. Returns each
+    municipality with its province's name and the ``file_id`` of its current record.
+    """
+    tables = open_tables(spark, source)
+    output = tables.apart_from_inputs(output_folder(spark, output))
+    if delivery is not None:
+        tables = tables.replace(register_files=read_delivery(spark, delivery))
+    records = audited_records(tables, output, "provinces", *MUNICIPALITY_FILES, "shares")
+    cities = keyed_update(
+        municipality_table(records, tables), current_records(records, "shares"), "istat"
+    )
+    files = current_records(records, "cities", "file_id").select("istat", "file_id")
+    built = {"provinces": province_table(records), "municipalities": cities.join(files, "istat")}
+    ready = {name: materialize(table) for name, table in built.items()}
+    provinces, stored = (store_table(ready[name], table_path(output, name)) for name in built)
+    release(records, *ready.values())
+    names = "istat", "municipality", "province", "province_name", "region", "population"
+    return stored.join(provinces, "province", "left").select(
+        *names, "coords.*", "sporty_pop", "file_id"
+    )
+
+
 def municipality_addresses(
     spark: SparkSession, source: Source, country: str = "Italy"
 ) -> DataFrame:

@@ -6,7 +6,10 @@ WITH compared AS (
            concat_ws(', ', if(o.municipality IS DISTINCT FROM n.municipality, 'municipality', NULL),
                      if(o.province IS DISTINCT FROM n.province, 'province', NULL),
                      if(o.region IS DISTINCT FROM n.region, 'region', NULL),
-                     if(o.population IS DISTINCT FROM n.population, 'population', NULL)) AS fields
+                     if(o.population IS DISTINCT FROM n.population, 'population', NULL),
+                     if(coalesce(o.coords.lat <> n.lat OR o.coords.lng <> n.lng, false)
+                        OR (o.coords.lat + o.coords.lng IS NULL) <> (n.lat IS NULL),
+                        'coords', NULL)) AS fields
     FROM canonical_municipalities o FULL JOIN municipality_load n ON n.istat = o.istat
 )
 SELECT code AS istat, change_kind, if(change_kind = 'changed', fields, NULL) AS changed_fields,

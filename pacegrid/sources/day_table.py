@@ -9,41 +9,43 @@ from pyspark.sql.types import StructType
 
 from pacegrid.functions.days import Days
 from pacegrid.operators.relational import empty_frame
-from pacegrid.storage import child, list_names, replacing
+from pacegrid.storage import child, list_names, replace_folder
 
 # Spark's folder name for a null partition value.
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
+def day_folder(day: date | None) -> str:
+    """The name of a day's partition."""
+    return f"day={day or _NO_DAY}"
+
+
+def folder_day(name: str) -> date | None:
+    """The day of the partition with this name."""
+    value = name.removeprefix("day=")
+    return None if value == _NO_DAY else date.fromisoformat(value)
+
+
 def days_of(frame: DataFrame, day: Column | str = "day") -> set[date | None]:
-    """The days that a frame has rows for. Their number is bounded by the calendar."""
+    """The days that a frame has rows for. Not for days that a sender is free to choose."""
     return {value for (value,) in frame.select(day).distinct().collect()}
 
 
-def _replace_partitions(frame: DataFrame, path: str, columns: list[str]) -> set[tuple]:
-    """Replace the partitions that ``frame`` has rows for, and return their values.
-
-    Rebalancing gives a small partition one file, and spreads a large one over many tasks.
-    """
-    written = Observation()
-    (
-        frame.hint("rebalance", *columns)
-        .observe(written, F.collect_set(F.struct(*columns)).alias("partitions"))
-        .write.partitionBy(*columns)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .parquet(path)
-    )
-    return {tuple(values) for values in written.get["partitions"]}
+def write_partitions(frame: DataFrame, path: str, columns: list[str]) -> None:
+    """Replace the partitions that ``frame`` has rows for, once all of them are written."""
+    writer = frame.write.partitionBy(*columns).mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
-def file_batch(batch: DataFrame, batch_id: int, path: str, by: list[str]) -> set[tuple]:
-    """Add a micro-batch to the partitions ``by``, and return the values of those it has rows for.
+def replace_partitions(frame: DataFrame, path: str, column: str) -> set:
+    """``write_partitions`` by one column, returning the values written.
 
-    Inside each, it has a folder ``batch_id=<id>``, so that a repeat of the batch replaces it.
+    Rebalancing gives a small partition one file, and spreads a large one over many tasks.
     """
-    stamped = batch.withColumn("batch_id", F.lit(batch_id))
-    return {values[:-1] for values in _replace_partitions(stamped, path, [*by, "batch_id"])}
+    written = Observation()
+    values = F.collect_set(F.struct(column)).alias("values")
+    write_partitions(frame.hint("rebalance", column).observe(written, values), path, [column])
+    return {value for (value,) in written.get["values"]}
 
 
 @dataclass(frozen=True)
@@ -55,16 +57,12 @@ class DayTable:
     schema: StructType | str
 
     def _folder(self, day: date | None) -> str:
-        return child(self.path, f"day={day or _NO_DAY}")
+        return child(self.path, day_folder(day))
 
     def days(self) -> set[date | None]:
         """The days that have a folder."""
-        names = [name.partition("=") for name in list_names(self.spark, self.path)]
-        return {
-            None if value == _NO_DAY else date.fromisoformat(value)
-            for column, _, value in names
-            if column == "day"
-        }
+        names = list_names(self.spark, self.path)
+        return {folder_day(name) for name in names if name.startswith("day=")}
 
     def latest_day(self) -> date | None:
         """The last day that has rows."""
@@ -83,13 +81,13 @@ class DayTable:
     def write(self, frame: DataFrame, days: Days | None = None) -> None:
         """Replace ``days``, or the whole table, by the rows of ``frame``.
 
-        A listed day for which ``frame`` has no row ends up empty.
+        A listed day for which ``frame`` has no row ends up empty. A failed job replaces nothing.
         """
         if days is None:
-            writer = replacing(frame.hint("rebalance", "day")).partitionBy("day")
-            writer.option("partitionOverwriteMode", "static").parquet(self.path)
+            writer = frame.hint("rebalance", "day").write.partitionBy("day")
+            replace_folder(self.spark, self.path, writer.parquet)
             return
-        written = {day for (day,) in _replace_partitions(frame, self.path, ["day"])}
-        if unwritten := set(days) - written:
+        if unwritten := set(days) - replace_partitions(frame, self.path, "day"):
+            nothing = frame.drop("day").limit(0)
             for day in unwritten & self.days():
-                replacing(frame.drop("day").limit(0)).parquet(self._folder(day))
+                replace_folder(self.spark, self._folder(day), nothing.write.parquet)

@@ -1,4 +1,4 @@
-"""CSV and JSON files, document collections and the reports that jobs leave behind."""
+"""CSV and JSON files, and the reports that jobs leave behind."""
 
 import logging
 from collections.abc import Mapping
@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from pacegrid.operators.relational import conform_schema, require_columns, reshape_columns
-from pacegrid.storage import child, replacing, store_table
+from pacegrid.storage import child, replace_folder, store_table
 
 log = logging.getLogger("pacegrid")
 
@@ -24,7 +24,7 @@ _CSV_DIALECT = {
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write headed UTF-8 CSV files in place of any earlier run's."""
-    replacing(frame).options(**_CSV_DIALECT).csv(path)
+    replace_folder(frame.sparkSession, path, frame.write.options(**_CSV_DIALECT).csv)
 
 
 def read_csv(
@@ -40,7 +40,7 @@ def read_csv(
         path, multiLine=True, enforceSchema=False, nullValue="\0"
     )
     if headers:
-        require_columns(text, headers, path)
+        require_columns(text.columns, headers, path)
         text = reshape_columns(text, rename=headers)
     return conform_schema(text, schema, path)
 
@@ -50,17 +50,6 @@ def read_json(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).json(path, multiLine=True, mode="FAILFAST")
 
 
-def read_documents(
-    spark: SparkSession, schema: str, source_format: str = "parquet", **options: str
-) -> DataFrame:
-    """Read a collection of nested documents through any installed data source.
-
-    ``options`` are the source's own, such as ``path`` for files or ``database`` and ``collection``
-    for a document store. Filters on the result are pushed down to the source.
-    """
-    return spark.read.format(source_format).schema(schema).options(**options).load()
-
-
 def report(findings: DataFrame, output: str, name: str) -> DataFrame:
     """Store all findings as the table ``reports/<name>``, and log the first few as a warning."""
     path = child(output, "reports", name)

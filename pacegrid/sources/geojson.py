@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pacegrid.functions.numeric import sum_or_zero
 from pacegrid.sources.files import read_json
-from pacegrid.storage import replacing
+from pacegrid.storage import replace_folder
 
 FILE_BYTES = 8 * 2**20
 
@@ -28,7 +28,8 @@ def write_features(
         F.concat_ws(",", F.collect_list("feature")).alias("features")
     )
     text = F.concat(F.lit('{"type":"FeatureCollection","features":['), "features", F.lit("]}"))
-    replacing(collections.select(text)).option("maxRecordsPerFile", 1).text(path)
+    writer = collections.select(text).write.option("maxRecordsPerFile", 1)
+    replace_folder(frame.sparkSession, path, writer.text)
 
 
 def read_features(spark: SparkSession, path: str, properties: str) -> DataFrame:

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# A batch takes at most this many records, and leaves the rest for the next.
+RECORDS_PER_BATCH = 5_000_000
+
 
 def as_topic_records(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source in the shape of the table ``topic_records``."""
@@ -26,6 +29,7 @@ def subscribe(
         "kafka.bootstrap.servers": servers,
         "subscribe": ",".join(topics),
         "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": str(RECORDS_PER_BATCH),
         **options,
     }
     return as_topic_records(spark.readStream.format("kafka").options(**settings).load())

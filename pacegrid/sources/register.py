@@ -1,12 +1,14 @@
 """The delivered files of the municipal register: JSON arrays, with footers and corrections."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pacegrid.functions.strict_json import object_array, read_fields
-from pacegrid.operators.ordering import number_rows
 from pacegrid.operators.relational import computed_once
+from pacegrid.storage import Location
 
 # The fields that are read from each kind of file.
 RECORD_SCHEMAS = {
@@ -20,13 +22,22 @@ RECORD_SCHEMAS = {
 # A province needs a code and a name. Every other record needs the code of a municipality.
 _KEY_FIELDS = "sigla string, provincia string, istat bigint"
 
+_DELIVERY_PATH = r"/(?:kind=)?([^/]+)/(?:file_id=|(?=[^/]+\.json$))(-?[0-9]+)(?:\.json|/[^/]+)$"
+
+
+def read_delivery(spark: SparkSession, folder: Location) -> DataFrame:
+    """The files ``<folder>/<kind>/<number>.json`` as the table ``register_files``.
 
-def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """The files ``<folder>/<kind>/*.json`` as the table ``register_files``, oldest first."""
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.json", recursiveFileLookup=True)
-    return number_rows(files, ["modificationTime", "path"], file_id=[]).select(
-        "file_id",
-        F.element_at(F.split("path", "/"), -2).alias("kind"),
+    The number is the order of delivery, so neither copying the folder nor a file's time changes it.
+    Files may also lie in folders ``kind=<kind>/file_id=<number>``. Any other JSON file is an error.
+    """
+    files = spark.read.load(os.fspath(folder), "binaryFile", recursiveFileLookup=True)
+    path = F.col("path")
+    numbered, stray = path.rlike(_DELIVERY_PATH), F.concat(F.lit("No delivery number in "), path)
+    number = F.when(numbered, F.regexp_extract(path, _DELIVERY_PATH, 2).cast("bigint"))
+    return files.where(numbered | path.endswith(".json")).select(
+        number.otherwise(F.raise_error(stray)).alias("file_id"),
+        F.regexp_extract(path, _DELIVERY_PATH, 1).alias("kind"),
         F.col("content").cast("string").alias("body"),
     )
 
@@ -40,7 +51,7 @@ def register_records(files: DataFrame, *kinds: str) -> DataFrame:
     """
     if kinds:
         files = files.where(F.col("kind").isin(*kinds))
-    record, kind = F.col("record"), F.col("kind")
+    record, kind, kinds = F.col("record"), F.col("kind"), kinds or tuple(RECORD_SCHEMAS)
     schemas = ", ".join([_KEY_FIELDS, *(RECORD_SCHEMAS[name] for name in kinds)])
     names = dict.fromkeys(StructType.fromDDL(schemas).names)
     identity = read_fields(record, _KEY_FIELDS)
@@ -55,12 +66,16 @@ def register_records(files: DataFrame, *kinds: str) -> DataFrame:
     )
 
 
-def current_records(records: DataFrame, kind: str) -> DataFrame:
-    """The fields of the last record of each key, by delivery and then by position in its file."""
+def current_records(records: DataFrame, kind: str, *keep: str) -> DataFrame:
+    """The fields of the last record of each key, by delivery and then by position in its file.
+
+    ``keep`` names further columns to take from that record's row, such as ``file_id``.
+    """
+    record = F.struct(f"{kind}.*", *keep)
     return (
         records.where((F.col("kind") == kind) & F.col("key").isNotNull())
         .groupBy("key")
-        .agg(F.max_by(kind, F.struct("file_id", "position")).alias("record"))
+        .agg(F.max_by(record, F.struct("file_id", "position")).alias("record"))
         .select("record.*")
     )
 

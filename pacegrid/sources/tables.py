@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pacegrid.operators.aliases import Aliases
 from pacegrid.operators.relational import conform_schema, require_columns
 from pacegrid.schemas import TABLES
-from pacegrid.storage import Location, child, same_place
+from pacegrid.storage import Location, child, exists, parquet_columns, same_place
 
 
 def table_path(folder: Location, name: str) -> str:
@@ -20,22 +21,27 @@ def table_path(folder: Location, name: str) -> str:
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read Parquet with a declared schema. A missing column is an error, not a column of nulls."""
     table = spark.read.schema(schema).parquet(path)
-    require_columns(spark.read.parquet(path), table.columns, path)
+    require_columns(parquet_columns(table), table.columns, path)
     return table
 
 
 class Tables:
-    """Input tables by name: ``<folder>/<name>.parquet``, unless a DataFrame is given instead.
+    """Input tables by name: ``<folder>/<name>.parquet``, unless another path or a frame is given.
 
     A DataFrame can come from anywhere, such as a database, a document store or a live topic. It
     is checked against the table's declared schema. Files are opened on first use.
     """
 
-    def __init__(self, spark: SparkSession, folder: Location | None = None, **frames: DataFrame):
+    def __init__(
+        self, spark: SparkSession, folder: Location | None = None, **given: DataFrame | Location
+    ):
         self.spark = spark
         self._folder = folder
         self._given = {
-            name: conform_schema(frame, TABLES[name], name) for name, frame in frames.items()
+            name: conform_schema(table, TABLES[name], name)
+            if isinstance(table, DataFrame)
+            else os.fspath(table)
+            for name, table in given.items()
         }
         self._opened: dict[str, DataFrame] = {}
         self._aliases: Aliases | None = None
@@ -43,18 +49,23 @@ class Tables:
     def path(self, name: str) -> str | None:
         """Where a table is stored; None for one that was given as a DataFrame."""
         if name in self._given:
-            return None
+            return self._given[name] if isinstance(self._given[name], str) else None
         if self._folder is None:
             raise KeyError(f"The table {name} was not given")
         return table_path(self._folder, name)
 
+    def __contains__(self, name: str) -> bool:
+        if name in self._given:
+            return True
+        return self._folder is not None and exists(self.spark, self.path(name))
+
     def __getitem__(self, name: str) -> DataFrame:
         path = self.path(name)
         if path is None:
             return self._given[name]
-        if name not in self._opened:
-            self._opened[name] = read_table(self.spark, path, TABLES[name])
-        return self._opened[name]
+        if path not in self._opened:
+            self._opened[path] = read_table(self.spark, path, TABLES[name])
+        return self._opened[path]
 
     def apart_from_inputs(self, output: str) -> str:
         """``output``, after checking that new tables written there cannot replace these."""
@@ -68,12 +79,12 @@ class Tables:
             self._aliases = Aliases(self["region_aliases"])
         return self._aliases
 
-    def replace(self, **frames: DataFrame) -> Tables:
+    def replace(self, **given: DataFrame | Location) -> Tables:
         """The same tables with some of them exchanged."""
-        tables = Tables(self.spark, self._folder, **frames)
+        tables = Tables(self.spark, self._folder, **given)
         tables._given = self._given | tables._given
         tables._opened = self._opened
-        tables._aliases = None if "region_aliases" in frames else self._aliases
+        tables._aliases = None if "region_aliases" in given else self._aliases
         return tables
 
 

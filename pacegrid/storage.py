@@ -3,10 +3,12 @@
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
+from datetime import UTC, datetime
 from urllib.parse import unquote
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Location = str | os.PathLike
 
@@ -15,6 +17,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # The folder behind each frame that ``materialize`` has returned.
 _step_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
+# The results that this run has written itself, and may therefore remove once it has newer ones.
+_own_results: set[str] = set()
+
 
 def child(folder: Location, *names: str) -> str:
     """A path or URI below ``folder``."""
@@ -44,6 +49,23 @@ def file_size(spark: SparkSession, uri: str) -> int:
     return file_system.getFileStatus(path).getLen()
 
 
+def total_size(spark: SparkSession, location: Location) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
+def parquet_columns(table: DataFrame) -> list[str]:
+    """The columns that the first file of a Parquet scan has. Reading its footer takes no job."""
+    spark, files = table.sparkSession, table._jdf.inputFiles()
+    if not len(files):
+        return table.columns
+    parquet, (_, path) = spark._jvm.org.apache.parquet.hadoop, _resolve(spark, unquote(files[0]))
+    footer = parquet.ParquetFileReader.readFooter(spark._jsc.hadoopConfiguration(), path)
+    schema = footer.getFileMetaData().getSchema()
+    return [schema.getFieldName(place) for place in range(schema.getFieldCount())]
+
+
 def same_place(spark: SparkSession, first: Location, second: Location) -> bool:
     """Whether two paths or URIs name the same file or folder."""
     (system_a, path_a), (system_b, path_b) = _resolve(spark, first), _resolve(spark, second)
@@ -58,6 +80,14 @@ def list_names(spark: SparkSession, folder: Location) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(path)]
 
 
+def find(spark: SparkSession, folder: Location, pattern: str) -> list[str]:
+    """The paths below ``folder`` that match a glob ``pattern``, relative to the folder."""
+    literal = "".join(f"\\{c}" if c in "*?[]{}" else c for c in os.fspath(folder))
+    file_system, path = _resolve(spark, child(literal, pattern))
+    found = (status.getPath().toString() for status in file_system.globStatus(path) or ())
+    return ["/".join(name.split("/")[-pattern.count("/") - 1 :]) for name in found]
+
+
 def claim(spark: SparkSession, marker: Location) -> bool:
     """Create an empty marker file. False means that an earlier attempt already did."""
     file_system, path = _resolve(spark, marker)
@@ -78,6 +108,8 @@ def shared_folder(spark: SparkSession) -> str:
         if not runs_in_one_process(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="pacegrid-")
+        file_system, own_folder = _resolve(spark, folder)
+        file_system.deleteOnExit(own_folder)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -90,20 +122,76 @@ def output_folder(spark: SparkSession, output: Location | None) -> str:
     return child(shared_folder(spark), f"pacegrid-run-{uuid.uuid4().hex}")
 
 
-def replacing(frame: DataFrame) -> DataFrameWriter:
-    """A writer that replaces a whole table and marks it complete after its last file."""
-    marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-    return frame.write.mode("overwrite").option(marker, "true")
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a ``target`` that does not exist yet."""
+    (file_system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    if not (file_system.mkdirs(new.getParent()) and file_system.rename(old, new)):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def _remove_own(spark: SparkSession, location: str) -> None:
+    file_system, path = _resolve(spark, location)
+    file_system.cancelDeleteOnExit(path)
+    file_system.delete(path, True)
+
+
+def note_written(*results: str) -> None:
+    """Record that this run has just made these files or folders."""
+    _own_results.update(results)
+
+
+def retire(spark: SparkSession, result: str) -> None:
+    """Take a superseded result out of sight.
+
+    One that this run wrote is removed. Any other is kept, under ``_replaced`` beside its old place.
+    """
+    if result in _own_results:
+        _own_results.remove(result)
+        _remove_own(spark, result)
+    else:
+        _set_aside(spark, result)
+
+
+def _beside(result: str, *names: str) -> str:
+    return "/".join([*result.rstrip("/").split("/")[:-1], *names])
+
+
+def _set_aside(spark: SparkSession, result: str) -> str:
+    stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    kept = _beside(result, "_replaced", stamp, result.rstrip("/").rpartition("/")[2])
+    move(spark, result, kept)
+    return kept
+
+
+def replace_folder(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
+    """Have ``write`` fill a new folder, and only then put that in the place of ``folder``.
+
+    A failed write leaves the earlier result as it was. After a successful one, the earlier result
+    is kept under ``_replaced`` beside it, where Spark's readers do not look.
+    """
+    staged = _beside(folder, f"_staged-{uuid.uuid4().hex}")
+    try:
+        write(staged)
+        claim(spark, child(staged, "_SUCCESS"))
+        earlier = _set_aside(spark, folder) if exists(spark, folder) else None
+        try:
+            move(spark, staged, folder)
+        except Exception:
+            if earlier:
+                move(spark, earlier, folder)
+            raise
+    finally:
+        _remove_own(spark, staged)
 
 
 def is_complete(spark: SparkSession, table: Location) -> bool:
-    """Whether a write through ``replacing`` ran to its end."""
+    """Whether ``replace_folder`` has put a whole table there."""
     return exists(spark, child(table, "_SUCCESS"))
 
 
 def store_table(frame: DataFrame, table: str) -> DataFrame:
     """Write a Parquet table in place of any earlier run's, and return it as stored."""
-    replacing(frame).parquet(table)
+    replace_folder(frame.sparkSession, table, frame.write.parquet)
     return frame.sparkSession.read.schema(frame.schema).parquet(table)
 
 
@@ -126,9 +214,7 @@ def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
 def release(*frames: DataFrame) -> None:
     """Remove the tables behind results of ``materialize`` that nothing will read again."""
     for frame in frames:
-        file_system, own_folder = _resolve(frame.sparkSession, _step_tables.pop(frame))
-        file_system.cancelDeleteOnExit(own_folder)
-        file_system.delete(own_folder, True)
+        _remove_own(frame.sparkSession, _step_tables.pop(frame))
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

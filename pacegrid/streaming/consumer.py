@@ -3,8 +3,9 @@
 A consumer's folder holds
 
 - ``inbox/route=<topic>`` and ``inbox/route=quarantine``: every record, decoded once and filed by
-  day and batch. Nothing here changes after its batch is done.
-- ``activities`` and ``facilities``: the collections, in which a batch replaces the days it touches.
+  batch. Nothing here changes after its batch is done.
+- ``activities`` and ``facilities``: the collections, as journaled tables. A correction is appended,
+  and its day is rewritten only when many have gathered.
 - ``progress``: how far the log has been read.
 
 There is no watermark and no state store. A correction of any age is applied, and the state is the
@@ -16,15 +17,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from pacegrid.functions.days import Days, epoch_on_days, utc_day
+from pacegrid.functions.days import Days, utc_day
 from pacegrid.operators.relational import empty_frame
 from pacegrid.operators.upsert import FIRST_VERSION, LAST_VERSION, as_versions, keyed_upsert
 from pacegrid.parallel import for_each
 from pacegrid.schemas import READINGS, TABLES
-from pacegrid.sources.day_table import DayTable, file_batch
+from pacegrid.sources.day_table import write_partitions
+from pacegrid.sources.journaled_table import JournaledTable
 from pacegrid.sources.tables import Tables
-from pacegrid.storage import child, claim, is_complete
+from pacegrid.storage import child, exists
 from pacegrid.streaming.messages import (
     MESSAGE_VERSION,
     RECORD_ID,
@@ -41,7 +44,7 @@ QUARANTINE = "quarantine"
 _INBOX = f"""
     {TABLES["topic_records"]}, reason string, epoch_s double, city_code bigint, region string,
     activity_type string, activity {READINGS}, place_id bigint, typology string, accesses double,
-    day date, batch_id bigint"""
+    day date"""
 
 
 @dataclass(frozen=True)
@@ -56,87 +59,71 @@ class Consumer:
     topics: Sequence[Topic] = TOPICS
     from_stored: bool = True
 
-    def inbox(self, route: str) -> DayTable:
-        """The valid messages of a topic, or the ``QUARANTINE``, once per delivery."""
-        return DayTable(self.tables.spark, child(self.folder, "inbox", f"route={route}"), _INBOX)
+    def inbox(self, *routes: str, batch_id: int | None = None) -> DataFrame:
+        """The records of some topics or the ``QUARANTINE``, once per delivery, or of one batch."""
+        spark, below = self.tables.spark, [] if batch_id is None else [f"batch_id={batch_id}"]
+        folders = (child(self.folder, "inbox", f"route={route}", *below) for route in routes)
+        if present := [folder for folder in folders if exists(spark, folder)]:
+            return spark.read.schema(_INBOX).parquet(*present, recursiveFileLookup=True)
+        return empty_frame(spark, _INBOX)
 
     def rejected(self) -> DataFrame:
         """Each quarantined record once, with its reason and its payload as it came."""
-        return self.inbox(QUARANTINE).read().select(*RECORD_ID, "reason", "payload").distinct()
+        return self.inbox(QUARANTINE).select(*RECORD_ID, "reason", "payload").distinct()
 
-    def collection(self, topic: Topic) -> DayTable:
+    def collection(self, topic: Topic) -> JournaledTable:
         """The documents of a topic, each with the versions that set its header and its payload."""
         versions = f"{FIRST_VERSION} {MESSAGE_VERSION}, {LAST_VERSION} {MESSAGE_VERSION}"
-        schema = f"{TABLES[topic.table]}, {versions}, day date"
-        return DayTable(self.tables.spark, child(self.folder, topic.name), schema)
+        schema = StructType.fromDDL(f"{TABLES[topic.table]}, {versions}, day date")
+        key = ["day", *topic.key]
+
+        def upsert(rows: DataFrame) -> DataFrame:
+            return keyed_upsert(rows, key, ["doc_id", *topic.header], [topic.payload])
+
+        return JournaledTable(
+            self.tables.spark, child(self.folder, topic.name), schema, key, upsert
+        )
 
     def merged_tables(self, days: Days | None = None) -> Tables:
         """The input tables, with the collections as they are now in place of the stored ones."""
         merged = {topic.table: self.collection(topic).read(days) for topic in self.topics}
         return self.tables.replace(**merged)
 
-    def run(self, pace: Pace, after_batch: Callable[[Days], None] | None = None) -> None:
-        """Go on from the saved progress. ``after_batch`` is told which days each batch touched."""
+    def run(self, pace: Pace, after_batch: Callable[[DataFrame], None] | None = None) -> None:
+        """Go on from the saved progress. ``after_batch`` is given each batch's valid messages."""
         if self.from_stored:
             for_each(self.tables.spark, self._start_collection, self.topics)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            days = self._consume(batch, batch_id)
-            if days and after_batch:
-                after_batch(days)
+            self._consume(batch, batch_id)
+            if after_batch:
+                after_batch(self.inbox(*(topic.name for topic in self.topics), batch_id=batch_id))
 
         progress = child(self.folder, "progress")
         records = open_stream(self.tables, "topic_records", progress, pace)
         run_batches(self._routed(records), progress, pace, handle)
 
     def _start_collection(self, topic: Topic) -> None:
-        collection = self.collection(topic)
-        if not is_complete(self.tables.spark, collection.path):
-            collection.write(self._from_scratch(topic))
+        stored = as_versions(self.tables[topic.table], before_all_messages())
+        self.collection(topic).start(stored.withColumn("day", utc_day()))
 
-    def _consume(self, batch: DataFrame, batch_id: int) -> Days:
-        first_try = claim(self.tables.spark, child(self.folder, "progress", "begun", str(batch_id)))
-        filed = file_batch(batch, batch_id, child(self.folder, "inbox"), ["route", "day"])
+    def _consume(self, batch: DataFrame, batch_id: int) -> None:
+        stamped = batch.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "route")
+        write_partitions(stamped, child(self.folder, "inbox"), ["route", "batch_id"])
 
         def merge(topic: Topic) -> None:
-            days = {day for route, day in filed if route == topic.name}
-            collection = self.collection(topic)
-            if days and first_try:
-                arrived = self.inbox(topic.name).read(days).where(F.col("batch_id") == batch_id)
-                collection.write(_upsert(topic, collection.read(days), arrived), days)
-            elif days:
-                # The last try may have died while it exchanged a day's files, so trust none.
-                collection.write(self._from_scratch(topic, days), days)
+            arrived = in_message_order(self.inbox(topic.name, batch_id=batch_id))
+            self.collection(topic).apply(arrived.withColumn("doc_id", topic.doc_id()), batch_id)
 
         for_each(self.tables.spark, merge, self.topics)
-        return {day for route, day in filed if route != QUARANTINE}
 
     def _routed(self, records: DataFrame) -> DataFrame:
-        """The decoded records with their inbox route. Rejects go under the day of their arrival."""
+        """The decoded records with their inbox route. Only rejects keep their payload."""
         others = [topic.name for topic in TOPICS if topic not in self.topics]
         rejected = F.col("reason").isNotNull()
         return decode_records(records.where(~F.col("topic").isin(others))).withColumns(
             {
                 "payload": F.when(rejected, F.col("payload")),
                 "route": F.when(rejected, QUARANTINE).otherwise(F.col("topic")),
-                "day": F.when(rejected, F.col("broker_time").cast("date")).otherwise(F.col("day")),
             }
         )
-
-    def _from_scratch(self, topic: Topic, days: Days | None = None) -> DataFrame:
-        """The documents of ``days``, or of all days, from the stored table and the inbox."""
-        if self.from_stored:
-            stored = self.tables[topic.table]
-        else:
-            stored = empty_frame(self.tables.spark, TABLES[topic.table])
-        if days is not None:
-            stored = stored.where(epoch_on_days(days))
-        documents = as_versions(stored, before_all_messages()).withColumn("day", utc_day())
-        inbox = self.inbox(topic.name)
-        return _upsert(topic, documents, inbox.read(days)) if inbox.days() else documents
-
-
-def _upsert(topic: Topic, documents: DataFrame, messages: DataFrame) -> DataFrame:
-    arrivals = in_message_order(messages).withColumn("doc_id", topic.doc_id())
-    versions = documents.unionByName(arrivals.select(*documents.columns))
-    return keyed_upsert(versions, ["day", *topic.key], ["doc_id", *topic.header], [topic.payload])

@@ -2,26 +2,30 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from pacegrid.functions.days import epoch_on_days, on_days, utc_day
-from pacegrid.functions.numeric import sum_or_zero
-from pacegrid.functions.readings import quantity_sum
+from pacegrid.functions.days import utc_day
+from pacegrid.functions.readings import quantity_count
+from pacegrid.functions.sums import exact_terms, exact_total, narrow
 from pacegrid.operators.ordering import version_history
 from pacegrid.operators.relational import join_groups, union_tagged
 from pacegrid.operators.upsert import keyed_upsert
 from pacegrid.parallel import on_all_cores
-from pacegrid.schemas import ACTIVITY_TYPES
-from pacegrid.sources.day_table import DayTable, days_of
+from pacegrid.plans.activity import FEEDS, score_totals
+from pacegrid.plans.daily import with_daily_index
+from pacegrid.plans.regions import in_regions
+from pacegrid.sources.journaled_table import JournaledTable
 from pacegrid.sources.tables import Source, Tables, open_tables
-from pacegrid.storage import Location, child, is_complete, materialize, output_folder
+from pacegrid.storage import Location, child, materialize, output_folder, release
 from pacegrid.streaming.messages import (
     ACTIVITIES,
     FACILITIES,
     MESSAGE_ORDER,
     TOPICS,
     before_all_messages,
+    document_total,
     in_message_order,
     on_topic,
     valid_messages,
@@ -31,24 +35,41 @@ from pacegrid.streaming.messages import (
 # Identifies a document of either topic; the other topic's column is null.
 DOCUMENT = ("topic", "city_code", "activity_type", "place_id", "epoch_s")
 
-DAILY_TOTALS = "city_code bigint, day date, feed string, total double"
-
-
-def _amount() -> Column:
-    return F.when(on_topic(FACILITIES), F.col("accesses")).otherwise(quantity_sum()).alias("amount")
+_TOTAL_KEY = ("city_code", "day", "feed")
+
+
+def _versions(documents: DataFrame) -> DataFrame:
+    """Documents or messages without their lists. ``measured`` says that they hold a figure."""
+    return documents.select(
+        *DOCUMENT,
+        "version",
+        "doc_id",
+        "region",
+        "typology",
+        utc_day().alias("day"),
+        F.when(on_topic(FACILITIES), "accesses")
+        .when(F.col("activity_type").isin(*FEEDS[1:]), F.col("activity_type"))
+        .alias("feed"),
+        document_total().alias("amount"),
+        (F.col("accesses").isNotNull() | (quantity_count() > 0)).alias("measured"),
+    )
 
 
 def _stored_versions(tables: Tables) -> DataFrame:
     stored = union_tagged({topic.name: tables[topic.table] for topic in TOPICS}, "topic")
-    version = before_all_messages().alias("version")
-    return stored.select(*DOCUMENT, version, "region", "typology", _amount(), "doc_id")
+    return _versions(stored.withColumn("version", before_all_messages()))
 
 
 def _message_versions(tables: Tables) -> DataFrame:
-    version = F.struct(*MESSAGE_ORDER).alias("version")
-    unnamed = F.lit(None).cast("string").alias("doc_id")
     messages = valid_messages(on_all_cores(tables["topic_records"]), *TOPICS)
-    return messages.select(*DOCUMENT, version, "region", "typology", _amount(), unnamed)
+    unnamed = {"version": F.struct(*MESSAGE_ORDER), "doc_id": F.lit(None).cast("string")}
+    return _versions(messages.withColumns(unnamed))
+
+
+def _with_stored(messages: DataFrame, tables: Tables, on: Sequence[str]) -> DataFrame:
+    """The messages, and the stored documents that agree with one of them in the columns ``on``."""
+    touched = messages.select(*on).distinct()
+    return join_groups(_stored_versions(tables), touched, on, "left_semi").unionByName(messages)
 
 
 def city_time_upsert(
@@ -69,6 +90,7 @@ def city_time_upsert(
         keyed_upsert(versions, key, header, payload, F.count("*").alias("messages"))
         .select(*key, *header, *payload, "messages", mislabelled.alias("mislabelled"))
         .withColumnRenamed("list_length", "readings")
+        .withColumn("total_quantity", narrow(F.col("total_quantity")))
     )
 
 
@@ -82,9 +104,7 @@ def correction_history(spark: SparkSession, source: Source) -> DataFrame:
     header = F.struct("region", "typology").alias("header")
     content = F.struct("doc_id", header, "amount").alias("content")
     messages = materialize(_message_versions(tables).distinct())
-    stored = _stored_versions(tables).where(epoch_on_days(days_of(messages, utc_day())))
-    corrected = join_groups(stored, messages.select(*DOCUMENT).distinct(), DOCUMENT, "left_semi")
-    versions = corrected.unionByName(messages).select(*DOCUMENT, "version", content)
+    versions = _with_stored(messages, tables, DOCUMENT).select(*DOCUMENT, "version", content)
     new_id = F.when(on_topic(FACILITIES), FACILITIES.doc_id()).otherwise(ACTIVITIES.doc_id())
     return (
         version_history(versions, DOCUMENT, "version", "content")
@@ -103,13 +123,22 @@ def correction_history(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _daily_totals(documents: DataFrame) -> DataFrame:
-    measured = on_topic(FACILITIES) | F.col("activity_type").isin(*ACTIVITY_TYPES)
-    feed = F.coalesce("activity_type", F.lit("accesses"))
-    return (
-        documents.where(measured)
-        .groupBy("city_code", utc_day().alias("day"), feed.alias("feed"))
-        .agg(sum_or_zero("amount").alias("total"))
-    )
+    """The sums are exact, so the same figures give the same total in any order."""
+    terms = documents.where(F.col("feed").isNotNull()).withColumns(exact_terms("amount"))
+    per_scale = terms.groupBy(*_TOTAL_KEY, "scale").agg(F.sum("digits").alias("digits"))
+    return per_scale.groupBy(*_TOTAL_KEY).agg(exact_total().alias("total"))
+
+
+def daily_totals_table(spark: SparkSession, output: str) -> JournaledTable:
+    """The totals per municipality, day and feed, each with the ``refresh`` that last set it."""
+    schema = "city_code bigint, day date, feed string, total double, refresh int"
+
+    def newest(rows: DataFrame) -> DataFrame:
+        last = F.max_by("total", "refresh").alias("total"), F.max("refresh").alias("refresh")
+        return rows.groupBy(*_TOTAL_KEY).agg(*last)
+
+    path = child(output, "daily_totals")
+    return JournaledTable(spark, path, StructType.fromDDL(schema), _TOTAL_KEY, newest)
 
 
 def daily_totals_refresh(
@@ -118,29 +147,76 @@ def daily_totals_refresh(
     """Bring the table ``daily_totals`` up to date with the messages, and return what changed.
 
     The table holds a total per municipality, day and feed, and is first built from the stored
-    documents if it is absent. Only days with messages are totalled again, and only days with a
-    difference are rewritten. A second run on the same messages therefore changes nothing.
+    documents if it is absent. Only the groups with a message are totalled again, and only those
+    with a difference are written. A second run on the same messages therefore changes nothing.
     """
     tables = open_tables(spark, source)
-    table = DayTable(spark, child(output_folder(spark, output), "daily_totals"), DAILY_TOTALS)
-    stored = _stored_versions(tables)
-    if not is_complete(spark, table.path):
-        table.write(_daily_totals(stored))
+    table = daily_totals_table(spark, output_folder(spark, output))
+    table.start(_daily_totals(_stored_versions(tables)).withColumn("refresh", F.lit(-1)))
 
     messages = materialize(_message_versions(tables))
-    touched = days_of(messages, utc_day())
-    documents = (
-        stored.where(epoch_on_days(touched))
-        .unionByName(messages)
-        .groupBy(*DOCUMENT)
-        .agg(F.max_by("amount", "version").alias("amount"))
+    versions = _with_stored(messages, tables, _TOTAL_KEY).groupBy(*DOCUMENT, "day", "feed")
+    after = _daily_totals(versions.agg(F.max_by("amount", "version").alias("amount")))
+    before = table.matching(messages, _TOTAL_KEY, "city_code")
+    before = before.select(*_TOTAL_KEY, F.col("total").alias("old_total"))
+    compared = join_groups(after, before, _TOTAL_KEY, "left")
+    changes = materialize(compared.where(~F.col("total").eqNullSafe(F.col("old_total"))))
+    release(messages)
+
+    refresh = table.next_batch()
+    table.apply(changes.withColumn("refresh", F.lit(refresh)), refresh)
+    kind = F.when(F.col("old_total").isNull(), "insert").otherwise("update").alias("change_kind")
+    return changes.select(*_TOTAL_KEY, kind, "old_total", F.col("total").alias("new_total"))
+
+
+def _totals_in_force(versions: DataFrame) -> DataFrame:
+    """Per day and region, the totals of the versions in force ``since`` one date ``until`` another.
+
+    A null date leaves that end open. A document is first reduced to one version per date.
+    """
+    nightly = versions.where(F.col("feed").isNotNull()).groupBy(
+        *DOCUMENT, "day", "feed", F.col("version.broker_time").cast("date").alias("since")
+    )
+    figure = F.when(F.col("measured"), F.col("amount"))
+    history = Window.partitionBy(*DOCUMENT).orderBy("since")
+    totals = (F.sum(F.when(F.col("feed") == x, F.col("amount"))).alias(f"total_{x}") for x in FEEDS)
+    return (
+        nightly.agg(
+            F.min_by("region", "version").alias("region"),
+            F.max_by(figure, "version").alias("amount"),
+        )
+        .withColumn("region", F.first("region").over(history))
+        .withColumn("until", F.lead("since").over(history))
+        .groupBy("day", "region", "since", "until")
+        .agg(*totals)
     )
-    keys = ["city_code", "day", "feed"]
-    before = table.read(touched).withColumnRenamed("total", "old_total")
-    compared = materialize(join_groups(_daily_totals(documents), before, keys, "left"))
 
-    changes = compared.where(~F.col("total").eqNullSafe(F.col("old_total")))
-    if changed := days_of(changes):
-        table.write(compared.where(on_days(F.col("day"), changed)).drop("old_total"), changed)
-    kind = F.when(F.col("old_total").isNull(), "insert").otherwise("update").alias("change_kind")
-    return changes.select(*keys, kind, "old_total", F.col("total").alias("new_total"))
+
+def index_revisions(spark: SparkSession, source: Source) -> DataFrame:
+    """How each night's messages revised the daily index, rebuilt from the log in one pass.
+
+    For every ``run_date`` and each day that a message logged on it reports on: the regions' index
+    as it stood the night before and that night, null where a region had none. No edition is
+    replayed. Each version of a document is counted once, under the dates between which it held.
+    """
+    tables = open_tables(spark, source)
+    messages = materialize(_message_versions(tables))
+    in_force = in_regions(_totals_in_force(_with_stored(messages, tables, ["day"])), tables)
+    run_date, edition = F.col("run_date"), F.col("edition")
+    editions = (
+        messages.select(F.col("version.broker_time").cast("date").alias("run_date"), "day")
+        .distinct()
+        .withColumn("edition", F.explode(F.array(F.date_sub(run_date, 1), run_date)))
+    )
+    totals = (
+        in_force.join(editions, "day")
+        .where(F.col("since").isNull() | (F.col("since") <= edition))
+        .where(F.col("until").isNull() | (edition < F.col("until")))
+        .groupBy("run_date", "edition", "day", "region")
+        .agg(*(F.sum(f"total_{feed}").alias(f"total_{feed}") for feed in FEEDS))
+    )
+    index = with_daily_index(score_totals(totals, ["run_date", "edition", "day"]), tables)
+    return index.groupBy("run_date", "day", "region").agg(
+        F.max(F.when(edition < run_date, F.col("index_value"))).alias("old_value"),
+        F.max(F.when(edition == run_date, F.col("index_value"))).alias("new_value"),
+    )

@@ -6,19 +6,21 @@ never take each other's progress for their own.
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacegrid.functions.days import Days
 from pacegrid.functions.readings import list_length, quantity_sum
-from pacegrid.operators.relational import join_groups, union_tagged
+from pacegrid.functions.sums import narrow
+from pacegrid.operators.relational import align_columns, join_groups, union_tagged
+from pacegrid.operators.upsert import FIRST_VERSION, LAST_VERSION
 from pacegrid.plans.daily import daily_results, index_by_day
 from pacegrid.plans.density import regional_density
-from pacegrid.plans.index import TOTALS, index_with_indicators, latest_stamp, publish_result
+from pacegrid.plans.index import TOTALS, index_with_indicators, publish_result
+from pacegrid.sources.day_table import days_of
 from pacegrid.sources.tables import Source, open_tables
 from pacegrid.storage import Location, checkpoint, child, is_complete, materialize, output_folder
-from pacegrid.streaming.consumer import Consumer
-from pacegrid.streaming.messages import ACTIVITIES, FACILITIES, Topic
+from pacegrid.streaming.consumer import QUARANTINE, Consumer
+from pacegrid.streaming.messages import ACTIVITIES, FACILITIES, TOPICS, Topic, document_total
 from pacegrid.streaming.runner import Pace
 
 
@@ -37,7 +39,7 @@ def ingest_activities(
     """Upsert the activity messages into a copy of the stored documents, and summarize each one.
 
     A document is known by city, type and time. A later message replaces its list of readings as a
-    whole, and nothing else.
+    whole, and nothing else. A total that does not fit 64 bits is null.
     """
     return _ingest(spark, source, output, pace, ACTIVITIES).select(
         "doc_id",
@@ -45,7 +47,7 @@ def ingest_activities(
         "day",
         "region",
         list_length().alias("readings"),
-        quantity_sum().alias("total_quantity"),
+        narrow(quantity_sum()).alias("total_quantity"),
     )
 
 
@@ -60,21 +62,63 @@ def ingest_accesses(
     return documents.select("doc_id", *FACILITIES.key, "day", *FACILITIES.header, "accesses")
 
 
+def _stored_documents(consumer: Consumer) -> DataFrame:
+    collections = {topic.name: consumer.collection(topic).read() for topic in TOPICS}
+    return union_tagged(collections, "topic").withColumn("total", document_total())
+
+
 def consumption_report(consumer: Consumer) -> DataFrame:
     """Per topic and day, from what is stored: distinct messages, documents, and their total."""
+    messages = F.count_distinct("partition_no", "offset_no").alias("messages")
+    totals = F.count("*").alias("documents"), F.sum("total").alias("total")
+    received = consumer.inbox(ACTIVITIES.name, FACILITIES.name).groupBy("topic", "day")
+    stored = _stored_documents(consumer).groupBy("topic", "day")
+    return join_groups(received.agg(messages), stored.agg(*totals), ["topic", "day"])
+
+
+def partition_report(consumer: Consumer) -> DataFrame:
+    """Per partition, from what is stored: how far it was read, and what became of its records."""
+    partition, documents = ["topic", "partition_no"], _stored_documents(consumer)
+    deliveries = consumer.inbox(ACTIVITIES.name, FACILITIES.name, QUARANTINE)
+    records = deliveries.select(*partition, "offset_no", "reason").distinct().groupBy(*partition)
+
+    def set_by(version: str):
+        source = F.col(version)["partition_no"]
+        return documents.where(source.isNotNull()).groupBy("topic", source.alias("partition_no"))
+
+    figures = [
+        records.agg(
+            (F.max("offset_no") + 1).alias("next_offset"),
+            F.count("reason").alias("rejected"),
+            F.count("*").alias("records"),
+        ),
+        set_by(FIRST_VERSION).agg(F.count("*").alias("inserted")),
+        set_by(LAST_VERSION).agg(
+            F.count("*").alias("current_docs"), F.sum("total").alias("current_total")
+        ),
+    ]
+    updated = (F.col("records") - F.col("rejected") - F.col("inserted")).alias("updated")
+    counts = "next_offset", "rejected", "inserted", updated, "current_docs", "current_total"
+    return align_columns(figures, partition).fillna(0).select(*partition, *counts)
+
+
+def live_consumer(
+    spark: SparkSession,
+    source: Source,
+    output: Location | None = None,
+    pace: Pace = Pace(every="10 seconds"),
+) -> DataFrame:
+    """Keep the consumer of both topics on while records arrive, and report on it once it stops.
 
-    def per_day(topic: Topic, amount: Column) -> DataFrame:
-        messages = F.count_distinct("partition_no", "offset_no").alias("messages")
-        totals = F.count("*").alias("documents"), F.sum(amount.cast("double")).alias("total")
-        received = consumer.inbox(topic.name).read().groupBy("day").agg(messages)
-        stored = consumer.collection(topic).read().groupBy("day").agg(*totals)
-        return join_groups(received, stored, ["day"])
-
-    reports = {
-        ACTIVITIES.name: per_day(ACTIVITIES, quantity_sum()),
-        FACILITIES.name: per_day(FACILITIES, F.col("accesses")),
-    }
-    return union_tagged(reports, "topic").select("topic", "day", "messages", "documents", "total")
+    It stays on, idle or not, until ``pace.keep_on`` returns, and then finishes its batch. The
+    report has each partition's ``next_offset``, how many of its records were ``rejected``,
+    ``inserted`` a document or ``updated`` one, and the number and total of the documents whose
+    current version came from it.
+    """
+    folder = child(output_folder(spark, output), "live_consumer")
+    consumer = Consumer(open_tables(spark, source), folder)
+    consumer.run(pace)
+    return partition_report(consumer)
 
 
 def consumer_restart(
@@ -105,33 +149,35 @@ def topics_to_index(
     output = output_folder(spark, output)
     consumer = Consumer(open_tables(spark, source), child(output, "index_consumer"))
     consumer.run(pace)
-    merged = consumer.merged_tables()
-    index = checkpoint(index_with_indicators(merged).select("region", *TOTALS, "index_value"))
-    as_of = latest_stamp(merged)
-    publish_result(index, as_of, output)
-    return index.withColumn("as_of", F.lit(as_of).cast("bigint"))
+    merged = index_with_indicators(consumer.merged_tables())
+    index = checkpoint(merged.select("region", *TOTALS, "index_value", "as_of"))
+    publish_result(index, output)
+    return index
 
 
 def stream_daily_index(
-    spark: SparkSession,
-    source: Source,
-    output: Location | None = None,
-    pace: Pace = Pace(batches=2),
+    spark: SparkSession, source: Source, output: Location | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the stored daily index current while messages and late corrections arrive.
 
     A correction can move a day's range, and with it the index of every region. So after each batch
     the days that it touched are worked out again from the collections, and no others.
+
+    The table lies with the stream's progress, where no batch job can change it unnoticed. Serve it
+    by giving ``index_lookup`` the folder ``<output>/daily_index_consumer``.
     """
-    tables, output = open_tables(spark, source), output_folder(spark, output)
-    consumer = Consumer(tables, child(output, "daily_index_consumer"))
-    results = daily_results(spark, output)
+    tables = open_tables(spark, source)
+    consumer = Consumer(tables, child(output_folder(spark, output), "daily_index_consumer"))
+    results = daily_results(spark, consumer.folder)
     density = materialize(regional_density(tables))
     if not is_complete(spark, results.path):
         results.write(index_by_day(tables, density=density))
 
-    def refresh(days: Days) -> None:
-        results.write(index_by_day(consumer.merged_tables(days), days, density), days)
+    def refresh(messages: DataFrame) -> None:
+        # Only a day with searches has an index, however many days the senders name.
+        searched = F.col("day") == F.col("search_date")
+        if days := days_of(messages.join(tables["search_interest"], searched, "left_semi")):
+            results.write(index_by_day(consumer.merged_tables(days), days, density), days)
 
     consumer.run(pace, after_batch=refresh)
     return results.read()

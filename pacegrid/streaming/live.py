@@ -1,6 +1,8 @@
 """Live views of the message log and of the device uploads.
 
 Each keeps its table and its progress in a folder of its own under ``output``, and resumes there.
+Sums are stored under the region as it was sent and given its canonical name when they are read, so
+a new alias applies to the past too. A total that does not fit 64 bits reads as null.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +10,10 @@ from pyspark.sql import functions as F
 
 from pacegrid.functions.days import hour_start, midnight_epoch
 from pacegrid.functions.numeric import sum_or_zero
-from pacegrid.operators.relational import align_columns
-from pacegrid.operators.upsert import keyed_upsert
+from pacegrid.functions.sums import exact_terms, exact_total, narrow, wide_sum
+from pacegrid.operators.upsert import FIRST_VERSION, LAST_VERSION, keyed_upsert
 from pacegrid.plans.demand import expected_accesses
-from pacegrid.plans.devices import latest_uploads
+from pacegrid.plans.devices import by_activity_type
 from pacegrid.plans.regions import in_regions, with_canonical_region
 from pacegrid.sources.tables import Source, open_tables
 from pacegrid.storage import Location, child, materialize, output_folder
@@ -23,23 +25,32 @@ from pacegrid.streaming.messages import (
     Topic,
     decode_records,
     in_message_order,
-    on_topic,
     valid_messages,
     with_list_summary,
 )
 from pacegrid.streaming.runner import Pace
-from pacegrid.streaming.views import Transform, append_once, keep_current
+from pacegrid.streaming.views import Latest, append_once, keep_current
 
 LOG = "topic_records"
 
+_PAYLOAD_SUMMARIES = {ACTIVITIES: ("quantities", "total_quantity"), FACILITIES: ("accesses",)}
 
-def _summarized_messages(*topics: Topic) -> Transform:
-    return lambda records: with_list_summary(valid_messages(records, *topics))
 
+def _latest_documents(*topics: Topic) -> Latest:
+    """The documents that the messages alone give, with their lists reduced to count and sum."""
+    subject = list(dict.fromkeys(name for topic in topics for name in topic.subject))
+    header = list(dict.fromkeys(name for topic in topics for name in topic.header))
+    payload = [name for topic in topics for name in _PAYLOAD_SUMMARIES[topic]]
+    key = [*subject, "epoch_s"]
 
-def _final_documents(messages: DataFrame, topic: Topic, *payload: str) -> DataFrame:
-    versions = in_message_order(messages.where(on_topic(topic)))
-    return keyed_upsert(versions, ["day", *topic.key], topic.header, payload)
+    def versions(records: DataFrame) -> DataFrame:
+        messages = in_message_order(with_list_summary(valid_messages(records, *topics)))
+        return messages.select("day", *key, *header, FIRST_VERSION, *payload, LAST_VERSION)
+
+    def upsert(rows: DataFrame) -> DataFrame:
+        return keyed_upsert(rows, ["day", *key], header, payload)
+
+    return Latest(LOG, versions, upsert, key, subject)
 
 
 def message_quarantine(
@@ -63,72 +74,67 @@ def stream_access_totals(
     spark: SparkSession, source: Source, output: Location | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Live daily accesses per region and typology. A corrected figure counts once."""
-    tables = open_tables(spark, source)
+    tables, group = open_tables(spark, source), ["day", "region", "typology"]
 
-    def totals(messages: DataFrame) -> DataFrame:
-        documents = _final_documents(messages, FACILITIES, "accesses")
-        return (
-            in_regions(documents.where(F.col("typology").isNotNull()), tables)
-            .groupBy("day", "region", "typology")
-            .agg(F.count("*").alias("documents"), F.sum("accesses").alias("total_accesses"))
-        )
+    def totals(documents: DataFrame) -> DataFrame:
+        terms = documents.dropna(subset=["region", "typology"]).withColumns(exact_terms("accesses"))
+        sums = F.count("*").alias("documents"), F.sum("digits").alias("digits")
+        return terms.groupBy(*group, "scale").agg(*sums)
 
     folder = child(output_folder(spark, output), "access_totals")
-    return keep_current(tables, LOG, folder, pace, _summarized_messages(FACILITIES), totals)
+    latest = _latest_documents(FACILITIES)
+    view = keep_current(tables, folder, pace, latest, [*group, "scale"], totals)
+    figures = F.sum("documents").alias("documents"), exact_total().alias("total_accesses")
+    return in_regions(view, tables).groupBy(*group).agg(*figures)
 
 
 def stream_activity_means(
     spark: SparkSession, source: Source, output: Location | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Live daily mean reading per region and type. A corrected list replaces the earlier one."""
-    tables = open_tables(spark, source)
+    tables, group = open_tables(spark, source), ["day", "region", "activity_type"]
 
-    def means(messages: DataFrame) -> DataFrame:
-        documents = _final_documents(messages, ACTIVITIES, "quantities", "total_quantity")
-        return (
-            in_regions(documents.where(F.col("quantities") > 0), tables)
-            .groupBy("day", "region", "activity_type")
-            .agg(
-                F.sum("quantities").alias("readings"),
-                F.sum("total_quantity").alias("total_quantity"),
-            )
-            .withColumn("mean_quantity", F.col("total_quantity") / F.col("readings"))
-        )
+    def totals(lists: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("quantities", "total_quantity"))
+        return lists.groupBy(*group).agg(*sums)
 
     folder = child(output_folder(spark, output), "activity_means")
-    return keep_current(tables, LOG, folder, pace, _summarized_messages(ACTIVITIES), means)
+    view = keep_current(tables, folder, pace, _latest_documents(ACTIVITIES), group, totals)
+    readings, total = F.col("quantities"), F.col("total_quantity")
+    return totals(in_regions(view, tables)).select(
+        *group,
+        readings.alias("readings"),
+        narrow(total).alias("total_quantity"),
+        (total.cast("double") / readings).alias("mean_quantity"),
+    )
 
 
 def stream_city_day_join(
     spark: SparkSession, source: Source, output: Location | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Steps beside accesses per municipality and day, showing which side has yet to arrive."""
-
-    def both_sides(messages: DataFrame) -> DataFrame:
-        keys = ["city_code", "day"]
-        step_lists = messages.where(F.col("activity_type") == "steps")
-        steps = (
-            _final_documents(step_lists, ACTIVITIES, "quantities", "total_quantity")
-            .groupBy(*keys)
-            .agg(
-                F.sum("quantities").alias("step_readings"),
-                F.sum("total_quantity").alias("total_steps"),
-            )
-        )
-        accesses = (
-            _final_documents(messages, FACILITIES, "accesses")
-            .groupBy(*keys)
-            .agg(
-                F.count_distinct("place_id").alias("reporting_places"),
-                F.sum("accesses").alias("total_accesses"),
-            )
-        )
-        complete = F.col("step_readings").isNotNull() & F.col("reporting_places").isNotNull()
-        return align_columns([steps, accesses], keys).withColumn("complete", complete)
-
-    tables = open_tables(spark, source)
+    group, is_steps = ["city_code", "day"], F.col("activity_type") == "steps"
+
+    def both_sides(documents: DataFrame) -> DataFrame:
+        counted = documents.where(is_steps | F.col("place_id").isNotNull())
+        sums = counted.withColumns(exact_terms("accesses")).groupBy(*group, "scale")
+        places = counted.groupBy(*group).agg(F.count_distinct("place_id").alias("places"))
+        return sums.agg(
+            F.count_if(is_steps).alias("step_lists"),
+            *(F.sum(name).alias(name) for name in ("quantities", "total_quantity", "digits")),
+        ).unionByName(places, allowMissingColumns=True)
+
+    tables, latest = open_tables(spark, source), _latest_documents(*TOPICS)
     folder = child(output_folder(spark, output), "city_days")
-    return keep_current(tables, LOG, folder, pace, _summarized_messages(*TOPICS), both_sides)
+    view = keep_current(tables, folder, pace, latest, [*group, "scale"], both_sides)
+    has_steps, has_accesses = sum_or_zero("step_lists") > 0, sum_or_zero("places") > 0
+    return view.groupBy(*group).agg(
+        F.when(has_steps, sum_or_zero("quantities")).alias("step_readings"),
+        F.when(has_steps, narrow(sum_or_zero("total_quantity"))).alias("total_steps"),
+        F.when(has_accesses, F.sum("places")).alias("reporting_places"),
+        F.when(has_accesses, exact_total()).alias("total_accesses"),
+        (has_steps & has_accesses).alias("complete"),
+    )
 
 
 def stream_enriched_accesses(
@@ -171,21 +177,27 @@ def stream_topic_traffic(
             F.col("reason").isNotNull().alias("rejected"),
             (F.col("epoch_s") < midnight_epoch(arrival)).alias("late"),
             F.octet_length("payload").alias("bytes"),
+            F.lit(1).cast("bigint").alias("deliveries"),
         )
 
-    def hourly(deliveries: DataFrame) -> DataFrame:
-        records = deliveries.groupBy(*deliveries.drop("batch_id").columns).count()
-        return records.groupBy("topic", "day", "hour_start").agg(
-            F.sum("count").alias("deliveries"),
+    def count_copies(copies: DataFrame) -> DataFrame:
+        records = copies.groupBy(*copies.drop("deliveries").columns)
+        return records.agg(F.sum("deliveries").alias("deliveries"))
+
+    def hourly(records: DataFrame) -> DataFrame:
+        return records.groupBy(*group).agg(
+            F.sum("deliveries").alias("deliveries"),
             F.count("*").alias("records"),
             F.count_if("rejected").alias("rejected"),
             F.count_if("late").alias("late"),
             sum_or_zero("bytes").alias("payload_bytes"),
         )
 
-    tables = open_tables(spark, source)
+    tables, group = open_tables(spark, source), ["topic", "day", "hour_start"]
+    record = ["offset_no", "partition_no", "topic"]
+    latest = Latest(LOG, measures, count_copies, key=record, subject=record)
     folder = child(output_folder(spark, output), "traffic")
-    return keep_current(tables, LOG, folder, pace, measures, hourly).drop("day")
+    return keep_current(tables, folder, pace, latest, group, hourly).drop("day")
 
 
 def stream_device_totals(
@@ -193,20 +205,25 @@ def stream_device_totals(
 ) -> DataFrame:
     """Live daily totals per municipality, counting only each device's latest upload.
 
-    A later upload withdraws the earlier one, even from another municipality.
+    A later upload withdraws the earlier one, even from another municipality. Ties go to the greater
+    count and then to the greater city code.
     """
+    feed, group = ["device", "activity_type"], ["city_code", "day", "activity_type"]
 
-    def placed(logs: DataFrame) -> DataFrame:
-        return logs.dropna(subset=["city_code", "log_date"]).withColumnRenamed("log_date", "day")
+    def uploads(logs: DataFrame) -> DataFrame:
+        placed = logs.dropna(subset=["city_code", "log_date"]).withColumnRenamed("log_date", "day")
+        return by_activity_type(placed, ["day", "device", "received_at", "city_code"])
 
-    def totals(logs: DataFrame) -> DataFrame:
-        return (
-            latest_uploads(logs.withColumnRenamed("day", "log_date"))
-            .groupBy("city_code", F.col("log_date").alias("day"), "activity_type")
-            .agg(F.count("*").alias("devices"), F.sum("quantity").alias("total_quantity"))
-        )
+    def last_received(rows: DataFrame) -> DataFrame:
+        last = F.max(F.struct("received_at", "quantity", "city_code")).alias("last")
+        return rows.groupBy("day", *feed).agg(last).select("day", *feed, "last.*")
 
-    tables = open_tables(spark, source)
+    def totals(counted: DataFrame) -> DataFrame:
+        sums = F.count("*").alias("devices"), wide_sum("quantity").alias("total_quantity")
+        return counted.groupBy(*group).agg(*sums)
+
+    latest = Latest("device_logs", uploads, last_received, key=feed, subject=feed)
     folder = child(output_folder(spark, output), "device_totals")
-    view = keep_current(tables, "device_logs", folder, pace, placed, totals)
-    return view.withColumnRenamed("day", "log_date")
+    view = keep_current(open_tables(spark, source), folder, pace, latest, group, totals)
+    narrowed = view.withColumn("total_quantity", narrow(F.col("total_quantity")))
+    return narrowed.withColumnRenamed("day", "log_date")

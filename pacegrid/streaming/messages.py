@@ -135,3 +135,8 @@ def with_list_summary(documents: DataFrame) -> DataFrame:
         "total_quantity": quantity_sum(),
     }
     return documents.withColumns(summary).drop("activity")
+
+
+def document_total() -> Column:
+    """What a document of either topic counts, as a double: its accesses, or its quantities."""
+    return F.when(on_topic(FACILITIES), F.col("accesses")).otherwise(quantity_sum().cast("double"))

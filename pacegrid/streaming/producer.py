@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pacegrid.functions.days import midnight_epoch
 from pacegrid.functions.strict_json import encode_json
 from pacegrid.operators.ordering import SLICE, sorted_slices
+from pacegrid.operators.sampling import repeat_rows
 from pacegrid.parallel import on_all_cores
 from pacegrid.plans.devices import union_device_feeds
 from pacegrid.sources import kafka
@@ -20,8 +21,6 @@ from pacegrid.sources.tables import Source, open_tables
 from pacegrid.storage import Location, child, materialize, output_folder, store_table
 from pacegrid.streaming.messages import ACTIVITIES, FACILITIES, Topic, decode_records
 
-READINGS_PER_TASK = 100_000
-
 _READING = ("device", "quantity")
 
 
@@ -43,7 +42,7 @@ def _encode_whole(readings: DataFrame, by: Sequence[str]) -> DataFrame:
         .groupBy(*by)
         .agg(
             F.count("*").alias("readings"),
-            F.sum("quantity").alias("total_quantity"),
+            F.try_sum("quantity").alias("total_quantity"),
             F.to_json(ordered).alias("activity"),
         )
     )
@@ -53,7 +52,7 @@ def _join_pieces(pieces: DataFrame, by: Sequence[str], order: Sequence[str]) ->
     texts = F.sort_array(F.collect_list(F.struct(*order, "activity")))["activity"]
     return pieces.groupBy(*by).agg(
         F.sum("readings").alias("readings"),
-        F.sum("total_quantity").alias("total_quantity"),
+        F.try_sum("total_quantity").alias("total_quantity"),
         F.array_join(texts, ",").alias("activity"),
     )
 
@@ -61,7 +60,7 @@ def _join_pieces(pieces: DataFrame, by: Sequence[str], order: Sequence[str]) ->
 def _encode_in_slices(readings: DataFrame, by: Sequence[str]) -> DataFrame:
     """Count copies of a reading, encode each slice of the distinct ones, and join the slices."""
     distinct = readings.groupBy(*by, *_READING).agg(
-        F.count("*").alias("readings"), F.sum("quantity").alias("total_quantity")
+        F.count("*").alias("readings"), F.try_sum("quantity").alias("total_quantity")
     )
     element = F.to_json(F.struct(*_READING))
     copies = F.repeat(F.concat(F.lit(","), element), F.col("readings") - 1)
@@ -71,19 +70,20 @@ def _encode_in_slices(readings: DataFrame, by: Sequence[str]) -> DataFrame:
     return whole.withColumn("activity", F.concat(F.lit("["), "activity", F.lit("]")))
 
 
-def nest_readings(
-    readings: DataFrame, by: Sequence[str], limit: int = READINGS_PER_TASK
-) -> DataFrame:
+def nest_readings(readings: DataFrame, crowded: DataFrame) -> DataFrame:
     """Per group: its number of ``readings``, their total, and ``activity``, their JSON array.
 
-    The array is ordered by device and quantity. A group of more than ``limit`` readings is sorted
-    and encoded by many tasks, so the one that finishes its message only joins pieces of text.
+    The array is ordered by device and quantity. ``crowded`` has the columns that make a group, and
+    lists those to be sorted and encoded by many tasks; the one that finishes such a message only
+    joins pieces of text. ``readings`` is read once.
     """
+    by = crowded.columns
     readings = readings.select(*by, *_READING)
-    crowded = materialize(readings.groupBy(*by).count().where(F.col("count") > limit))
     if crowded.isEmpty():
         return _encode_whole(readings, by)
-    small, large = (readings.join(crowded, list(by), how) for how in ("left_anti", "left_semi"))
+    flagged = readings.join(crowded.withColumn("crowded", F.lit(True)), by, "left")
+    routed = materialize(flagged.fillna({"crowded": False}), "crowded")
+    small, large = routed.where(~F.col("crowded")), routed.where("crowded")
     return _encode_whole(small, by).unionByName(_encode_in_slices(large, by))
 
 
@@ -92,19 +92,25 @@ def publish_activity_messages(
     source: Source,
     output: Location | None = None,
     kafka_servers: str | None = None,
+    readings_per_task: int = 100_000,
 ) -> DataFrame:
     """Pack the device logs into one message per municipality, day and type, and publish them.
 
-    Readings without a date or a known city are set aside in ``unpublished_readings``.
+    Readings without a date or a known city are set aside in ``unpublished_readings``. The logs are
+    read twice: to find those and any message above ``readings_per_task``, and then to encode.
     """
     tables, output = open_tables(spark, source), output_folder(spark, output)
     cities = tables["municipalities"].select(F.col("istat").alias("city_code"), "region")
-    readings = union_device_feeds(spark, tables)
-    addressable = F.col("log_date").isNotNull() & (F.col("city_code") == F.col("istat"))
-    set_aside = readings.join(tables["municipalities"], addressable, "left_anti")
-    store_table(set_aside, child(output, "unpublished_readings"))
+    readings, key = union_device_feeds(spark, tables), ["city_code", "log_date", "activity_type"]
+    in_city = F.col("log_date").isNotNull() & (F.col("city_code") == F.col("istat"))
+    routed = readings.join(tables["municipalities"].select("istat"), in_city, "left")
+    stray = F.when(F.col("istat").isNull(), F.struct(*_READING)).alias("stray")
+    is_stray = F.col("stray").isNotNull()
+    counts = routed.groupBy(*key, stray).count()
+    exceptions = materialize(counts.where(is_stray | (F.col("count") > readings_per_task)))
+    set_aside = repeat_rows(exceptions.where(is_stray).select("*", "stray.*"))
+    store_table(set_aside.select(readings.columns), child(output, "unpublished_readings"))
 
-    key = ["city_code", "log_date", "activity_type"]
     header = encode_json(
         timestamp=F.col("epoch_s"),
         city_code=F.col("city_code"),
@@ -113,7 +119,7 @@ def publish_activity_messages(
     )
     payload = F.concat(F.rtrim(header, F.lit("}")), F.lit(',"activity":'), "activity", F.lit("}"))
     messages = (
-        nest_readings(readings.dropna(subset=key), key)
+        nest_readings(routed.dropna(subset="istat"), exceptions.where(~is_stray).select(key))
         .join(cities, "city_code")
         .withColumn("epoch_s", midnight_epoch("log_date").cast("double"))
         .withColumns({"message_key": ACTIVITIES.doc_id(), "payload": payload})

@@ -3,13 +3,13 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pacegrid.parallel import on_all_cores
 from pacegrid.schemas import TABLES
 from pacegrid.sources.tables import Tables
-from pacegrid.storage import child, exists, is_complete, is_file, store_table
+from pacegrid.storage import child, is_complete, is_file, store_table, total_size
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -18,60 +18,47 @@ _CENTURY_DAYS = 36_500
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream is run. By default it reads all that is there in one batch, and ends.
+    """How a stream is run. By default it reads all that is there, and ends.
 
-    ``batches`` is the least number of batches to read a stored log in. ``stop_after`` stops the
-    run after that many batches, even if input is left. ``every`` keeps it running instead, with a
-    batch of whatever has arrived at that interval, such as ``"5 minutes"``.
+    A batch is made of whole files, at least one and at most ``max_bytes`` together; the rest waits
+    for the next. ``batches`` lowers that bound so that a stored log takes so many batches, if it
+    has the files. ``stop_after`` stops the run after that many batches, even if input is left.
+
+    ``every`` keeps the stream on instead, looking for input at that interval, such as
+    ``"5 minutes"``. It stays on until ``keep_on``, which is given the running query, returns.
+    Saved progress can be resumed at any pace.
     """
 
     batches: int = 1
     stop_after: int | None = None
     every: str | None = None
-
-
-def _files(spark: SparkSession, path: str, schema: str) -> list[str]:
-    return spark.read.schema(schema).parquet(path).inputFiles()
-
-
-def _file_stream(spark: SparkSession, path: str, schema: str, **options: int) -> DataFrame:
-    if is_file(spark, path):
-        # A stream takes a folder or a pattern, but not a file.
-        folder, slash, name = path.rpartition("/")
-        path = f"{folder}{slash}{{{name}}}"
-    # By default, Spark would skip a file that is a week older than the newest it has read.
-    reader = spark.readStream.schema(schema).option("maxFileAge", f"{_CENTURY_DAYS}d")
-    return reader.options(**options).parquet(path)
+    max_bytes: int = 2**30
+    keep_on: Callable[[StreamingQuery], object] = StreamingQuery.awaitTermination
 
 
 def open_stream(tables: Tables, name: str, progress: str, pace: Pace) -> DataFrame:
     """The table ``name`` as a stream from its beginning. One that is a stream already is kept.
 
-    A batch is made of whole files. A log with fewer files than ``pace`` asks batches for is first
-    relayed to smaller ones in the folder ``progress``, each row only once however often it starts.
-    A log that was given as a DataFrame is copied there when the stream first starts.
+    A log that was given as a DataFrame is copied to the folder ``progress`` at the first start.
     """
-    spark, schema, path = tables.spark, TABLES[name], tables.path(name)
-    if tables[name].isStreaming:
-        return tables[name]
+    spark, log, path = tables.spark, tables[name], tables.path(name)
+    if log.isStreaming:
+        return log
     if path is None:
         path = child(progress, "given_rows")
         if not is_complete(spark, path):
-            store_table(tables[name], path)
-
-    batches = 1 if pace.every else pace.batches
-    files, segments = _files(spark, path, schema), child(progress, "segments")
-    if 0 < len(files) < batches or exists(spark, segments):
-        if pace.every:
-            raise ValueError(f"The stream in {progress} reads a relayed log, so it cannot stay on")
-        relay = _file_stream(spark, path, schema).repartition(batches).writeStream
-        relay.option("checkpointLocation", child(progress, "relay")).trigger(availableNow=True)
-        relay.start(segments, format="parquet").awaitTermination()
-        path, files = segments, _files(spark, segments, schema)
+            store_table(log, path)
 
-    per_batch = max(len(files) // batches, 1)
-    limit = {"maxFilesPerTrigger": per_batch} if batches > 1 else {}
-    return on_all_cores(_file_stream(spark, path, schema, **limit), files[:per_batch])
+    bound = pace.max_bytes
+    if pace.batches > 1 and not pace.every:
+        bound = min(bound, total_size(spark, path) // pace.batches + 1)
+    if is_file(spark, path):
+        # A stream takes a folder or a pattern, but not a file.
+        folder, slash, file = path.rpartition("/")
+        path = f"{folder}{slash}{{{file}}}"
+    # By default, Spark would skip a file that is a week older than the newest it has read.
+    reader = spark.readStream.options(maxFileAge=f"{_CENTURY_DAYS}d", maxBytesPerTrigger=bound)
+    return on_all_cores(reader.schema(TABLES[name]).parquet(path), log.inputFiles())
 
 
 def _run_one_batch(writer: DataStreamWriter) -> None:
@@ -84,6 +71,18 @@ def _run_one_batch(writer: DataStreamWriter) -> None:
         query.stop()
 
 
+def _finish_batch(query: StreamingQuery) -> None:
+    """Wait until the batch under way, if any, is saved. A failure of the stream is raised."""
+
+    def last_report() -> str | None:
+        return query.lastProgress and query.lastProgress["timestamp"]
+
+    before = last_report()
+    while not query.awaitTermination(0.05) and query.status["isTriggerActive"]:
+        if last_report() != before:
+            return
+
+
 def run_batches(stream: DataFrame, progress: str, pace: Pace, handle: BatchHandler) -> None:
     """Hand a stream to ``handle`` batch by batch, saving how far it got in the folder ``progress``.
 
@@ -99,6 +98,10 @@ def run_batches(stream: DataFrame, progress: str, pace: Pace, handle: BatchHandl
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = writer.trigger(**trigger).start()
     try:
-        query.awaitTermination()
+        if pace.every:
+            pace.keep_on(query)
+            _finish_batch(query)
+        else:
+            query.awaitTermination()
     finally:
         query.stop()

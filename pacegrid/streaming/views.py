@@ -1,44 +1,74 @@
 """Daily tables that a stream keeps current.
 
-A correction withdraws an earlier figure, and none is too late. A streaming aggregation would have
-to keep every key in its state for ever to allow that. Instead, each batch files the little that a
-view needs in a journal, and the days that it touched are summarized again from there.
+A correction withdraws an earlier figure, and none is too late. So a view stores the latest version
+of each key beside its sums. A batch looks up the keys that it touches, and adds the difference that
+it makes to them. The sums are exact, so a withdrawn figure leaves no trace.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pacegrid.sources.day_table import DayTable, days_of, file_batch
+from pacegrid.sources.journaled_table import JournaledTable
 from pacegrid.sources.tables import Tables
-from pacegrid.storage import checkpoint, child
+from pacegrid.storage import child, materialize, release
 from pacegrid.streaming.messages import RECORD_ID
 from pacegrid.streaming.runner import Pace, open_stream, run_batches
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def _filed_batches(stream: DataFrame, path: str) -> DayTable:
-    """The table that ``file_batch`` builds from a stream."""
-    return DayTable(stream.sparkSession, path, f"{stream.schema.toDDL()}, batch_id bigint")
+@dataclass(frozen=True)
+class Latest:
+    """What a view remembers of a ``log``.
+
+    ``extract`` takes entries from it, each with a ``day``. ``merge`` reduces those that agree in
+    the day and ``key`` to one. Entries that agree in the day and ``subject``, a part of the key,
+    are always summarized together. The subject's first column is never null.
+    """
+
+    log: str
+    extract: Transform
+    merge: Transform
+    key: Sequence[str]
+    subject: Sequence[str]
 
 
 def keep_current(
-    tables: Tables, log: str, folder: str, pace: Pace, extract: Transform, summarize: Transform
+    tables: Tables, folder: str, pace: Pace, latest: Latest, by: Sequence[str], summarize: Transform
 ) -> DataFrame:
-    """Maintain ``<folder>/current`` as ``summarize`` of all that ``extract`` takes from a log.
+    """Maintain ``<folder>/current`` as ``summarize`` of the latest entries, and return it.
 
-    Both keep a column ``day``, and ``summarize`` must not combine rows of different days.
+    ``summarize`` gives the columns ``by``, among them ``day``, and sums that add up over subjects.
+    A group whose sums are all zero is left out.
     """
-    progress = child(folder, "progress")
-    entries = extract(open_stream(tables, log, progress, pace))
-    journal = _filed_batches(entries, child(folder, "journal"))
-    view = DayTable(tables.spark, child(folder, "current"), summarize(journal.read([])).schema)
+    spark, progress = tables.spark, child(folder, "progress")
+    entries = latest.extract(open_stream(tables, latest.log, progress, pace))
+    key, subject = ["day", *latest.key], ["day", *latest.subject]
+    state = JournaledTable(spark, child(folder, "latest"), entries.schema, key, latest.merge)
+    nothing = summarize(state.read([]))
+    sums = [name for name in nothing.columns if name not in by]
+
+    def add_up(parts: DataFrame) -> DataFrame:
+        totals = parts.groupBy(*by).agg(*(F.sum(name).alias(name) for name in sums))
+        return totals.where(F.greatest(F.lit(False), *(F.col(name) != 0 for name in sums)))
+
+    view = JournaledTable(spark, child(folder, "current"), nothing.schema, by, add_up)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        if days := {day for (day,) in file_batch(batch, batch_id, journal.path, ["day"])}:
-            view.write(summarize(journal.read(days)), days)
+        arrived = materialize(latest.merge(batch))
+        # The view goes first, because its difference needs the state as it was before the batch.
+        if batch_id >= view.next_batch():
+            before = materialize(state.matching(arrived, subject, latest.subject[0]))
+            withdrawn = summarize(before).withColumns({name: -F.col(name) for name in sums})
+            added = summarize(latest.merge(before.unionByName(arrived)))
+            difference = materialize(added.unionByName(withdrawn))
+            view.apply(difference, batch_id)
+            release(before, difference)
+        state.apply(arrived, batch_id)
+        release(arrived)
 
     run_batches(entries, progress, pace, refresh)
     return view.read()
@@ -53,20 +83,18 @@ def append_once(
 ) -> DataFrame:
     """Append what ``extract`` takes from the message log to ``<folder>/current``, once per record.
 
-    ``extract`` keeps the record's id and adds a ``day``. Copies of a record fall on the same day,
-    so only a batch's own days are searched for them. ``enrich`` is applied to the new rows.
+    ``extract`` keeps the record's id and adds a ``day``. Earlier copies of a record are sought
+    only on the batch's days and in its range of offsets. ``enrich`` is applied to the new rows.
     """
     progress = child(folder, "progress")
     entries = extract(open_stream(tables, "topic_records", progress, pace))
-    table = _filed_batches(enrich(entries), child(folder, "current"))
+    table = JournaledTable(tables.spark, child(folder, "current"), enrich(entries).schema)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        new = batch.distinct()
-        if table.days():
-            new = checkpoint(new)
-            earlier = table.read(days_of(new)).where(F.col("batch_id") < batch_id)
-            new = new.join(earlier, list(RECORD_ID), "left_anti")
-        file_batch(enrich(new), batch_id, table.path, ["day"])
+        arrived = materialize(batch.distinct())
+        earlier = table.matching(arrived, ["day", *RECORD_ID], "offset_no")
+        table.apply(enrich(arrived.join(earlier, list(RECORD_ID), "left_anti")), batch_id)
+        release(arrived)
 
     run_batches(entries, progress, pace, append)
-    return table.read().drop("batch_id")
+    return table.read()

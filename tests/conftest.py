@@ -53,6 +53,8 @@ def many_partitions(spark):
 
 @pytest.fixture(scope="session")
 def sample_tables() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01")
     return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
 
 

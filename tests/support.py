@@ -34,9 +34,15 @@ def write_rows(path: Path, table: str, rows: Rows) -> None:
 
 
 def write_tables(folder: Path, rows: Mapping[str, Rows]) -> Path:
-    """Write a source folder, each table as a folder that more files can be added to."""
+    """Write a source folder, each table as a folder that more files can be added to.
+
+    The logs that are read as streams get two files, so that they can take two batches.
+    """
     for table in TABLES:
-        write_rows(folder / f"{table}.parquet" / "first.parquet", table, rows.get(table, []))
+        given = list(rows.get(table, []))
+        files = 2 if table in ("topic_records", "device_logs") and len(given) > 1 else 1
+        for part in range(files):
+            write_rows(folder / f"{table}.parquet" / f"{part}.parquet", table, given[part::files])
     return folder
 
 

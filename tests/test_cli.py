@@ -23,14 +23,14 @@ def test_options_reach_the_job(spark, awkward_tables, tmp_path):
 
 def test_a_stream_can_be_paced(spark, awkward_tables, tmp_path):
     saved = str(tmp_path / "result")
-    options = ["--output", str(tmp_path), "--batches", "3", "--save", saved]
+    options = ["--output", str(tmp_path), "--max-bytes", "1", "--save", saved]
     main(["message_quarantine", str(awkward_tables), *options])
-    assert len(list(tmp_path.glob("**/checkpoint/commits/[0-9]"))) == 3
+    assert len(list(tmp_path.glob("**/checkpoint/commits/[0-9]"))) == 2
     assert_as_defined(spark.read.parquet(saved), awkward_tables, "message_quarantine")
 
 
 def test_a_raw_input_stands_in_for_its_table(spark, tmp_path, capsys):
     (tmp_path / "provinces").mkdir()
-    (tmp_path / "provinces" / "all.json").write_text('[{"sigla": "NA", "provincia": "Nave"}]')
+    (tmp_path / "provinces" / "1.json").write_text('[{"sigla": "NA", "provincia": "Nave"}]')
     main(["province_load", str(tmp_path / "no tables"), "--register-folder", str(tmp_path)])
     assert "Nave" in capsys.readouterr().out

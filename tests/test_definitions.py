@@ -1,9 +1,12 @@
 """Every job against the SQL that defines it, on sample, awkward and empty tables."""
 
+import os
+
 import pytest
 
 from pacegrid import definitions
 from pacegrid.jobs import JOBS
+from pacegrid.streaming.runner import Pace
 from tests.support import assert_as_defined, started_together
 
 SOURCES = ("sample_tables", "awkward_tables", "empty_tables")
@@ -14,10 +17,12 @@ OPEN_ENDED = [name for name in JOBS if not definitions.exists(name)]
 @pytest.fixture(scope="module")
 def outcome(request, spark):
     """A job's result on a source, and its physical plan."""
-    folders = {source: request.getfixturevalue(source) for source in SOURCES}
+    at_hand = SOURCES if "TEST_DATA_DIR" in os.environ else SOURCES[1:]
+    folders = {source: request.getfixturevalue(source) for source in at_hand}
 
     def run(name, source):
-        result = JOBS[name](spark, str(folders[source]))
+        options = {"pace": Pace()} if name == "live_consumer" else {}
+        result = JOBS[name](spark, str(folders[source]), **options)
         return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
 
     yield from started_together(request, run)
@@ -26,8 +31,9 @@ def outcome(request, spark):
 @pytest.mark.parametrize("source", SOURCES)
 @pytest.mark.parametrize("name", DEFINED)
 def test_job_returns_what_its_sql_defines(request, outcome, name, source):
+    folder = request.getfixturevalue(source)
     result, plan = outcome(name=name, source=source)
-    assert_as_defined(result, request.getfixturevalue(source), name)
+    assert_as_defined(result, folder, name)
     assert result.num_rows or source == "empty_tables"
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 

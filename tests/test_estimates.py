@@ -86,7 +86,9 @@ def test_sample_is_repeatable_and_drawn_from_the_readings(spark, source, tmp_pat
     readings = defined(source, "regional_device_readings")
     groups = readings.to_pandas().groupby(["region", "activity_type"])
     found = rows_of(devices.sampled_regional_means(spark, source, tmp_path, size=30))
-    assert found == rows_of(devices.sampled_regional_means(spark, source, size=30))
+    tables = Tables(spark, source)
+    reordered = tables.replace(device_logs=tables["device_logs"].orderBy(F.rand(1)))
+    assert found == rows_of(devices.sampled_regional_means(spark, reordered, size=30))
     assert len(found) == groups.ngroups
     for region, kind, size, sampled, mean in found:
         values = groups.get_group((region, kind)).quantity.to_numpy()
@@ -269,3 +271,27 @@ def test_screened_means_leave_out_the_flagged_devices(spark, panel_with_faults):
     honest = np.mean([row[3] for row in logs if row[0].startswith("honest")])
     found = rows_of(screening.screened_regional_means(spark, tables))
     assert_rows(found, [("R", "steps", everyone, honest, everyone / honest - 1)])
+
+
+def test_no_reading_and_no_short_history_escapes_the_screen(spark, panel_with_faults):
+    def history(device, counts, received=datetime.min):
+        days = (FIRST_DAY + timedelta(day) for day in range(len(counts)))
+        return [(device, 1, day, count, None, None, received) for day, count in zip(days, counts)]
+
+    usual = [5000 + 137 * (day % 5) for day in range(14)]
+    # Made-up faults, and sound devices with a slip or next to no history.
+    faulty = [
+        *history("replaced", [10**9 + day for day in range(14)]),
+        *history("replaced", usual, datetime(2030, 1, 1)),
+        *history("one negative", [*usual, -(10**9)]),
+        *history("four negative days", [-(10**8)] * 4),
+        *history("four frozen days", [4321] * 4),
+        *history("one day", [2**63 - 1]),
+        *history("undated", usual),
+        *(("undated", 1, None, count, None, None, datetime.min) for count in (-(2**63), 5000)),
+    ]
+    sound = [*history("slip", [*usual, -1]), *history("only a slip", [0]), *history("new", [9000])]
+    logs = [row for row in panel_with_faults[0] if row[0].startswith("honest")] + faulty + sound
+    tables = tables_of(spark, wearable_logs=logs, municipalities=ONE_MUNICIPALITY)
+    flagged = screening.implausible_wearables(spark, tables).where("flagged")
+    assert set(rows_of(flagged, "device")) == {row[:1] for row in faulty}

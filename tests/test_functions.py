@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pacegrid.functions.days import days_in, epoch_on_days, hour_start, midnight_epoch, utc_day
-from pacegrid.functions.geo import geo_point, point_text
+from pacegrid.functions.geo import geo_point
 from pacegrid.functions.numeric import ceil_to, rate_per, round_even
 from pacegrid.functions.strict_json import decode_json, is_json_object, object_array, read_fields
 from pacegrid.functions.text import contains_any, match_form, record_key
@@ -85,8 +85,8 @@ def test_record_key_never_uses_an_exponent(evaluate):
 
 
 def test_point_needs_both_coordinates(evaluate):
-    point = point_text(geo_point(F.lit(45.5), F.col(X)))
-    assert evaluate(point, "double", 9.25, None) == ["(45.5, 9.25)", None]
+    point = geo_point(F.lit(45.5), F.col(X)).cast("string")
+    assert evaluate(point, "double", 9.25, None) == ["{45.5, 9.25}", None]
 
 
 def test_strings_that_look_like_other_types_are_still_strings(evaluate):

@@ -1,13 +1,19 @@
 """Merging a map extract into the stored places."""
 
 from pacegrid import Tables
-from pacegrid.operators.relational import small_frame
-from pacegrid.plans.reconciliation import place_reconciliation, reconcile
-from pacegrid.schemas import TABLES
-from tests.support import assert_rows, defined, rows_of
+from pacegrid.plans.reconciliation import place_reconciliation
+from tests.awkward import polygon, square
+from tests.support import assert_rows, defined, rows_of, tables_of
 
+BOUNDARIES = [(n, "municipality", n, None, polygon(square(n, 0))) for n in (1, 2, 3)]
 
-def test_places_keep_their_ids_through_respelling_and_retagging(spark, many_partitions):
+
+def feature(feature_id, name, typology, istat, lat=0.5):
+    tags = {"leisure": typology} | ({} if name is None else {"name": name})
+    return feature_id, tags, lat, istat + 0.5
+
+
+def test_names_match_only_where_they_are_unambiguous(spark, many_partitions):
     stored = [
         (1, ' Lido, "Da Noi" ', "swimming_area", 1),
         (2, "Arena", "stadium", 1),
@@ -21,28 +27,52 @@ def test_places_keep_their_ids_through_respelling_and_retagging(spark, many_part
         (12, "Arena", "ice_rink", 1),
         (13, None, "swimming_pool", 1),
         (14, "", "swimming_pool", 1),
-        (15, None, "swimming_pool", 1),
         (16, "Arena", "stadium", 3),
         (17, None, "stadium", 2),
     ]
-    places, facilities = (small_frame(spark, rows, TABLES["places"]) for rows in (stored, mapped))
-    merged = reconcile(places, facilities.withColumnRenamed("place_id", "feature_id"))
+    features = [feature(*row) for row in mapped]
+    tables = tables_of(spark, places=stored, map_features=features, boundaries=BOUNDARIES)
+    del tables["place_origins"]
     assert_rows(
-        rows_of(merged),
+        rows_of(place_reconciliation(spark, tables)),
         [
             (1, *mapped[0], "kept"),
             (2, *mapped[1], "retagged"),
-            (3, *mapped[2], "kept"),
-            (4, *mapped[3], "kept"),
+            (3, None, *stored[2][1:], "ambiguous"),
+            (4, None, *stored[3][1:], "ambiguous"),
             (5, None, *stored[4][1:], "unmapped"),
             (9, None, *stored[5][1:], "unmapped"),
-            (10, *mapped[4], "new"),
-            (11, *mapped[5], "new"),
-            (12, *mapped[6], "new"),
+            (10, *mapped[2], "ambiguous"),
+            (11, *mapped[3], "ambiguous"),
+            (12, *mapped[4], "new"),
+            (13, *mapped[5], "new"),
         ],
     )
 
 
+def test_every_surviving_feature_keeps_its_id_between_extracts(spark, tmp_path):
+    pools = {n: feature(n, None, "swimming_pool", 1, n / 100) for n in (10, 11, 12, 13, 14)}
+    first = [*list(pools.values())[1:], feature(20, "Arena", "stadium", 1)]
+    place_reconciliation(
+        spark, tables_of(spark, map_features=first, boundaries=BOUNDARIES), tmp_path
+    )
+
+    redrawn = feature(30, None, "swimming_pool", 1, 0.1401)
+    second = [pools[10], pools[12], pools[13], redrawn, feature(20, "Dome", "ice_rink", 2)]
+    fresh = tables_of(spark, map_features=second, boundaries=BOUNDARIES)
+    tables = Tables(
+        spark, tmp_path, **{name: fresh[name] for name in ("map_features", "boundaries")}
+    )
+    assert rows_of(place_reconciliation(spark, tables), "place_id", "feature_id", "status") == [
+        (1, None, "unmapped"),
+        (2, 12, "kept"),
+        (3, 13, "kept"),
+        (4, 30, "kept"),
+        (5, 20, "retagged"),
+        (6, 10, "new"),
+    ]
+
+
 def test_nothing_is_lost_and_a_second_merge_changes_no_id(spark, awkward_tables, tmp_path):
     tables = Tables(spark, awkward_tables)
     merged = rows_of(place_reconciliation(spark, tables, tmp_path), "place_id", "feature_id")
@@ -54,6 +84,7 @@ def test_nothing_is_lost_and_a_second_merge_changes_no_id(spark, awkward_tables,
     features = rows_of(defined(awkward_tables, "sport_features"), "feature_id")
     assert sorted(x for _, x in merged if x) == sorted(x for (x,) in features if inside[x])
 
-    again = place_reconciliation(spark, tables.replace(places=Tables(spark, tmp_path)["places"]))
+    stored = {name: Tables(spark, tmp_path)[name] for name in ("places", "place_origins")}
+    again = place_reconciliation(spark, tables.replace(**stored))
     assert rows_of(again, "place_id", "feature_id") == merged
     assert set(rows_of(again, "status")) == {("kept",), ("unmapped",)}

@@ -2,6 +2,8 @@
 
 import json
 import os
+import random
+from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 from types import SimpleNamespace
@@ -15,8 +17,9 @@ from pacegrid.plans.survey import read_survey_csv
 from pacegrid.schemas import TABLES
 from pacegrid.sources.database import embedded_database, range_predicates
 from pacegrid.sources.day_table import DayTable
-from pacegrid.sources.files import read_csv, read_documents, read_json, write_csv
+from pacegrid.sources.files import read_csv, read_json, write_csv
 from pacegrid.sources.geojson import read_features, write_features
+from pacegrid.sources.journaled_table import JournaledTable
 from pacegrid.sources.kafka import as_topic_records
 from pacegrid.sources.register import read_delivery
 from tests.awkward import polygon, square
@@ -83,18 +86,64 @@ def test_json_arrays_and_document_collections(spark, tmp_path):
     (tmp_path / "lines.json").write_text(json.dumps(document))
     schema = TABLES["activity_docs"]
     array = read_json(spark, str(tmp_path / "array.json"), schema)
-    lines = read_documents(spark, schema, "json", path=str(tmp_path / "lines.json"))
+    lines = spark.read.json(str(tmp_path / "lines.json"), schema)
+    lines = Tables(spark, activity_docs=lines)["activity_docs"]
     assert rows_of(array.union(lines), *document) == [tuple(document.values())] * 3
 
 
-def test_delivered_files_are_numbered_by_age(spark, tmp_path):
-    for age, name in enumerate(["geo/z.json", "cities/a.json", "cities/readme.txt"]):
-        path = tmp_path / name
-        path.parent.mkdir(exist_ok=True)
+def test_delivered_files_are_numbered_by_name_and_not_by_age(spark, tmp_path):
+    names = ["geo/10.json", "cities/9.json", "cities/readme.txt", "kind=geo/file_id=2/part-0.txt"]
+    for age, name in enumerate(names):
+        path = tmp_path / "2024" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
         path.write_text(f'[\n"è{age}"]', "utf-8")
         os.utime(path, (age + 1, age + 1))
-    files = read_delivery(spark, str(tmp_path))
-    assert rows_of(files) == [(1, "geo", '[\n"è0"]'), (2, "cities", '[\n"è1"]')]
+    assert_rows(
+        rows_of(read_delivery(spark, tmp_path / "2024")),
+        [(10, "geo", '[\n"è0"]'), (9, "cities", '[\n"è1"]'), (2, "geo", '[\n"è3"]')],
+    )
+    (tmp_path / "2024" / "geo" / "latest.json").write_text("[]")
+    with pytest.raises(Exception, match="No delivery number"):
+        read_delivery(spark, tmp_path / "2024").collect()
+
+
+def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
+    table = str(tmp_path / "table")
+    storage.store_table(spark.range(3), table)
+    with pytest.raises(Exception, match="made-up failure"):
+        storage.store_table(spark.range(9).where("id < 8 or raise_error('made-up failure')"), table)
+    assert [path.name for path in tmp_path.iterdir()] == ["table"]
+    assert spark.read.parquet(table).count() == 3
+    assert storage.store_table(spark.range(5), table).count() == 5
+    assert data_files(tmp_path / "_replaced")
+
+
+def test_only_intermediate_tables_can_be_released(spark, awkward_tables):
+    step = storage.materialize(spark.range(1, numPartitions=1))
+    (file,) = step.inputFiles()
+    storage.release(step)
+    assert not storage.exists(spark, file)
+    with pytest.raises(KeyError):
+        storage.release(Tables(spark, awkward_tables)["places"])
+
+
+def test_journal_is_compacted_and_replays_are_ignored(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("day", "k").agg(F.sum("n").alias("n"))
+
+    schema = small_frame(spark, [], "day date, k int, n bigint").schema
+    table = JournaledTable(spark, str(tmp_path), schema, ["day", "k"], add_up)
+    draw, expected, busy = random.Random(0), Counter(), date(2022, 8, 1)
+    for batch_id in range(6):
+        days = [busy] * 12 + [None, date(2000 + batch_id, 1, 1)]
+        keys = [(day, draw.randrange(30)) for day in days]
+        expected.update(keys)
+        for _ in range(2):
+            table.apply(small_frame(spark, [(*key, 1) for key in keys], schema), batch_id)
+    assert_rows(rows_of(table.read()), [(*key, count) for key, count in expected.items()])
+    assert table.read([None]).agg(F.sum("n")).first()[0] == 6
+    folders = sorted((path.parent.name[:8], path.name) for path in tmp_path.glob("day=*/batch=*"))
+    assert folders == [("day=2022", "batch=6"), ("day=__HI", "batch=4"), ("day=__HI", "batch=6")]
 
 
 def test_features_are_spread_over_valid_collections(spark, tmp_path):

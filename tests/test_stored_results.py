@@ -2,7 +2,7 @@
 
 import csv
 import json
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,13 +12,15 @@ from pacegrid.jobs import JOBS
 from pacegrid.plans import places
 from pacegrid.plans.activity import activity_scores
 from pacegrid.plans.daily import daily_index, daily_results, index_by_day, index_lookup
+from pacegrid.plans.dashboard import regional_dashboard, serve_dashboard
 from pacegrid.plans.index import regional_index, result_document
-from pacegrid.plans.register import register_scan, sporty_share_update
+from pacegrid.plans.register import register_folder_load, register_scan, sporty_share_update
 from pacegrid.plans.reports import regional_means_export
 from pacegrid.plans.survey import survey_scores
-from pacegrid.streaming.corrections import daily_totals_refresh
-from tests.awkward import DAY, FIRST_DAY, MIDNIGHT
-from tests.support import assert_as_defined, assert_rows, data_files, defined, rows_of
+from pacegrid.streaming.corrections import daily_totals_refresh, daily_totals_table
+from tests import awkward
+from tests.awkward import DAY, FIRST_DAY, MIDNIGHT, access_message
+from tests.support import assert_as_defined, assert_rows, data_files, defined, rows_of, tables_of
 
 
 def names_in(folder, pattern):
@@ -35,7 +37,7 @@ def test_index_replaces_its_own_stamp_and_keeps_the_others(spark, awkward_tables
     earlier = rows_of(regional_index(spark, without_last_day(spark, awkward_tables), tmp_path))
     regional_index(spark, awkward_tables, tmp_path)
     latest = regional_index(spark, awkward_tables, tmp_path)
-    assert names_in(tmp_path, "regional_index/*") == ["as_of=1660003200", "as_of=1660089600"]
+    assert names_in(tmp_path, "regional_index/as_of=*") == ["as_of=1660003200", "as_of=1660089600"]
     stored = spark.read.parquet(str(tmp_path / "regional_index"))
     assert_rows(rows_of(stored, *latest.columns), earlier + rows_of(latest))
     totals = rows_of(defined(awkward_tables, "activity_scores"), "region", "total_steps")
@@ -46,7 +48,7 @@ def test_one_result_document_per_stamp(spark, awkward_tables, empty_tables, tmp_
     for source in (empty_tables, without_last_day(spark, awkward_tables), *[awkward_tables] * 2):
         result_document(spark, source, tmp_path)
     assert names_in(tmp_path, "results/*") == ["day=2022-08-09", "day=2022-08-10"]
-    (file,) = tmp_path.glob("results/day=2022-08-10/*/part-*")
+    (file,) = tmp_path.glob("results/day=2022-08-10/as_of=*/part-*")
     index = sorted(rows_of(defined(awkward_tables, "regional_index"), "region", "index_value"))
     entries = [{region: pytest.approx(value)} for region, value in index]
     assert json.loads(file.read_text("utf-8")) == {"timestamp": 1660089600, "result": entries}
@@ -159,16 +161,52 @@ def test_register_check_names_what_is_wrong(spark, awkward_tables):
 
 def test_totals_refresh_applies_its_changes_once(spark, awkward_tables, tmp_path):
     def totals():
-        stored = spark.read.parquet(str(tmp_path / "daily_totals"))
+        stored = daily_totals_table(spark, str(tmp_path)).read()
         return {row[:3]: row[3] for row in rows_of(stored, "city_code", "day", "feed", "total")}
 
     tables = Tables(spark, awkward_tables)
     silent = tables.replace(topic_records=tables["topic_records"].limit(0))
     assert daily_totals_refresh(spark, silent, tmp_path).isEmpty()
-    quiet_day = tmp_path / "daily_totals" / f"day={date(2022, 8, 9)}"
-    before, files = totals(), data_files(quiet_day)
+    before, files = totals(), data_files(tmp_path)
 
     changes = rows_of(daily_totals_refresh(spark, tables, tmp_path))
     assert totals() == before | {row[:3]: row[5] for row in changes} != before
-    assert data_files(quiet_day) == files != set()
+    written = [str(tmp_path / file) for file in data_files(tmp_path) - files]
+    written_days = set(rows_of(spark.read.parquet(*written), "own_day"))
+    assert written_days == {row[1:2] for row in changes} and (date(2022, 8, 9),) not in written_days
     assert daily_totals_refresh(spark, tables, tmp_path).isEmpty()
+
+
+def test_totals_refresh_reports_no_rounding_noise(spark):
+    stored = [(str(n), MIDNIGHT, n % 30, n, None, None, n * 37 % 1000 / 10) for n in range(3000)]
+    resent = [access_message(city, MIDNIGHT, n, accesses) for _, _, city, n, *_, accesses in stored]
+    payloads = [access_message(city=77), *resent[::7]]
+    log = [("facilities", 0, n, datetime.min, payload) for n, payload in enumerate(payloads)]
+    changes = daily_totals_refresh(spark, tables_of(spark, access_docs=stored, topic_records=log))
+    assert rows_of(changes) == [(77, FIRST_DAY, "accesses", "insert", None, 3.0)]
+
+
+def test_dashboard_reads_only_its_days_and_survives_a_failed_rerun(spark, awkward_tables, tmp_path):
+    stored = rows_of(regional_dashboard(spark, awkward_tables, tmp_path))
+    first_day = FIRST_DAY, FIRST_DAY
+    one = regional_dashboard(spark, awkward_tables, tmp_path, first_day, ["Lago"])
+    assert all(f"day={FIRST_DAY}" in file for file in one.inputFiles())
+    assert rows_of(one) == [row for row in stored if row[:2] == (FIRST_DAY, "Lago")] != []
+
+    tables = Tables(spark, awkward_tables)
+    broken = tables["search_interest"].withColumn("sport", F.raise_error("made-up failure"))
+    for days in (None, first_day):
+        with pytest.raises(Exception, match="made-up failure"):
+            regional_dashboard(spark, tables.replace(search_interest=broken), tmp_path, days)
+    assert rows_of(serve_dashboard(spark, tmp_path)) == stored
+
+
+def test_register_loads_alike_in_instalments(spark, awkward_tables, tmp_path):
+    files, delivery = awkward.tables()["register_files"], tmp_path / "delivery"
+    aliases = {"region_aliases": Tables(spark, awkward_tables)["region_aliases"]}
+    for instalment in (files[::-2], files[-2::-2]):
+        for file_id, kind, body in instalment:
+            (delivery / kind).mkdir(parents=True, exist_ok=True)
+            (delivery / kind / f"{file_id}.json").write_text(body, "utf-8")
+        loaded = register_folder_load(spark, aliases, tmp_path / "out", delivery)
+    assert_as_defined(loaded, awkward_tables, "register_folder_load")

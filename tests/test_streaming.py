@@ -1,7 +1,6 @@
 """Streams under stops, crashes, late input and redelivery, and the producers' round trips."""
 
 import json
-import shutil
 from collections import defaultdict
 from datetime import date, datetime
 
@@ -11,15 +10,12 @@ from pyspark.sql import functions as F
 
 from pacegrid import Tables
 from pacegrid.jobs import JOBS
+from pacegrid.sources import journaled_table
 from pacegrid.streaming.consumer import Consumer
 from pacegrid.streaming.ingest import consumption_report, ingest_accesses, stream_daily_index
 from pacegrid.streaming.live import message_quarantine, stream_activity_means
 from pacegrid.streaming.messages import FACILITIES, decode_records
-from pacegrid.streaming.producer import (
-    nest_readings,
-    publish_access_messages,
-    publish_activity_messages,
-)
+from pacegrid.streaming.producer import publish_access_messages, publish_activity_messages
 from pacegrid.streaming.runner import Pace
 from tests import awkward
 from tests.awkward import DAY, MIDNIGHT, access_message, activity_message
@@ -42,7 +38,9 @@ def records(topic, *payloads, offset=1000, year=2023):
 
 
 def deliver(source, name, rows):
-    write_rows(source / "topic_records.parquet" / f"{name}.parquet", "topic_records", rows)
+    """Add a file to the log. It appears whole, since a stream may be watching."""
+    write_rows(source / f"_{name}", "topic_records", rows)
+    (source / f"_{name}").rename(source / "topic_records.parquet" / f"{name}.parquet")
 
 
 @pytest.fixture(scope="class")
@@ -99,16 +97,22 @@ def test_consumer_reads_each_record_once_across_starts(spark, awkward_tables, tm
     assert_as_defined(consumer.rejected(), awkward_tables, "message_quarantine")
 
 
-def test_consumer_rebuilds_a_day_that_a_crash_left_half_replaced(spark, awkward_tables, tmp_path):
-    folder = tmp_path / "facilities_consumer"
+def test_consumer_recovers_from_a_crash_before_a_commit(
+    spark, awkward_tables, tmp_path, monkeypatch
+):
+    mark = journaled_table.claim
 
-    def crash(_days):
-        shutil.rmtree(folder / "facilities" / "day=2022-08-01")
-        raise OSError("made-up crash")
+    def crash_in_first_batch(session, marker):
+        if marker.endswith("/1"):
+            raise OSError("made-up crash")
+        mark(session, marker)
 
-    inputs = sorted(awkward_tables.rglob("*"))
-    with pytest.raises(StreamingQueryException):
-        Consumer(Tables(spark, awkward_tables), str(folder), [FACILITIES]).run(Pace(), crash)
+    inputs, tables = sorted(awkward_tables.rglob("*")), Tables(spark, awkward_tables)
+    consumer = Consumer(tables, str(tmp_path / "facilities_consumer"), [FACILITIES])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(journaled_table, "claim", crash_in_first_batch)
+        consumer.run(Pace())
+    assert rows_of(consumer.merged_tables()["access_docs"]) == rows_of(tables["access_docs"])
     recovered = ingest_accesses(spark, awkward_tables, tmp_path)
     assert_as_defined(recovered, awkward_tables, "ingest_accesses")
     assert sorted(awkward_tables.rglob("*")) == inputs
@@ -129,9 +133,9 @@ def test_an_older_message_that_arrives_later_sets_only_the_header(spark, tmp_pat
     ]
 
 
-def test_a_late_correction_rewrites_only_its_own_day(spark, tmp_path):
+def test_a_late_correction_rewrites_no_documents_and_one_day_of_the_index(spark, tmp_path):
     source, output = write_tables(tmp_path / "in", awkward.tables()), tmp_path / "out"
-    before = rows_of(stream_daily_index(spark, source, output))
+    before = rows_of(stream_daily_index(spark, source, output, Pace(batches=2)))
     files = data_files(output)
     correction = access_message(epoch=MIDNIGHT + 3 * DAY, accesses=5000.0)
     deliver(source, "late", records("facilities", correction))
@@ -140,8 +144,98 @@ def test_a_late_correction_rewrites_only_its_own_day(spark, tmp_path):
     assert_as_defined(after, source, "stream_daily_index")
     assert {row[0] for row in set(rows_of(after)) - set(before)} == {date(2022, 8, 4)}
     replaced = {file.rpartition("/")[0] for file in files - data_files(output)}
-    tables = "daily_index_consumer/facilities", "daily_index"
-    assert replaced == {f"{table}/day=2022-08-04" for table in tables}
+    assert replaced == {"daily_index_consumer/daily_index/day=2022-08-04"}
+
+
+def test_the_batch_job_cannot_change_the_streams_index(spark, awkward_tables, tmp_path):
+    stream_daily_index(spark, awkward_tables, tmp_path)
+    JOBS["daily_index"](spark, awkward_tables, tmp_path)
+    again = stream_daily_index(spark, awkward_tables, tmp_path)
+    assert_as_defined(again, awkward_tables, "stream_daily_index")
+
+
+def test_one_correction_writes_one_document(spark, tmp_path):
+    stored = [(str(n), MIDNIGHT, 1, n, None, None, 1.0) for n in range(1000)]
+    source = write_tables(tmp_path / "in", {"access_docs": stored})
+    ingest_accesses(spark, source, tmp_path)
+    collection = tmp_path / "facilities_consumer" / "facilities"
+    before = data_files(collection)
+    deliver(source, "late", records("facilities", access_message(accesses=8.0)))
+    assert rows_of(ingest_accesses(spark, source, tmp_path).agg(F.sum("accesses"))) == [(1007.0,)]
+    (added,) = data_files(collection) ^ before
+    assert spark.read.parquet(str(collection / added)).count() == 1
+
+
+def test_scattered_times_are_kept_without_a_folder_each(spark, tmp_path):
+    log = records("facilities", *(access_message(epoch=float(n * DAY)) for n in range(500)))
+    source = write_tables(tmp_path / "in", {"topic_records": log})
+    for name in ("ingest_accesses", "stream_access_totals", "stream_enriched_accesses"):
+        assert JOBS[name](spark, source, tmp_path / "out").select("day").distinct().count() == 500
+    assert len(list((tmp_path / "out").rglob("day=*"))) == 4
+
+
+def test_a_stream_begun_on_one_file_resumes_live_in_bounded_batches(spark, tmp_path):
+    log = awkward.tables()["topic_records"]
+    source = write_tables(tmp_path / "in", awkward.tables() | {"topic_records": log[:1]})
+    JOBS["live_consumer"](spark, source, tmp_path, Pace(batches=2))
+    consumer = Consumer(Tables(spark, source), str(tmp_path / "live_consumer"))
+
+    def deliver_while_on(query):
+        query.processAllAvailable()
+        deliver(source, "second", log[1::2])
+        deliver(source, "third", log[2::2])
+        while sum(batch["numInputRows"] for batch in query.recentProgress) < len(log) - 1:
+            assert not query.awaitTermination(0.1)
+        sizes = [batch["numInputRows"] for batch in query.recentProgress if batch["numInputRows"]]
+        assert sorted(sizes) == [len(log[2::2]), len(log[1::2])]
+        assert_as_defined(consumer.merged_tables()["access_docs"], source, "merged_access_docs")
+
+    pace = Pace(every="50 milliseconds", max_bytes=1, keep_on=deliver_while_on)
+    assert_as_defined(JOBS["live_consumer"](spark, source, tmp_path, pace), source, "live_consumer")
+
+
+@pytest.fixture(scope="class")
+def after_overflow(request, spark, tmp_path_factory):
+    """Each job's result after a list whose sum exceeds 64 bits, and then its correction."""
+
+    def run(name, **_):
+        folder = tmp_path_factory.mktemp("overflow")
+        huge = records("activities", activity_message(quantities=[2**63 - 1, 1]))
+        searches = [(date(2022, 8, 1), "Monti", 1, 1, 1)]
+        source = write_tables(folder / "in", {"topic_records": huge, "search_interest": searches})
+        options = {"output": folder} if name.startswith(("stream", "ingest")) else {}
+        JOBS[name](spark, source, **options).collect()
+        deliver(source, "fix", records("activities", activity_message(quantities=[7]), offset=2000))
+        return JOBS[name](spark, source, **options).toArrow()
+
+    yield from started_together(request, run)
+
+
+class TestOverflowingList:
+    @pytest.mark.parametrize(
+        ("name", "column", "expected"),
+        [
+            ("stream_activity_means", "total_quantity", (7,)),
+            ("stream_city_day_join", "total_steps", (7,)),
+            ("stream_daily_index", "total_steps", ()),
+            ("ingest_activities", "total_quantity", (7,)),
+            ("city_time_upsert", "total_quantity", (7,)),
+            ("correction_history", "old_total", (2.0**63,)),
+            ("daily_totals_refresh", "new_total", (7.0,)),
+        ],
+    )
+    def test_it_stops_no_job(self, after_overflow, name, column, expected):
+        result = after_overflow(name=name, column=column, expected=expected)
+        assert tuple(result[column].to_pylist()) == expected
+
+
+def test_a_withdrawn_figure_leaves_no_trace(spark, tmp_path):
+    figures = {2: 1e300, 3: 0.1, 4: 0.2}
+    log = records("facilities", *(access_message(place=n, accesses=x) for n, x in figures.items()))
+    source = write_tables(tmp_path / "in", {"topic_records": log})
+    assert JOBS["stream_access_totals"](spark, source, tmp_path).first()[3:] == (3, 1e300)
+    deliver(source, "fix", records("facilities", access_message(accesses=1.0), offset=2000))
+    assert JOBS["stream_access_totals"](spark, source, tmp_path).first()[3:] == (3, 1.3)
 
 
 def test_a_correction_that_empties_a_day_removes_its_rows(spark, tmp_path):
@@ -191,10 +285,10 @@ def test_activity_messages_unpack_to_the_readings(spark, awkward_tables, tmp_pat
 
 
 def test_crowded_groups_are_encoded_like_small_ones(spark, many_partitions, awkward_tables):
-    readings = JOBS["union_device_feeds"](spark, awkward_tables).dropna()
-    whole, sliced = (rows_of(nest_readings(readings, ["city_code"], most)) for most in (10**6, 45))
-    assert sliced == whole
-    assert min(row[1] for row in whole) <= 45 < max(row[1] for row in whole)
+    whole = publish_activity_messages(spark, awkward_tables)
+    sizes = [size for (size,) in rows_of(whole, "readings")]
+    sliced = publish_activity_messages(spark, awkward_tables, readings_per_task=min(sizes))
+    assert rows_of(sliced) == rows_of(whole) and min(sizes) < max(sizes)
 
 
 def test_consuming_the_access_messages_gives_back_the_documents(spark, awkward_tables):

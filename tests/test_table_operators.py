@@ -22,7 +22,6 @@ from pacegrid.operators.raking import rake
 from pacegrid.operators.relational import (
     align_columns,
     keyed_update,
-    patch_values,
     reshape_columns,
     small_frame,
 )
@@ -144,10 +143,10 @@ def test_columns_are_aligned_by_key_not_position(spark):
     assert rows_of(aligned) == [(1, "a", 10), (2, "b", None), (3, None, 30)]
 
 
-def test_names_can_be_swapped_and_values_patched(spark):
+def test_names_can_be_swapped(spark):
     table = small_frame(spark, [(1, 2), (3, 4)], "a int, b int")
     swapped = reshape_columns(table, rename={"b": "a", "a": "b"})
-    assert rows_of(patch_values(swapped, F.col("a") == 4, "b", F.lit(0))) == [(2, 1), (4, 0)]
+    assert rows_of(swapped, "a", "b") == [(2, 1), (4, 3)]
 
 
 def test_sample_has_the_exact_size_and_ignores_partitioning(spark):
