@@ -11,9 +11,9 @@ by minimizing the convex dual. Each iteration is one join and one aggregation, o
 documents per source and size. No two constraints share a document, so the Hessian is diagonal and
 the multipliers stay in a table, however many sources there are.
 
-Rates become whole copies by Pareto sampling (Rosén, 1997), cut off per source where its words come
-nearest to the target. All that a document needs is then three numbers of its source, so the texts
-are never sorted or grouped.
+Rates become whole copies by Pareto sampling (Rosén, 1997), cut off per source where its words reach
+the target. The shortest documents near the cutoff are then rounded the other way, to close the gap.
+A document needs only a few numbers of its source, so the texts are never sorted or grouped.
 """
 
 import math
@@ -33,6 +33,9 @@ MAX_ITERATIONS = 100
 # A constraint is met within this many words, or this share of its target.
 _WORDS_OFF, _SHARE_OFF = 0.5, 1e-6
 
+# The documents that close a source's gap are sought within this many bands of its cutoff.
+_NEAR_BANDS = 8
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -80,9 +83,21 @@ def _priority(rate: Column, draw: Column) -> Column:
     return F.when(fraction > 0, odds / (odds + fraction * (1 - draw)))
 
 
-def _copies(size: Column, draw: Column, tilt: Column, cutoff: Column, mix: Mix) -> Column:
-    rate = _rate(size, tilt, mix)
-    return (F.floor(rate) + F.when(_priority(rate, draw) <= cutoff, 1).otherwise(0)).cast("int")
+def _is_near(priority: Column, cutoff: Column, reach: Column) -> Column:
+    """Whether moving the cutoff by ``reach``, up or down, would pass a priority."""
+    return (priority <= cutoff) != (priority <= cutoff + reach)
+
+
+def _copies(size: Column, draw: Column, rule: Column, mix: Mix) -> Column:
+    """A document's whole copies under its source's ``rule``."""
+    rate = _rate(size, rule["tilt"], mix)
+    priority = _priority(rate, draw)
+    is_short = F.struct(size, priority) <= rule["last_switched"]
+    switched = F.coalesce(
+        _is_near(priority, rule["cutoff"], rule["reach"]) & is_short, F.lit(False)
+    )
+    rounded_up = (priority <= rule["cutoff"]) != switched
+    return (F.floor(rate) + F.when(rounded_up, 1).otherwise(0)).cast("int")
 
 
 def _targets(sizes: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
@@ -150,44 +165,68 @@ def _tilts(sizes: DataFrame, targets: DataFrame, mix: Mix) -> DataFrame:
     raise RuntimeError(f"The mix has not converged in {MAX_ITERATIONS} iterations")
 
 
-def _cutoffs(sized: DataFrame, tilts: DataFrame, mix: Mix) -> DataFrame:
-    """Per source, the priority up to which rounding up brings its words nearest to the target.
+def _words_before(by: Sequence[str], *order: str) -> Column:
+    earlier = Window.partitionBy(*by).orderBy(*map(F.asc_nulls_last, order))
+    return F.sum("words").over(earlier) - F.col("words")
+
+
+def _cutoffs(placed: DataFrame) -> DataFrame:
+    """Per source, the ``cutoff`` just short of its target and the one just past it.
 
     The n priorities of a source are counted in about sqrt(n) bands. Only the bands' totals, and
     then the documents of the one band where the target is reached, pass through a window.
     """
-    size, rate = F.col("size"), _rate(F.col("size"), F.col("tilt"), mix)
-    priority, bands = _priority(rate, F.col("draw")), F.ceil(F.sqrt("documents"))
-    placed = join_groups(sized, tilts, ["source"]).withColumns(
-        {"priority": priority, "band": F.floor(priority * bands) / bands}
-    )
-    source, words = Window.partitionBy("source"), F.col("words")
-
-    def words_before(order: str) -> Column:
-        return F.sum(words).over(source.orderBy(F.col(order).asc_nulls_last())) - words
-
-    def per_source(frame: DataFrame, **values: Column) -> DataFrame:
-        return frame.groupBy("source").agg(*(value.alias(name) for name, value in values.items()))
-
-    reached = (
+    size, words, owed = F.col("size"), F.col("words"), F.col("owed")
+    open_words = F.col("target") - F.sum("certain").over(Window.partitionBy("source"))
+    last_band = materialize(
         placed.groupBy("source", "target", "band")
-        .agg(F.sum(size).alias("words"), F.sum(size * F.floor(rate)).alias("certain"))
-        .withColumn("owed", F.col("target") - F.sum("certain").over(source) - words_before("band"))
-        .where(F.col("band").isNotNull() & (F.col("owed") > 0))
+        .agg(F.sum(size).alias("words"), F.sum(size * F.floor("rate")).alias("certain"))
+        .withColumn("owed", open_words - _words_before(["source"], "band"))
+        .where(F.col("band").isNotNull() & (owed > 0))
+        .groupBy("source")
+        .agg(F.max("band").alias("band"), F.min(owed).alias("owed"))
     )
-    last_band = materialize(per_source(reached, band=F.max("band"), owed=F.min("owed")))
-    inside = (
+    taken = F.col("before") + F.when(F.col("past"), 0).otherwise(words) < owed
+    return (
         join_groups(placed, last_band, ["source", "band"])
-        .groupBy("source", "band", "owed", "priority")
+        .groupBy("source", "bands", "band", "owed", "priority")
         .agg(F.sum(size).alias("words"))
-        .withColumn("helps", words_before("priority") + words / 2 <= F.col("owed"))
+        .withColumn("before", _words_before(["source"], "priority"))
+        .withColumn("past", F.explode(F.lit([False, True])))
+        .withColumn("reach", F.when(F.col("past"), -1).otherwise(1) * _NEAR_BANDS / F.col("bands"))
+        .groupBy("source", "reach")
+        .agg(
+            F.max(F.when(taken, F.col("priority")).otherwise(F.col("band"))).alias("cutoff"),
+            F.abs(F.min(owed) - F.sum(F.when(taken, words).otherwise(0))).alias("gap"),
+        )
+    )
+
+
+def _rounding_rules(sized: DataFrame, tilts: DataFrame, mix: Mix) -> DataFrame:
+    """Add each source's ``rule``: the cutoff whose gap its short documents can close best."""
+    priority, bands = _priority(F.col("rate"), F.col("draw")), F.ceil(F.sqrt("documents"))
+    placed = (
+        join_groups(sized, tilts, ["source"])
+        .withColumns({"rate": _rate(F.col("size"), F.col("tilt"), mix), "bands": bands})
+        .withColumns({"priority": priority, "band": F.floor(priority * bands) / bands})
+    )
+    cutoffs, words = materialize(_cutoffs(placed)), F.col("words")
+    closed = (
+        join_groups(placed, cutoffs, ["source"])
+        .where(_is_near(F.col("priority"), F.col("cutoff"), F.col("reach")))
+        .groupBy(*cutoffs.columns, F.struct("size", "priority").alias("last_switched"))
+        .agg(F.sum("size").alias("words"))
+        .withColumn("before", _words_before(["source", "reach"], "last_switched"))
+        .withColumn("gap", F.abs(F.col("gap") - F.col("before") - words))
     )
-    cutoff = F.max(F.when(F.col("helps"), F.col("priority")).otherwise(F.col("band")))
-    return join_groups(tilts, per_source(inside, cutoff=cutoff), ["source"], "left")
+    options = cutoffs.unionByName(closed, allowMissingColumns=True).groupBy("source")
+    best = options.agg(F.min(F.struct("gap", "cutoff", "reach", "last_switched")).alias("best"))
+    rule = F.struct("source", "tilt", "best.cutoff", "best.reach", "best.last_switched")
+    return join_groups(tilts, best, ["source"], "left").withColumn("rule", rule).drop("best")
 
 
 def _balance(docs: DataFrame, weights: DataFrame, mix: Mix) -> tuple[DataFrame, DataFrame]:
-    """The documents without their texts, and each source's target, tilt and cutoff."""
+    """The documents without their texts, and each source's target and rule."""
     sized = materialize(
         docs.select(
             F.col(mix.id_column).alias("id"),
@@ -199,7 +238,7 @@ def _balance(docs: DataFrame, weights: DataFrame, mix: Mix) -> tuple[DataFrame,
     sizes = materialize(sized.groupBy("source", "size").count())
     tilts = _tilts(sizes, _targets(sizes, weights, mix), mix)
     release(sizes)
-    return sized, materialize(_cutoffs(sized, tilts, mix))
+    return sized, materialize(_rounding_rules(sized, tilts, mix))
 
 
 def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
@@ -216,7 +255,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
     """
     sized, sources = _balance(docs, weights, mix)
     size, tilt = F.col("size"), F.col("tilt")
-    copies = _copies(size, F.col("draw"), tilt, F.col("cutoff"), mix)
+    copies = _copies(size, F.col("draw"), F.col("rule"), mix)
     return join_groups(sized, sources, ["source"]).select(
         F.col("id").alias(mix.id_column),
         "source",
@@ -237,8 +276,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFr
     sized, sources = _balance(docs, weights, mix)
     release(sized)
     plan, size, copy = (unused_name(docs, stem) for stem in ("plan", "size", "copy"))
-    plans = sources.select(F.struct("source", "tilt", "cutoff").alias(plan))
-    copies = _copies(F.col(size), _draw(mix), F.col(plan)["tilt"], F.col(plan)["cutoff"], mix)
+    plans = sources.select(F.col("rule").alias(plan))
+    copies = _copies(F.col(size), _draw(mix), F.col(plan), mix)
     return (
         docs.withColumn(size, word_count(mix.text_column))
         .join(plans, F.col(mix.source_column).eqNullSafe(F.col(plan)["source"]))

@@ -54,6 +54,8 @@ def test_sample_documents(spark, sample_tables):
     assert {row.doc_id: row.size for row in plan} == sizes and not runs_python(result)
     names = sorted({source for *_, source in docs})
     assert_balanced(plan, {name: (5, 2, 1)[at % 3] for at, name in enumerate(names)}, 1.5)
+    for _, target, taken in rows_of(result.groupBy("source", "target").sum("taken")):
+        assert taken == pytest.approx(target, rel=0.01)
 
 
 def test_weights_repeat_in_code_point_order_with_null_last(spark):
