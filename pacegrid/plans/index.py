@@ -13,10 +13,16 @@ from pacegrid.plans.activity import FEEDS, feed_totals, score_totals
 from pacegrid.plans.density import regional_density
 from pacegrid.plans.interest import interest_score
 from pacegrid.plans.regions import region_rank
-from pacegrid.sources.day_table import replace_partitions
 from pacegrid.sources.files import read_json
 from pacegrid.sources.tables import Source, Tables, open_tables
-from pacegrid.storage import Location, checkpoint, child, output_folder, replace_folder
+from pacegrid.storage import (
+    Location,
+    checkpoint,
+    child,
+    output_folder,
+    replace_folder,
+    replace_partitions,
+)
 
 INDICATORS = ("ratio", "interest", *FEEDS)
 SCORES = tuple(f"norm_{name}" for name in INDICATORS)
@@ -65,8 +71,9 @@ def regional_index(
     )
     folder = child(output_folder(spark, output), "regional_index")
     stamps = replace_partitions(index, folder, "as_of")
-    stored = spark.read.schema(index.schema).parquet(folder)
-    return stored.where(F.col("as_of").isin(stamps)).drop(*raw)
+    reader = spark.read.schema(index.schema).option("basePath", folder)
+    stored = reader.parquet(child(folder, *stamps)) if stamps else empty_frame(spark, index.schema)
+    return stored.drop(*raw)
 
 
 def _document_folder(output: str, as_of: int) -> str:

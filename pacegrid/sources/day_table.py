@@ -3,13 +3,12 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pacegrid.functions.days import Days
 from pacegrid.operators.relational import empty_frame
-from pacegrid.storage import child, list_names, replace_folder
+from pacegrid.storage import child, list_names, replace_folder, replace_partitions, retire
 
 # Spark's folder name for a null partition value.
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
@@ -31,23 +30,6 @@ def days_of(frame: DataFrame, day: Column | str = "day") -> set[date | None]:
     return {value for (value,) in frame.select(day).distinct().collect()}
 
 
-def write_partitions(frame: DataFrame, path: str, columns: list[str]) -> None:
-    """Replace the partitions that ``frame`` has rows for, once all of them are written."""
-    writer = frame.write.partitionBy(*columns).mode("overwrite")
-    writer.option("partitionOverwriteMode", "dynamic").parquet(path)
-
-
-def replace_partitions(frame: DataFrame, path: str, column: str) -> set:
-    """``write_partitions`` by one column, returning the values written.
-
-    Rebalancing gives a small partition one file, and spreads a large one over many tasks.
-    """
-    written = Observation()
-    values = F.collect_set(F.struct(column)).alias("values")
-    write_partitions(frame.hint("rebalance", column).observe(written, values), path, [column])
-    return {value for (value,) in written.get["values"]}
-
-
 @dataclass(frozen=True)
 class DayTable:
     """A table at ``path`` that is partitioned by its date column ``day``."""
@@ -66,8 +48,7 @@ class DayTable:
 
     def latest_day(self) -> date | None:
         """The last day that has rows."""
-        newest_first = sorted(self.days() - {None}, reverse=True)
-        return next((day for day in newest_first if not self.read([day]).isEmpty()), None)
+        return max(self.days() - {None}, default=None)
 
     def read(self, days: Days | None = None) -> DataFrame:
         """The rows of ``days``, or of all days. Other days' folders are not even listed."""
@@ -83,11 +64,11 @@ class DayTable:
 
         A listed day for which ``frame`` has no row ends up empty. A failed job replaces nothing.
         """
+        # Rebalancing gives a small day one file, and spreads a large one over many tasks.
+        balanced = frame.hint("rebalance", "day")
         if days is None:
-            writer = frame.hint("rebalance", "day").write.partitionBy("day")
-            replace_folder(self.spark, self.path, writer.parquet)
+            replace_folder(self.spark, self.path, balanced.write.partitionBy("day").parquet)
             return
-        if unwritten := set(days) - replace_partitions(frame, self.path, "day"):
-            nothing = frame.drop("day").limit(0)
-            for day in unwritten & self.days():
-                replace_folder(self.spark, self._folder(day), nothing.write.parquet)
+        written = map(folder_day, replace_partitions(balanced, self.path, "day"))
+        for day in self.days() & set(days) - set(written):
+            retire(self.spark, self._folder(day))

@@ -20,8 +20,17 @@ from pyspark.sql.types import StructType
 
 from pacegrid.functions.days import Days, on_days
 from pacegrid.operators.relational import empty_frame, join_groups
-from pacegrid.sources.day_table import day_folder, folder_day, write_partitions
-from pacegrid.storage import child, claim, find, list_names, note_written, retire
+from pacegrid.sources.day_table import day_folder, folder_day
+from pacegrid.storage import (
+    child,
+    claim,
+    find,
+    install,
+    list_names,
+    replace_partitions,
+    retire,
+    staging,
+)
 
 # A day is rewritten once it has this many new rows, and this share of the rows that it has stored.
 MIN_NEW_ROWS, MIN_NEW_SHARE = 20, 0.25
@@ -153,10 +162,11 @@ class JournaledTable:
         for unfinished in self._written(number):
             retire(self.spark, self._location(unfinished))
         filed = rows.withColumnRenamed("day", "own_day").withColumnRenamed("filed", "day")
-        write_partitions(filed.withColumn("batch", F.lit(number)), self.path, ["day", "batch"])
+        replace_partitions(filed, self.path, "day", f"batch={number}")
         previous = self._last_number()
-        claim(self.spark, self._marker(number))
-        note_written(self._marker(number), *map(self._location, self._written(number)))
+        with staging(self.spark, self._marker(number)) as marker:
+            claim(self.spark, marker)
+            install(self.spark, marker, self._marker(number))
         for folder in superseded:
             retire(self.spark, self._location(folder))
         if previous >= 0:

@@ -3,7 +3,8 @@
 import os
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from urllib.parse import unquote
 from weakref import WeakKeyDictionary
@@ -135,53 +136,76 @@ def _remove_own(spark: SparkSession, location: str) -> None:
     file_system.delete(path, True)
 
 
-def note_written(*results: str) -> None:
-    """Record that this run has just made these files or folders."""
-    _own_results.update(results)
+def _beside(result: str, *names: str) -> str:
+    return "/".join([*result.rstrip("/").split("/")[:-1], *names])
 
 
-def retire(spark: SparkSession, result: str) -> None:
-    """Take a superseded result out of sight.
+@contextmanager
+def staging(spark: SparkSession, result: str) -> Iterator[str]:
+    """A new, hidden place beside ``result``. What is still there afterwards is removed."""
+    staged = _beside(result, f"_staged-{uuid.uuid4().hex}")
+    try:
+        yield staged
+    finally:
+        _remove_own(spark, staged)
 
-    One that this run wrote is removed. Any other is kept, under ``_replaced`` beside its old place.
-    """
-    if result in _own_results:
-        _own_results.remove(result)
-        _remove_own(spark, result)
-    else:
-        _set_aside(spark, result)
 
+@contextmanager
+def _vacated(spark: SparkSession, result: str) -> Iterator[None]:
+    """Move an earlier result out of the way, and put it back if its successor cannot follow."""
+    if not exists(spark, result):
+        yield
+        return
+    own, stamp = result in _own_results, f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    name = result.rstrip("/").rpartition("/")[2]
+    aside = _beside(result, f"_old-{stamp}") if own else _beside(result, "_replaced", stamp, name)
+    move(spark, result, aside)
+    try:
+        yield
+    except Exception:
+        move(spark, aside, result)
+        raise
+    if own:
+        _remove_own(spark, aside)
 
-def _beside(result: str, *names: str) -> str:
-    return "/".join([*result.rstrip("/").split("/")[:-1], *names])
 
+def install(spark: SparkSession, staged: str, result: str) -> None:
+    """Put a finished file or folder in the place of ``result``.
 
-def _set_aside(spark: SparkSession, result: str) -> str:
-    stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    kept = _beside(result, "_replaced", stamp, result.rstrip("/").rpartition("/")[2])
-    move(spark, result, kept)
-    return kept
+    An earlier result that this run wrote is removed. Any other is kept under ``_replaced`` beside
+    it, where Spark's readers do not look.
+    """
+    with _vacated(spark, result):
+        move(spark, staged, result)
+    _own_results.add(result)
 
 
-def replace_folder(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
-    """Have ``write`` fill a new folder, and only then put that in the place of ``folder``.
+def retire(spark: SparkSession, result: str) -> None:
+    """Take a superseded result out of sight, as ``install`` does."""
+    with _vacated(spark, result):
+        _own_results.discard(result)
 
-    A failed write leaves the earlier result as it was. After a successful one, the earlier result
-    is kept under ``_replaced`` beside it, where Spark's readers do not look.
-    """
-    staged = _beside(folder, f"_staged-{uuid.uuid4().hex}")
-    try:
+
+def replace_folder(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
+    """Have ``write`` fill a new folder, then ``install`` it. A failed write changes nothing."""
+    with staging(spark, folder) as staged:
         write(staged)
         claim(spark, child(staged, "_SUCCESS"))
-        earlier = _set_aside(spark, folder) if exists(spark, folder) else None
-        try:
-            move(spark, staged, folder)
-        except Exception:
-            if earlier:
-                move(spark, earlier, folder)
-            raise
-    finally:
-        _remove_own(spark, staged)
+        install(spark, staged, folder)
+
+
+def replace_partitions(frame: DataFrame, table: str, column: str, *below: str) -> list[str]:
+    """Write all partitions by ``column``, then ``install`` each, and return their folders' names.
+
+    ``below`` names a folder inside each partition to be replaced instead of the whole.
+    """
+    spark = frame.sparkSession
+    with staging(spark, table) as staged:
+        frame.write.parquet(staged, partitionBy=column)
+        names = [name for name in list_names(spark, staged) if name.startswith(f"{column}=")]
+        for name in names:
+            install(spark, child(staged, name), child(table, name, *below))
+    return names
 
 
 def is_complete(spark: SparkSession, table: Location) -> bool:

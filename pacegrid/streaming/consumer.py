@@ -24,10 +24,9 @@ from pacegrid.operators.relational import empty_frame
 from pacegrid.operators.upsert import FIRST_VERSION, LAST_VERSION, as_versions, keyed_upsert
 from pacegrid.parallel import for_each
 from pacegrid.schemas import READINGS, TABLES
-from pacegrid.sources.day_table import write_partitions
 from pacegrid.sources.journaled_table import JournaledTable
 from pacegrid.sources.tables import Tables
-from pacegrid.storage import child, exists
+from pacegrid.storage import child, exists, replace_partitions
 from pacegrid.streaming.messages import (
     MESSAGE_VERSION,
     RECORD_ID,
@@ -108,8 +107,8 @@ class Consumer:
         self.collection(topic).start(stored.withColumn("day", utc_day()))
 
     def _consume(self, batch: DataFrame, batch_id: int) -> None:
-        stamped = batch.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "route")
-        write_partitions(stamped, child(self.folder, "inbox"), ["route", "batch_id"])
+        inbox = child(self.folder, "inbox")
+        replace_partitions(batch.hint("rebalance", "route"), inbox, "route", f"batch_id={batch_id}")
 
         def merge(topic: Topic) -> None:
             arrived = in_message_order(self.inbox(topic.name, batch_id=batch_id))

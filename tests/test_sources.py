@@ -109,13 +109,16 @@ def test_delivered_files_are_numbered_by_name_and_not_by_age(spark, tmp_path):
 
 def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
     table = str(tmp_path / "table")
-    storage.store_table(spark.range(3), table)
+    spark.range(3).write.parquet(table)
     with pytest.raises(Exception, match="made-up failure"):
         storage.store_table(spark.range(9).where("id < 8 or raise_error('made-up failure')"), table)
     assert [path.name for path in tmp_path.iterdir()] == ["table"]
     assert spark.read.parquet(table).count() == 3
     assert storage.store_table(spark.range(5), table).count() == 5
-    assert data_files(tmp_path / "_replaced")
+    # Only what this run wrote itself is ever removed.
+    assert storage.store_table(spark.range(7), table).count() == 7
+    (kept,) = tmp_path.glob("_*/*/table")
+    assert spark.read.parquet(str(kept)).count() == 3
 
 
 def test_only_intermediate_tables_can_be_released(spark, awkward_tables):
