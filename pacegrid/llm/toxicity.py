@@ -25,6 +25,7 @@ from pacegrid.llm.columns import bind, text_or_empty, unused_name
 from pacegrid.llm.fitting import fit_logistic, sigmoid
 from pacegrid.llm.tasks import bound_batches, lists_of, offsets_of, ranges, share, structs_of
 from pacegrid.llm.tokens import Tokens
+from pacegrid.operators.sampling import sample_per_group
 from pacegrid.storage import materialize, release
 
 SPANS = "array<struct<start: int, end: int, probability: double>>"
@@ -238,12 +239,9 @@ def _with_copy_weights(sample: DataFrame) -> DataFrame:
 def _sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
     """The ``text`` and ``toxic`` of up to ``per_class`` ids of each class. No text is shuffled."""
     known = labels.join(docs.select("id"), "id", "left_semi").groupBy("id")
-    verdicts = materialize(known.agg(F.max("toxic").alias("toxic")))
-    shuffled = verdicts.orderBy(F.xxhash64("id"), "id")
-    toxic, clean = (
-        shuffled.where(F.col("toxic") == side).limit(per_class) for side in (True, False)
-    )
-    chosen = docs.join(F.broadcast(toxic.union(clean)), "id")
+    verdicts = materialize(known.agg(F.max("toxic").alias("toxic")).dropna())
+    drawn = sample_per_group(verdicts, ["toxic"], ["id"], per_class, seed=0)
+    chosen = docs.join(F.broadcast(drawn), "id")
     sample = materialize(chosen.select(F.xxhash64("text").alias("example"), "text", "toxic"))
     release(verdicts)
     return sample
