@@ -10,11 +10,11 @@ Files are never changed. Batch n writes to ``day=<day>/batch=<n>``, with a null
 and counts from the moment that its marker exists. A replay of it is then ignored.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -86,14 +86,15 @@ class JournaledTable:
     def read(self, days: Days | None = None) -> DataFrame:
         """The current rows of ``days``, or of all days. Other days' folders are not read."""
         stored, segments = self._folders()
-        wanted = [folder for day, folder in stored.items() if days is None or day in days]
+        wanted = {day: folder for day, folder in stored.items() if days is None or day in days}
         if not segments:
-            return self._scan(wanted)
+            return self._scan(wanted.values())
         journal = self._scan(segments)
         if days is not None:
             journal = journal.where(on_days(F.col("day"), days))
-        untouched, merged = self._overlay(wanted, journal)
-        return untouched.union(merged)
+        corrected = journal.agg(_days_among(wanted)).first()[0] if wanted and self.merge else []
+        untouched, merged = self._overlay([wanted.pop(day) for day in corrected], journal)
+        return self._scan(wanted.values()).union(untouched).union(merged)
 
     def matching(self, rows: DataFrame, on: Sequence[str], ranged: str) -> DataFrame:
         """The current rows that agree with one of ``rows`` in ``on``, which includes the day.
@@ -103,8 +104,7 @@ class JournaledTable:
         stored, segments = self._folders()
         if not stored and not segments:
             return self._scan([])
-        filed_day = F.when(on_days(F.col("day"), stored), F.col("day"))
-        days, low, high = rows.agg(F.collect_set(filed_day), F.min(ranged), F.max(ranged)).first()
+        days, low, high = rows.agg(_days_among(stored), F.min(ranged), F.max(ranged)).first()
         near = self._scan([*segments, *map(stored.get, days)])
         in_range = near.where(F.col(ranged).between(low, high))
         found = join_groups(in_range, _keys(rows, on), on, "semi")
@@ -150,7 +150,7 @@ class JournaledTable:
         days = {day: (day, number) for day, number in applied if day}
         return days, [(day, number) for day, number in applied if not day and number in live]
 
-    def _scan(self, folders: list[Folder]) -> DataFrame:
+    def _scan(self, folders: Collection[Folder]) -> DataFrame:
         nothing = empty_frame(self.spark, self.schema)
         if not folders:
             return nothing
@@ -175,3 +175,8 @@ class JournaledTable:
 
 def _keys(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.select(*names).distinct()
+
+
+def _days_among(days: Days) -> Column:
+    """Aggregate: those of ``days`` that occur. Other days, which may be countless, are left out."""
+    return F.collect_set(F.when(on_days(F.col("day"), days), F.col("day")))
