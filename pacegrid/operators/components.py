@@ -40,8 +40,7 @@ def _partition_merger(edges_in_memory: int) -> Callable[[Batches], Batches]:
         by_hash = np.argsort(np.r_[hash_a, hash_b][first])
         nodes, (left, right) = nodes[by_hash], np.argsort(by_hash)[ends].reshape(2, -1)
         root = join_roots(np.arange(len(nodes)), left, right)
-        own = np.unique(left)
-        return pa.record_batch({"node": nodes[own], "root": nodes[root[own]]})
+        return pa.record_batch({"node": nodes, "root": nodes[root]})
 
     def task(batches: Batches) -> Batches:
         held, rows = [], 0
@@ -84,8 +83,9 @@ def component_roots(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) ->
             .select("a", "b", F.xxhash64(seed, "a"), F.xxhash64(seed, "b"))
             .mapInArrow(_partition_merger(edges_in_memory), "node bigint, root bigint")
         )
-        # The edges of a hub are split over several tasks, and each proposes a root for it.
-        roots = materialize(merged.groupBy("node").agg(F.min("root").alias("root")))
+        # Each task that sees a node proposes a root for it, so a star merges in a single pass.
+        lowest = F.min_by("root", F.xxhash64(seed, "root")).alias("root")
+        roots = materialize(merged.groupBy("node").agg(lowest))
         passes.append(roots)
         contracted = _simple_edges(_follow(_follow(remaining, "a", roots), "b", roots))
         release(remaining)
