@@ -14,12 +14,11 @@ _FEW_FILES = 16
 _SPLIT_BYTES = 128 * 2**20
 
 
-def for_each(spark: SparkSession, action: Callable, items: Collection) -> None:
-    """Run a few independent Spark actions side by side, and raise the first of their errors."""
+def for_each(spark: SparkSession, action: Callable, items: Collection) -> list:
+    """Run a few independent Spark actions side by side, and return their results in order."""
     with ThreadPoolExecutor(len(items)) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-    for run in runs:
-        run.result()
+    return [run.result() for run in runs]
 
 
 def on_all_cores(scan: DataFrame, files: Sequence[str] | None = None) -> DataFrame:

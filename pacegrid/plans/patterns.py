@@ -131,18 +131,21 @@ def _band_centres(points: DataFrame, columns: list[str], bands: int) -> list[lis
     return [row.centre for row in sorted(means.collect())] or [[0.0] * len(columns)]
 
 
-def municipality_clusters(spark: SparkSession, source: Source, clusters: int = 4) -> DataFrame:
+def municipality_clusters(
+    spark: SparkSession, source: Source, clusters: int = 4, tolerance: float = 0.005
+) -> DataFrame:
     """Group municipalities into activity profiles by their standardized mean readings.
 
     K-means starts from bands of overall activity. That start needs no random draw, and the result
-    is never worse than the bands. Clusters are numbered from 1 by their mean steps.
+    is never worse than the bands. It stops when an iteration cuts the cost by less than the share
+    ``tolerance``. Clusters are numbered from 1 by their mean steps.
     """
     tables = open_tables(spark, source)
     means = with_mean_readings(tables["municipalities"].select("istat"), tables["activity_docs"])
     scores = {f"z_{name}": (f"mean_{name}", zscore(constant=0.0)) for name in ACTIVITY_TYPES}
     columns = list(scores)
     points = checkpoint(scale_columns(checkpoint(means.dropna()), scores).select("istat", *columns))
-    found = kmeans(points, columns, _band_centres(points, columns, clusters), tolerance=0.005)
+    found = kmeans(points, columns, _band_centres(points, columns, clusters), tolerance=tolerance)
     by_steps = sorted((centre, n) for n, centre in enumerate(found.centres) if found.sizes[n])
     numbers = {n: number for number, (_, n) in enumerate(by_steps, 1)}
     numbering = F.lit([numbers.get(n, 0) for n in range(len(found.centres))])

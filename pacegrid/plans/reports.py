@@ -54,10 +54,11 @@ def indicator_report(
     """
     tables, output = open_tables(spark, source), output_folder(spark, output)
     regional_means_export(spark, tables, output)
-    means = [
-        read_csv(spark, _means_path(output, name), f"region string, {name} double")
-        for name in ACTIVITY_TYPES
-    ]
+
+    def exported(name: str) -> DataFrame:
+        return read_csv(spark, _means_path(output, name), f"region string, {name} double")
+
+    means = for_each(spark, exported, ACTIVITY_TYPES)
     accesses = access_totals(in_regions(tables["access_docs"], tables), ["region"])
     others = [
         accesses.withColumnRenamed("total_accesses", "gym_accesses"),

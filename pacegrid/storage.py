@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import UTC, datetime
 from urllib.parse import unquote
 from weakref import WeakKeyDictionary
@@ -18,6 +19,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # The folder behind each frame that ``materialize`` has returned.
 _step_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
+# The folders that ``materialize`` has made inside the innermost ``releasing_steps``.
+_steps_in_scope: ContextVar[list[str]] = ContextVar("steps_in_scope")
+
 # The results that this run has written itself, and may therefore remove once it has newer ones.
 _own_results: set[str] = set()
 
@@ -232,6 +236,7 @@ def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
     file_system.deleteOnExit(own_folder)
     stored = frame.sparkSession.read.schema(frame.schema).parquet(table)
     _step_tables[stored] = table
+    _steps_in_scope.get([]).append(table)
     return stored
 
 
@@ -241,6 +246,21 @@ def release(*frames: DataFrame) -> None:
         _remove_own(frame.sparkSession, _step_tables.pop(frame))
 
 
+@contextmanager
+def releasing_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of a block, the intermediate tables that this thread made inside it.
+
+    A long-lived application runs each job in such a block, and saves the job's result there.
+    """
+    token = _steps_in_scope.set([])
+    try:
+        yield
+    finally:
+        for table in _steps_in_scope.get():
+            _remove_own(spark, table)
+        _steps_in_scope.reset(token)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once, into a reliable checkpoint: the cheaper choice for repeated scans."""
     shared_folder(frame.sparkSession)

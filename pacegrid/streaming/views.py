@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pacegrid.sources.journaled_table import JournaledTable
 from pacegrid.sources.tables import Tables
-from pacegrid.storage import child, materialize, release
+from pacegrid.storage import child, materialize, releasing_steps
 from pacegrid.streaming.messages import RECORD_ID
 from pacegrid.streaming.runner import Pace, open_stream, run_batches
 
@@ -57,6 +57,7 @@ def keep_current(
 
     view = JournaledTable(spark, child(folder, "current"), nothing.schema, by, add_up)
 
+    @releasing_steps(spark)
     def refresh(batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(latest.merge(batch))
         # The view goes first, because its difference needs the state as it was before the batch.
@@ -66,9 +67,7 @@ def keep_current(
             added = summarize(latest.merge(before.unionByName(arrived)))
             difference = materialize(added.unionByName(withdrawn))
             view.apply(difference, batch_id)
-            release(before, difference)
         state.apply(arrived, batch_id)
-        release(arrived)
 
     run_batches(entries, progress, pace, refresh)
     return view.read()
@@ -90,11 +89,11 @@ def append_once(
     entries = extract(open_stream(tables, "topic_records", progress, pace))
     table = JournaledTable(tables.spark, child(folder, "current"), enrich(entries).schema)
 
+    @releasing_steps(tables.spark)
     def append(batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(batch.distinct())
         earlier = table.matching(arrived, ["day", *RECORD_ID], "offset_no")
         table.apply(enrich(arrived.join(earlier, list(RECORD_ID), "left_anti")), batch_id)
-        release(arrived)
 
     run_batches(entries, progress, pace, append)
     return table.read()

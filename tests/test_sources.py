@@ -126,6 +126,10 @@ def test_only_intermediate_tables_can_be_released(spark, awkward_tables):
     (file,) = step.inputFiles()
     storage.release(step)
     assert not storage.exists(spark, file)
+    outside = storage.materialize(spark.range(2))
+    with storage.releasing_steps(spark):
+        (file,) = storage.materialize(spark.range(1, numPartitions=1)).inputFiles()
+    assert not storage.exists(spark, file) and outside.count() == 2
     with pytest.raises(KeyError):
         storage.release(Tables(spark, awkward_tables)["places"])
 

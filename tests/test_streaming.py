@@ -100,17 +100,17 @@ def test_consumer_reads_each_record_once_across_starts(spark, awkward_tables, tm
 def test_consumer_recovers_from_a_crash_before_a_commit(
     spark, awkward_tables, tmp_path, monkeypatch
 ):
-    mark = journaled_table.claim
+    mark = journaled_table.install
 
-    def crash_in_first_batch(session, marker):
+    def crash_in_first_batch(session, staged, marker):
         if marker.endswith("/1"):
             raise OSError("made-up crash")
-        mark(session, marker)
+        mark(session, staged, marker)
 
     inputs, tables = sorted(awkward_tables.rglob("*")), Tables(spark, awkward_tables)
     consumer = Consumer(tables, str(tmp_path / "facilities_consumer"), [FACILITIES])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(journaled_table, "claim", crash_in_first_batch)
+        patch.setattr(journaled_table, "install", crash_in_first_batch)
         consumer.run(Pace())
     assert rows_of(consumer.merged_tables()["access_docs"]) == rows_of(tables["access_docs"])
     recovered = ingest_accesses(spark, awkward_tables, tmp_path)
