@@ -17,7 +17,7 @@ from pacegrid.llm.line_dedup import remove_repeated_lines
 from pacegrid.llm.mixing import cyclic_weights, mix_sources
 from pacegrid.llm.simhash import drop_near_duplicates
 from pacegrid.llm.toxicity import score_toxicity
-from pacegrid.storage import materialize, release
+from pacegrid.storage import child, is_complete, output_folder, releasing_steps, store_table
 
 
 def _set_aside(docs: DataFrame, *names: str) -> DataFrame:
@@ -80,11 +80,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``, and return the last one's stored result."""
-    docs, finished = jobs.read(spark, sf_dir, "documents"), []
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-        release(*finished)
-        finished = [docs]
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the table ``documents``, and return the last one's stored result.
+
+    Each stage's table goes to ``output``, by default a new folder in the shared one. Started again
+    on the same ``output``, the run goes on after the last stage that was finished.
+    """
+    docs, output = jobs.read(spark, sf_dir, "documents"), output_folder(spark, output)
+    for name, stage in STAGES:
+        table = child(output, name)
+        if not is_complete(spark, table):
+            with releasing_steps(spark):
+                store_table(stage(spark, docs, sf_dir), table)
+        docs = spark.read.parquet(table)
     return docs
