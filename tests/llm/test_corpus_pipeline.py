@@ -6,7 +6,7 @@ import corpus_pipeline
 from pacegrid.operators.relational import small_frame
 from pacegrid.storage import materialize
 from tests.llm.helpers import prose
-from tests.support import rows_of
+from tests.support import data_files, rows_of
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 LABELS = "doc_id bigint, toxic int"
@@ -58,5 +58,9 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert all(bool(row.token_ids) == (row.doc_id != 500) for row in results[-1])
 
 
-def test_empty_tables(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).collect() == []
+def test_empty_tables_and_a_second_start(spark, tmp_path):
+    folder, output = write_tables(spark, tmp_path, [], []), tmp_path / "out"
+    assert corpus_pipeline.run(spark, folder, str(output)).collect() == []
+    files = data_files(output)
+    assert "token_ids" in corpus_pipeline.run(spark, folder, str(output)).columns
+    assert data_files(output) == files and len(files) == len(corpus_pipeline.STAGES)
