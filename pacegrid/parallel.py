@@ -1,7 +1,8 @@
 """Keeping the cluster's cores busy."""
 
-from collections.abc import Callable, Collection, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Collection, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,15 @@ def for_each(spark: SparkSession, action: Callable, items: Collection) -> list:
     return [run.result() for run in runs]
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, action: Callable[[], object]) -> Iterator[Future]:
+    """Run a Spark action beside a block, which ends only when the action has."""
+    with ThreadPoolExecutor(1) as pool:
+        run = pool.submit(inheritable_thread_target(spark)(action))
+        yield run
+    run.result()
+
+
 def on_all_cores(scan: DataFrame, files: Sequence[str] | None = None) -> DataFrame:
     """Spread a scan of a few small files over all cores, ahead of costly work on its rows.
 

@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Every micro-batch runs the same few hundred generated classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A few months of day folders are listed faster directly than by a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

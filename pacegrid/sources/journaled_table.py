@@ -16,7 +16,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from pacegrid.functions.days import Days, on_days
 from pacegrid.operators.relational import empty_frame, join_groups
@@ -38,6 +38,9 @@ MIN_NEW_ROWS, MIN_NEW_SHARE = 20, 0.25
 # The most days that one batch rewrites. The others wait in the journal.
 DAYS_PER_BATCH = 64
 
+# In the files, a row's day has another name than the folder that it is filed under.
+_OWN_DAY = StructField("own_day", DateType())
+
 Folder = tuple[date | None, int]
 
 
@@ -151,17 +154,17 @@ class JournaledTable:
         return days, [(day, number) for day, number in applied if not day and number in live]
 
     def _scan(self, folders: Collection[Folder]) -> DataFrame:
-        nothing = empty_frame(self.spark, self.schema)
         if not folders:
-            return nothing
-        reader = self.spark.read.schema(nothing.withColumnRenamed("day", "own_day").schema)
-        return reader.parquet(*map(self._location, folders)).toDF(*self.schema.names)
+            return empty_frame(self.spark, self.schema)
+        stored = [_OWN_DAY if field.name == "day" else field for field in self.schema]
+        reader = self.spark.read.schema(StructType(stored))
+        return reader.parquet(*map(self._location, folders)).withColumnRenamed(_OWN_DAY.name, "day")
 
     def _commit(self, number: int, rows: DataFrame, superseded: list[Folder]) -> None:
         """Write rows under their ``filed`` day, mark the batch as applied, and tidy up."""
         for unfinished in self._written(number):
             retire(self.spark, self._location(unfinished))
-        filed = rows.withColumnRenamed("day", "own_day").withColumnRenamed("filed", "day")
+        filed = rows.withColumnRenamed("day", _OWN_DAY.name).withColumnRenamed("filed", "day")
         replace_partitions(filed, self.path, "day", f"batch={number}")
         previous = self._last_number()
         with staging(self.spark, self._marker(number)) as marker:

@@ -32,7 +32,8 @@ def child(folder: Location, *names: str) -> str:
 
 
 def _resolve(spark: SparkSession, location: Location):
-    path = spark._jvm.org.apache.hadoop.fs.Path(os.fspath(location))
+    # Naming the class in full takes one call into the JVM, and not one for each package.
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(os.fspath(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -65,8 +66,9 @@ def parquet_columns(table: DataFrame) -> list[str]:
     spark, files = table.sparkSession, table._jdf.inputFiles()
     if not len(files):
         return table.columns
-    parquet, (_, path) = spark._jvm.org.apache.parquet.hadoop, _resolve(spark, unquote(files[0]))
-    footer = parquet.ParquetFileReader.readFooter(spark._jsc.hadoopConfiguration(), path)
+    _, path = _resolve(spark, unquote(files[0]))
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), path)
     schema = footer.getFileMetaData().getSchema()
     return [schema.getFieldName(place) for place in range(schema.getFieldCount())]
 

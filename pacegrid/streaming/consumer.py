@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from pacegrid.functions.days import Days, utc_day
 from pacegrid.operators.relational import empty_frame
 from pacegrid.operators.upsert import FIRST_VERSION, LAST_VERSION, as_versions, keyed_upsert
-from pacegrid.parallel import for_each
+from pacegrid.parallel import for_each, meanwhile
 from pacegrid.schemas import READINGS, TABLES
 from pacegrid.sources.journaled_table import JournaledTable
 from pacegrid.sources.tables import Tables
@@ -90,31 +90,28 @@ class Consumer:
 
     def run(self, pace: Pace, after_batch: Callable[[DataFrame], None] | None = None) -> None:
         """Go on from the saved progress. ``after_batch`` is given each batch's valid messages."""
-        if self.from_stored:
-            for_each(self.tables.spark, self._start_collection, self.topics)
+        spark, progress = self.tables.spark, child(self.folder, "progress")
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            self._consume(batch, batch_id)
+            routed, inbox = batch.hint("rebalance", "route"), child(self.folder, "inbox")
+            replace_partitions(routed, inbox, "route", f"batch_id={batch_id}")
+            started.result()
+            for_each(spark, lambda topic: self._merge(topic, batch_id), self.topics)
             if after_batch:
                 after_batch(self.inbox(*(topic.name for topic in self.topics), batch_id=batch_id))
 
-        progress = child(self.folder, "progress")
-        records = open_stream(self.tables, "topic_records", progress, pace)
-        run_batches(self._routed(records), progress, pace, handle)
-
-    def _start_collection(self, topic: Topic) -> None:
-        stored = as_versions(self.tables[topic.table], before_all_messages())
-        self.collection(topic).start(stored.withColumn("day", utc_day()))
+        with meanwhile(spark, lambda: for_each(spark, self._start, self.topics)) as started:
+            records = open_stream(self.tables, "topic_records", progress, pace)
+            run_batches(self._routed(records), progress, pace, handle)
 
-    def _consume(self, batch: DataFrame, batch_id: int) -> None:
-        inbox = child(self.folder, "inbox")
-        replace_partitions(batch.hint("rebalance", "route"), inbox, "route", f"batch_id={batch_id}")
-
-        def merge(topic: Topic) -> None:
-            arrived = in_message_order(self.inbox(topic.name, batch_id=batch_id))
-            self.collection(topic).apply(arrived.withColumn("doc_id", topic.doc_id()), batch_id)
+    def _start(self, topic: Topic) -> None:
+        if self.from_stored:
+            stored = as_versions(self.tables[topic.table], before_all_messages())
+            self.collection(topic).start(stored.withColumn("day", utc_day()))
 
-        for_each(self.tables.spark, merge, self.topics)
+    def _merge(self, topic: Topic, batch_id: int) -> None:
+        arrived = in_message_order(self.inbox(topic.name, batch_id=batch_id))
+        self.collection(topic).apply(arrived.withColumn("doc_id", topic.doc_id()), batch_id)
 
     def _routed(self, records: DataFrame) -> DataFrame:
         """The decoded records with their inbox route. Only rejects keep their payload."""
