@@ -22,7 +22,8 @@ THRESHOLD = 4.5
 LEAST_SPREADS = {
     "inflated": 0.1,
     "deflated": 0.4,
-    "spike": 0.5,
+    "spike": 0.55,
+    "shifted": 0.3,
     "negative": 1.0,
     "frozen": 2.2,
     "invalid": 0.08,
@@ -30,8 +31,8 @@ LEAST_SPREADS = {
     "flooding": 1.0,
 }
 
-# The distance from the median to the 90th percentile of a normal distribution, in deviations.
-_NINETIETH = 1.2816
+# The distance from the median to the upper quartile of a normal distribution, in deviations.
+_QUARTILE = 0.6745
 
 _FEED = ("device", "activity_type")
 
@@ -59,11 +60,15 @@ def _device_days(logs: DataFrame) -> DataFrame:
 def _signals() -> dict[str, Column]:
     """Aggregates over a history's days, on logarithms, since people differ by factors."""
     days, levels = F.count("*"), F.sort_array(F.collect_list(F.log("high")), asc=False)
-    highest, third = F.get(levels, 0), F.get(levels, F.least(F.size(levels), F.lit(3)) - 1)
+    middle = F.floor(F.size(levels) / 2).cast("int")
+    # The two best days and the two worst may be slips, as far as the history has so many.
+    slips = F.least(middle, F.lit(2))
+    highest, good, poor = (F.get(levels, at) for at in (0, slips, F.size(levels) - 1 - slips))
     return {
-        "inflated": third,
+        "inflated": good,
         "deflated": -highest,
-        "spike": highest - F.get(levels, F.floor(F.size(levels) / 2).cast("int")),
+        "spike": highest - F.get(levels, middle),
+        "shifted": good - poor,
         "negative": F.log1p(F.greatest(-F.min("low").cast("double"), F.lit(0.0))),
         # A small count recurs by chance, and a large one hardly ever.
         "frozen": F.max(F.col("repeats") * F.log1p(F.abs(F.col("high") * 0.3))),
@@ -94,8 +99,8 @@ def _device_signals(tables: Tables) -> DataFrame:
 
 def _norms(signals: DataFrame, by: list[str], name: str) -> DataFrame:
     """Per group, a struct ``name`` of its ``centre``, ``spread`` and number of ``peers``."""
-    quantiles = F.percentile_approx("value", [0.5, 0.9], 2000)
-    spread = F.greatest((quantiles[1] - quantiles[0]) / _NINETIETH, lookup("signal", LEAST_SPREADS))
+    quantiles = F.percentile_approx("value", [0.5, 0.75], 2000)
+    spread = F.greatest((quantiles[1] - quantiles[0]) / _QUARTILE, lookup("signal", LEAST_SPREADS))
     norm = F.struct(
         quantiles[0].alias("centre"), spread.alias("spread"), F.count("*").alias("peers")
     )
@@ -113,6 +118,7 @@ def implausible_devices(
 
     - ``inflated``, ``deflated``: its best days are far above, or far below, everyone else's.
     - ``spike``: one upload towers over its own usual count.
+    - ``shifted``: several of its days lie on quite another level than the rest.
     - ``negative``: it has sent a large negative count.
     - ``frozen``: it reports the same count day after day.
     - ``invalid``: many of its counts are zero or negative.

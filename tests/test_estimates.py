@@ -283,6 +283,7 @@ def test_no_reading_and_no_short_history_escapes_the_screen(spark, panel_with_fa
     faulty = [
         *history("replaced", [10**9 + day for day in range(14)]),
         *history("replaced", usual, datetime(2030, 1, 1)),
+        *history("tenfold since", [*usual, *(count * 10 for count in usual[:4])]),
         *history("one negative", [*usual, -(10**9)]),
         *history("four negative days", [-(10**8)] * 4),
         *history("four frozen days", [4321] * 4),
