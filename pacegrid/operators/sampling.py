@@ -1,4 +1,4 @@
-"""Drawing a sample of the same size from each group."""
+"""Drawing samples of a bounded size that do not depend on how the rows are stored."""
 
 import math
 from collections.abc import Sequence
@@ -21,6 +21,16 @@ def repeat_rows(counted: DataFrame) -> DataFrame:
     return numbered.drop("count", "_block")
 
 
+def lowest_hashes(frame: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` distinct rows, chosen by the hash of their content.
+
+    Only about twice that many leave their tasks, however many tasks there are.
+    """
+    draw = F.xxhash64(*frame.columns)
+    admitted = draw / 2.0**64 + 0.5 <= 2 * size / max(frame.count(), 1)
+    return frame.where(admitted).distinct().orderBy(draw).limit(size)
+
+
 def sample_per_group(
     frame: DataFrame, by: Sequence[str], identity: Sequence[str], size: int, seed: int
 ) -> DataFrame:
