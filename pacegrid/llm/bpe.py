@@ -5,8 +5,9 @@ adjacent pair that has a merge; the lowest rank is merged first, the leftmost am
 entries that an earlier merge made stale are skipped as they come up. A word of n bytes takes
 n log n steps. Decoding concatenates the vocabulary's strings.
 
-Normalization and the split into words follow the file's own rules through ``tokenizers``, whose
-Unicode tables the vocabulary was made with. That library is never given the vocabulary or merges.
+Texts are split into words by the file's own pattern. Unicode versions disagree on some characters,
+so normalization, and the split of a text with very recent letters, use the tables of ``tokenizers``
+that the vocabulary was made with. That library is never given the vocabulary or the merges.
 
 Nothing is shuffled. The vocabulary, whose size is fixed, is broadcast, and each worker remembers a
 bounded number of words.
@@ -16,12 +17,14 @@ import json
 import os
 import re
 import struct
+import unicodedata
 from collections.abc import Callable
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 import tokenizers
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -32,13 +35,14 @@ from pacegrid.storage import Location, child
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED = 48
 _GONE = -1
 
-# A run of white space with what follows up to the next. No word spans two such chunks.
-# Unlike Unicode, Python counts the separators 1C to 1F as white space.
-_CHUNK = re.compile(r"[^\S\x1c-\x1f]*+[\S\x1c-\x1f]+|\s+")
+# The split into words of a byte-level vocabulary that names no pattern of its own.
+_USUAL_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+_BEYOND_LATIN = re.compile(r"[^\x00-\u036f]")
 
 
 def tokenizer_file(name: str, folder: Location | None = None) -> str:
@@ -84,13 +88,28 @@ class _Memo(dict):
         return value
 
 
-def _byte_of_symbol() -> dict[str, int]:
+def _byte_symbols() -> list[str]:
     """Byte-level vocabularies show visible bytes as themselves, and others from U+0100 on."""
-    visible = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]
-    hidden = [byte for byte in range(256) if byte not in visible]
-    return {chr(byte): byte for byte in visible} | {
-        chr(256 + place): byte for place, byte in enumerate(hidden)
-    }
+    stand_ins = map(chr, range(256, 512))
+    characters = map(chr, range(256))
+    return [each if each.isprintable() and each != " " else next(stand_ins) for each in characters]
+
+
+def _has_unknown_character(text: str) -> bool:
+    return any(unicodedata.category(each) == "Cn" for each in set(_BEYOND_LATIN.findall(text)))
+
+
+def _word_pattern(rules: dict) -> str:
+    """The pattern of the words that a file's ``pre_tokenizer`` passes on as bytes."""
+    match rules.get("pretokenizers", [rules]):
+        case [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]:
+            return _USUAL_WORD
+        case [
+            {"pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+        ]:
+            return pattern
+    raise ValueError(f"Unsupported split into words: {rules}")
 
 
 def _require_supported(spec: dict) -> None:
@@ -123,31 +142,35 @@ class _Codec:
         no_model = {"type": "BPE", "vocab": {}, "merges": []}
         rules = tokenizers.Tokenizer.from_str(json.dumps(spec | {"model": no_model}))
         self._normalizer, self._splitter = rules.normalizer, rules.pre_tokenizer
-        self._chunks, self._words = _Memo(self._encode_chunk), _Memo(self._encode_word)
+        self._word_pattern = regex.compile(_word_pattern(spec["pre_tokenizer"]))
+        self._symbols, self._words = _byte_symbols(), _Memo(self._encode_word)
 
-        byte_of = _byte_of_symbol()
+        byte_of = {symbol: byte for byte, symbol in enumerate(self._symbols)}
         spell = (lambda token: bytes(map(byte_of.get, token))) if spec["decoder"] else str.encode
         spelled = {number: spell(token) for token, number in self._ids.items()}
         spelled |= {number: token.encode() for token, number in self._special.items()}
         self._strings = pa.array([spelled.get(number, b"") for number in range(max(spelled) + 1)])
         self._separator = b"" if spec["decoder"] else b" "
 
-    def _encode_word(self, word: str) -> bytes:
+    def _encode_symbols(self, word: str) -> bytes:
         symbols = [*word[:-1], word[-1] + self._word_end]
         known = [self._ids[symbol] for symbol in symbols if symbol in self._ids]
         ids = merge_symbols(known, self._merges)
         return struct.pack(f"<{len(ids)}i", *ids)
 
-    def _encode_chunk(self, chunk: str) -> bytes:
-        normalized = self._normalizer.normalize_str(chunk) if self._normalizer else chunk
-        words = self._splitter.pre_tokenize_str(normalized)
-        return b"".join([self._words[word] for word, _ in words])
+    def _encode_word(self, word: str) -> bytes:
+        return self._encode_symbols(word.encode().decode("latin-1").translate(self._symbols))
+
+    def _encode_plain(self, text: str) -> bytes:
+        normalized = self._normalizer.normalize_str(text) if self._normalizer else text
+        if _has_unknown_character(normalized):
+            words = self._splitter.pre_tokenize_str(normalized)
+            return b"".join(self._encode_symbols(word) for word, _ in words)
+        return b"".join(map(self._words.__getitem__, self._word_pattern.findall(normalized)))
 
     def _encode_text(self, text: str) -> bytes:
         return b"".join(
-            struct.pack("<i", self._special[part])
-            if place % 2
-            else b"".join(map(self._chunks.__getitem__, _CHUNK.findall(part)))
+            struct.pack("<i", self._special[part]) if place % 2 else self._encode_plain(part)
             for place, part in enumerate(self._special_pattern.split(text))
         )
 

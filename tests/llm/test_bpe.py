@@ -21,8 +21,8 @@ ODD_TEXTS = [
     None,
     "",
     " \n\t ",
-    "It's ΟΔΟΣ İstanbul STRASSE ß é ́ ǅ 12.5% we'LL 'sx",
-    "a\x1cb \x1f\x85c   d ​﻿\x00 \r\n\r\n  e   ",
+    "It's ΟΔΟΣ İstanbul STRASSE ß é ́ ǅ 12.5% we'LL 'sx a꟎b aꟜb",
+    "a\x1cb \x1f\x85c\xa0  d ​﻿\x00 \r\n\r\n  e   ",
     "<|endoftext|>x<|ENDOFTEXT|> <|startoftext|><|endoftext|",
     "日本語 👩‍👩‍👧 한국어 한",
     "a" * 100_000,
