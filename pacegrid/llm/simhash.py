@@ -11,6 +11,7 @@ near copies would overfill.
 """
 
 import math
+from functools import reduce
 from itertools import combinations, repeat
 
 import numpy as np
@@ -32,6 +33,7 @@ USUAL_VARIANTS = 2**18
 MAX_VARIANTS = 2**21
 
 _SPLIT_BITS = 16
+_PACKS_PER_TASK = 2_000_000
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 
 
@@ -96,22 +98,26 @@ def _lengthen(packs: DataFrame, old: int, new: int, radius: int) -> DataFrame:
 
 
 def _variant_packs(distinct: DataFrame, radius: int, max_variants: int) -> DataFrame:
-    """The balls of all fingerprints, in buckets of at most ``max_variants`` variants."""
-    buckets = distinct.count() * _ball_size(BITS, radius) / min(USUAL_VARIANTS, max_variants)
-    bits = math.ceil(math.log2(max(buckets, 2)))
-    packs = _lengthen(distinct.withColumn("flipped", F.lit(0).cast("bigint")), 0, bits, radius)
-    settled = packs.limit(0)
+    """The balls of all fingerprints, each ``bucket`` a few prefixes of at most ``max_variants``."""
+    count, usual = distinct.count(), min(USUAL_VARIANTS, max_variants)
+    bits = math.ceil(math.log2(max(count * _ball_size(BITS, radius) / usual, 2)))
+    spread = distinct.repartition(1 + count * _ball_size(bits, radius) // _PACKS_PER_TASK)
+    packs = _lengthen(spread.withColumn("flipped", F.lit(0).cast("bigint")), 0, bits, radius)
+    packs, settled = packs.withColumn("bucket", F.col("prefix")), []
     while bits < BITS:
         sizes = F.lit([_ball_size(BITS - bits, flips) for flips in range(radius + 1)])
         load = packs.groupBy("prefix").agg(F.sum(sizes[_flips_left(radius)]).alias("variants"))
         crowded = materialize(load.where(F.col("variants") > max_variants))
-        if crowded.isEmpty():
+        (excess,) = crowded.agg(F.sum("variants")).first()
+        if not excess:
             break
-        settled = settled.unionByName(packs.join(crowded, "prefix", "left_anti"))
+        settled.append(packs.join(crowded, "prefix", "left_anti"))
         longer = min(bits + _SPLIT_BITS, BITS)
         packs = _lengthen(packs.join(crowded, "prefix", "left_semi"), bits, longer, radius)
-        bits = longer
-    return settled.unionByName(packs)
+        # Most of the longer prefixes are rare, so they share buckets.
+        bucket = F.pmod(F.xxhash64("prefix"), F.lit(math.ceil(excess / usual)))
+        packs, bits = packs.withColumn("bucket", bucket), longer
+    return reduce(DataFrame.unionByName, settled, packs).drop("prefix")
 
 
 def _bucket_links(bucket: pa.Table, radius: int, max_distance: int) -> pa.Table:
@@ -158,7 +164,7 @@ def fingerprint_links(
     """
     radius = math.ceil(max_distance / 2)
     distinct = materialize(prints.select("fingerprint").distinct())
-    buckets = _variant_packs(distinct, radius, max_variants).groupBy("prefix_bits", "prefix")
+    buckets = _variant_packs(distinct, radius, max_variants).groupBy("prefix_bits", "bucket")
     return buckets.applyInArrow(
         lambda bucket: _bucket_links(bucket, radius, max_distance), "a bigint, b bigint"
     )
