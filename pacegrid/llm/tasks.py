@@ -9,8 +9,8 @@ from pyspark.sql import SparkSession
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-# A batch takes some thirty times its size while it is worked on.
-BATCH_BYTES = "2m"
+# A batch takes some fifty times its size while it is worked on.
+BATCH_BYTES = "1m"
 
 
 def bound_batches(spark: SparkSession) -> None:
