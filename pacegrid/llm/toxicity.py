@@ -25,7 +25,7 @@ from pacegrid.llm.columns import bind, text_or_empty, unused_name
 from pacegrid.llm.fitting import fit_logistic, sigmoid
 from pacegrid.llm.tasks import bound_batches, lists_of, offsets_of, ranges, share, structs_of
 from pacegrid.llm.tokens import Tokens
-from pacegrid.operators.sampling import sample_per_group
+from pacegrid.operators.sampling import lowest_hashes
 from pacegrid.storage import materialize, release
 
 SPANS = "array<struct<start: int, end: int, probability: double>>"
@@ -195,9 +195,9 @@ def fit_tagger(annotated: DataFrame, training: Training = Training()) -> Toxicit
     )
     spans = F.filter(F.coalesce("spans", F.array()), lambda span: span["start"] < span["end"])
     passages = materialize(annotated.select(F.inline(cut(text_or_empty("text"), spans))).distinct())
-    shuffled, has_toxic = passages.orderBy(F.xxhash64("text", "tags")), F.array_max("tags") == 1
+    has_toxic = F.array_max("tags") == 1
     toxic, clean = (
-        shuffled.where(side).limit(training.passages_per_class).toArrow()
+        lowest_hashes(passages.where(side), training.passages_per_class).toArrow()
         for side in (has_toxic, ~has_toxic)
     )
     release(passages)
@@ -239,9 +239,9 @@ def _with_copy_weights(sample: DataFrame) -> DataFrame:
 def _sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
     """The ``text`` and ``toxic`` of up to ``per_class`` ids of each class. No text is shuffled."""
     known = labels.join(docs.select("id"), "id", "left_semi").groupBy("id")
-    verdicts = materialize(known.agg(F.max("toxic").alias("toxic")).dropna())
-    drawn = sample_per_group(verdicts, ["toxic"], ["id"], per_class, seed=0)
-    chosen = docs.join(F.broadcast(drawn), "id")
+    verdicts, is_toxic = materialize(known.agg(F.max("toxic").alias("toxic"))), F.col("toxic")
+    toxic, clean = (lowest_hashes(verdicts.where(x), per_class) for x in (is_toxic, ~is_toxic))
+    chosen = docs.join(F.broadcast(toxic.union(clean)), "id")
     sample = materialize(chosen.select(F.xxhash64("text").alias("example"), "text", "toxic"))
     release(verdicts)
     return sample

@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pacegrid.operators.sampling import lowest_hashes
 from pacegrid.storage import materialize
 
 TILE = ("probe_part", "stored_part")
@@ -44,10 +45,7 @@ def by_length(vectors: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray,
 
 def sample_by_length(vectors: DataFrame, size: int) -> dict[int, np.ndarray]:
     """At most ``size`` values of the column ``vector``, chosen by hash, as unit rows per length."""
-    # Only the lowest hashes leave their tasks, however many tasks there are.
-    low = F.xxhash64("vector") / 2.0**64 + 0.5 <= 2 * size / max(vectors.count(), 1)
-    distinct = vectors.where(low).select("vector").distinct()
-    sample = distinct.orderBy(F.xxhash64("vector")).limit(size).toArrow()
+    sample = lowest_hashes(vectors.select("vector"), size).toArrow()
     return {matrix.shape[1]: unit_rows(matrix) for _, matrix in by_length(sample["vector"])}
 
 
