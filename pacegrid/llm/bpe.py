@@ -5,9 +5,9 @@ adjacent pair that has a merge; the lowest rank is merged first, the leftmost am
 entries that an earlier merge made stale are skipped as they come up. A word of n bytes takes
 n log n steps. Decoding concatenates the vocabulary's strings.
 
-Texts are split into words by the file's own pattern. Unicode versions disagree on some characters,
-so normalization, and the split of a text with very recent letters, use the tables of ``tokenizers``
-that the vocabulary was made with. That library is never given the vocabulary or the merges.
+Texts are split into words by the file's own pattern. Unicode versions disagree on some characters.
+So texts beyond plain Latin are normalized, and those with very recent letters also split, by the
+tables of ``tokenizers``. That library is never given the vocabulary or the merges.
 
 Nothing is shuffled. The vocabulary, whose size is fixed, is broadcast, and each worker remembers a
 bounded number of words.
@@ -42,7 +42,15 @@ _GONE = -1
 # The split into words of a byte-level vocabulary that names no pattern of its own.
 _USUAL_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-_BEYOND_LATIN = re.compile(r"[^\x00-\u036f]")
+# Without these characters a text is already composed, and all Unicode versions agree on it.
+_BEYOND_LATIN = re.compile(r"[^\n\x20-\x7e\xa1-\u02ff]")
+
+# A common normalization: compose, collapse white space, and lower the case.
+_FOLDING = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 
 
 def tokenizer_file(name: str, folder: Location | None = None) -> str:
@@ -55,20 +63,21 @@ def merge_symbols(symbols: list[int], merges: dict[tuple[int, int], tuple[int, i
     end = len(symbols)
     symbols = [*symbols, _GONE]
     before, after = [end, *range(end)], list(range(1, end + 2))
-    pairs = enumerate(zip(symbols, symbols[1:]))
-    queue = [(merges[pair][0], at, pair) for at, pair in pairs if pair in merges]
+    adjacent = enumerate(map(merges.get, zip(symbols, symbols[1:])))
+    queue = [(merge[0], at, merge) for at, merge in adjacent if merge]
     heapify(queue)
     while queue:
-        _, at, pair = heappop(queue)
+        _, at, merge = heappop(queue)
         second = after[at]
-        if (symbols[at], symbols[second]) != pair:
+        if merges.get((symbols[at], symbols[second])) is not merge:
             continue
-        symbols[at], symbols[second] = merges[pair][1], _GONE
-        after[at] = after[second]
-        before[after[at]] = at
-        for left, right in (before[at], at), (at, after[at]):
-            if (pair := (symbols[left], symbols[right])) in merges:
-                heappush(queue, (merges[pair][0], left, pair))
+        left, merged, right = before[at], merge[1], after[second]
+        symbols[at], symbols[second] = merged, _GONE
+        after[at], before[right] = right, at
+        if merge := merges.get((symbols[left], merged)):
+            heappush(queue, (merge[0], left, merge))
+        if merge := merges.get((merged, symbols[right])):
+            heappush(queue, (merge[0], at, merge))
     return [symbol for symbol in symbols if symbol != _GONE]
 
 
@@ -142,6 +151,7 @@ class _Codec:
         no_model = {"type": "BPE", "vocab": {}, "merges": []}
         rules = tokenizers.Tokenizer.from_str(json.dumps(spec | {"model": no_model}))
         self._normalizer, self._splitter = rules.normalizer, rules.pre_tokenizer
+        self._folds = (spec["normalizer"] or {}).get("normalizers") == _FOLDING
         self._word_pattern = regex.compile(_word_pattern(spec["pre_tokenizer"]))
         self._symbols, self._words = _byte_symbols(), _Memo(self._encode_word)
 
@@ -162,11 +172,15 @@ class _Codec:
         return self._encode_symbols(word.encode().decode("latin-1").translate(self._symbols))
 
     def _encode_plain(self, text: str) -> bytes:
-        normalized = self._normalizer.normalize_str(text) if self._normalizer else text
-        if _has_unknown_character(normalized):
-            words = self._splitter.pre_tokenize_str(normalized)
-            return b"".join(self._encode_symbols(word) for word, _ in words)
-        return b"".join(map(self._words.__getitem__, self._word_pattern.findall(normalized)))
+        if self._folds and not _BEYOND_LATIN.search(text):
+            text = re.sub("  +", " ", text.replace("\n", " ")).lower()
+        else:
+            text = self._normalizer.normalize_str(text) if self._normalizer else text
+            if _has_unknown_character(text):
+                words = self._splitter.pre_tokenize_str(text)
+                return b"".join(self._encode_symbols(word) for word, _ in words)
+        words = self._word_pattern.findall(text, concurrent=False)
+        return b"".join(map(self._words.__getitem__, words))
 
     def _encode_text(self, text: str) -> bytes:
         return b"".join(

@@ -25,6 +25,7 @@ ODD_TEXTS = [
     "a\x1cb \x1f\x85c\xa0  d ​﻿\x00 \r\n\r\n  e   ",
     "<|endoftext|>x<|ENDOFTEXT|> <|startoftext|><|endoftext|",
     "日本語 👩‍👩‍👧 한국어 한",
+    "a  \n ".join(map(chr, [*range(0x20, 0x7F), *range(0xA1, 0x300)])),
     "a" * 100_000,
     prose(1, 50_000),
     "twice",
