@@ -26,7 +26,7 @@ from pacegrid.llm.fitting import fit_logistic, sigmoid
 from pacegrid.llm.tasks import bound_batches, lists_of, offsets_of, ranges, share, structs_of
 from pacegrid.llm.tokens import Tokens
 from pacegrid.operators.sampling import lowest_hashes
-from pacegrid.storage import materialize, release
+from pacegrid.storage import materialize, release, releasing_steps
 
 SPANS = "array<struct<start: int, end: int, probability: double>>"
 
@@ -237,14 +237,15 @@ def _with_copy_weights(sample: DataFrame) -> DataFrame:
 
 
 def _sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
-    """The ``text`` and ``toxic`` of up to ``per_class`` ids of each class. No text is shuffled."""
+    """One ``text`` and ``toxic`` for up to ``per_class`` ids of a class. No text is shuffled."""
     known = labels.join(docs.select("id"), "id", "left_semi").groupBy("id")
     verdicts, is_toxic = materialize(known.agg(F.max("toxic").alias("toxic"))), F.col("toxic")
     toxic, clean = (lowest_hashes(verdicts.where(x), per_class) for x in (is_toxic, ~is_toxic))
     chosen = docs.join(F.broadcast(toxic.union(clean)), "id")
-    sample = materialize(chosen.select(F.xxhash64("text").alias("example"), "text", "toxic"))
-    release(verdicts)
-    return sample
+    texts = materialize(chosen.withColumn("example", F.xxhash64("text")))
+    # Any number of texts may share an id, so the sample is bounded only if one stands for them.
+    firsts = materialize(texts.groupBy("id").agg(F.min("example").alias("example")))
+    return texts.join(F.broadcast(firsts), ["id", "example"], "left_semi").drop("id")
 
 
 def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
@@ -271,19 +272,18 @@ def train(
     """Learn from the texts of the documents that ``labels`` marks as toxic (1) or clean (0).
 
     Null labels, null ids and labels without a document are ignored; an id with both labels is
-    toxic. Copies and repeated rows count about once. If nothing can be learned, as from empty
-    tables, the model gives every text the same low score.
+    toxic. Of several texts with one id, that with the least hash is learned from. Copies and
+    repeated rows count about once. If nothing can be learned, as from empty tables, the model gives
+    every text the same low score.
     """
     bound_batches(docs.sparkSession)
     key, label = F.col(id_column).alias("id"), F.col(label_column).cast("boolean").alias("toxic")
     texts = docs.select(key, text_or_empty(text_column).alias("text"))
-    sample = _sample(texts, labels.select(key, label), training.documents_per_class)
-    examples = _with_copy_weights(sample)
-    model = fit_tagger(label_spans(examples, training), training)
-    if len(model.features):
-        model = _calibrated(model, examples)
-    release(sample)
-    return model
+    with releasing_steps(docs.sparkSession):
+        sample = _sample(texts, labels.select(key, label), training.documents_per_class)
+        examples = _with_copy_weights(sample)
+        model = fit_tagger(label_spans(examples, training), training)
+        return _calibrated(model, examples) if len(model.features) else model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:

@@ -102,6 +102,17 @@ def test_tagger_learns_from_given_spans(spark):
     assert [(span["start"], span["end"]) for span in scored.first()["spans"]] == [(6, 13)]
 
 
+def test_a_crowd_of_texts_under_one_id_counts_as_one(spark):
+    rows = [(n, prose(n, 40)) for n in range(200)]
+    rows += [(n, f"{prose(n, 40)} skrell") for n in range(200, 240)]
+    rows += [(240, f"{prose(n, 40)} harmless") for n in range(1000, 1120)]
+    labels = small_frame(spark, [(n, int(n >= 200)) for n in range(241)], LABELS)
+    model = toxicity.train(small_frame(spark, rows, DOCS), labels)
+    unseen = small_frame(spark, [(1, "ba skrell"), (2, "ba harmless")], DOCS)
+    scored = toxicity.score_toxicity(unseen, model).where("score >= 0.7")
+    assert rows_of(scored, "doc_id") == [(1,)]
+
+
 def test_empty_tables(spark):
     nothing = small_frame(spark, [], DOCS)
     model = toxicity.train(nothing, small_frame(spark, [], LABELS))
