@@ -88,10 +88,13 @@ def _assemble(conversations: pa.Array, template: Template) -> pa.Array:
     )
 
 
-def _in_parts(turns: DataFrame, order: list[str], max_turns: int) -> DataFrame:
+def _in_parts(turns: DataFrame, order: list[str], max_turns: int, max_bytes: int) -> DataFrame:
     """Add each turn's ``part`` and the number of ``parts``. Only long ones are numbered."""
-    parts = F.ceil(F.count("*") / max_turns).alias("parts")
-    long = materialize(turns.groupBy("id").agg(parts).where(F.col("parts") > 1))
+    size = F.octet_length("role") + F.octet_length("text")
+    fitting = F.when(F.sum(size) > max_bytes, F.floor(max_bytes / F.max(size)))
+    per_part = F.greatest(F.least(fitting, F.lit(max_turns)), F.lit(1))
+    cuts = per_part.alias("per_part"), F.ceil(F.count("*") / per_part).alias("parts")
+    long = materialize(turns.groupBy("id").agg(*cuts).where(F.col("parts") > 1))
     whole = join_groups(turns, long, ["id"], "left_anti")
     whole = whole.withColumns({"part": F.lit(0).cast("long"), "parts": F.lit(1).cast("long")})
     if long.isEmpty():
@@ -99,7 +102,7 @@ def _in_parts(turns: DataFrame, order: list[str], max_turns: int) -> DataFrame:
     # Repeated rows are interchangeable, and any tie-break lets a crowd of them be cut into slices.
     copies = join_groups(turns, long, ["id"]).withColumn("copy", F.monotonically_increasing_id())
     numbered = number_rows(materialize(copies), ["id", *order, "copy"], place=["id"])
-    split = numbered.withColumn("part", F.floor((F.col("place") - 1) / max_turns))
+    split = numbered.withColumn("part", F.floor((F.col("place") - 1) / F.col("per_part")))
     return whole.unionByName(split.select(whole.columns))
 
 
@@ -107,13 +110,15 @@ def format_conversations(
     turns: DataFrame,
     template: Template = Template(),
     max_turns: int = 1024,
+    max_bytes: int = 2**22,
     id_column: str = "conv_id",
 ) -> DataFrame:
     """Format rows of an id, ``turn``, ``role`` and ``text`` as one text per conversation.
 
     Returns the id, the formatted ``text`` and its ``loss_spans``: the code point ranges of the
-    trained role's texts, without markers. A conversation of more than ``max_turns`` turns comes as
-    several rows, numbered by ``part`` out of ``parts``, which joined give its whole text.
+    trained role's texts, without markers. A conversation of more than ``max_turns`` turns, or
+    ``max_bytes`` of roles and texts, comes as several rows within both bounds. They are numbered by
+    ``part`` out of ``parts``, and joined give its whole text. A single turn is never cut.
 
     Turns are ordered by ``turn``, null last, and then by role and text; a repeated row is a turn
     each time. Null roles and texts are empty, and texts of any length are kept whole. Rows with a
@@ -122,7 +127,8 @@ def format_conversations(
     bound_batches(turns.sparkSession)
     order = ["unnumbered", "turn", "role", "text"]
     values = F.col("turn").isNull(), "turn", text_or_empty("role"), text_or_empty("text")
-    parts = _in_parts(turns.select(id_column, *values).toDF("id", *order), order, max_turns)
+    rows = turns.select(id_column, *values).toDF("id", *order)
+    parts = _in_parts(rows, order, max_turns, max_bytes)
     in_order = F.sort_array(F.collect_list(F.struct(*order))).alias("turns")
     assemble = F.arrow_udf(lambda batch: _assemble(batch, template), _FORMATTED)
     gathered = parts.groupBy("id", "part", "parts").agg(in_order)

@@ -68,6 +68,16 @@ def test_hostile_and_odd_turns_survive(spark, many_partitions, template):
     assert max(text.count(template.turn_start) for (text,) in rows_of(formatted, "text")) == 50
 
 
+def test_a_conversation_of_few_large_turns_comes_in_parts(spark):
+    rows = [(1, turn, "assistant", "é" * 150) for turn in range(7)]
+    rows += [(2, 0, "user", "x" * 5000), (3, 0, None, None), (3, 1, "", "")]
+    rows += [(4, 0, "user", "x" * 900), (4, 1, "assistant", "ba")]
+    formatted = format_conversations(small_frame(spark, rows, TURNS), max_bytes=1000)
+    parts = [(1, 0, 3), (1, 1, 3), (1, 2, 3), (2, 0, 1), (3, 0, 1), (4, 0, 1)]
+    assert_rows(rows_of(formatted, "conv_id", "part", "parts"), parts)
+    assert_rows(rows_of(chat_digest(formatted).drop("formatted_chars")), expected_digests(rows))
+
+
 def test_no_rows(spark):
     assert chat_digest(format_conversations(small_frame(spark, [], TURNS))).collect() == []
 
