@@ -7,6 +7,9 @@ given. Each follows its operator on null, empty, long and repeated rows, and pas
 no rows.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from pacegrid.llm.line_dedup import remove_repeated_lines
 from pacegrid.llm.mixing import cyclic_weights, mix_sources
 from pacegrid.llm.simhash import drop_near_duplicates
 from pacegrid.llm.toxicity import score_toxicity
+from pacegrid.session import build_session
 from pacegrid.storage import child, is_complete, output_folder, releasing_steps, store_table
 
 
@@ -94,3 +98,19 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
                 store_table(stage(spark, docs, sf_dir), table)
         docs = spark.read.parquet(table)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage has left."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for the stages' tables; finished ones are reused")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    run(spark, options.source, options.output)
+    for name, _ in STAGES:
+        print(f"{name}: {spark.read.parquet(child(options.output, name)).count():,} rows")
+
+
+if __name__ == "__main__":
+    main()
