@@ -4,7 +4,8 @@ One page can mislead: its article may be shorter than its sidebar. But the pages
 templates. So each page votes for the generalised tag-class path of its best container, Spark counts
 the votes per host, and every page is then extracted by the winning paths.
 
-Only the votes are shuffled, and they are reduced by content first, which spreads a very large host.
+The votes are reduced by content first, which spreads a very large host. The pages themselves move
+only if the winners are too many for Spark to broadcast, in a join whose large hosts it can split.
 """
 
 import pyarrow as pa

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pacegrid.llm import digests, toxicity
 from pacegrid.llm.bpe import BytePairCodec, tokenizer_file
+from pacegrid.llm.chat import format_conversations
 from pacegrid.llm.embedding_dedup import near_duplicate_vectors
 from pacegrid.llm.html_extraction import extract_main_text
 from pacegrid.llm.line_dedup import remove_repeated_lines
@@ -118,3 +119,8 @@ def embedding_neighbours(spark: SparkSession, folder: Location) -> DataFrame:
     embeddings = read(spark, folder, "embeddings")
     queries = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
     return nearest_neighbours(embeddings, queries, NEIGHBOURS)
+
+
+def chat_texts(spark: SparkSession, folder: Location) -> DataFrame:
+    """Each conversation as a training text, with the ranges that the loss is taken on."""
+    return format_conversations(read(spark, folder, "conversations"))

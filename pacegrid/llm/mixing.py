@@ -103,9 +103,8 @@ def _copies(size: Column, draw: Column, rule: Column, mix: Mix) -> Column:
 def _targets(sizes: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
     """Share out the budget by weight. What a full source cannot take goes to the others."""
     totals = sizes.groupBy("source").agg(
-        F.sum(
-            F.col("size") * F.col("count")
-        ).alias("source_size"), F.sum("count").alias("documents")
+        F.sum(F.col("size") * F.col("count")).alias("source_size"),
+        F.sum("count").alias("documents"),
     )
     weights = weights.groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
     weighted = join_groups(totals, weights, ["source"], "left")

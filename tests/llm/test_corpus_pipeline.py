@@ -58,9 +58,11 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert all(bool(row.token_ids) == (row.doc_id != 500) for row in results[-1])
 
 
-def test_empty_tables_and_a_second_start(spark, tmp_path):
+def test_empty_tables_and_a_second_start(spark, tmp_path, capsys):
     folder, output = write_tables(spark, tmp_path, [], []), tmp_path / "out"
     assert corpus_pipeline.run(spark, folder, str(output)).collect() == []
     files = data_files(output)
     assert "token_ids" in corpus_pipeline.run(spark, folder, str(output)).columns
+    corpus_pipeline.main([folder, str(output)])
+    assert capsys.readouterr().out.count(": 0 rows") == len(corpus_pipeline.STAGES)
     assert data_files(output) == files and len(files) == len(corpus_pipeline.STAGES)
